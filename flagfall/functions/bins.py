@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flagfall.functions.reuse import reusable
+
 # Bin column: its measure, the inclusive limits of its middle bin, and its labels in rising order.
 _THREE_WAY_BINS = {
     "trip_duration_bin": ("trip_duration_minutes", (10, 30), ("short", "medium", "long")),
@@ -28,10 +30,11 @@ def _tip_bin() -> Column:
     return F.coalesce(*matches, F.lit(_OTHER_TIPS))
 
 
-def trip_bins() -> list[Column]:
+@reusable
+def trip_bins() -> tuple[Column, ...]:
     """The four bins of a silver or fact row, named as in ``BIN_COLUMNS``."""
     three_way = [_three_way(*rule).alias(name) for name, rule in _THREE_WAY_BINS.items()]
-    return [*three_way, _tip_bin().alias("tip_amount_bin")]
+    return (*three_way, _tip_bin().alias("tip_amount_bin"))
 
 
 def tip_ratio() -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from flagfall.functions.numbers import as_column, truncate_to_long
+from flagfall.functions.reuse import reusable
 from flagfall.schemas import TRIP_IDENTITY
 
 # The text that stands for a null inside a surrogate key. Stored trip ids depend on it.
@@ -18,6 +19,7 @@ def surrogate_key(*parts: Column | str) -> Column:
     return F.md5(F.concat_ws("-", *texts))
 
 
+@reusable
 def trip_id() -> Column:
     """The surrogate key of a trip.
 

@@ -2,30 +2,32 @@
 
 Spark's casts are too forgiving for a warehouse: they read ``12d`` as a number and ``2023`` as a
 timestamp. Text is therefore cast only if it has one of the accepted forms, and is null otherwise.
+ASCII white space around it is ignored.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHITE_SPACE = " \t\n\r\f\v"
-
 # Possessive quantifiers keep matching linear and stack-free, however long the text is.
 _DIGITS = r"\d++(?:_\d++)*+"
 _DECIMAL = rf"(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:e[+-]?{_DIGITS})?"
-_NUMBER = rf"(?i)\A[+-]?(?:{_DECIMAL}|inf|infinity)\z"
-_NOT_A_NUMBER = r"(?i)\A[+-]?nan\z"
-_TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?)?\z"
+_NUMBER = rf"(?i)[+-]?(?:{_DECIMAL}|inf|infinity)"
+_NOT_A_NUMBER = r"(?i)[+-]?nan"
+_TIMESTAMP = r"(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?)?"
+
+
+def _has_form(text: Column, form: str) -> Column:
+    return text.rlike(rf"\A\s*+(?:{form})\s*+\z")
 
 
 def parse_number(text: Column) -> Column:
     """A double from a decimal (``1.5``, ``1e3``, ``1_000``), ``nan``, ``inf`` or ``infinity``."""
-    trimmed = F.btrim(text, F.lit(_WHITE_SPACE))
-    return F.when(trimmed.rlike(_NUMBER), F.replace(trimmed, F.lit("_")).try_cast("double")).when(
-        trimmed.rlike(_NOT_A_NUMBER), float("nan")
-    )
+    number = F.replace(text, F.lit("_")).try_cast("double")
+    return F.when(_has_form(text, _NUMBER), number).when(_has_form(text, _NOT_A_NUMBER), math.nan)
 
 
 def parse_timestamp(text: Column) -> Column:
     """A timestamp from a real ``yyyy-MM-dd``, optionally followed by a time of day."""
-    trimmed = F.btrim(text, F.lit(_WHITE_SPACE))
-    return F.when(trimmed.rlike(_TIMESTAMP), trimmed.try_cast("timestamp_ntz"))
+    return F.when(_has_form(text, _TIMESTAMP), text.try_cast("timestamp_ntz"))

@@ -1,6 +1,6 @@
 """The naming convention of monthly files: from a path to its slice, and back."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.numbers import as_column
@@ -14,20 +14,27 @@ YEAR_GLOB = "taxi_type=%s/year=%d/month=*/*.parquet"
 
 
 def has_slice(path: Column | str) -> Column:
-    """Whether a path states its taxi type, year and month."""
-    return as_column(path).rlike(f"{FOLDER_PATTERN}|{FILE_NAME_PATTERN}")
+    """Whether a path states its taxi type, year and month. Never null."""
+    return as_column(path).rlike(f"{FOLDER_PATTERN}|{FILE_NAME_PATTERN}").eqNullSafe(True)
 
 
-def slice_of(path: Column | str) -> dict[str, Column]:
-    """The ``taxi_type``, ``year`` and ``month`` that a path states, or three nulls."""
-    # One match rewrites the whole path as "type/year/month". Groups that took no part are empty.
-    either = rf"(?s)\A(?:.*?{FOLDER_PATTERN}|.*?{FILE_NAME_PATTERN})?.*"
-    parts = F.split(F.regexp_replace(path, either, "$1$4/$2$5/$3$6"), "/")
-    return {
-        "taxi_type": F.when(parts[0] != "", parts[0]),
-        "year": parts[1].try_cast("long"),
-        "month": parts[2].try_cast("long"),
-    }
+def with_slice(rows: DataFrame, path: Column | str = "file_path") -> DataFrame:
+    """Add the ``taxi_type``, ``year`` and ``month`` that each row's path states, or three nulls."""
+    # A file name is rewritten as folders, so the usual path takes one search and a few cuts.
+    named = F.regexp_substr(path, F.lit(FILE_NAME_PATTERN))
+    folders = F.coalesce(
+        F.regexp_substr(path, F.lit(FOLDER_PATTERN)),
+        F.regexp_replace(named, FILE_NAME_PATTERN, "taxi_type=$1/year=$2/month=$3"),
+    )
+    taxi_type, year, month = (
+        F.substring_index(F.substring_index("_folders", "/", depth), "=", -1) for depth in (1, 2, 3)
+    )
+    # Without a column of its own, the search would be repeated for each of the three.
+    return (
+        rows.withColumn("_folders", folders)
+        .withColumns({"taxi_type": taxi_type, "year": year.cast("long"), "month": month.cast("long")})
+        .drop("_folders")
+    )
 
 
 def is_parquet(path: Column | str) -> Column:
@@ -54,11 +61,19 @@ def enclosing_folders(path: Column | str) -> Column:
     )
 
 
+def padded_month() -> Column:
+    """A row's ``month`` as text of at least two characters."""
+    month = F.col("month").cast("string")
+    return F.lpad(month, F.greatest(F.length(month), F.lit(2)), "0")
+
+
 def monthly_file_name() -> Column:
-    """The published name of the file for a row's ``taxi_type``, ``year`` and ``month``."""
-    return F.format_string("%s_tripdata_%d-%02d.parquet", "taxi_type", "year", "month")
+    """``T_tripdata_YYYY-MM.parquet``, the published name of the file for a row's slice."""
+    parts = ("taxi_type", F.lit("_tripdata_"), "year", F.lit("-"), padded_month())
+    return F.concat(*parts, F.lit(".parquet"))
 
 
 def monthly_folder() -> Column:
-    """The landing folder for a row's ``taxi_type``, ``year`` and ``month``."""
-    return F.format_string("taxi_type=%s/year=%d/month=%02d/", "taxi_type", "year", "month")
+    """``taxi_type=T/year=YYYY/month=MM/``, the landing folder for a row's slice."""
+    parts = (F.lit("taxi_type="), "taxi_type", F.lit("/year="), "year", F.lit("/month="))
+    return F.concat(*parts, padded_month(), F.lit("/"))

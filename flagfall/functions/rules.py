@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from flagfall.functions.numbers import is_finite, is_positive
+from flagfall.functions.reuse import reusable
 from flagfall.functions.times import HOUR, MINUTE, trip_micros
 from flagfall.schemas import ROUTE
 
@@ -27,16 +28,19 @@ def validity_rules() -> dict[str, Column]:
     }
 
 
+@reusable
 def is_trip() -> Column:
     """Whether a bronze row meets all validity rules."""
     return reduce(operator.and_, validity_rules().values())
 
 
+@reusable
 def is_charge() -> Column:
     """A trip whose fare is an amount that could be refunded."""
     return is_trip() & is_finite("fare_amount")
 
 
+@reusable
 def is_reversal() -> Column:
     """A refund: the record of a trip written again with a negative fare."""
     fare = F.col("fare_amount")

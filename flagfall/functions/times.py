@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from flagfall.functions.numbers import as_column
+from flagfall.functions.reuse import reusable
 
 # Lengths of time in microseconds.
 SECOND = 1_000_000
@@ -46,16 +47,19 @@ def weekday_name(weekday: Column | str) -> Column:
     return F.get(F.lit(list(WEEKDAY_NAMES)), as_column(weekday).cast("int"))
 
 
+@reusable
 def trip_micros() -> Column:
     """A trip's duration in microseconds."""
     return micros_between("pickup_datetime", "dropoff_datetime")
 
 
+@reusable
 def trip_minutes() -> Column:
     """A trip's duration in whole minutes, truncated: 119 seconds give 1."""
     return F.call_function("div", trip_micros(), F.lit(MINUTE)).cast("double")
 
 
+@reusable
 def pickup_date() -> Column:
     """The calendar date of a trip's pickup."""
     return F.col("pickup_datetime").cast("date").alias("pickup_date")

@@ -1,8 +1,8 @@
 """Turn raw rows of any schema into bronze rows.
 
-This takes two steps. *Aligning* picks the raw column that feeds each bronze column and brings it
-to a common type without losing anything; it depends on the source's schema. *Converting* parses,
-truncates and drops; it is the same for every source, so tables, streams and files share it.
+This takes two steps. *Aligning* picks the raw column that feeds each bronze column and makes a
+double or timestamp of it; it depends on the source's schema. *Converting* truncates integers and
+marks the rows to drop; it is the same for every source, so tables, streams and files share it.
 """
 
 import math
@@ -15,13 +15,32 @@ from pyspark.sql import types as T
 
 from flagfall.functions.numbers import truncate_to_long
 from flagfall.functions.parsing import parse_number, parse_timestamp
-from flagfall.functions.paths import has_slice, slice_of
+from flagfall.functions.paths import has_slice, with_slice
+from flagfall.functions.reuse import reusable
 from flagfall.functions.times import from_micros
-from flagfall.schemas import DOUBLE, FEEDS, LONG, STRING, TIMESTAMP, TRIP_FIELDS, schema_of
+from flagfall.schemas import (
+    BRONZE,
+    DOUBLE,
+    FEEDS,
+    LONG,
+    SLICE,
+    STRING,
+    TIMESTAMP,
+    TRIP_FIELDS,
+    schema_of,
+)
 
 INTEGER_FIELDS = tuple(field.name for field in TRIP_FIELDS if field.dataType == LONG)
 TIME_FIELDS = tuple(field.name for field in TRIP_FIELDS if field.dataType == TIMESTAMP)
 
+# The aligned column that keeps a field's text, if the source gave it as text.
+TEXT_COLUMNS = {field: f"{field}_text" for field in TRIP_FIELDS.names}
+
+ALIGNED_FIELDS = schema_of(
+    **{field: TIMESTAMP if field in TIME_FIELDS else DOUBLE for field in TRIP_FIELDS.names},
+    **dict.fromkeys(TEXT_COLUMNS.values(), STRING),
+)
+
 DROPPED_ROWS = schema_of(
     source_table=STRING,
     file_path=STRING,
@@ -31,29 +50,48 @@ DROPPED_ROWS = schema_of(
 )
 
 
-def text_column(field: str) -> str:
-    """The aligned column that holds a field's value if the source gave it as text."""
-    return f"{field}_text"
-
-
-def aligned_type(field: str) -> T.DataType:
-    """The type of the aligned column that holds a field's value unless it is text."""
-    return TIMESTAMP if field in TIME_FIELDS else DOUBLE
-
-
 def _typed(value: Column, source: T.DataType, field: str) -> Column | None:
     """The value in the field's aligned type, or None if the source type is no such value."""
     if field not in TIME_FIELDS:
-        return value.cast(DOUBLE) if isinstance(source, T.NumericType | T.BooleanType) else None
+        return value.cast("double") if isinstance(source, T.NumericType | T.BooleanType) else None
     if isinstance(source, T.TimestampType):
         return from_micros(F.unix_micros(value))
-    return value.cast(TIMESTAMP) if isinstance(source, T.TimestampNTZType | T.DateType) else None
+    is_wall_clock = isinstance(source, T.TimestampNTZType | T.DateType)
+    return value.cast("timestamp_ntz") if is_wall_clock else None
 
 
-def as_text_map(values: Mapping[str, Column]) -> Column:
+def _as_text_map(values: Mapping[str, Column]) -> Column:
     """Named values as one ``map<string,string>``, which can hold a row of any schema."""
-    texts = F.array(*[value.cast(STRING) for value in values.values()])
-    return F.map_from_arrays(F.lit(list(values)), texts).cast(DROPPED_ROWS["raw_values"].dataType)
+    texts = F.array(*[value.cast("string") for value in values.values()])
+    return F.map_from_arrays(F.lit(list(values)), texts).cast("map<string,string>")
+
+
+@reusable
+def _alignment(*sources: T.StructField) -> tuple[Column, ...]:
+    """The aligned columns of a source whose own columns are named ``_0``, ``_1`` and so on."""
+    columns = {source.name: F.col(f"_{position}") for position, source in enumerate(sources)}
+    values = {field.name: F.lit(None).cast(field.dataType.typeName()) for field in ALIGNED_FIELDS}
+    feeders = {FEEDS[source.name]: source for source in sources if source.name in FEEDS}
+    for field, source in feeders.items():
+        typed = _typed(columns[source.name], source.dataType, field)
+        if typed is None:
+            values[TEXT_COLUMNS[field]] = columns[source.name].cast("string")
+        else:
+            values[field] = typed
+    path = columns.pop("file_path")
+    values |= {"file_path": path, "has_slice": has_slice(path), "raw_values": _as_text_map(columns)}
+    return tuple(value.alias(name) for name, value in values.items())
+
+
+@reusable
+def _parsed(field: str) -> Column:
+    parse = parse_timestamp if field in TIME_FIELDS else parse_number
+    return F.coalesce(field, parse(F.col(TEXT_COLUMNS[field])))
+
+
+def parse_texts(rows: DataFrame) -> DataFrame:
+    """Complete rows of ``ALIGNED_FIELDS`` by filling in the fields that came as text."""
+    return rows.withColumns({field: _parsed(field) for field in TRIP_FIELDS.names})
 
 
 def align(raw: DataFrame, source_table: str) -> DataFrame:
@@ -63,24 +101,8 @@ def align(raw: DataFrame, source_table: str) -> DataFrame:
     """
     # Spark resolves names without regard to case, so columns are addressed by position.
     by_position = raw.toDF(*[f"_{position}" for position in range(len(raw.columns))])
-    columns = dict(zip(raw.columns, map(F.col, by_position.columns)))
-    values = {}
-    for field in TRIP_FIELDS.names:
-        values[field] = F.lit(None).cast(aligned_type(field))
-        values[text_column(field)] = F.lit(None).cast(STRING)
-    feeders = {FEEDS[source.name]: source for source in raw.schema if source.name in FEEDS}
-    for field, source in feeders.items():
-        typed = _typed(columns[source.name], source.dataType, field)
-        if typed is None:
-            values[text_column(field)] = columns[source.name].cast(STRING)
-        else:
-            values[field] = typed
-    return by_position.select(
-        F.lit(source_table).alias("source_table"),
-        columns.pop("file_path").alias("file_path"),
-        as_text_map(columns).alias("raw_values"),
-        *[value.alias(name) for name, value in values.items()],
-    )
+    aligned = by_position.select(F.lit(source_table).alias("source_table"), *_alignment(*raw.schema))
+    return parse_texts(with_slice(aligned))
 
 
 def align_all(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -88,57 +110,69 @@ def align_all(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, [align(raw, name) for name, raw in raw_tables.items()])
 
 
+@reusable
 def is_missing(field: str) -> Column:
     """Whether the source of an aligned row had no value for a field."""
-    return F.col(field).isNull() & F.col(text_column(field)).isNull()
+    return F.isnull(field) & F.isnull(TEXT_COLUMNS[field])
 
 
-def raw_text(field: str) -> Column:
-    """A field of an aligned row as text, before any parsing."""
-    return F.coalesce(text_column(field), F.col(field).cast(STRING))
+@reusable
+def unparsed_fields() -> Column:
+    """The ``raw_values`` of an aligned row whose source columns are no longer at hand."""
+    texts = TEXT_COLUMNS.items()
+    return _as_text_map({name: F.coalesce(text, F.col(name).cast("string")) for name, text in texts})
 
 
-def parsed(field: str) -> Column:
-    """A field of an aligned row as a double or timestamp."""
-    parse = parse_timestamp if field in TIME_FIELDS else parse_number
-    return F.coalesce(field, parse(F.col(text_column(field))))
-
-
-def converted(field: str) -> Column:
-    """A field of an aligned row as bronze stores it."""
-    return truncate_to_long(parsed(field)) if field in INTEGER_FIELDS else parsed(field)
+def as_stored(field: str) -> Column:
+    """A field of an aligned row in the type that bronze has for it."""
+    return truncate_to_long(F.col(field)) if field in INTEGER_FIELDS else F.col(field)
 
 
-def first_infinite_integer() -> Column:
+@reusable
+def _bad_column() -> Column:
     """The first integer field that is infinite, which marks the whole row as corrupt, or null."""
-    return F.coalesce(*[F.when(F.abs(parsed(name)) == math.inf, name) for name in INTEGER_FIELDS])
+    return F.coalesce(*[F.when(F.abs(field) == math.inf, field) for field in INTEGER_FIELDS])
 
 
+@reusable
 def is_loadable() -> Column:
     """Whether an aligned row reaches bronze."""
-    return has_slice("file_path").eqNullSafe(True) & first_infinite_integer().isNull()
-
-
-def bronze_rows(aligned: DataFrame) -> DataFrame:
-    """The loadable rows in the 17 bronze columns."""
-    return aligned.where(is_loadable()).select(
-        *[converted(field).alias(field) for field in TRIP_FIELDS.names],
-        *[value.alias(name) for name, value in slice_of("file_path").items()],
-    )
+    return F.col("has_slice") & _bad_column().isNull()
 
 
-def dropped_rows(aligned: DataFrame) -> DataFrame:
-    """The rows that :func:`bronze_rows` leaves out, each with its reason and raw values."""
-    placed = has_slice("file_path")
-    return aligned.where(~is_loadable()).select(
+@reusable
+def _conversion() -> tuple[Column, ...]:
+    placed = F.col("has_slice")
+    dropped = F.struct(
         "source_table",
         "file_path",
         F.when(placed, "infinite_integer").otherwise("bad_path").alias("reason"),
-        F.when(placed, first_infinite_integer()).alias("bad_column"),
+        F.when(placed, _bad_column()).alias("bad_column"),
         "raw_values",
     )
+    return (
+        *[as_stored(field).alias(field) for field in TRIP_FIELDS.names],
+        *map(F.col, SLICE),
+        is_loadable().alias("loadable"),
+        F.when(~is_loadable(), dropped).alias("dropped"),
+    )
+
+
+def convert(aligned: DataFrame) -> DataFrame:
+    """Convert every aligned row, for :func:`bronze_rows` and :func:`dropped_rows` to choose from."""
+    return aligned.select(*_conversion())
+
+
+def bronze_rows(converted: DataFrame) -> DataFrame:
+    """The loadable rows in the 17 bronze columns."""
+    return converted.where("loadable").select(*BRONZE.names)
+
+
+def dropped_rows(converted: DataFrame) -> DataFrame:
+    """The other rows as ``DROPPED_ROWS``, each with its reason and raw values."""
+    return converted.where("NOT loadable").select("dropped.*")
 
 
 def standardize(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     """The bronze rows of several named sources."""
-    return bronze_rows(align_all(raw_tables))
+    return bronze_rows(convert(align_all(raw_tables)))

@@ -1,13 +1,9 @@
-"""Decide which monthly files are missing, land them, and load the years that gained one.
+"""Decide which monthly files are missing, land them, and load the years that gained one."""
 
-A *publisher* is a set of named raw tables. Its file ``T_tripdata_YYYY-MM.parquet`` consists of all
-rows whose ``file_path`` ends in that name.
-"""
-
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +13,10 @@ from flagfall.plans.ingest import ingest_files
 from flagfall.schemas import ACQUIRE_REQUESTS, SLICE
 from flagfall.session import run_together
 from flagfall.sources.landing import LandingFolder
+from flagfall.sources.publishers import Publisher
 from flagfall.sources.scratch import staged
 from flagfall.sources.tables import Table
 
-Publisher = Mapping[str, DataFrame]
-
 # What a request asks for when it leaves a list empty. Its years default to this one and the last.
 DEFAULT_TAXI_TYPES = ["yellow", "green"]
 DEFAULT_MONTHS = list(range(1, 13))
@@ -72,94 +67,59 @@ def requested_months(requests: DataFrame) -> DataFrame:
     )
 
 
-def _mark_missing(months: DataFrame, landed: DataFrame) -> DataFrame:
-    """Add ``missing``: the month is forced, or its folder holds no object of any kind."""
+def _missing(months: DataFrame, landed: DataFrame) -> DataFrame:
+    """The months that are forced, or whose folder holds no object of any kind."""
     occupied = (
         landed.select(paths.folder_of("file_path").alias("innermost"))
         .distinct()
-        .select(F.explode(paths.enclosing_folders("innermost")).alias("folder"))
+        .select(F.explode(paths.enclosing_folders("innermost")).alias("occupied"))
         .distinct()
-        .withColumn("occupied", F.lit(True))
     )
-    missing = F.col("forced") | F.col("occupied").isNull()
-    return months.join(occupied, "folder", "left").withColumn("missing", missing)
+    # Staged, so that Spark knows how few folders there are before it would shuffle the months.
+    has_landed = (F.col("folder") == F.col("occupied")) & ~F.col("forced")
+    return months.join(staged(occupied, "occupied-folders"), has_landed, "left_anti")
 
 
 def plan_fetches(requests: DataFrame, landed: DataFrame) -> DataFrame:
     """The files that each request must fetch, given the ``file_path`` of all landed objects."""
-    return (
-        _mark_missing(requested_months(requests), landed)
-        .where("missing")
-        .select(
-            "request_id", *SLICE, "file_name", F.concat("folder", "file_name").alias("landing_path")
-        )
+    return _missing(requested_months(requests), landed).select(
+        "request_id", *SLICE, "file_name", F.concat("folder", "file_name").alias("landing_path")
     )
 
 
-def published_files(publisher: Publisher) -> DataFrame:
-    """Each ``file_name`` on offer, with the sorted names of the ``sources`` that hold its rows."""
-    offers = [
-        raw.select("file_path", F.lit(source).alias("source")) for source, raw in publisher.items()
-    ]
-    return (
-        reduce(DataFrame.union, offers)
-        .distinct()
-        .groupBy(paths.file_name_of("file_path").alias("file_name"))
-        .agg(F.sort_array(F.collect_set("source")).alias("sources"))
-    )
-
+def groups_to_load(plan: DataFrame, offered: DataFrame) -> DataFrame:
+    """Per request, the years and taxi types that gain a file, and the pattern that loads each.
 
-def groups_to_load(plan: DataFrame, publisher: Publisher) -> DataFrame:
-    """Per request, the years and taxi types that gain a file, and the pattern that loads each."""
+    ``offered`` has the ``file_name`` of every file that the publisher can deliver.
+    """
     return (
-        plan.join(published_files(publisher), "file_name", "left_semi")
+        plan.join(staged(offered.select("file_name"), "offered-files"), "file_name", "left_semi")
         .groupBy("request_id", "year", "taxi_type")
         .agg(F.count("*").alias("new_files"))
         .withColumn("input_pattern", F.format_string(paths.YEAR_GLOB, "taxi_type", "year"))
     )
 
 
-def _copy_files(raw: DataFrame, files: DataFrame, landing: LandingFolder, replace: bool) -> None:
-    # The list has one row per month of a single request, whatever the size of the data.
-    wanted = F.broadcast(files.select(*SLICE, F.col("file_name").alias("_wanted")))
-    rows = raw.drop(*SLICE).join(wanted, paths.file_name_of("file_path") == F.col("_wanted"))
-    landing.store_months(rows.drop("_wanted"), replace)
-
-
 def land(request: Request, publisher: Publisher, landing: LandingFolder) -> DataFrame:
-    """Copy the requested files that are missing into their landing folders, values unchanged.
+    """Fetch the requested files that are missing into their landing folders, values unchanged.
 
-    Returns one row per requested month with its ``status``, which is ``skipped``, ``not_found``
-    or ``landed``, and the ``rows_landed`` as counted in the landing folder.
+    Returns one row per requested month with its ``rows_landed`` and its ``status``: ``skipped``
+    if it had landed before, else ``landed``, ``not_found`` or ``failed``.
     """
-    status = (
-        F.when(~F.col("missing"), "skipped")
-        .when(F.col("sources").isNull(), "not_found")
-        .otherwise("landed")
-    )
     months = requested_months(request.as_log(landing.location.spark))
-    # Staged, so that the outcome still describes the folder as it was before the copies below.
-    outcome = staged(
-        _mark_missing(months, landing.find())
-        .join(published_files(publisher), "file_name", "left")
-        .withColumn("status", status),
-        "landing-plan",
-    )
-    fetches = outcome.where(F.col("status") == "landed")
-    planned = fetches.select("folder", "sources").collect()
-
-    # Sources differ in schema and are written one by one. Should several hold rows of one file,
-    # the first replaces the month and the others add to it.
-    for source in sorted({fetch.sources[0] for fetch in planned}):
-        leads = F.col("sources")[0] == source
-        _copy_files(publisher[source], fetches.where(leads), landing, replace=True)
-    for source in sorted({name for fetch in planned for name in fetch.sources[1:]}):
-        follows = F.array_position("sources", source) > 1
-        _copy_files(publisher[source], fetches.where(follows), landing, replace=False)
-
-    stored = landing.count_rows([fetch.folder for fetch in planned])
-    report = outcome.join(stored, list(SLICE), "left").select(
-        *SLICE, "folder", "status", F.zeroifnull("row_count").alias("rows_landed")
+    # Staged, so that the list still describes the folder as it was before the delivery.
+    wanted = staged(_missing(months, landing.files_in(months)), "wanted-files")
+    delivered = publisher.deliver(wanted, landing)
+    undelivered = F.when(F.col("wanted"), "not_found").otherwise("skipped")
+    report = (
+        months.join(wanted.select("folder", F.lit(True).alias("wanted")), "folder", "left")
+        .join(delivered, "folder", "left")
+        .select(
+            *SLICE,
+            "folder",
+            F.coalesce("status", undelivered).alias("status"),
+            F.zeroifnull("rows_landed").alias("rows_landed"),
+        )
     )
     return staged(report, "landing-report")
 

@@ -1,11 +1,14 @@
-"""Corrections to a stored bronze table that rewrite only the pickup days concerned."""
+"""Upkeep of a stored bronze table. Each job writes only the pickup days concerned."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.keys import same_keys
-from flagfall.functions.times import pickup_date
-from flagfall.schemas import BRONZE, SLICE
+from flagfall.functions.numbers import finite
+from flagfall.operators import standardize
+from flagfall.plans.ingest import new_token, read_files
+from flagfall.schemas import BRONZE, FEEDS, SLICE, TRIP_FIELDS
+from flagfall.session import run_together
+from flagfall.sources.landing import LandingFolder
 from flagfall.sources.scratch import staged
 from flagfall.sources.tables import Table
 
@@ -25,7 +28,9 @@ def replace_slices(bronze: Table, new_rows: DataFrame) -> None:
         .where(F.col("year").isin(years) & F.col("month").isin(months))
         .join(slices, list(SLICE), "left_semi")
     )
-    gaining, losing = bronze.partitions_of(new_rows), bronze.partitions_of(replaced)
+    gaining, losing = run_together(
+        bronze.spark, lambda: bronze.partitions_of(new_rows), lambda: bronze.partitions_of(replaced)
+    )
 
     def kept_on(days: set[str]) -> DataFrame:
         return bronze.read_partitions(days).join(slices, list(SLICE), "left_anti")
@@ -35,6 +40,17 @@ def replace_slices(bronze: Table, new_rows: DataFrame) -> None:
     bronze.empty_partitions(emptied)
 
 
+def reload_files(landing: LandingFolder, pattern: str, bronze: Table) -> DataFrame:
+    """Let the landed files that match replace their slices, and return a report row for each.
+
+    The pattern must cover all files of those slices, as their other rows are removed.
+    """
+    load = read_files(landing, staged(landing.find(pattern), "listing"))
+    replace_slices(bronze, load.trips)
+    load.account(bronze, new_token())
+    return load.report
+
+
 def count_copies(bronze_rows: DataFrame) -> DataFrame:
     """Each distinct bronze row once, with the number of its ``copies``."""
     return bronze_rows.groupBy(*BRONZE.names).agg(F.count("*").alias("copies"))
@@ -46,10 +62,22 @@ def remove_repeats(bronze: Table) -> DataFrame:
     Returns every row of the repaired table with the number of ``copies`` it had before.
     """
     counted = staged(count_copies(bronze.read()), "distinct-rows")
-    dated = counted.withColumn("pickup_date", pickup_date())
-    inflated = dated.where(F.col("copies") > 1).select("pickup_date").distinct()
-    repaired = dated.alias("row").join(
-        inflated.alias("day"), same_keys("row", "day", ["pickup_date"]), "left_semi"
-    )
-    bronze.replace_partitions(repaired.select(*BRONZE.names))
+    inflated = bronze.partitions_of(counted.where(F.col("copies") > 1))
+    bronze.replace_partitions(counted.where(bronze.falls_into(inflated)).drop("copies"))
     return counted
+
+
+def mend(dropped: DataFrame) -> DataFrame:
+    """Bronze rows from the quarantined rows that can be saved: infinite integers become null.
+
+    Rows whose path states no slice cannot be placed, and stay out.
+    """
+    values = {
+        field: F.coalesce(
+            *[F.try_element_at("raw_values", F.lit(name)) for name in FEEDS if FEEDS[name] == field]
+        )
+        for field in TRIP_FIELDS.names
+    }
+    aligned = standardize.align(dropped.withColumns(values).select("file_path", *values), "mended")
+    mended = aligned.withColumns({field: finite(field) for field in standardize.INTEGER_FIELDS})
+    return standardize.bronze_rows(standardize.convert(mended))

@@ -7,44 +7,59 @@ Loads are numbered, and each goes through three steps that can all be repeated s
 3. ``finish`` records what became of the files. Only then does the next load get a new number.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.plans.ingest import FILE_REPORT, read_files
+from flagfall.plans.ingest import FILE_REPORT, file_reports_of, read_files
 from flagfall.schemas import LONG, STRING, extended, schema_of
 from flagfall.sources.landing import ALL_PARQUET_FILES, LandingFolder
 from flagfall.sources.storage import Location
 from flagfall.sources.tables import Layout, Table
 
 _FILE_LIST = Layout(schema_of(file_path=STRING, size=LONG))
-_LEDGER = Layout(extended(FILE_REPORT, load_no=LONG))
+
+
+def ledger_of(bronze: Table) -> Table:
+    """The lasting record of numbered loads: one report row per file and load that opened it."""
+    return bronze.beside("ledger", Layout(extended(FILE_REPORT, load_no=LONG)))
+
+
+def _progress(bronze: Table, step: str) -> Location:
+    """A folder with one entry, named by its number, per load that has reached a step."""
+    return ledger_of(bronze).location / "_loads" / step
+
+
+def has_stopped_load(bronze: Table) -> bool:
+    """Whether a load was begun and not finished, so that bronze may hold only part of it."""
+    return _progress(bronze, "begun").children() != _progress(bronze, "finished").children()
 
 
 @dataclass(frozen=True)
 class IncrementalIngest:
-    """Numbered loads from one landing folder into one bronze table. Run one at a time."""
+    """Numbered loads from one landing folder into one bronze table. Run one at a time.
+
+    ``downstream`` is handed each load's bronze rows and token before the load counts as finished.
+    """
 
     landing: LandingFolder
     bronze: Table
     pattern: str = ALL_PARQUET_FILES
+    downstream: Callable[[DataFrame, str], None] | None = None
 
-    @property
-    def ledger(self) -> Table:
-        """The lasting record of files: one report row per file and load that opened it."""
-        return self.bronze.beside("ledger", _LEDGER)
-
-    def run(self) -> int:
-        """Finish the load that was stopped, or else run a new one. Returns the load's number."""
+    def run(self) -> DataFrame:
+        """Finish the load that was stopped, or else run a new one. Returns its file report."""
         load_no = self.begin()
-        self.finish(load_no, self.write(load_no))
-        return load_no
+        report = self.write(load_no)
+        self.finish(load_no, report)
+        return report
 
     def begin(self) -> int:
         """Fix the files of the next load, which may be none, and return its number."""
-        load_no = len(self._progress("finished").children()) + 1
-        begun = self._marker("begun", load_no)
+        load_no = len(_progress(self.bronze, "finished").children()) + 1
+        begun = self._entry("begun", load_no)
         if not begun.exists():
             self._file_list(load_no).overwrite(self._new_files())
             begun.touch()
@@ -54,28 +69,28 @@ class IncrementalIngest:
         """Append the rows of a begun load and return its file report."""
         load = read_files(self.landing, self._file_list(load_no).read())
         load.write(self.bronze, f"load-{load_no}")
+        if self.downstream:
+            self.downstream(load.trips, f"load-{load_no}")
         return load.report
 
     def finish(self, load_no: int, report: DataFrame) -> None:
         """Record a written load as complete."""
         entries = report.withColumn("load_no", F.lit(load_no).cast("long"))
-        self.ledger.append_once(entries, f"load-{load_no}")
-        self._marker("finished", load_no).touch()
+        ledger_of(self.bronze).append_once(entries, f"load-{load_no}")
+        self._entry("finished", load_no).touch()
 
     def _new_files(self) -> DataFrame:
-        """Files never seen, and unreadable ones whose size has changed, as after a new upload."""
+        """Files that no load of any kind has seen, and unreadable ones whose size has changed."""
         settled = [
             F.col("found.file_path") == F.col("seen.file_path"),
             (F.col("seen.status") != "unreadable") | (F.col("found.size") == F.col("seen.size")),
         ]
         found = self.landing.find(self.pattern).alias("found")
-        return found.join(self.ledger.read_or_empty().alias("seen"), settled, "left_anti")
+        seen = file_reports_of(self.bronze).read_or_empty().alias("seen")
+        return found.join(seen, settled, "left_anti")
 
     def _file_list(self, load_no: int) -> Table:
-        return Table(self._progress("files") / str(load_no), _FILE_LIST)
-
-    def _marker(self, step: str, load_no: int) -> Location:
-        return self._progress(step) / str(load_no)
+        return Table(self._entry("files", load_no), _FILE_LIST)
 
-    def _progress(self, name: str) -> Location:
-        return self.ledger.location / "_loads" / name
+    def _entry(self, step: str, load_no: int) -> Location:
+        return _progress(self.bronze, step) / str(load_no)

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.paths import has_slice, is_parquet, slice_of
+from flagfall.functions.paths import has_slice, is_parquet, with_slice
 from flagfall.operators import standardize
-from flagfall.schemas import LONG, STRING, TRIP_FIELDS, schema_of
+from flagfall.schemas import LONG, STRING, schema_of
 from flagfall.session import run_together
 from flagfall.sources.landing import LandingFolder, decode_objects
 from flagfall.sources.scratch import staged
@@ -42,45 +42,50 @@ def file_reports_of(bronze: Table) -> Table:
     return bronze.beside("files", Layout(FILE_REPORT))
 
 
-def _worth_opening() -> Column:
-    return is_parquet("file_path") & has_slice("file_path")
+def new_token() -> str:
+    """A token for a load that is not a repeat of any other."""
+    return f"load-{uuid.uuid4().hex}"
+
+
+def _worth_opening(files: DataFrame) -> DataFrame:
+    """The Parquet files whose path states a slice, with that slice."""
+    return with_slice(files.where(is_parquet("file_path") & has_slice("file_path")))
 
 
 def _report(files: DataFrame, decoded: DataFrame) -> DataFrame:
     """One row of ``FILE_REPORT`` per file."""
-    contents = decoded.groupBy("file_path").agg(
-        F.count("*").alias("rows"),
-        F.count(standardize.first_infinite_integer()).alias("corrupt_rows"),
-        F.min("error").alias("error"),
+    # The error is a key at first: as a text aggregate it would make Spark sort all rows.
+    contents = decoded.groupBy("file_path", "error").agg(
+        F.count("*").alias("rows"), F.count_if(standardize.is_loadable()).alias("loadable")
     )
     status = (
         F.when(~is_parquet("file_path"), "ignored")
-        .when(~has_slice("file_path"), "bad_path")
-        .when(F.col("error").isNotNull(), "unreadable")
+        .when(F.isnull("taxi_type"), "bad_path")
+        .when(F.isnotnull("error"), "unreadable")
         .otherwise("loaded")
     )
 
-    def if_loaded(count: Column) -> Column:
-        return F.zeroifnull(F.when(F.col("status") == "loaded", count))
-
-    return (
-        files.join(contents, "file_path", "left")
-        .withColumns({**slice_of("file_path"), "status": status})
-        .withColumns(
-            {
-                "rows_read": if_loaded(F.col("rows")),
-                "rows_dropped": if_loaded(F.col("corrupt_rows")),
-                "rows_loaded": if_loaded(F.col("rows") - F.col("corrupt_rows")),
-            }
+    def if_readable(count: str) -> Column:
+        return F.zeroifnull(F.when(F.count("error") == 0, F.sum(count)))
+
+    counted = (
+        files.unionByName(contents, allowMissingColumns=True)
+        .groupBy("file_path")
+        .agg(
+            F.max("size").alias("size"),
+            F.min("error").alias("error"),
+            if_readable("rows").alias("rows_read"),
+            if_readable("loadable").alias("rows_loaded"),
         )
-        .select(*FILE_REPORT.names)
+        .withColumn("rows_dropped", F.col("rows_read") - F.col("rows_loaded"))
     )
+    return with_slice(counted).withColumn("status", status).select(*FILE_REPORT.names)
 
 
 def audit_objects(objects: DataFrame) -> DataFrame:
     """Report what a load would do with each object of a landing snapshot, loading nothing."""
     files = objects.select("file_path", F.length("content").cast("long").alias("size"))
-    return _report(files, decode_objects(objects.where(_worth_opening())))
+    return _report(files, decode_objects(_worth_opening(objects)))
 
 
 @dataclass(frozen=True)
@@ -92,32 +97,54 @@ class Load:
     report: DataFrame
 
     def write(self, bronze: Table, token: str) -> None:
-        """Append to bronze, its quarantine and its file reports, once per ``token``."""
+        """Append the trips to bronze and account for the rest, once per ``token``."""
         run_together(
             bronze.spark,
             lambda: bronze.append_once(self.trips, token),
+            lambda: self.account(bronze, token),
+        )
+
+    def account(self, bronze: Table, token: str) -> None:
+        """Append to the quarantine and the file reports of bronze, once per ``token``."""
+        run_together(
+            bronze.spark,
             lambda: quarantine_of(bronze).append_once(self.dropped, token),
             lambda: file_reports_of(bronze).append_once(self.report, token),
+            self._log_summary,
         )
 
+    def _log_summary(self) -> None:
+        totals = F.count("*"), F.sum("rows_loaded"), F.sum("rows_dropped")
+        for status, files, loaded, dropped in self.report.groupBy("status").agg(*totals).collect():
+            if status == "loaded":
+                log.info("%d files give %d rows; %d more are dropped", files, loaded, dropped)
+            else:
+                log.warning("%d files are skipped as %s", files, status)
+
 
 def read_files(landing: LandingFolder, files: DataFrame) -> Load:
-    """Read the listed files, opening each once. ``files`` should be a stored listing.
+    """Read the listed files. ``files`` should be a stored listing.
 
-    The decoded rows are staged, because a file counts only if all of it is readable, and that is
-    known only after every task that shares the file has finished.
+    A file counts only if all of it is readable, which is known only after every task that shares
+    it has finished. So a first pass checks and counts, and the sound files are then decoded again.
+    That is cheaper than setting all rows aside in between, and takes no scratch space.
     """
-    decoded = staged(landing.decode(files.where(_worth_opening())), "decoded")
-    report = staged(_report(files, decoded), "file-report")
-    for status, count in report.groupBy("status").count().collect():
-        log.log(logging.INFO if status == "loaded" else logging.WARNING, "%s: %d files", status, count)
-
-    unreadable = report.where(F.col("status") == "unreadable")
-    raw_values = {field: standardize.raw_text(field) for field in TRIP_FIELDS.names}
-    aligned = decoded.join(unreadable, "file_path", "left_anti").withColumns(
-        {"source_table": F.lit("landing"), "raw_values": standardize.as_text_map(raw_values)}
+    tasks = landing.tasks_for(files)
+    checked = landing.decode(_worth_opening(files), tasks, verify=True)
+    report = staged(_report(files, checked), "file-report")
+    changed = F.concat(F.lit("a file changed while it was being loaded: "), "file_path")
+
+    def converted(count: str) -> DataFrame:
+        decoded = landing.decode(report.where(F.col(count) > 0), tasks)
+        origin = {"source_table": F.lit("landing"), "raw_values": standardize.unparsed_fields()}
+        still_sound = F.when(F.isnull("error"), True).otherwise(F.raise_error(changed))
+        return standardize.convert(decoded.where(still_sound).withColumns(origin))
+
+    return Load(
+        standardize.bronze_rows(converted("rows_loaded")),
+        standardize.dropped_rows(converted("rows_dropped")),
+        report,
     )
-    return Load(standardize.bronze_rows(aligned), standardize.dropped_rows(aligned), report)
 
 
 def ingest_files(landing: LandingFolder, pattern: str, bronze: Table) -> DataFrame:
@@ -127,15 +154,15 @@ def ingest_files(landing: LandingFolder, pattern: str, bronze: Table) -> DataFra
     :mod:`flagfall.plans.incremental_ingest` for loading each file only once.
     """
     load = read_files(landing, staged(landing.find(pattern), "listing"))
-    load.write(bronze, f"load-{uuid.uuid4().hex}")
+    load.write(bronze, new_token())
     return load.report
 
 
 def ingest_tables(raw_tables: Mapping[str, DataFrame], bronze: Table) -> None:
     """Append the rows of raw tables to ``bronze``, and the dropped ones to its quarantine."""
-    aligned = standardize.align_all(raw_tables)
+    converted = standardize.convert(standardize.align_all(raw_tables))
     run_together(
         bronze.spark,
-        lambda: bronze.append(standardize.bronze_rows(aligned)),
-        lambda: quarantine_of(bronze).append(standardize.dropped_rows(aligned)),
+        lambda: bronze.append(standardize.bronze_rows(converted)),
+        lambda: quarantine_of(bronze).append(standardize.dropped_rows(converted)),
     )

@@ -4,20 +4,24 @@ A job that stores tables gets a new scratch warehouse, and its result is read ba
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flagfall.functions.numbers import sum_if
 from flagfall.functions.paths import YEAR_GLOB
 from flagfall.functions.times import pickup_date
-from flagfall.operators.standardize import standardize
+from flagfall.operators import standardize
 from flagfall.plans import acquire, bronze_upkeep, dimensions, facts, ingest, silver, zones
-from flagfall.plans.warehouse import Warehouse, build, refresh
+from flagfall.plans.warehouse import Warehouse, build, extend, refresh
 from flagfall.quality.layers import reconcile_layers
 from flagfall.schemas import SLICE
+from flagfall.session import run_together
 from flagfall.sources import datasets
 from flagfall.sources.landing import ALL_PARQUET_FILES, LandingFolder
-from flagfall.sources.scratch import scratch_folder
+from flagfall.sources.publishers import TablePublisher
+from flagfall.sources.scratch import scratch_folder, staged
 from flagfall.sources.tables import Table, scratch_table
 
 # The day on which the acquisition queries make their request.
@@ -40,12 +44,20 @@ def _restored_landing(spark: SparkSession, sf_dir: str) -> LandingFolder:
     return landing
 
 
+def _publisher(spark: SparkSession, sf_dir: str) -> TablePublisher:
+    return TablePublisher(datasets.raw_tables(spark, sf_dir))
+
+
 def _stored_as(name: str, rows: DataFrame) -> Table:
     table = _scratch_warehouse(rows.sparkSession).table(name)
     table.overwrite(rows)
     return table
 
 
+def _stored_fact(spark: SparkSession, sf_dir: str) -> Table:
+    return _stored_as("fct_trip", facts.fact_from_bronze(datasets.bronze(spark, sf_dir)))
+
+
 def _with_age(before: DataFrame, after: DataFrame) -> DataFrame:
     """Two states of one table in one DataFrame, told apart by ``is_after``."""
     return before.withColumn("is_after", F.lit(False)).unionByName(
@@ -67,6 +79,10 @@ def _slice_growth(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def _reconciled(warehouse: Warehouse) -> DataFrame:
+    return reconcile_layers(*[table.read() for table in warehouse.trip_tables()])
+
+
 def acquire_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The monthly files that each logged request must fetch."""
     requests = datasets.acquire_requests(spark, sf_dir)
@@ -75,26 +91,29 @@ def acquire_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def changed_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The years and taxi types that gain files from each logged request."""
-    return acquire.groups_to_load(acquire_plan(spark, sf_dir), datasets.raw_tables(spark, sf_dir))
+    return acquire.groups_to_load(acquire_plan(spark, sf_dir), _publisher(spark, sf_dir).files())
 
 
 def acquire_and_land(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land what the default request finds missing, and say what became of each month."""
-    publisher = datasets.raw_tables(spark, sf_dir)
-    return acquire.land(acquire.Request(REQUEST_DAY), publisher, _restored_landing(spark, sf_dir))
+    publisher, landing = _publisher(spark, sf_dir), _restored_landing(spark, sf_dir)
+    return acquire.land(acquire.Request(REQUEST_DAY), publisher, landing)
 
 
 def acquire_and_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Carry the default request through to bronze, and count each slice before and after."""
-    bronze = _warehouse_with_bronze(spark, sf_dir).bronze
-    publisher, landing = datasets.raw_tables(spark, sf_dir), _restored_landing(spark, sf_dir)
-    acquire.acquire(acquire.Request(REQUEST_DAY), publisher, landing, bronze)
-    return _slice_growth(datasets.bronze(spark, sf_dir), bronze.read()).drop("pickup_days")
+    setup = (_publisher, _restored_landing, _warehouse_with_bronze)
+    publisher, landing, warehouse = run_together(
+        spark, *[partial(step, spark, sf_dir) for step in setup]
+    )
+    acquire.acquire(acquire.Request(REQUEST_DAY), publisher, landing, warehouse.bronze)
+    growth = _slice_growth(datasets.bronze(spark, sf_dir), warehouse.bronze.read())
+    return growth.drop("pickup_days")
 
 
 def standardize_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows of all raw tables in the bronze schema."""
-    return standardize(datasets.raw_tables(spark, sf_dir))
+    return standardize.standardize(datasets.raw_tables(spark, sf_dir))
 
 
 def ingest_landing_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -143,6 +162,33 @@ def bronze_remove_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bronze_upkeep.remove_repeats(_warehouse_with_bronze(spark, sf_dir).bronze)
 
 
+def bronze_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Append the raw tables to bronze, compact the days left in small files, and report per day."""
+    bronze = _warehouse_with_bronze(spark, sf_dir).bronze
+    ingest.ingest_tables(datasets.raw_tables(spark, sf_dir), bronze)
+    before = staged(bronze.files(), "files-before")
+    bronze.compact()
+    is_after = F.col("is_after")
+    return (
+        _with_age(before, bronze.files())
+        .groupBy("pickup_date")
+        .agg(
+            F.count_if(~is_after).alias("files_before"),
+            F.count_if(is_after).alias("files_after"),
+            sum_if(~is_after, "row_count").alias("rows_before"),
+            sum_if(is_after, "row_count").alias("rows_after"),
+        )
+    )
+
+
+def mend_quarantined_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The bronze rows that can be saved from what a load of the raw tables quarantines."""
+    quarantine = ingest.quarantine_of(_scratch_warehouse(spark).bronze)
+    converted = standardize.convert(standardize.align_all(datasets.raw_tables(spark, sf_dir)))
+    quarantine.append(standardize.dropped_rows(converted))
+    return bronze_upkeep.mend(quarantine.read())
+
+
 def sl_trip_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build and return the silver trip table."""
     return _stored_as("sl_trip_data", silver.silver_trips(datasets.bronze(spark, sf_dir))).read()
@@ -160,10 +206,6 @@ def fct_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _stored_fact(spark, sf_dir).read()
 
 
-def _stored_fact(spark: SparkSession, sf_dir: str) -> Table:
-    return _stored_as("fct_trip", facts.fact_from_bronze(datasets.bronze(spark, sf_dir)))
-
-
 def fact_refresh_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Add the trips of the raw tables to the stored fact, and count each day before and after."""
     fact = _stored_fact(spark, sf_dir)
@@ -208,7 +250,8 @@ def dim_rate_types(spark: SparkSession, sf_dir: str) -> DataFrame:
 def load_zone_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the zone CSV as a lookup table, and say what became of each line."""
     lookup = scratch_table(spark, "zone-lookup", zones.LOOKUP_LAYOUT)
-    parsed = zones.load_lookup(datasets.zone_csv_lines(spark, sf_dir), lookup).drop("line_text")
+    lines = datasets.zone_csv_lines(spark, sf_dir)
+    parsed = zones.load_lookup(lines, lookup, keep_repeats=True).drop("line_text")
     return parsed.toDF("line_no", "status", "location_id", "borough", "zone", "service_zone")
 
 
@@ -229,9 +272,9 @@ def build_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rebuild_selected_layer(spark: SparkSession, sf_dir: str, layer: str = "silver") -> DataFrame:
     """Build everything, append the raw tables to bronze, then rebuild one layer only."""
     warehouse, lookup = _warehouse_with_bronze(spark, sf_dir), datasets.zone_lookup(spark, sf_dir)
-    build(warehouse, warehouse.bronze.read(), lookup)
+    build(warehouse, warehouse.bronze, lookup)
     ingest.ingest_tables(datasets.raw_tables(spark, sf_dir), warehouse.bronze)
-    rebuilt = build(warehouse, warehouse.bronze.read(), lookup, layer)
+    rebuilt = build(warehouse, warehouse.bronze, lookup, layer)
     return warehouse.inventory().select(
         "table_name", F.col("table_name").isin(*rebuilt).alias("rebuilt"), "row_count"
     )
@@ -241,8 +284,17 @@ def refresh_end_to_end(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Carry the raw tables through all layers, and reconcile the layers day by day."""
     warehouse = _warehouse_with_bronze(spark, sf_dir)
     refresh(warehouse, datasets.raw_tables(spark, sf_dir), datasets.zone_lookup(spark, sf_dir))
-    return reconcile_layers(
-        warehouse.bronze.read(),
-        warehouse.table("sl_trip_data").read(),
-        warehouse.table("fct_trip").read(),
+    return _reconciled(warehouse)
+
+
+def refresh_incrementally(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Add the raw tables to a built warehouse without a rebuild, and reconcile the layers."""
+    warehouse = _warehouse_with_bronze(spark, sf_dir)
+    build(warehouse, warehouse.bronze, datasets.zone_lookup(spark, sf_dir))
+    raw_tables = datasets.raw_tables(spark, sf_dir)
+    run_together(
+        spark,
+        lambda: ingest.ingest_tables(raw_tables, warehouse.bronze),
+        lambda: extend(warehouse, standardize.standardize(raw_tables), "raw-tables"),
     )
+    return _reconciled(warehouse)

@@ -10,6 +10,7 @@ from flagfall.functions.keys import trip_id
 from flagfall.functions.rules import is_trip
 from flagfall.functions.times import trip_minutes
 from flagfall.schemas import LONG, SILVER, extended
+from flagfall.session import run_together
 from flagfall.sources.scratch import persisted
 from flagfall.sources.tables import SILVER_LAYOUT, Table
 
@@ -36,7 +37,10 @@ def silver_trips(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def merge_batch(silver: Table, bronze_batch: DataFrame) -> None:
-    """Upsert one batch by ``trip_id``, rewriting only the pickup days that it touches.
+    """Upsert one batch by ``trip_id``.
+
+    Only days on which a stored trip is replaced are rewritten. Other days merely gain a file, so
+    a few late trips do not cost a rewrite of every earlier day that they fall on.
 
     If the batch holds several versions of a trip, the greatest row wins. That choice is arbitrary
     but repeatable, so applying a batch again changes nothing.
@@ -46,7 +50,14 @@ def merge_batch(silver: Table, bronze_batch: DataFrame) -> None:
     greatest_first = Window.partitionBy("trip_id").orderBy(*map(F.desc, trips.columns[1:]))
     winners = trips.withColumn("rank", F.row_number().over(greatest_first)).where("rank = 1")
     with persisted(winners.drop("rank")) as rows:
-        silver.upsert(rows, ["trip_id"])
+        amended = silver.partitions_of(silver.matching(rows, ["trip_id"]))
+        kept = silver.read_partitions(amended).join(rows, "trip_id", "left_anti")
+        on_amended_day = silver.falls_into(amended)
+        run_together(
+            silver.spark,
+            lambda: silver.replace_partitions(kept.unionByName(rows.where(on_amended_day))),
+            lambda: silver.append(rows.where(~on_amended_day)),
+        )
 
 
 def merge_months(silver: Table, bronze: DataFrame) -> None:

@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.plans import dimensions, facts
+from flagfall.plans.incremental_ingest import IncrementalIngest, has_stopped_load
 from flagfall.plans.ingest import ingest_tables
 from flagfall.plans.silver import silver_trips
+from flagfall.plans.zones import LOOKUP_LAYOUT
 from flagfall.schemas import DATE, LONG, METRICS, STRING, schema_of
 from flagfall.session import run_together
+from flagfall.sources.landing import LandingFolder
+from flagfall.sources.scratch import staged
 from flagfall.sources.storage import Location
 from flagfall.sources.tables import BRONZE_LAYOUT, FACT_LAYOUT, SILVER_LAYOUT, Layout, Table
 
@@ -21,6 +25,9 @@ log = logging.getLogger(__name__)
 
 LAYERS = ("silver", "gold")
 
+# An input of a build: a stored table, or rows from anywhere else.
+Source = Table | DataFrame
+
 
 @dataclass(frozen=True)
 class Model:
@@ -113,11 +120,19 @@ class Warehouse:
     def bronze(self) -> Table:
         return Table(self.root / "bronze" / "standardized_trips", BRONZE_LAYOUT)
 
+    @property
+    def zone_lookup(self) -> Table:
+        return Table(self.root / "seeds" / "taxi_zone_lookup", LOOKUP_LAYOUT)
+
     def table(self, name: str) -> Table:
         """A silver or gold table."""
         model = MODELS[name]
         return Table(self.root / model.layer / name, model.layout)
 
+    def trip_tables(self) -> tuple[Table, Table, Table]:
+        """Bronze, silver and the fact: the tables that are partitioned by pickup day."""
+        return self.bronze, self.table("sl_trip_data"), self.table("fct_trip")
+
     def inventory(self) -> DataFrame:
         """``table_name``, ``layer`` and stored ``row_count`` of every silver and gold table."""
         counts = [
@@ -168,10 +183,19 @@ class BuildError(RuntimeError):
         self.failures = failures
 
 
+def _build_table(warehouse: Warehouse, model: Model, inputs: Mapping[str, Source]) -> None:
+    parents = [inputs[name] if name in inputs else warehouse.table(name) for name in model.parents]
+    rows = [parent.read() if isinstance(parent, Table) else parent for parent in parents]
+    # A trip keeps its pickup day from layer to layer, so stored trips need no shuffle.
+    is_grouped = any(isinstance(each, Table) and each.layout.partition_by for each in parents)
+    table = warehouse.table(model.name)
+    table.overwrite(model.select(*rows or [table.spark]), regroup=not is_grouped)
+
+
 def build(
     warehouse: Warehouse,
-    bronze: DataFrame,
-    zone_lookup: DataFrame,
+    bronze: Source,
+    zone_lookup: Source,
     layer: str | None = None,
     build_id: str | None = None,
 ) -> dict[str, int]:
@@ -183,19 +207,18 @@ def build(
     """
     if layer not in (None, *LAYERS):
         raise ValueError(f"layer must be one of {LAYERS}, not {layer!r}")
-    spark = warehouse.root.spark
+    if isinstance(bronze, Table) and has_stopped_load(bronze):
+        raise RuntimeError(f"a load into {bronze.location.path} was stopped; run it again first")
     build_id = build_id or uuid.uuid4().hex
     journal = warehouse.journal(build_id)
     selected = {name for name, model in MODELS.items() if layer in (None, model.layer)}
     unbuilt = selected - set(journal.finished())
     attempt = journal.start_attempt()
-    inputs = {"bronze": bronze, "zone_lookup": zone_lookup}
     failures = {}
 
-    def build_table(model: Model) -> None:
+    def attempt_table(model: Model) -> None:
         try:
-            parents = [inputs[parent] for parent in model.parents]
-            warehouse.table(model.name).overwrite(model.select(*parents or [spark]))
+            _build_table(warehouse, model, {"bronze": bronze, "zone_lookup": zone_lookup})
         except Exception as error:
             log.error("could not build %s: %s", model.name, error)
             failures[model.name] = error
@@ -204,18 +227,44 @@ def build(
             unbuilt.remove(model.name)
 
     for stage in STAGES:
-        ready = [each for each in stage if each.name in unbuilt and unbuilt.isdisjoint(each.parents)]
-        for parent in {parent for model in ready for parent in model.parents} - set(inputs):
-            inputs[parent] = warehouse.table(parent).read()
-        run_together(spark, *[partial(build_table, model) for model in ready])
+        due = [model for model in stage if model.name in unbuilt]
+        ready = [model for model in due if unbuilt.isdisjoint(model.parents)]
+        run_together(warehouse.root.spark, *[partial(attempt_table, model) for model in ready])
     if failures:
         raise BuildError(build_id, failures) from next(iter(failures.values()))
     return journal.finished()
 
 
-def refresh(
-    warehouse: Warehouse, raw_tables: Mapping[str, DataFrame], zone_lookup: DataFrame
-) -> None:
+def refresh(warehouse: Warehouse, raw_tables: Mapping[str, DataFrame], zone_lookup: Source) -> None:
     """Append newly published rows to bronze, then rebuild silver and gold from all of bronze."""
     ingest_tables(raw_tables, warehouse.bronze)
-    build(warehouse, warehouse.bronze.read(), zone_lookup)
+    build(warehouse, warehouse.bronze, zone_lookup)
+
+
+def extend(warehouse: Warehouse, new_bronze_rows: DataFrame, token: str) -> None:
+    """Carry new bronze rows into a built silver and gold, at a cost that depends on them alone.
+
+    Every trip row derives from one bronze row, and a dimension can only gain codes, so the tables
+    end up as a full rebuild would leave them. Repeating a call with the same ``token`` completes
+    what is missing and adds nothing twice.
+    """
+    trips = staged(silver_trips(new_bronze_rows), "new-trips")
+    dates, hours = (warehouse.table(name).read() for name in ("dim_date", "dim_time"))
+    fact = facts.trip_fact(trips, dates, hours)
+    additions = {"sl_trip_data": trips, "fct_trip": fact, "trip_metrics": facts.metrics_of(fact)}
+    for name in ("dim_payments", "dim_rate_types"):
+        additions[name] = MODELS[name].select(trips).subtract(warehouse.table(name).read())
+    appends = [
+        partial(warehouse.table(name).append_once, rows, token) for name, rows in additions.items()
+    ]
+    run_together(warehouse.root.spark, *appends)
+
+
+def load_new_files(warehouse: Warehouse, landing: LandingFolder) -> DataFrame:
+    """Carry each file not loaded before through all layers, and return a report row for each.
+
+    After a failure, running this again completes the stopped load.
+    """
+    if unbuilt := [name for name in MODELS if not warehouse.table(name).exists()]:
+        raise RuntimeError(f"build the warehouse first; it lacks {', '.join(unbuilt)}")
+    return IncrementalIngest(landing, warehouse.bronze, downstream=partial(extend, warehouse)).run()

@@ -26,10 +26,20 @@ def _sound_lines(parsed: DataFrame, target: Table) -> DataFrame:
     return parsed.where(F.col("status") == "loaded")
 
 
-def load_lookup(lines: DataFrame, lookup: Table) -> DataFrame:
-    """Replace ``lookup`` by the well-formed lines, and return every line with its status."""
+def _last_per_zone(sound_lines: DataFrame) -> DataFrame:
+    last = F.max_by(F.struct(*ZONE_LOOKUP.names), "line_no").alias("record")
+    return sound_lines.groupBy("LocationID").agg(last).select("record.*")
+
+
+def load_lookup(lines: DataFrame, lookup: Table, keep_repeats: bool = False) -> DataFrame:
+    """Replace ``lookup`` by the well-formed lines, and return every line with its status.
+
+    Of several lines for one id the last wins, as joins to the lookup would multiply trips.
+    ``keep_repeats`` stores them all.
+    """
     parsed = parse_zone_lines(lines)
-    lookup.overwrite(_sound_lines(parsed, lookup).select(*ZONE_LOOKUP.names))
+    sound = _sound_lines(parsed, lookup)
+    lookup.overwrite(sound.select(*ZONE_LOOKUP.names) if keep_repeats else _last_per_zone(sound))
     return parsed
 
 
@@ -39,12 +49,7 @@ def merge_zones(lines: DataFrame, dimension: Table) -> DataFrame:
     Returns the dimension afterwards, with an ``outcome`` for each zone: ``inserted``,
     ``updated`` or ``unchanged``.
     """
-    latest = (
-        _sound_lines(parse_zone_lines(lines), dimension)
-        .groupBy("LocationID")
-        .agg(F.max_by(F.struct(*ZONE_LOOKUP.names), "line_no").alias("record"))
-        .select("record.*")
-    )
+    latest = _last_per_zone(_sound_lines(parse_zone_lines(lines), dimension))
     attributes = F.struct(*_ATTRIBUTES)
     stored = dimension.read_or_empty().select("location_id", attributes.alias("old"))
     updates = location_dimension(latest).select("location_id", attributes.alias("new"))

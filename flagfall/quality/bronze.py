@@ -40,7 +40,8 @@ def compare_editions(stored: DataFrame, new: DataFrame) -> DataFrame:
     sides = stored.withColumn("is_new", F.lit(False)).unionByName(
         new.withColumn("is_new", F.lit(True))
     )
-    shared = staged(new.select(*SLICE).intersect(stored.select(*SLICE).distinct()), "shared-slices")
+    new_slices, stored_slices = (rows.select(*SLICE).distinct() for rows in (new, stored))
+    shared = staged(new_slices.join(stored_slices, list(SLICE)), "shared-slices")
     versions = (
         sides.join(shared, list(SLICE), "left_semi")
         .groupBy(*BRONZE.names)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagfall.operators.standardize import DROPPED_ROWS, align_all, dropped_rows, standardize
+from flagfall.operators import standardize
 from flagfall.plans import dimensions
 from flagfall.plans.facts import fact_from_bronze
 from flagfall.plans.ingest import audit_objects
@@ -24,14 +24,15 @@ def schema_drift_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quarantine_raw_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the raw rows that ingest drops, and count them by file and reason."""
-    quarantine = scratch_table(spark, "quarantine", Layout(DROPPED_ROWS))
-    quarantine.append(dropped_rows(align_all(datasets.raw_tables(spark, sf_dir))))
+    converted = standardize.convert(standardize.align_all(datasets.raw_tables(spark, sf_dir)))
+    quarantine = scratch_table(spark, "quarantine", Layout(standardize.DROPPED_ROWS))
+    quarantine.append(standardize.dropped_rows(converted))
     return raw.summarize_quarantine(quarantine.read())
 
 
 def conversion_loss_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw values that conversion silently turns into null or truncates."""
-    return raw.conversion_losses(align_all(datasets.raw_tables(spark, sf_dir)))
+    return raw.conversion_losses(standardize.align_all(datasets.raw_tables(spark, sf_dir)))
 
 
 def total_amount_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def duplicate_load_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def reissued_month_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What the raw tables would change in the months that bronze already holds."""
-    new_rows = standardize(datasets.raw_tables(spark, sf_dir))
+    new_rows = standardize.standardize(datasets.raw_tables(spark, sf_dir))
     return bronze.compare_editions(datasets.bronze(spark, sf_dir), new_rows)
 
 

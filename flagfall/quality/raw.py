@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.numbers import is_finite, sum_if, truncate_to_long
+from flagfall.functions.numbers import is_finite, sum_if
 from flagfall.functions.paths import is_parquet
+from flagfall.functions.reuse import reusable
 from flagfall.operators import standardize
 from flagfall.schemas import FEEDS, TRIP_FIELDS
 from flagfall.sources.landing import describe_objects
@@ -62,30 +63,24 @@ def summarize_quarantine(dropped: DataFrame) -> DataFrame:
     return groups.agg(F.count("*").alias("row_count"))
 
 
+@reusable
 def _losses(field: str) -> Column:
-    """Aggregate the parsed values of one field, flagged as ``<field>_missing``, to a struct."""
-    value, missing = F.col(field), F.col(f"{field}_missing")
-    stored = truncate_to_long(value) if field in standardize.INTEGER_FIELDS else value
+    missing, stored = standardize.is_missing(field), standardize.as_stored(field)
     return F.struct(
         F.lit(field).alias("column_name"),
         F.count("*").alias("row_count"),
         F.count_if(missing).alias("missing"),
         F.count_if(~missing & stored.isNull()).alias("lost"),
-        F.count_if(stored != value).alias("truncated"),
+        F.count_if(stored != F.col(field)).alias("truncated"),
     )
 
 
 def conversion_losses(aligned: DataFrame) -> DataFrame:
     """Per source and field, the values of loaded rows that were missing, lost or truncated."""
-    fields = TRIP_FIELDS.names
-    parsed = aligned.where(standardize.is_loadable()).select(
-        "source_table",
-        *[standardize.parsed(field).alias(field) for field in fields],
-        *[standardize.is_missing(field).alias(f"{field}_missing") for field in fields],
-    )
     return (
-        parsed.groupBy("source_table")
-        .agg(F.array(*map(_losses, fields)).alias("losses"))
+        aligned.where(standardize.is_loadable())
+        .groupBy("source_table")
+        .agg(F.array(*map(_losses, TRIP_FIELDS.names)).alias("losses"))
         .select("source_table", F.inline("losses"))
     )
 

@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.functions.labels import CARD_PAYMENT
+from flagfall.plans import dimensions
 from flagfall.plans.facts import fact_from_bronze
 from flagfall.plans.views import trips_in, zones_in
-from flagfall.reports import demand, fleet, revenue, sketches
+from flagfall.reports import demand, fleet, revenue, sketches, star
 from flagfall.sources import datasets
 from flagfall.sources.tables import FACT_LAYOUT, scratch_table
 
@@ -60,6 +61,24 @@ def fact_date_range_scan(
     return revenue.drill_down(fact, first, last, payment_id)
 
 
+def dim_date_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every row of the date dimension with the trips that start and end on it."""
+    fact = fact_from_bronze(datasets.bronze(spark, sf_dir))
+    return star.starts_and_ends(fact, dimensions.date_dimension(spark), "date_id")
+
+
+def dim_time_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every row of the time dimension with the trips that start and end in it."""
+    fact = fact_from_bronze(datasets.bronze(spark, sf_dir))
+    return star.starts_and_ends(fact, dimensions.time_dimension(spark), "time_id")
+
+
+def dim_taxi_types_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every row of the taxi type dimension with its trips and revenue."""
+    fact = fact_from_bronze(datasets.bronze(spark, sf_dir))
+    return star.by_fleet(fact, dimensions.taxi_type_dimension(spark))
+
+
 def weekday_hour_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Average demand in each hour of the week."""
     return demand.by_hour_of_week(trips_in(spark, sf_dir))

@@ -1,17 +1,21 @@
-"""The Spark session for command-line runs, and a way to run independent jobs side by side."""
+"""The Spark session for command-line runs, and helpers for working with any session."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 # The jobs give the same results under any settings. They count on adaptive execution to split
 # hot keys and hot days, and to choose broadcasts from measured sizes.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -22,9 +26,21 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
 
 
-def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
+@contextmanager
+def unless_set(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Use a tuning setting within a block, unless the session has a value of its own."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run independent Spark jobs at once. If one fails, the others finish before it is raised."""
     with ThreadPoolExecutor() as pool:
         outcomes = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-    for outcome in outcomes:
-        outcome.result()
+    return [outcome.result() for outcome in outcomes]

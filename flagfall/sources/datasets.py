@@ -4,23 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from flagfall import schemas
+from flagfall.sources.storage import Location
+
+BRONZE_TABLE = "standardized_trips"
 
 # Tables of published rows that are not loaded yet. Each row names its file in ``file_path``.
 RAW_TABLES = ("yellow_tripdata", "green_tripdata", "text_tripdata")
 
 
+def location_of(spark: SparkSession, folder: str, name: str) -> Location:
+    """Where a table of the dataset lies: one Parquet file, or a folder of them."""
+    return Location(spark, folder) / f"{name}.parquet"
+
+
 def _read(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(schema).parquet(location_of(spark, folder, name).path)
 
 
 def bronze(spark: SparkSession, folder: str) -> DataFrame:
     """The bronze table as earlier loads left it."""
-    return _read(spark, folder, "standardized_trips", schemas.BRONZE)
+    return _read(spark, folder, BRONZE_TABLE, schemas.BRONZE)
 
 
 def raw_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One raw table, with whatever columns and types its publisher chose."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return spark.read.parquet(location_of(spark, folder, name).path)
 
 
 def raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -2,14 +2,21 @@
 
 Spark's own reader wants one schema for all files of a scan, overlooks empty files and keeps the
 first rows of a file that turns out to be corrupt. Landed files need the opposite on all three
-counts, so Arrow opens them. These functions only list, store and decode; Spark does the rest.
+counts, so Arrow opens them. These functions only list, fetch, store and decode; Spark does the rest.
 """
 
 import io
 import posixpath
+import re
+import shutil
 import sys
+import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from http.client import HTTPException
+from urllib.error import HTTPError, URLError
+from urllib.parse import quote
+from urllib.request import urlopen
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -21,7 +28,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
+# Downloads wait in this subfolder of the landing folder until they are complete.
+DOWNLOADS = "_downloads"
+
+# What Arrow raises for bytes that are not sound Parquet.
+_CORRUPT = (pa.ArrowInvalid, pa.ArrowNotImplementedError, pa.ArrowIndexError, OSError, UnicodeError)
+
 _ENTRIES = pa.schema({"file_path": pa.string(), "is_folder": pa.bool_(), "size": pa.int64()})
+_FETCHES = pa.schema({"folder": pa.string(), "status": pa.string(), "rows_landed": pa.int64()})
 _COLUMNS = pa.schema(
     {
         "updated_at": pa.timestamp("us"),
@@ -32,6 +46,11 @@ _COLUMNS = pa.schema(
 )
 
 
+def _open_root(root_uri: str) -> tuple[fs.FileSystem, str]:
+    # Hadoop calls its S3 connector s3a, and Arrow calls its own s3.
+    return fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", root_uri))
+
+
 def _records(batches: Batches) -> Iterator[dict]:
     for batch in batches:
         yield from batch.to_pylist()
@@ -39,35 +58,69 @@ def _records(batches: Batches) -> Iterator[dict]:
 
 def expand_folders(root_uri: str, recursive: bool, entries: Batches) -> Batches:
     """Replace each folder by what it holds, and pass files through."""
-    files, root = fs.FileSystem.from_uri(root_uri)
+    files, root = _open_root(root_uri)
     for batch in entries:
         found = []
         for entry in batch.to_pylist():
+            folder = posixpath.join(root, entry["file_path"])
             if not entry["is_folder"]:
                 found.append(entry)
-                continue
-            folder = posixpath.join(root, entry["file_path"])
-            selector = fs.FileSelector(folder, allow_not_found=True, recursive=recursive)
-            for info in files.get_file_info(selector):
-                path = posixpath.relpath(info.path, root)
-                found.append({"file_path": path, "is_folder": not info.is_file, "size": info.size})
+            elif files.get_file_info(folder).type == fs.FileType.Directory:
+                found += [
+                    {
+                        "file_path": posixpath.relpath(info.path, root),
+                        "is_folder": not info.is_file,
+                        "size": info.size,
+                    }
+                    for info in files.get_file_info(fs.FileSelector(folder, recursive=recursive))
+                ]
         yield pa.RecordBatch.from_pylist(found, _ENTRIES)
 
 
+def _make_room(files: fs.FileSystem, root: str, path: str) -> str:
+    """Create the folders of a relative path, and return the full path."""
+    if path.startswith("/") or ".." in path.split("/"):
+        raise ValueError(f"path leaves the landing folder: {path}")
+    target = posixpath.join(root, path)
+    files.create_dir(posixpath.dirname(target))
+    return target
+
+
 def store_objects(root_uri: str, objects: Batches) -> Batches:
-    """Write each object's ``content`` to its ``file_path``. A retried task writes the same bytes."""
-    files, root = fs.FileSystem.from_uri(root_uri)
+    """Write each object's ``content`` to its ``file_path``. A retry writes the same bytes."""
+    files, root = _open_root(root_uri)
     for batch in objects:
         for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
-            if path.startswith("/") or ".." in path.split("/"):
-                raise ValueError(f"object path leaves the landing folder: {path}")
-            target = posixpath.join(root, path)
-            files.create_dir(posixpath.dirname(target))
-            with files.open_output_stream(target, compression=None) as stream:
+            with files.open_output_stream(_make_room(files, root, path), None) as stream:
                 stream.write(content.as_buffer())
         yield batch.select(["file_path"])
 
 
+def _is_not_found(error: Exception) -> bool:
+    if isinstance(error, HTTPError):
+        return error.code == 404
+    return isinstance(error, URLError) and isinstance(error.reason, FileNotFoundError)
+
+
+def download_files(root_uri: str, base_url: str, timeout: float, wanted: Batches) -> Batches:
+    """Fetch each ``file_name`` into its ``folder``, where it appears only once it is whole."""
+    files, root = _open_root(root_uri)
+    for each in _records(wanted):
+        outcome = {"folder": each["folder"], "status": "landed", "rows_landed": 0}
+        unfinished = _make_room(files, root, f"{DOWNLOADS}/{uuid.uuid4().hex}")
+        copy = files.open_output_stream(unfinished)
+        try:
+            with copy, urlopen(f"{base_url}/{quote(each['file_name'])}", timeout=timeout) as source:
+                shutil.copyfileobj(source, copy)
+            outcome["rows_landed"] = pq.read_metadata(unfinished, filesystem=files).num_rows
+        except (*_CORRUPT, HTTPException) as error:
+            outcome["status"] = "not_found" if _is_not_found(error) else "failed"
+            files.delete_file(unfinished)
+        else:
+            files.move(unfinished, _make_room(files, root, each["folder"] + each["file_name"]))
+        yield pa.RecordBatch.from_pylist([outcome], _FETCHES)
+
+
 class _StoredFile(io.RawIOBase):
     """Makes storage failures fail the task, so that Spark retries it.
 
@@ -112,27 +165,49 @@ def _typed(values: pa.Array, target: pa.DataType) -> pa.Array | None:
     return values.cast(target, safe=False) if fits else None
 
 
+def _open_parquet(source: io.IOBase | pa.NativeFile) -> pq.ParquetFile:
+    return pq.ParquetFile(source, coerce_int96_timestamp_unit="us")
+
+
+def describe_objects(objects: Batches) -> Batches:
+    """One row per top-level column of each wholly readable file in the ``content`` column."""
+    for batch in objects:
+        described = []
+        for content, updated_at in zip(batch["content"], batch["updated_at"]):
+            try:
+                file = _open_parquet(pa.BufferReader(content.as_buffer()))
+                rows = sum(each.num_rows for each in file.iter_batches(use_threads=False))
+                columns = {(each.name, str(_plain(each.type))) for each in file.schema_arrow}
+            except _CORRUPT:
+                continue
+            described += [(updated_at, *column, rows) for column in columns]
+        if described:
+            yield pa.record_batch(list(zip(*described)), schema=_COLUMNS)
+
+
 @dataclass(frozen=True)
 class Decoder:
     """Decodes Parquet files of any schema into aligned rows of ``schema``.
 
-    A file that cannot be decoded yields one row with an ``error``, perhaps after other rows.
+    What the input says about a file, such as its path, is repeated in each of its rows. A file
+    that cannot be decoded yields one row with an ``error``, perhaps after other rows. Columns that
+    feed nothing are skipped, unless ``verify`` asks to find damage in them too.
     """
 
     schema: pa.Schema
     feeds: Mapping[str, str]
     text_columns: Mapping[str, str]
     batch_rows: int
+    verify: bool
 
     def read_parts(self, root_uri: str, parts: Batches) -> Batches:
         """Decode stored files. Each input row asks for share ``part`` of ``parts`` of a file."""
-        files, root = fs.FileSystem.from_uri(root_uri)
+        files, root = _open_root(root_uri)
 
         def decoded() -> Batches:
             for each in _records(parts):
-                path = each["file_path"]
-                with files.open_input_file(posixpath.join(root, path)) as file:
-                    yield from self._decode(path, _StoredFile(file), each["part"], each["parts"])
+                with files.open_input_file(posixpath.join(root, each["file_path"])) as file:
+                    yield from self._decode(each, _StoredFile(file), each["part"], each["parts"])
 
         return self._regrouped(decoded())
 
@@ -141,54 +216,38 @@ class Decoder:
         return self._regrouped(
             batch
             for each in _records(objects)
-            for batch in self._decode(each["file_path"], pa.BufferReader(each["content"]), 0, 1)
+            for batch in self._decode(each, pa.BufferReader(each["content"]), 0, 1)
         )
 
-    def describe_objects(self, objects: Batches) -> Batches:
-        """One row per top-level column of each decodable file in the ``content`` column."""
-        for batch in objects:
-            described = []
-            for content, updated_at in zip(batch["content"], batch["updated_at"]):
-                source = pa.BufferReader(content.as_buffer())
-                if any(rows["error"][0].is_valid for rows in self._decode("", source, 0, 1)):
-                    continue
-                file = pq.ParquetFile(source)
-                columns = {(each.name, str(_plain(each.type))) for each in file.schema_arrow}
-                described += [(updated_at, *each, file.metadata.num_rows) for each in columns]
-            if described:
-                yield pa.record_batch(list(zip(*described)), schema=_COLUMNS)
-
-    def _decode(self, path: str, source: io.IOBase, part: int, parts: int) -> Batches:
+    def _decode(self, about: dict, source: io.IOBase, part: int, parts: int) -> Batches:
         try:
-            file = pq.ParquetFile(source, coerce_int96_timestamp_unit="us")
+            file = _open_parquet(source)
             names = file.schema_arrow.names
             feeders = {self.feeds[name]: name for name in names if name in self.feeds}
             row_groups = range(part, file.num_row_groups, parts)
-            columns = list(feeders.values())
+            columns = None if self.verify else list(feeders.values())
             for raw in file.iter_batches(self.batch_rows, row_groups, columns, use_threads=False):
-                yield self._batch(path, raw.num_rows, self._aligned(raw))
-        except MemoryError:
-            raise
-        except (pa.ArrowException, OSError, UnicodeDecodeError) as error:
-            yield self._batch(path, 1, {"error": pa.array([ascii(error)])})
-
-    def _aligned(self, raw: pa.RecordBatch) -> dict[str, pa.Array]:
-        columns = {}
-        for name, values in dict(zip(raw.schema.names, raw.columns)).items():
-            field, values = self.feeds[name], values.cast(_plain(values.type))
+                yield self._batch(about, raw.num_rows, self._aligned(raw, feeders))
+        except _CORRUPT as error:
+            yield self._batch(about | {"error": ascii(error)}, 1, {})
+
+    def _aligned(self, raw: pa.RecordBatch, feeders: Mapping[str, str]) -> dict[str, pa.Array]:
+        by_name, columns = dict(zip(raw.schema.names, raw.columns)), {}
+        for field, name in feeders.items():
+            values = by_name[name].cast(_plain(by_name[name].type))
             if _is_text(values.type):
                 columns[self.text_columns[field]] = values.cast(pa.string(), safe=False)
             elif (typed := _typed(values, self.schema.field(field).type)) is not None:
                 columns[field] = typed
         return columns
 
-    def _batch(self, path: str, rows: int, columns: dict[str, pa.Array]) -> pa.RecordBatch:
-        columns["file_path"] = pa.repeat(pa.scalar(path, pa.string()), rows)
-        arrays = [
-            columns[field.name] if field.name in columns else pa.nulls(rows, field.type)
-            for field in self.schema
-        ]
-        return pa.RecordBatch.from_arrays(arrays, schema=self.schema)
+    def _batch(self, about: dict, rows: int, columns: dict[str, pa.Array]) -> pa.RecordBatch:
+        def column(field: pa.Field) -> pa.Array:
+            if field.name in about:
+                return pa.repeat(pa.scalar(about[field.name], field.type), rows)
+            return columns[field.name] if field.name in columns else pa.nulls(rows, field.type)
+
+        return pa.RecordBatch.from_arrays(list(map(column, self.schema)), schema=self.schema)
 
     def _regrouped(self, batches: Iterable[pa.RecordBatch]) -> Batches:
         """Join the batches of small files, since each hand-over to the JVM has a fixed cost."""

@@ -9,12 +9,13 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from flagfall.operators.standardize import aligned_type, text_column
-from flagfall.schemas import FEEDS, LONG, SLICE, STRING, TRIP_FIELDS, schema_of
+from flagfall.functions.paths import padded_month
+from flagfall.operators.standardize import ALIGNED_FIELDS, TEXT_COLUMNS, parse_texts
+from flagfall.schemas import BOOLEAN, FEEDS, LONG, SLICE, STRING, extended, schema_of
 from flagfall.sources import file_tasks
 from flagfall.sources.storage import Location
 
@@ -25,7 +26,7 @@ ALL_PARQUET_FILES = "**.parquet"
 BATCH_ROWS = 50_000
 
 # Files larger than this are shared between tasks, row group by row group.
-PART_BYTES = 128 * 2**20
+PART_BYTES = 64 * 2**20
 
 # Opening a file costs a task about as much as decoding this many bytes.
 _OPEN_COST_BYTES = 64 * 2**10
@@ -33,21 +34,24 @@ _OPEN_COST_BYTES = 64 * 2**10
 # Folders down to the months are listed level by level, to spread the listing over many tasks.
 _MONTH_DEPTH = len(SLICE)
 
-# Spark writes into such folders until a job commits.
-_UNFINISHED = r"(^|/)(_temporary|\.spark-staging-[^/]*)/"
+# Such folders hold what a Spark job or a download has not finished writing.
+_UNFINISHED = rf"(^|/)(_temporary|\.spark-staging-[^/]*|{file_tasks.DOWNLOADS})/"
+
+_SLICE_TYPES = {"taxi_type": STRING, "year": LONG, "month": LONG}
 
 # Decoded files: aligned rows, and one row with an ``error`` per part that could not be read.
-DECODED = schema_of(
-    file_path=STRING,
-    error=STRING,
-    **{field: aligned_type(field) for field in TRIP_FIELDS.names},
-    **{text_column(field): STRING for field in TRIP_FIELDS.names},
+DECODED = extended(
+    ALIGNED_FIELDS, file_path=STRING, has_slice=BOOLEAN, **_SLICE_TYPES, error=STRING
 )
 
 
-def _decoder(batch_rows: int) -> file_tasks.Decoder:
-    text_columns = {field: text_column(field) for field in TRIP_FIELDS.names}
-    return file_tasks.Decoder(to_arrow_schema(DECODED), FEEDS, text_columns, batch_rows)
+def _decoder(batch_rows: int, verify: bool) -> file_tasks.Decoder:
+    return file_tasks.Decoder(to_arrow_schema(DECODED), FEEDS, TEXT_COLUMNS, batch_rows, verify)
+
+
+def _about_file() -> list[Column]:
+    """What is worked out once per file and then repeated in each of its rows."""
+    return [F.col("file_path"), F.isnotnull("taxi_type").alias("has_slice"), *map(F.col, SLICE)]
 
 
 def _glob_to_regex(pattern: str) -> str:
@@ -65,22 +69,22 @@ def _spread(objects: DataFrame) -> DataFrame:
 
 
 def decode_objects(objects: DataFrame) -> DataFrame:
-    """Decode Parquet files held in a ``content`` column into rows of ``DECODED``."""
-    files = _spread(objects.select("file_path", "content"))
-    return files.mapInArrow(_decoder(BATCH_ROWS).read_objects, DECODED)
+    """Like :meth:`LandingFolder.decode`, for files whose bytes are in a ``content`` column."""
+    files = _spread(objects.select(*_about_file(), "content"))
+    return parse_texts(files.mapInArrow(_decoder(BATCH_ROWS, verify=True).read_objects, DECODED))
 
 
 def describe_objects(objects: DataFrame) -> DataFrame:
     """One row per column of each readable Parquet file held in a ``content`` column."""
     return _spread(objects).mapInArrow(
-        _decoder(BATCH_ROWS).describe_objects,
+        file_tasks.describe_objects,
         "updated_at timestamp_ntz, column_name string, arrow_type string, row_count long",
     )
 
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """A landing folder. Every ``file_path`` and pattern is relative to it."""
+    """A landing folder. Every ``file_path``, ``folder`` and pattern is relative to it."""
 
     location: Location
     batch_rows: int = BATCH_ROWS
@@ -96,32 +100,44 @@ class LandingFolder:
         ``*`` and ``?`` stay within one path segment, ``**`` spans any number of them. Nothing
         outside the folder that the pattern names before its first wildcard is listed.
         """
+        if not self.location.exists():
+            raise FileNotFoundError(f"no landing folder at {self.location.path}")
         fixed = list(takewhile(lambda name: not re.search(r"[*?]", name), pattern.split("/")[:-1]))
         entries = self.location.spark.range(1, numPartitions=1).select(
             F.lit("/".join(fixed)).alias("file_path"), F.lit(True).alias("is_folder")
         )
         for _ in range(len(fixed), _MONTH_DEPTH):
             entries = self._expand(entries, recursive=False).repartition(self._cores, "file_path")
-        path = F.col("file_path")
-        return (
-            self._expand(entries, recursive=True)
-            .where(~F.col("is_folder") & ~path.rlike(_UNFINISHED))
-            .where(path.rlike(_glob_to_regex(pattern)))
-            .select("file_path", "size")
-        )
+        return self._files_below(entries).where(F.col("file_path").rlike(_glob_to_regex(pattern)))
+
+    def files_in(self, folders: DataFrame) -> DataFrame:
+        """``file_path`` and ``size`` of the files anywhere below each row's ``folder``."""
+        entries = folders.select(F.col("folder").alias("file_path"), F.lit(True).alias("is_folder"))
+        return self._files_below(entries.repartition(self._cores, "file_path"))
+
+    def _files_below(self, entries: DataFrame) -> DataFrame:
+        is_landed = ~F.col("is_folder") & ~F.col("file_path").rlike(_UNFINISHED)
+        return self._expand(entries, recursive=True).where(is_landed).select("file_path", "size")
 
     def _expand(self, entries: DataFrame, recursive: bool) -> DataFrame:
         expand = partial(file_tasks.expand_folders, self.location.uri(), recursive)
         return entries.mapInArrow(expand, "file_path string, is_folder boolean, size long")
 
-    def decode(self, files: DataFrame) -> DataFrame:
-        """Decode the listed files, each with its own schema, into rows of ``DECODED``."""
+    def tasks_for(self, files: DataFrame) -> int:
+        """How many tasks should share the decoding of the listed files."""
         work = files.agg(F.sum(F.col("size") + _OPEN_COST_BYTES)).first()[0] or 0
-        tasks = max(self._cores, math.ceil(work / PART_BYTES))
-        read = partial(_decoder(self.batch_rows).read_parts, self.location.uri())
-        return (
+        return max(self._cores, math.ceil(work / PART_BYTES))
+
+    def decode(self, files: DataFrame, tasks: int, verify: bool = False) -> DataFrame:
+        """Decode the listed files, each with its own schema, into rows of ``DECODED``.
+
+        ``files`` has each file's ``file_path``, ``size`` and slice. Only the columns that feed
+        bronze are read, unless ``verify`` asks to check the others as well.
+        """
+        read = partial(_decoder(self.batch_rows, verify).read_parts, self.location.uri())
+        return parse_texts(
             files.withColumn("parts", F.floor(F.col("size") / self.part_bytes) + 1)
-            .select("file_path", "parts")
+            .select(*_about_file(), "parts")
             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
             .repartition(tasks)
             .mapInArrow(read, DECODED)
@@ -139,7 +155,7 @@ class LandingFolder:
         With ``replace``, those folders lose what they held. Other folders are never touched.
         """
         (
-            rows.withColumn("month", F.format_string("%02d", "month"))
+            rows.withColumn("month", padded_month())
             .write.partitionBy(*SLICE)
             .mode("overwrite" if replace else "append")
             .option("partitionOverwriteMode", "dynamic")
@@ -149,7 +165,7 @@ class LandingFolder:
     def count_rows(self, folders: list[str]) -> DataFrame:
         """The ``row_count`` of each given month folder, which must hold only sound files."""
         return (
-            self.location.spark.read.schema(schema_of(taxi_type=STRING, year=LONG, month=LONG))
+            self.location.spark.read.schema(schema_of(**_SLICE_TYPES))
             .option("basePath", self.location.path)
             .parquet(*[(self.location / folder).path for folder in folders])
             .groupBy(*SLICE)

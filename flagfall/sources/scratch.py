@@ -15,20 +15,20 @@ from flagfall.sources.storage import Location
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def _checkpoint_folder(spark: SparkSession) -> Location:
-    """The application's own subfolder of the shared folder."""
+def _shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get(CHECKPOINT_SETTING, None)
-        if shared is None and not context.master.startswith("local"):
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not shared:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="flagfall-"))
-    return Location(spark, context.getCheckpointDir())
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="flagfall-"))
+        shared = context.getCheckpointDir()
+    return Location(spark, shared)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """A new, empty folder that lasts until the application ends."""
-    return _checkpoint_folder(spark).new_subfolder(f"{purpose}-{uuid.uuid4().hex}")
+    return _shared_folder(spark).new_subfolder(f"{purpose}-{uuid.uuid4().hex}")
 
 
 def staged(rows: DataFrame, purpose: str) -> DataFrame:

@@ -13,12 +13,19 @@ from pyspark.sql.types import StructType
 from flagfall import schemas
 from flagfall.functions.keys import same_keys
 from flagfall.functions.times import pickup_date
+from flagfall.session import unless_set
 from flagfall.sources.scratch import scratch_folder
 from flagfall.sources.storage import Location
 
 # The name under which Spark stores the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Files below this size take about as long to open as to read.
+SMALL_FILE_BYTES = 8 * 2**20
+
+# Left to itself, Spark starts one task per folder to list a table. One per core is much faster.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -47,6 +54,16 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).where(F.lit(False))
 
 
+def _partition_name(day: Column) -> Column:
+    return F.coalesce(day.cast("string"), F.lit(_NULL_PARTITION))
+
+
+def _partition_names(rows: DataFrame) -> set[str]:
+    """The partitions for the dates in column ``day``: at most one short text per calendar day."""
+    names = rows.select("day").distinct().select(_partition_name(F.col("day")))
+    return {row[0] for row in names.collect()}
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet files that any engine can read. Writing creates it if it is missing."""
@@ -80,13 +97,29 @@ class Table:
         return self._scan(paths) if paths else no_rows(self.spark, self.layout.schema)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that ``rows`` fall into: at most one short text per calendar day."""
-        name = F.coalesce(self._partition_value().cast("string"), F.lit(_NULL_PARTITION))
-        return {row[0] for row in rows.select(name).distinct().collect()}
+        """The partitions that ``rows`` fall into."""
+        return _partition_names(rows.select(self._partition_value().alias("day")))
+
+    def falls_into(self, partitions: Iterable[str]) -> Column:
+        """Whether a row belongs to one of the given partitions."""
+        return _partition_name(self._partition_value()).isin(list(partitions))
+
+    def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows whose keys occur in ``rows``. The keys must determine the partition.
+
+        Only the partitions of ``rows`` are read. If ``rows`` is persisted or stored, Spark knows
+        its size, and while that is small the stored rows are not shuffled.
+        """
+        stored = self.read_partitions(self.partitions_of(rows)).alias("stored")
+        return stored.join(rows.alias("new"), same_keys("stored", "new", keys), "left_semi")
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._overwrite(self._writer(rows), self.location, "static")
+    def overwrite(self, rows: DataFrame, regroup: bool = True) -> None:
+        """Replace the whole table.
+
+        Rows that come one for one from a table with the same partitions are grouped already.
+        Pass ``regroup=False`` for those, and they are written without a shuffle.
+        """
+        self._overwrite(self._writer(rows, regroup), self.location, "static")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, leaving stored files untouched."""
@@ -139,9 +172,39 @@ class Table:
         )
         self.replace_partitions(kept.unionByName(rows))
 
+    def files(self) -> DataFrame:
+        """Each file with rows, under its partition: its ``file_path``, ``size`` and ``row_count``."""
+        path, size = F.col("_metadata.file_path"), F.col("_metadata.file_size").alias("size")
+        stored = self._open([self.location.path])
+        return stored.groupBy(self.layout.partition_by, path, size).agg(F.count("*").alias("row_count"))
+
+    def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> set[str]:
+        """Rewrite the partitions that appends have left in mostly small files, and return them.
+
+        A partition is left alone while its small files hold under half of its bytes, so that a
+        few late rows never cause a rewrite of a large day.
+        """
+        size = F.col("size")
+        small = F.when(size < small_file_bytes, size)
+        fragmented = _partition_names(
+            self.files()
+            .groupBy(F.col(self.layout.partition_by).alias("day"))
+            .agg(((F.count(small) > 1) & (2 * F.sum(small) >= F.sum(size))).alias("fragmented"))
+            .where("fragmented")
+        )
+        self.replace_partitions(self.read_partitions(fragmented))
+        return fragmented
+
     def _scan(self, paths: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.layout.schema).option("basePath", self.location.path)
-        return reader.parquet(*paths).select(*self.layout.schema.names)
+        return self._open(paths).select(*self.layout.schema.names)
+
+    def _open(self, paths: list[str]) -> DataFrame:
+        schema, partition = self.layout.schema, self.layout.partition_by
+        if partition and partition not in schema.names:
+            schema = schemas.extended(schema, **{partition: schemas.DATE})
+        reader = self.spark.read.schema(schema).option("basePath", self.location.path)
+        with unless_set(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
+            return reader.parquet(*paths)
 
     def _folder_name(self, partition: str) -> str:
         return f"{self.layout.partition_by}={partition}"
@@ -160,18 +223,16 @@ class Table:
             )
         return rows.select(*self.layout.schema.names)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, regroup: bool = True) -> DataFrameWriter:
         rows, partition = self._checked(rows), self.layout.partition_by
         if partition is None:
             return rows.write
-        # Rebalancing gathers a small day in one file and spreads a large day over many tasks,
-        # where repartitioning would hand even the largest day to a single task.
-        return (
-            rows.withColumn(partition, self._partition_value())
-            .hint("rebalance", partition)
-            .sortWithinPartitions(partition, *self.layout.cluster_by)
-            .write.partitionBy(partition)
-        )
+        rows = rows.withColumn(partition, self._partition_value())
+        if regroup:
+            # Rebalancing gathers a small day in one file and spreads a large day over many tasks,
+            # where repartitioning would hand even the largest day to a single task.
+            rows = rows.hint("rebalance", partition)
+        return rows.sortWithinPartitions(partition, *self.layout.cluster_by).write.partitionBy(partition)
 
     @staticmethod
     def _overwrite(writer: DataFrameWriter, target: Location, scope: str) -> None:

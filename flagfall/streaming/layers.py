@@ -20,14 +20,14 @@ def feed_bronze(
 ) -> DataStreamWriter:
     """Standardize raw streams of any schemas into bronze, and quarantine the dropped rows."""
 
-    def write(aligned: DataFrame, token: str) -> None:
+    def write(converted: DataFrame, token: str) -> None:
         run_together(
             bronze.spark,
-            lambda: bronze.append_once(standardize.bronze_rows(aligned), token),
-            lambda: quarantine_of(bronze).append_once(standardize.dropped_rows(aligned), token),
+            lambda: bronze.append_once(standardize.bronze_rows(converted), token),
+            lambda: quarantine_of(bronze).append_once(standardize.dropped_rows(converted), token),
         )
 
-    return batch_sink(standardize.align_all(raw_streams), write, checkpoint)
+    return batch_sink(standardize.convert(standardize.align_all(raw_streams)), write, checkpoint)
 
 
 def feed_silver(bronze_stream: DataFrame, silver: Table, checkpoint: Location) -> DataStreamWriter:
@@ -37,8 +37,9 @@ def feed_silver(bronze_stream: DataFrame, silver: Table, checkpoint: Location) -
     """
 
     def write(trips: DataFrame, token: str) -> None:
-        known = silver.read_partitions(silver.partitions_of(trips))
-        silver.append_once(trips.dropDuplicates(["trip_id"]).join(known, "trip_id", "left_anti"), token)
+        known = silver.matching(trips, ["trip_id"])
+        new_trips = trips.dropDuplicates(["trip_id"]).join(known, "trip_id", "left_anti")
+        silver.append_once(new_trips, token)
 
     return batch_sink(silver_trips(bronze_stream), write, checkpoint)
 

@@ -6,9 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from flagfall.functions.bins import trip_bins
 from flagfall.plans.dimensions import with_zone
 from flagfall.plans.views import zones_in
-from flagfall.schemas import METRICS, ROUTE
+from flagfall.schemas import BRONZE, METRICS
 from flagfall.sources import datasets
 from flagfall.sources.storage import Location
 from flagfall.sources.tables import (
@@ -20,7 +21,7 @@ from flagfall.sources.tables import (
     scratch_table,
 )
 from flagfall.streaming import layers, monitors, reversals
-from flagfall.streaming.runner import replay
+from flagfall.streaming.runner import backfill
 
 _Job = Callable[[DataFrame, Table, Location], DataStreamWriter]
 
@@ -28,8 +29,8 @@ _Job = Callable[[DataFrame, Table, Location], DataStreamWriter]
 def _backfill(spark: SparkSession, sf_dir: str, job: _Job, layout: Layout) -> DataFrame:
     """Stream a dataset's bronze rows through ``job`` into a new table, and read that table."""
     table = scratch_table(spark, "stream", layout)
-    replay(
-        {"bronze": datasets.bronze(spark, sf_dir)},
+    backfill(
+        {"bronze": (datasets.location_of(spark, sf_dir, datasets.BRONZE_TABLE), BRONZE)},
         lambda streams, checkpoint: job(streams["bronze"], table, checkpoint),
     )
     return table.read_or_empty()
@@ -38,10 +39,11 @@ def _backfill(spark: SparkSession, sf_dir: str, job: _Job, layout: Layout) -> Da
 def stream_bronze_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bronze as fed from the three raw tables, each a stream with its own schema."""
     bronze = scratch_table(spark, "stream", BRONZE_LAYOUT)
-    replay(
-        datasets.raw_tables(spark, sf_dir),
-        lambda streams, checkpoint: layers.feed_bronze(streams, bronze, checkpoint),
-    )
+    tables = {
+        name: (datasets.location_of(spark, sf_dir, name), raw.schema)
+        for name, raw in datasets.raw_tables(spark, sf_dir).items()
+    }
+    backfill(tables, lambda streams, checkpoint: layers.feed_bronze(streams, bronze, checkpoint))
     return bronze.read_or_empty()
 
 
@@ -54,15 +56,19 @@ def stream_gold_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each streamed trip with its fact ids, its boroughs and its fare and tip bins."""
     metrics = scratch_table(spark, "stream", Layout(METRICS))
     fact = _backfill(spark, sf_dir, partial(layers.feed_gold, metrics=metrics), FACT_LAYOUT)
-    ids, zones = ("trip_id", "pickup_date_id", "pickup_time_id"), zones_in(spark, sf_dir)
-    # A trip id determines these columns, so each id is left once and the join cannot multiply.
-    trips = fact.select(*ids, *ROUTE).dropDuplicates(["trip_id"])
+    zones = zones_in(spark, sf_dir)
+    # A trip's metrics follow from its fact row. Joining them by a repeating id would multiply.
+    trips = fact.select("*", *trip_bins())
     trips = with_zone(trips, zones, "pickup_location_id", pickup_borough="borough")
     trips = with_zone(trips, zones, "dropoff_location_id", dropoff_borough="borough")
-    return (
-        metrics.read_or_empty()
-        .join(trips, "trip_id")
-        .select(*ids, "pickup_borough", "dropoff_borough", "fare_amount_bin", "tip_amount_bin")
+    return trips.select(
+        "trip_id",
+        "pickup_date_id",
+        "pickup_time_id",
+        "pickup_borough",
+        "dropoff_borough",
+        "fare_amount_bin",
+        "tip_amount_bin",
     )
 
 

@@ -9,6 +9,7 @@ from flagfall.functions.keys import same_keys
 from flagfall.functions.rules import REVERSAL_MATCH, is_charge, is_reversal
 from flagfall.functions.times import pickup_date, pickup_month
 from flagfall.schemas import BRONZE
+from flagfall.sources.scratch import staged
 from flagfall.sources.storage import Location
 from flagfall.sources.tables import Layout, Table
 from flagfall.streaming.runner import batch_sink
@@ -35,13 +36,13 @@ def alert_on_reversals(
         entries.append_once(batch, token)
         logged = entries.read_partitions(entries.partitions_of(batch))
         fare = F.col("fare_amount")
-        refunds = logged.where(fare < 0).withColumn("fare_amount", -fare).distinct().alias("refund")
-        charges = logged.where(fare > 0).distinct().alias("charge")
-        raised = alerts.read_partitions(alerts.partitions_of(batch)).alias("raised")
-        new_alerts = refunds.join(raised, same_keys("refund", "raised", _ENTRY.names), "left_anti").join(
-            charges, same_keys("refund", "charge", _ENTRY.names), "left_semi"
-        )
-        alerts.append_once(new_alerts, token)
+        refunds = logged.where(fare < 0).withColumn("fare_amount", -fare).distinct()
+        raised = alerts.read_partitions(alerts.partitions_of(batch))
+        # With the open refunds staged, Spark knows their size before it would shuffle the charges.
+        unmatched = staged(refunds.subtract(raised), "open-refunds").alias("refund")
+        charges = logged.where(fare > 0).alias("charge")
+        refunded = charges.join(unmatched, same_keys("charge", "refund", _ENTRY.names), "left_semi")
+        alerts.append_once(refunded.distinct(), token)
 
     relevant = bronze_stream.where(is_charge() | is_reversal()).select(*_ENTRY.names)
     return batch_sink(relevant, write, checkpoint)

@@ -2,26 +2,30 @@
 
 import math
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from flagfall.session import run_together
 from flagfall.sources.scratch import persisted, scratch_folder
 from flagfall.sources.storage import Location
 
 # The local property under which Spark exposes the id that a query keeps across restarts.
 _QUERY_ID = "sql.streaming.queryId"
 
-DELIVERIES = 3
+# A backfill takes about this many batches, or more if those would be too large to cache.
+BACKFILL_BATCHES = 3
+MAX_FILES_PER_BATCH = 10_000
 
 
-def file_stream(inbox: Location, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of the Parquet files that appear in ``inbox``."""
-    reader = inbox.spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox.path)
+def file_stream(
+    inbox: Location, schema: StructType, files_per_batch: int = MAX_FILES_PER_BATCH
+) -> DataFrame:
+    """The rows of the Parquet files that appear anywhere below ``inbox``."""
+    reader = inbox.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("recursiveFileLookup", True).parquet(inbox.path)
 
 
 def batch_sink(
@@ -36,6 +40,8 @@ def batch_sink(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)
         with persisted(batch):
+            # Counting fills the cache, commits the batch's state and tells Spark its true size.
+            batch.count()
             write(batch, f"{query_id}-{batch_id}")
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint.path)
@@ -47,26 +53,36 @@ def catch_up(job: DataStreamWriter) -> None:
     job.trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(
-    tables: Mapping[str, DataFrame],
+def backfill(
+    tables: Mapping[str, tuple[Location, StructType]],
     job: Callable[[Mapping[str, DataFrame], Location], DataStreamWriter],
-    deliveries: int = DELIVERIES,
+    batches: int = BACKFILL_BATCHES,
 ) -> None:
-    """Backfill a streaming job from stored tables.
+    """Run a streaming job over all rows of stored tables, in several batches.
 
-    ``job`` gets a stream per table and a checkpoint folder. All rows arrive, in several
-    deliveries; the job stops after each and resumes from its checkpoint for the next.
+    ``job`` gets a stream per table and a checkpoint folder. A table of many files is streamed
+    where it lies. One of too few files is first split in scratch space; the job then takes its
+    first piece, stops, and resumes from its checkpoint for the others.
     """
-    work = scratch_folder(next(iter(tables.values())).sparkSession, "replay")
+    spark = next(iter(tables.values()))[0].spark
+    work = scratch_folder(spark, "backfill")
     waiting, inbox = work / "waiting", work / "inbox"
-    for name, rows in tables.items():
-        rows_per_file = math.ceil(rows.count() / deliveries)
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet((waiting / name).path)
-        (inbox / name).make_folder()
-    streams = {name: file_stream(inbox / name, rows.schema) for name, rows in tables.items()}
-    writer = job(streams, work / "checkpoint")
-    for remaining in range(deliveries, 0, -1):
-        for name in tables:
-            files = (waiting / name).children()
-            (waiting / name).move_into(inbox / name, files[: math.ceil(len(files) / remaining)])
-        catch_up(writer)
+
+    def as_stream(name: str) -> DataFrame:
+        table, schema = tables[name]
+        rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(table.path)
+        files = len(rows.inputFiles())
+        if files < batches:
+            rows_per_file = math.ceil(rows.count() / batches)
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet((waiting / name).path)
+            pieces = (waiting / name).children()
+            table, files = inbox / name, len(pieces)
+            (waiting / name).move_into(table, pieces[: math.ceil(files / batches)])
+        return file_stream(table, schema, min(math.ceil(files / batches), MAX_FILES_PER_BATCH))
+
+    streams = run_together(spark, *[partial(as_stream, name) for name in tables])
+    writer = job(dict(zip(tables, streams)), work / "checkpoint")
+    catch_up(writer)
+    for name in waiting.children():
+        (waiting / name).move_into(inbox / name, (waiting / name).children())
+    catch_up(writer)
