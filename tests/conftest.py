@@ -3,8 +3,11 @@ from pathlib import Path
 
 import pytest
 
+from flagfall.plans.warehouse import Warehouse
 from flagfall.session import build_session
+from flagfall.sources.landing import LandingFolder
 from flagfall.sources.storage import Location
+from flagfall.sources.tables import BRONZE_LAYOUT, Table
 from tests.awkward import write_awkward_dataset
 
 
@@ -47,3 +50,18 @@ def dataset(request) -> str:
 @pytest.fixture
 def here(spark, tmp_path) -> Location:
     return Location(spark, str(tmp_path))
+
+
+@pytest.fixture
+def landing(here) -> LandingFolder:
+    return LandingFolder(here / "landing")
+
+
+@pytest.fixture
+def bronze(here) -> Table:
+    return Table(here / "bronze", BRONZE_LAYOUT)
+
+
+@pytest.fixture
+def warehouse(here) -> Warehouse:
+    return Warehouse(here / "warehouse")

@@ -2,7 +2,8 @@
 
 import io
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flagfall.schemas import BRONZE
+from flagfall.sources.landing import LandingFolder
 from flagfall.sources.tables import Table
 from flagfall.statements import statement
 
@@ -58,6 +60,28 @@ def parquet_bytes(table: pa.Table | dict, **options) -> bytes:
     return buffer.getvalue()
 
 
+def put(landing: LandingFolder, objects: dict[str, bytes]) -> None:
+    """Write files into a landing folder, as an upload would."""
+    for name, content in objects.items():
+        path = Path(landing.location.path, name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting within a block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def data_files(table: Table | Path) -> dict[str, int]:
     """The visible Parquet files under a table or folder, with their modification times."""
     root = table if isinstance(table, Path) else Path(table.location.path)
@@ -86,6 +110,12 @@ def tuples(rows: DataFrame | pa.Table | Iterable) -> list[tuple]:
     return [tuple(row.values()) if isinstance(row, dict) else tuple(row) for row in rows]
 
 
+def column(rows: DataFrame | Table, name: str) -> list:
+    """The values of one column in ascending order."""
+    rows = rows.read() if isinstance(rows, Table) else rows
+    return sorted(value for (value,) in tuples(rows.select(name)))
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that rounding in a float cannot reorder rows."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
