@@ -35,7 +35,8 @@ def to_number(value) -> float | None:
 
 def to_timestamp(value) -> datetime | None:
     if isinstance(value, datetime):
-        return value.astimezone(UTC).replace(tzinfo=None) if value.tzinfo else value
+        in_utc = value.astimezone(UTC) if value.tzinfo else value
+        return datetime.combine(in_utc.date(), in_utc.time())
     if isinstance(value, date):
         return datetime.combine(value, time())
     form = r"\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?)?"

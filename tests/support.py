@@ -102,6 +102,11 @@ def stated(folder: str, name: str) -> pa.Table:
     return run_sql(folder, statement(name))
 
 
+def over_trips(folder: str, sql: str) -> pa.Table:
+    """Run DuckDB SQL in which ``trips`` stands for the valid trips of a dataset folder."""
+    return run_sql(folder, f"WITH trips AS ({statement('valid_trips')}) FROM ({sql})")
+
+
 def tuples(rows: DataFrame | pa.Table | Iterable) -> list[tuple]:
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from flagfall.operators.standardize import standardize
 from flagfall.plans import queries
@@ -40,10 +41,11 @@ def test_landed_files_give_the_rows_of_a_plain_reading(spark, dataset):
 
 def test_a_raw_table_is_converted_like_a_file(spark, awkward_dir):
     files = [file for file in landed_files(awkward_dir) if file.status == "loaded"]
-    tables = {
-        file.path: spark.createDataFrame(file.table).withColumn("file_path", F.lit(file.path))
-        for file in files
-    }
+    tables = {}
+    for file in files:
+        schema = from_arrow_schema(file.table.schema, prefer_timestamp_ntz=True)
+        rows = spark.createDataFrame(file.table, schema)
+        tables[file.path] = rows.withColumn("file_path", F.lit(file.path))
     assert_same_rows(standardize(tables), [row for file in files for row in file.rows])
 
 
