@@ -20,13 +20,19 @@ def surrogate_key(*parts: Column | str) -> Column:
 
 
 @reusable
-def trip_id() -> Column:
-    """The surrogate key of a trip.
+def trip_key_parts() -> tuple[Column, ...]:
+    """The values that a trip id stands for. Rows agree in them exactly if their ids agree.
 
     The total enters as whole cents, because the text of a double differs from engine to engine.
     """
     cents = truncate_to_long(F.round(F.col("total_amount") * 100))
-    return surrogate_key(*[cents if name == "total_amount" else name for name in TRIP_IDENTITY])
+    return tuple(cents if name == "total_amount" else F.col(name) for name in TRIP_IDENTITY)
+
+
+@reusable
+def trip_id() -> Column:
+    """The surrogate key of a trip."""
+    return surrogate_key(*trip_key_parts())
 
 
 def row_hash(columns: Iterable[str]) -> Column:

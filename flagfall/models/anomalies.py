@@ -17,6 +17,7 @@ from flagfall.functions.times import MINUTE, trip_micros
 from flagfall.models.features import snap, with_context
 from flagfall.operators.order_statistics import cumulate, discrete_percentile
 from flagfall.schemas import ROUTE
+from flagfall.session import compiled_apart
 from flagfall.sources.scratch import staged
 
 # A trip is flagged beyond this many robust standard deviations.
@@ -110,8 +111,7 @@ def learn_norms(history: DataFrame, zones: DataFrame) -> DataFrame:
 
 def score_trips(trips: DataFrame, zones: DataFrame, norms: DataFrame) -> DataFrame:
     """Add ``anomaly_score``, its ``reason`` and ``is_anomaly``. A trip without peers scores 0."""
-    scored = _measured(trips, zones)
-    findings = []
+    scored = compiled_apart(_measured(trips, zones))
     for name, check in CHECKS.items():
         deviations = []
         for level, group in check.peer_groups().items():
@@ -122,12 +122,12 @@ def score_trips(trips: DataFrame, zones: DataFrame, norms: DataFrame) -> DataFra
                 .withColumn(deviations[-1], deviation)
                 .drop(*norms.columns)
             )
-        score = F.coalesce(*deviations, F.lit(0.0))
-        findings.append(F.struct(score.alias("score"), F.lit(name).alias("reason")))
-    worst = F.col("worst")
-    return scored.withColumn("worst", F.greatest(*findings)).select(
+        scored = scored.withColumn(name, F.coalesce(*deviations, F.lit(0.0))).drop(*deviations)
+    score = F.col("anomaly_score")
+    reason = F.coalesce(*[F.when(F.col(name) == score, name) for name in CHECKS])
+    return scored.withColumn("anomaly_score", F.greatest(*CHECKS)).select(
         *trips.columns,
-        worst["score"].alias("anomaly_score"),
-        F.when(worst["score"] > 0, worst["reason"]).alias("reason"),
-        (worst["score"] > ANOMALY_THRESHOLD).alias("is_anomaly"),
+        score,
+        F.when(score > 0, reason).alias("reason"),
+        (score > ANOMALY_THRESHOLD).alias("is_anomaly"),
     )

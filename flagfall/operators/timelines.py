@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.functions.times import DAY, MINUTE, period_number
+from flagfall.functions.times import DAY, HOUR, MINUTE, period_number
 
-# A stretch is this many times longer than the margin that it shares with its neighbours.
-_STRETCH_PER_MARGIN = 24
+# The length of a stretch. Events near its ends are also copied into its neighbours.
+_STRETCH = 2 * HOUR
 
 
 def _sum_before(value: str, keys: Sequence[str]) -> Column:
@@ -70,19 +70,19 @@ def wait_for_next(events: DataFrame, keys: Sequence[str], patience: int) -> Data
     Returns, per key and instant, how many are ``waiting`` and their ``wait``, which is null if it
     would exceed ``patience``.
     """
-    group = [*keys, "stretch"]
-    length = patience * _STRETCH_PER_MARGIN
-    own, earliest = period_number("at", length), period_number(F.col("at") - patience, length)
+    at, is_target, wait = F.col("at"), F.col("is_target"), F.col("wait")
+    own = period_number(at, _STRETCH)
+    earliest = period_number(F.when(is_target, at - patience).otherwise(at), _STRETCH)
     # Ordered backwards, because Spark extends a frame that grows but recomputes one that shrinks.
-    later = Window.partitionBy(*group).orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, -1)
-    wait = F.min(F.when(F.col("is_target"), F.col("at"))).over(later) - F.col("at")
+    backwards = Window.partitionBy(*keys, "stretch").orderBy(at.desc())
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        events.groupBy(*keys, "at")
-        .agg(F.count_if(~F.col("is_target")).alias("waiting"), F.max("is_target").alias("is_target"))
+        events.groupBy(*keys, at)
+        .agg(F.count_if(~is_target).alias("waiting"), F.max(is_target).alias("is_target"))
         .withColumn("stretch", F.explode(F.sequence(earliest, own)))
-        .withColumn("wait", wait)
+        .withColumn("wait", F.min(F.when(is_target, at)).over(later) - at)
         .where((F.col("stretch") == own) & (F.col("waiting") > 0))
-        .select(*keys, "at", "waiting", F.when(F.col("wait") <= patience, F.col("wait")).alias("wait"))
+        .select(*keys, at, "waiting", F.when(wait <= patience, wait).alias("wait"))
     )
 
 
@@ -91,8 +91,7 @@ def count_neighbours(events: DataFrame, keys: Sequence[str], reach: int) -> Data
 
     Other events at the same instant are neighbours; an event is not its own.
     """
-    length = reach * _STRETCH_PER_MARGIN
-    first, last = (period_number(F.col("at") + shift, length) for shift in (-reach, reach))
+    first, last = (period_number(F.col("at") + shift, _STRETCH) for shift in (-reach, reach))
 
     def events_up_to(offset: int) -> Column:
         timeline = Window.partitionBy(*keys, "stretch").orderBy("at")
@@ -104,7 +103,7 @@ def count_neighbours(events: DataFrame, keys: Sequence[str], reach: int) -> Data
         .agg(F.count("*").alias("events"))
         .withColumn("stretch", F.explode(F.sequence(first, last)))
         .withColumn("neighbours", events_up_to(reach) - events_up_to(-reach - 1) - 1)
-        .where(F.col("stretch") == period_number("at", length))
+        .where(F.col("stretch") == period_number("at", _STRETCH))
         .drop("stretch")
     )
 

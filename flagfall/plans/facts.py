@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.bins import tip_ratio, trip_bins
 from flagfall.functions.times import hour_of
+from flagfall.operators.regroup import Regroup
 from flagfall.plans.dimensions import date_dimension, time_dimension
-from flagfall.plans.silver import silver_trips
+from flagfall.plans.silver import silver_trips, trips_by_day
 from flagfall.schemas import FACT
 from flagfall.sources.tables import Table
 
@@ -41,10 +42,15 @@ def metrics_of(fact: DataFrame) -> DataFrame:
     return fact.select("trip_id", *trip_bins(), tip_ratio().alias("tip_percentage"))
 
 
+def store_fact(fact: Table, bronze: DataFrame) -> None:
+    """Replace the fact table by that of ``bronze``."""
+    fact.overwrite(fact_from_bronze(trips_by_day(bronze)), Regroup.NEVER)
+
+
 def add_trips(fact: Table, new_bronze_rows: DataFrame) -> None:
     """Bring the stored fact up to date with new bronze rows.
 
     A fact row depends on its own trip alone, so appending equals a full rebuild. Only days that
     gain trips get new files, however late those trips are.
     """
-    fact.append(fact_from_bronze(new_bronze_rows))
+    fact.append(fact_from_bronze(trips_by_day(new_bronze_rows)), Regroup.NEVER)

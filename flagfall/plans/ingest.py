@@ -8,11 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.numbers import sum_if
 from flagfall.functions.paths import has_slice, is_parquet, with_slice
 from flagfall.operators import standardize
+from flagfall.operators.regroup import Regroup
 from flagfall.schemas import LONG, STRING, schema_of
 from flagfall.session import run_together
-from flagfall.sources.landing import LandingFolder, decode_objects
+from flagfall.sources.landing import LandingFolder, inspect_objects
 from flagfall.sources.scratch import staged
 from flagfall.sources.tables import Layout, Table
 
@@ -52,11 +54,12 @@ def _worth_opening(files: DataFrame) -> DataFrame:
     return with_slice(files.where(is_parquet("file_path") & has_slice("file_path")))
 
 
-def _report(files: DataFrame, decoded: DataFrame) -> DataFrame:
+def _report(files: DataFrame, inspected: DataFrame) -> DataFrame:
     """One row of ``FILE_REPORT`` per file."""
+    rows = F.coalesce("stands_for", F.lit(1))
     # The error is a key at first: as a text aggregate it would make Spark sort all rows.
-    contents = decoded.groupBy("file_path", "error").agg(
-        F.count("*").alias("rows"), F.count_if(standardize.is_loadable()).alias("loadable")
+    contents = inspected.groupBy("file_path", "error").agg(
+        F.sum(rows).alias("rows"), sum_if(standardize.is_loadable(), rows).alias("loadable")
     )
     status = (
         F.when(~is_parquet("file_path"), "ignored")
@@ -85,7 +88,7 @@ def _report(files: DataFrame, decoded: DataFrame) -> DataFrame:
 def audit_objects(objects: DataFrame) -> DataFrame:
     """Report what a load would do with each object of a landing snapshot, loading nothing."""
     files = objects.select("file_path", F.length("content").cast("long").alias("size"))
-    return _report(files, decode_objects(_worth_opening(objects)))
+    return _report(files, inspect_objects(_worth_opening(objects)))
 
 
 @dataclass(frozen=True)
@@ -100,7 +103,7 @@ class Load:
         """Append the trips to bronze and account for the rest, once per ``token``."""
         run_together(
             bronze.spark,
-            lambda: bronze.append_once(self.trips, token),
+            lambda: bronze.append_once(self.trips, token, Regroup.BY_BYTES),
             lambda: self.account(bronze, token),
         )
 
@@ -130,19 +133,19 @@ def read_files(landing: LandingFolder, files: DataFrame) -> Load:
     That is cheaper than setting all rows aside in between, and takes no scratch space.
     """
     tasks = landing.tasks_for(files)
-    checked = landing.decode(_worth_opening(files), tasks, verify=True)
-    report = staged(_report(files, checked), "file-report")
+    inspected = landing.decode(_worth_opening(files), tasks, inspect=True)
+    report = staged(_report(files, inspected), "file-report")
     changed = F.concat(F.lit("a file changed while it was being loaded: "), "file_path")
 
-    def converted(count: str) -> DataFrame:
-        decoded = landing.decode(report.where(F.col(count) > 0), tasks)
+    def converted(count: str, inspect: bool) -> DataFrame:
+        decoded = landing.decode(report.where(F.col(count) > 0), tasks, inspect)
         origin = {"source_table": F.lit("landing"), "raw_values": standardize.unparsed_fields()}
         still_sound = F.when(F.isnull("error"), True).otherwise(F.raise_error(changed))
         return standardize.convert(decoded.where(still_sound).withColumns(origin))
 
     return Load(
-        standardize.bronze_rows(converted("rows_loaded")),
-        standardize.dropped_rows(converted("rows_dropped")),
+        standardize.bronze_rows(converted("rows_loaded", inspect=False)),
+        standardize.dropped_rows(converted("rows_dropped", inspect=True)),
         report,
     )
 

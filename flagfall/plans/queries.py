@@ -55,7 +55,9 @@ def _stored_as(name: str, rows: DataFrame) -> Table:
 
 
 def _stored_fact(spark: SparkSession, sf_dir: str) -> Table:
-    return _stored_as("fct_trip", facts.fact_from_bronze(datasets.bronze(spark, sf_dir)))
+    fact = _scratch_warehouse(spark).table("fct_trip")
+    facts.store_fact(fact, datasets.bronze(spark, sf_dir))
+    return fact
 
 
 def _with_age(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -191,7 +193,9 @@ def mend_quarantined_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sl_trip_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build and return the silver trip table."""
-    return _stored_as("sl_trip_data", silver.silver_trips(datasets.bronze(spark, sf_dir))).read()
+    table = _scratch_warehouse(spark).table("sl_trip_data")
+    silver.store_silver(table, datasets.bronze(spark, sf_dir))
+    return table.read()
 
 
 def silver_merge(spark: SparkSession, sf_dir: str) -> DataFrame:

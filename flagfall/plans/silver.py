@@ -6,9 +6,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.functions.keys import trip_id
+from flagfall.functions.keys import trip_id, trip_key_parts
 from flagfall.functions.rules import is_trip
-from flagfall.functions.times import trip_minutes
+from flagfall.functions.times import pickup_date, trip_minutes
+from flagfall.operators.regroup import Regroup, regrouped
 from flagfall.schemas import LONG, SILVER, extended
 from flagfall.session import run_together
 from flagfall.sources.scratch import persisted
@@ -36,27 +37,48 @@ def silver_trips(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def trips_by_day(bronze: DataFrame) -> DataFrame:
+    """The valid bronze rows, regrouped so that rows derived from them can be written by day.
+
+    Shuffling before the trip id is added halves the bytes, as a hash does not compress.
+    """
+    return regrouped(bronze.where(is_trip()), pickup_date())
+
+
+def store_silver(silver: Table, bronze: DataFrame) -> None:
+    """Replace the silver table by that of ``bronze``."""
+    silver.overwrite(silver_trips(trips_by_day(bronze)), Regroup.NEVER)
+
+
+def one_version_per_trip(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`silver_trips`, with only the greatest of the rows that share a trip id.
+
+    That choice is arbitrary but repeatable. Spark keeps only the top row per key before it
+    shuffles, so a much-copied trip is harmless, and only the winners' ids are hashed.
+    """
+    versions = silver_trips(bronze, keep).drop("trip_id")
+    # The leading hash changes no group, but lets the sort tell most trips apart at first sight.
+    same_trip = Window.partitionBy(F.hash(*trip_key_parts()), *trip_key_parts())
+    rank = F.row_number().over(same_trip.orderBy(*map(F.desc, versions.columns)))
+    winners = versions.withColumn("rank", rank).where("rank = 1")
+    return winners.select(trip_id().alias("trip_id"), *versions.columns)
+
+
 def merge_batch(silver: Table, bronze_batch: DataFrame) -> None:
-    """Upsert one batch by ``trip_id``.
+    """Upsert one batch by ``trip_id``. Applying it again changes nothing.
 
     Only days on which a stored trip is replaced are rewritten. Other days merely gain a file, so
     a few late trips do not cost a rewrite of every earlier day that they fall on.
-
-    If the batch holds several versions of a trip, the greatest row wins. That choice is arbitrary
-    but repeatable, so applying a batch again changes nothing.
     """
-    trips = silver_trips(bronze_batch, keep=BATCH)
-    # Spark keeps only the top row per key before it shuffles, so a much-copied trip is harmless.
-    greatest_first = Window.partitionBy("trip_id").orderBy(*map(F.desc, trips.columns[1:]))
-    winners = trips.withColumn("rank", F.row_number().over(greatest_first)).where("rank = 1")
-    with persisted(winners.drop("rank")) as rows:
+    with persisted(one_version_per_trip(bronze_batch, keep=BATCH)) as rows:
         amended = silver.partitions_of(silver.matching(rows, ["trip_id"]))
-        kept = silver.read_partitions(amended).join(rows, "trip_id", "left_anti")
         on_amended_day = silver.falls_into(amended)
+        replacing, adding = rows.where(on_amended_day), rows.where(~on_amended_day)
+        kept = silver.read_partitions(amended).join(replacing, "trip_id", "left_anti")
         run_together(
             silver.spark,
-            lambda: silver.replace_partitions(kept.unionByName(rows.where(on_amended_day))),
-            lambda: silver.append(rows.where(~on_amended_day)),
+            lambda: silver.replace_partitions(kept.unionByName(replacing), Regroup.BY_BYTES),
+            lambda: silver.append(adding),
         )
 
 

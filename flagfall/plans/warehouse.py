@@ -9,15 +9,16 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.operators.regroup import Regroup
 from flagfall.plans import dimensions, facts
 from flagfall.plans.incremental_ingest import IncrementalIngest, has_stopped_load
 from flagfall.plans.ingest import ingest_tables
-from flagfall.plans.silver import silver_trips
+from flagfall.plans.silver import silver_trips, trips_by_day
 from flagfall.plans.zones import LOOKUP_LAYOUT
 from flagfall.schemas import DATE, LONG, METRICS, STRING, schema_of
 from flagfall.session import run_together
 from flagfall.sources.landing import LandingFolder
-from flagfall.sources.scratch import staged
+from flagfall.sources.scratch import persisted
 from flagfall.sources.storage import Location
 from flagfall.sources.tables import BRONZE_LAYOUT, FACT_LAYOUT, SILVER_LAYOUT, Layout, Table
 
@@ -31,7 +32,10 @@ Source = Table | DataFrame
 
 @dataclass(frozen=True)
 class Model:
-    """A derived table. ``select`` takes its parents' rows, or the session if it has no parents."""
+    """A derived table. ``select`` takes its parents' rows, or the session if it has no parents.
+
+    In a partitioned table, each row must derive from one trip of the first parent.
+    """
 
     name: str
     layer: str
@@ -185,11 +189,13 @@ class BuildError(RuntimeError):
 
 def _build_table(warehouse: Warehouse, model: Model, inputs: Mapping[str, Source]) -> None:
     parents = [inputs[name] if name in inputs else warehouse.table(name) for name in model.parents]
+    # A trip keeps its pickup day from layer to layer, so its parent row is what gets regrouped.
+    if model.layout.partition_by:
+        trips = parents[0]
+        parents[0] = trips.read_by_day() if isinstance(trips, Table) else trips_by_day(trips)
     rows = [parent.read() if isinstance(parent, Table) else parent for parent in parents]
-    # A trip keeps its pickup day from layer to layer, so stored trips need no shuffle.
-    is_grouped = any(isinstance(each, Table) and each.layout.partition_by for each in parents)
     table = warehouse.table(model.name)
-    table.overwrite(model.select(*rows or [table.spark]), regroup=not is_grouped)
+    table.overwrite(model.select(*rows or [table.spark]), regroup=Regroup.NEVER)
 
 
 def build(
@@ -248,16 +254,17 @@ def extend(warehouse: Warehouse, new_bronze_rows: DataFrame, token: str) -> None
     end up as a full rebuild would leave them. Repeating a call with the same ``token`` completes
     what is missing and adds nothing twice.
     """
-    trips = staged(silver_trips(new_bronze_rows), "new-trips")
     dates, hours = (warehouse.table(name).read() for name in ("dim_date", "dim_time"))
-    fact = facts.trip_fact(trips, dates, hours)
-    additions = {"sl_trip_data": trips, "fct_trip": fact, "trip_metrics": facts.metrics_of(fact)}
-    for name in ("dim_payments", "dim_rate_types"):
-        additions[name] = MODELS[name].select(trips).subtract(warehouse.table(name).read())
-    appends = [
-        partial(warehouse.table(name).append_once, rows, token) for name, rows in additions.items()
-    ]
-    run_together(warehouse.root.spark, *appends)
+    with persisted(silver_trips(trips_by_day(new_bronze_rows))) as trips:
+        fact = facts.trip_fact(trips, dates, hours)
+        added = {"sl_trip_data": trips, "fct_trip": fact, "trip_metrics": facts.metrics_of(fact)}
+        for name in ("dim_payments", "dim_rate_types"):
+            added[name] = MODELS[name].select(trips).subtract(warehouse.table(name).read())
+        appends = [
+            partial(warehouse.table(name).append_once, rows, token, Regroup.NEVER)
+            for name, rows in added.items()
+        ]
+        run_together(warehouse.root.spark, *appends)
 
 
 def load_new_files(warehouse: Warehouse, landing: LandingFolder) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.functions.labels import CARD_PAYMENT
 from flagfall.plans import dimensions
-from flagfall.plans.facts import fact_from_bronze
+from flagfall.plans.facts import fact_from_bronze, store_fact
 from flagfall.plans.views import trips_in, zones_in
 from flagfall.reports import demand, fleet, revenue, sketches, star
 from flagfall.sources import datasets
@@ -57,7 +57,7 @@ def fact_date_range_scan(
 ) -> DataFrame:
     """Store the whole fact, then serve a drill-down from the requested days alone."""
     fact = scratch_table(spark, "fact", FACT_LAYOUT)
-    fact.overwrite(fact_from_bronze(datasets.bronze(spark, sf_dir)))
+    store_fact(fact, datasets.bronze(spark, sf_dir))
     return revenue.drill_down(fact, first, last, payment_id)
 
 

@@ -1,12 +1,14 @@
 """The Spark session for command-line runs, and helpers for working with any session."""
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
 
@@ -39,6 +41,15 @@ def unless_set(spark: SparkSession, key: str, value: object) -> Iterator[None]:
         spark.conf.unset(key)
 
 
+def compiled_apart(rows: DataFrame) -> DataFrame:
+    """The same rows, with the steps before and after this point in separate generated methods.
+
+    Spark fuses neighbouring steps into one method. Beyond 8,000 bytes the JVM only interprets it,
+    at a third of the speed. Observing a count is the cheapest step that Spark does not fuse.
+    """
+    return rows.observe(f"rows-{uuid.uuid4().hex}", F.count("*"))
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run independent Spark jobs at once. If one fails, the others finish before it is raised."""
     with ThreadPoolExecutor() as pool:

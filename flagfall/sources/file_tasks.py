@@ -2,7 +2,7 @@
 
 Spark's own reader wants one schema for all files of a scan, overlooks empty files and keeps the
 first rows of a file that turns out to be corrupt. Landed files need the opposite on all three
-counts, so Arrow opens them. These functions only list, fetch, store and decode; Spark does the rest.
+counts, so Arrow opens them. These functions only list, fetch, store and decode.
 """
 
 import io
@@ -13,12 +13,14 @@ import sys
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import reduce
 from http.client import HTTPException
 from urllib.error import HTTPError, URLError
 from urllib.parse import quote
 from urllib.request import urlopen
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import cloudpickle
@@ -190,15 +192,17 @@ class Decoder:
     """Decodes Parquet files of any schema into aligned rows of ``schema``.
 
     What the input says about a file, such as its path, is repeated in each of its rows. A file
-    that cannot be decoded yields one row with an ``error``, perhaps after other rows. Columns that
-    feed nothing are skipped, unless ``verify`` asks to find damage in them too.
+    that cannot be decoded yields one row with an ``error``, perhaps after other rows.
+
+    With ``inspect``, columns that feed nothing are read too, to find damage in them. Only rows
+    with a text or an infinity are then passed on, and one empty row ``stands_for`` the others.
     """
 
     schema: pa.Schema
     feeds: Mapping[str, str]
     text_columns: Mapping[str, str]
     batch_rows: int
-    verify: bool
+    inspect: bool
 
     def read_parts(self, root_uri: str, parts: Batches) -> Batches:
         """Decode stored files. Each input row asks for share ``part`` of ``parts`` of a file."""
@@ -225,12 +229,24 @@ class Decoder:
             names = file.schema_arrow.names
             feeders = {self.feeds[name]: name for name in names if name in self.feeds}
             row_groups = range(part, file.num_row_groups, parts)
-            columns = None if self.verify else list(feeders.values())
-            for raw in file.iter_batches(self.batch_rows, row_groups, columns, use_threads=False):
-                yield self._batch(about, raw.num_rows, self._aligned(raw, feeders))
+            wanted = None if self.inspect else list(feeders.values())
+            for raw in file.iter_batches(self.batch_rows, row_groups, wanted, use_threads=False):
+                columns = self._aligned(raw, feeders)
+                if self.inspect and columns.keys().isdisjoint(self.text_columns.values()):
+                    yield from self._condensed(about, raw.num_rows, columns)
+                else:
+                    yield self._batch(about, raw.num_rows, columns)
         except _CORRUPT as error:
             yield self._batch(about | {"error": ascii(error)}, 1, {})
 
+    def _condensed(self, about: dict, rows: int, columns: dict[str, pa.Array]) -> Batches:
+        tests = [pc.is_inf(each) for each in columns.values() if pa.types.is_floating(each.type)]
+        infinite = reduce(pc.or_kleene, tests, pa.repeat(False, rows))
+        yield self._batch(about | {"stands_for": rows - infinite.true_count}, 1, {})
+        if infinite.true_count:
+            kept = {name: values.filter(infinite) for name, values in columns.items()}
+            yield self._batch(about, infinite.true_count, kept)
+
     def _aligned(self, raw: pa.RecordBatch, feeders: Mapping[str, str]) -> dict[str, pa.Array]:
         by_name, columns = dict(zip(raw.schema.names, raw.columns)), {}
         for field, name in feeders.items():

@@ -5,6 +5,7 @@ File lists are DataFrames throughout: tasks list the folders, and tasks open the
 
 import math
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import takewhile
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from flagfall.functions.paths import padded_month
 from flagfall.operators.standardize import ALIGNED_FIELDS, TEXT_COLUMNS, parse_texts
 from flagfall.schemas import BOOLEAN, FEEDS, LONG, SLICE, STRING, extended, schema_of
+from flagfall.session import compiled_apart
 from flagfall.sources import file_tasks
 from flagfall.sources.storage import Location
 
@@ -41,12 +43,21 @@ _SLICE_TYPES = {"taxi_type": STRING, "year": LONG, "month": LONG}
 
 # Decoded files: aligned rows, and one row with an ``error`` per part that could not be read.
 DECODED = extended(
-    ALIGNED_FIELDS, file_path=STRING, has_slice=BOOLEAN, **_SLICE_TYPES, error=STRING
+    ALIGNED_FIELDS,
+    file_path=STRING,
+    has_slice=BOOLEAN,
+    **_SLICE_TYPES,
+    error=STRING,
+    stands_for=LONG,
 )
 
 
-def _decoder(batch_rows: int, verify: bool) -> file_tasks.Decoder:
-    return file_tasks.Decoder(to_arrow_schema(DECODED), FEEDS, TEXT_COLUMNS, batch_rows, verify)
+def _decoder(batch_rows: int, inspect: bool) -> file_tasks.Decoder:
+    return file_tasks.Decoder(to_arrow_schema(DECODED), FEEDS, TEXT_COLUMNS, batch_rows, inspect)
+
+
+def _decoded(files: DataFrame, read: Callable) -> DataFrame:
+    return compiled_apart(parse_texts(files.mapInArrow(read, DECODED)))
 
 
 def _about_file() -> list[Column]:
@@ -68,10 +79,10 @@ def _spread(objects: DataFrame) -> DataFrame:
     return objects.repartition(cores, "file_path")
 
 
-def decode_objects(objects: DataFrame) -> DataFrame:
-    """Like :meth:`LandingFolder.decode`, for files whose bytes are in a ``content`` column."""
+def inspect_objects(objects: DataFrame) -> DataFrame:
+    """Inspect, as :meth:`LandingFolder.decode` does, the files held in a ``content`` column."""
     files = _spread(objects.select(*_about_file(), "content"))
-    return parse_texts(files.mapInArrow(_decoder(BATCH_ROWS, verify=True).read_objects, DECODED))
+    return _decoded(files, _decoder(BATCH_ROWS, inspect=True).read_objects)
 
 
 def describe_objects(objects: DataFrame) -> DataFrame:
@@ -128,26 +139,26 @@ class LandingFolder:
         work = files.agg(F.sum(F.col("size") + _OPEN_COST_BYTES)).first()[0] or 0
         return max(self._cores, math.ceil(work / PART_BYTES))
 
-    def decode(self, files: DataFrame, tasks: int, verify: bool = False) -> DataFrame:
+    def decode(self, files: DataFrame, tasks: int, inspect: bool = False) -> DataFrame:
         """Decode the listed files, each with its own schema, into rows of ``DECODED``.
 
-        ``files`` has each file's ``file_path``, ``size`` and slice. Only the columns that feed
-        bronze are read, unless ``verify`` asks to check the others as well.
+        ``files`` has each file's ``file_path``, ``size`` and slice. With ``inspect``, every column
+        is checked for damage, and rows that are certain to load are only counted, in
+        ``stands_for``.
         """
-        read = partial(_decoder(self.batch_rows, verify).read_parts, self.location.uri())
-        return parse_texts(
+        read = partial(_decoder(self.batch_rows, inspect).read_parts, self.location.uri())
+        parts = (
             files.withColumn("parts", F.floor(F.col("size") / self.part_bytes) + 1)
             .select(*_about_file(), "parts")
             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-            .repartition(tasks)
-            .mapInArrow(read, DECODED)
         )
+        return _decoded(parts.repartition(tasks), read)
 
     def store_objects(self, objects: DataFrame) -> None:
         """Write each row's ``content`` as the file ``file_path``."""
         store = partial(file_tasks.store_objects, self.location.uri())
-        stored = objects.select("file_path", "content").mapInArrow(store, "file_path string")
-        stored.write.format("noop").mode("append").save()
+        files = _spread(objects.select("file_path", "content"))
+        files.mapInArrow(store, "file_path string").write.format("noop").mode("append").save()
 
     def store_months(self, rows: DataFrame, replace: bool) -> None:
         """Write rows into the folders of their ``taxi_type``, ``year`` and ``month``.

@@ -45,9 +45,13 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached within a block. Their lineage stays, so lost parts are recomputed."""
+    """Keep ``rows`` cached within a block. Their lineage stays, so lost parts are recomputed.
+
+    The cache is filled at once, so that Spark plans the jobs in the block with its true size.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

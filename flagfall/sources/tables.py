@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from flagfall import schemas
 from flagfall.functions.keys import same_keys
 from flagfall.functions.times import pickup_date
+from flagfall.operators.regroup import Regroup, overloads_a_task, regrouped
 from flagfall.session import unless_set
 from flagfall.sources.scratch import scratch_folder
 from flagfall.sources.storage import Location
@@ -23,6 +24,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Files below this size take about as long to open as to read.
 SMALL_FILE_BYTES = 8 * 2**20
 
+# Scans are split by bytes, so a file of rows that compress very well must not hold too many.
+MAX_FILE_ROWS = 4_000_000
+
 # Left to itself, Spark starts one task per folder to list a table. One per core is much faster.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -86,6 +90,14 @@ class Table:
         """All rows. Fails if the table was never written."""
         return self._scan([self.location.path])
 
+    def read_by_day(self) -> DataFrame:
+        """All rows, ready to be written by day again.
+
+        They are shuffled only if files full of copies would otherwise overload one task.
+        """
+        rows = self.read()
+        return regrouped(rows, self._partition_value()) if overloads_a_task(rows) else rows
+
     def read_or_empty(self) -> DataFrame:
         """All rows; none if the table was never written."""
         return self.read() if self.exists() else no_rows(self.spark, self.layout.schema)
@@ -107,25 +119,21 @@ class Table:
     def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The stored rows whose keys occur in ``rows``. The keys must determine the partition.
 
-        Only the partitions of ``rows`` are read. If ``rows`` is persisted or stored, Spark knows
-        its size, and while that is small the stored rows are not shuffled.
+        Only the partitions of ``rows`` are read. ``rows`` should hold each key once. If it is
+        persisted or stored, Spark knows its size, and while that is small nothing is shuffled.
         """
         stored = self.read_partitions(self.partitions_of(rows)).alias("stored")
         return stored.join(rows.alias("new"), same_keys("stored", "new", keys), "left_semi")
 
-    def overwrite(self, rows: DataFrame, regroup: bool = True) -> None:
-        """Replace the whole table.
-
-        Rows that come one for one from a table with the same partitions are grouped already.
-        Pass ``regroup=False`` for those, and they are written without a shuffle.
-        """
+    def overwrite(self, rows: DataFrame, regroup: Regroup = Regroup.BY_ROWS) -> None:
+        """Replace the whole table."""
         self._overwrite(self._writer(rows, regroup), self.location, "static")
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, regroup: Regroup = Regroup.BY_ROWS) -> None:
         """Add rows, leaving stored files untouched."""
-        self._writer(rows).mode("append").parquet(self.location.path)
+        self._writer(rows, regroup).mode("append").parquet(self.location.path)
 
-    def append_once(self, rows: DataFrame, token: str) -> None:
+    def append_once(self, rows: DataFrame, token: str, regroup: Regroup = Regroup.BY_ROWS) -> None:
         """Add rows so that repeating the call with the same ``token`` adds nothing more.
 
         The files are written to a hidden folder first and then moved into the table. After a
@@ -135,7 +143,7 @@ class Table:
         pending = self.location / "_appends" / token
         written = pending / "_WRITTEN"
         if not written.exists():
-            self._overwrite(self._writer(rows), pending, "static")
+            self._overwrite(self._writer(rows, regroup), pending, "static")
             written.touch()
 
         def publish(folder: str) -> None:
@@ -145,12 +153,12 @@ class Table:
         with ThreadPoolExecutor() as pool:
             list(pool.map(publish, pending.children() if self.layout.partition_by else [""]))
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, regroup: Regroup = Regroup.BY_ROWS) -> None:
         """Replace the partitions that ``rows`` fall into and leave the others untouched.
 
         ``rows`` may be read from this table: old files go only once all new ones are written.
         """
-        self._overwrite(self._writer(rows), self.location, "dynamic")
+        self._overwrite(self._writer(rows, regroup), self.location, "dynamic")
 
     def empty_partitions(self, partitions: Iterable[str]) -> None:
         """Replace the given partitions by no rows, which ``replace_partitions`` cannot express."""
@@ -170,13 +178,13 @@ class Table:
             .alias("stored")
             .join(rows.alias("new"), same_keys("stored", "new", keys), "left_anti")
         )
-        self.replace_partitions(kept.unionByName(rows))
+        self.replace_partitions(kept.unionByName(rows), Regroup.BY_BYTES)
 
     def files(self) -> DataFrame:
-        """Each file with rows, under its partition: its ``file_path``, ``size`` and ``row_count``."""
+        """The partition, ``file_path``, ``size`` and ``row_count`` of each file with rows."""
         path, size = F.col("_metadata.file_path"), F.col("_metadata.file_size").alias("size")
-        stored = self._open([self.location.path])
-        return stored.groupBy(self.layout.partition_by, path, size).agg(F.count("*").alias("row_count"))
+        by_file = self._open([self.location.path]).groupBy(self.layout.partition_by, path, size)
+        return by_file.agg(F.count("*").alias("row_count"))
 
     def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> set[str]:
         """Rewrite the partitions that appends have left in mostly small files, and return them.
@@ -223,16 +231,17 @@ class Table:
             )
         return rows.select(*self.layout.schema.names)
 
-    def _writer(self, rows: DataFrame, regroup: bool = True) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, regroup: Regroup) -> DataFrameWriter:
         rows, partition = self._checked(rows), self.layout.partition_by
         if partition is None:
             return rows.write
-        rows = rows.withColumn(partition, self._partition_value())
-        if regroup:
-            # Rebalancing gathers a small day in one file and spreads a large day over many tasks,
-            # where repartitioning would hand even the largest day to a single task.
-            rows = rows.hint("rebalance", partition)
-        return rows.sortWithinPartitions(partition, *self.layout.cluster_by).write.partitionBy(partition)
+        return (
+            regrouped(rows, self._partition_value(), regroup)
+            .withColumn(partition, self._partition_value())
+            .sortWithinPartitions(partition, *self.layout.cluster_by)
+            .write.partitionBy(partition)
+            .option("maxRecordsPerFile", MAX_FILE_ROWS)
+        )
 
     @staticmethod
     def _overwrite(writer: DataFrameWriter, target: Location, scope: str) -> None:

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from flagfall.operators import standardize
+from flagfall.operators.regroup import Regroup
 from flagfall.plans.facts import fact_from_bronze, metrics_of
 from flagfall.plans.ingest import quarantine_of
-from flagfall.plans.silver import silver_trips
+from flagfall.plans.silver import one_version_per_trip, trips_by_day
 from flagfall.session import run_together
+from flagfall.sources.scratch import persisted
 from flagfall.sources.storage import Location
 from flagfall.sources.tables import Table
 from flagfall.streaming.runner import batch_sink
@@ -21,11 +23,13 @@ def feed_bronze(
     """Standardize raw streams of any schemas into bronze, and quarantine the dropped rows."""
 
     def write(converted: DataFrame, token: str) -> None:
-        run_together(
-            bronze.spark,
-            lambda: bronze.append_once(standardize.bronze_rows(converted), token),
-            lambda: quarantine_of(bronze).append_once(standardize.dropped_rows(converted), token),
-        )
+        with persisted(converted):
+            trips, dropped = standardize.bronze_rows(converted), standardize.dropped_rows(converted)
+            run_together(
+                bronze.spark,
+                lambda: bronze.append_once(trips, token),
+                lambda: quarantine_of(bronze).append_once(dropped, token),
+            )
 
     return batch_sink(standardize.convert(standardize.align_all(raw_streams)), write, checkpoint)
 
@@ -36,12 +40,12 @@ def feed_silver(bronze_stream: DataFrame, silver: Table, checkpoint: Location) -
     Copies of a trip share their pickup day, so a batch is checked against the ids of its days.
     """
 
-    def write(trips: DataFrame, token: str) -> None:
-        known = silver.matching(trips, ["trip_id"])
-        new_trips = trips.dropDuplicates(["trip_id"]).join(known, "trip_id", "left_anti")
-        silver.append_once(new_trips, token)
+    def write(bronze_batch: DataFrame, token: str) -> None:
+        with persisted(one_version_per_trip(bronze_batch)) as trips:
+            new_trips = trips.join(silver.matching(trips, ["trip_id"]), "trip_id", "left_anti")
+            silver.append_once(new_trips, token, Regroup.BY_BYTES)
 
-    return batch_sink(silver_trips(bronze_stream), write, checkpoint)
+    return batch_sink(bronze_stream, write, checkpoint)
 
 
 def feed_gold(
@@ -49,11 +53,12 @@ def feed_gold(
 ) -> DataStreamWriter:
     """Append every trip to the fact and to the metrics. A restart completes whichever lags."""
 
-    def write(fact_rows: DataFrame, token: str) -> None:
-        run_together(
-            fact.spark,
-            lambda: fact.append_once(fact_rows, token),
-            lambda: metrics.append_once(metrics_of(fact_rows), token),
-        )
+    def write(bronze_batch: DataFrame, token: str) -> None:
+        with persisted(fact_from_bronze(trips_by_day(bronze_batch))) as fact_rows:
+            run_together(
+                fact.spark,
+                lambda: fact.append_once(fact_rows, token, Regroup.NEVER),
+                lambda: metrics.append_once(metrics_of(fact_rows), token),
+            )
 
-    return batch_sink(fact_from_bronze(bronze_stream), write, checkpoint)
+    return batch_sink(bronze_stream, write, checkpoint)

@@ -18,6 +18,7 @@ from flagfall.functions.times import MINUTE, from_micros, pickup_date, to_micros
 from flagfall.operators.timelines import join_bursts
 from flagfall.plans.dimensions import with_zone
 from flagfall.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, schema_of
+from flagfall.sources.scratch import persisted
 from flagfall.sources.storage import Location
 from flagfall.sources.tables import Layout, Table
 from flagfall.streaming.runner import batch_sink
@@ -61,7 +62,11 @@ ACTIVITY_LAYOUT = _by_month(
 def _upsert_sink(
     totals: DataFrame, keys: Sequence[str], table: Table, checkpoint: Location
 ) -> DataStreamWriter:
-    return batch_sink(totals, lambda changed, _: table.upsert(changed, keys), checkpoint)
+    def write(changed: DataFrame, _token: str) -> None:
+        with persisted(changed):
+            table.upsert(changed, keys)
+
+    return batch_sink(totals, write, checkpoint)
 
 
 def _start_as(windowed: DataFrame, name: str) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql.types import StructType
 from flagfall.functions.keys import same_keys
 from flagfall.functions.rules import REVERSAL_MATCH, is_charge, is_reversal
 from flagfall.functions.times import pickup_date, pickup_month
+from flagfall.operators.regroup import Regroup
 from flagfall.schemas import BRONZE
-from flagfall.sources.scratch import staged
+from flagfall.sources.scratch import persisted, staged
 from flagfall.sources.storage import Location
 from flagfall.sources.tables import Layout, Table
 from flagfall.streaming.runner import batch_sink
@@ -33,16 +34,17 @@ def alert_on_reversals(
     entries = alerts.beside("entries", _ENTRIES_LAYOUT)
 
     def write(batch: DataFrame, token: str) -> None:
-        entries.append_once(batch, token)
-        logged = entries.read_partitions(entries.partitions_of(batch))
+        with persisted(batch):
+            entries.append_once(batch, token)
+            logged = entries.read_partitions(entries.partitions_of(batch))
+            raised = alerts.read_partitions(alerts.partitions_of(batch))
         fare = F.col("fare_amount")
         refunds = logged.where(fare < 0).withColumn("fare_amount", -fare).distinct()
-        raised = alerts.read_partitions(alerts.partitions_of(batch))
         # With the open refunds staged, Spark knows their size before it would shuffle the charges.
         unmatched = staged(refunds.subtract(raised), "open-refunds").alias("refund")
         charges = logged.where(fare > 0).alias("charge")
         refunded = charges.join(unmatched, same_keys("charge", "refund", _ENTRY.names), "left_semi")
-        alerts.append_once(refunded.distinct(), token)
+        alerts.append_once(refunded.distinct(), token, Regroup.BY_BYTES)
 
     relevant = bronze_stream.where(is_charge() | is_reversal()).select(*_ENTRY.names)
     return batch_sink(relevant, write, checkpoint)

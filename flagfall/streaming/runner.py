@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from flagfall.session import run_together
-from flagfall.sources.scratch import persisted, scratch_folder
+from flagfall.sources.scratch import scratch_folder
 from flagfall.sources.storage import Location
 
 # The local property under which Spark exposes the id that a query keeps across restarts.
@@ -31,7 +31,7 @@ def file_stream(
 def batch_sink(
     stream: DataFrame, write: Callable[[DataFrame, str], None], checkpoint: Location
 ) -> DataStreamWriter:
-    """Hand the new or changed rows of each batch to ``write``, cached, along with a token.
+    """Hand the new or changed rows of each batch to ``write``, along with a token.
 
     A batch that is delivered again after a restart has the same token, and no other batch of any
     query has, so it can serve as the token of :meth:`flagfall.sources.tables.Table.append_once`.
@@ -39,10 +39,7 @@ def batch_sink(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)
-        with persisted(batch):
-            # Counting fills the cache, commits the batch's state and tells Spark its true size.
-            batch.count()
-            write(batch, f"{query_id}-{batch_id}")
+        write(batch, f"{query_id}-{batch_id}")
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint.path)
     return writer.foreachBatch(write_batch)

@@ -3,7 +3,7 @@
 import io
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -82,6 +82,14 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, before)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text, last step first."""
+    unabridged = setting(rows.sparkSession, "spark.sql.maxMetadataStringLength", "10000")
+    with unabridged, redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def data_files(table: Table | Path) -> dict[str, int]:
     """The visible Parquet files under a table or folder, with their modification times."""
     root = table if isinstance(table, Path) else Path(table.location.path)

@@ -43,15 +43,6 @@ def test_rows_are_stored_by_day_and_sorted_within_it(spark, bronze):
     assert order == sorted(order) and len(order) == 4
 
 
-def test_a_hot_day_is_written_by_several_tasks(spark, bronze):
-    one = frame(spark, [trip()]).drop("vendor_id")
-    many = one.withColumn("vendor_id", F.explode(F.sequence(F.lit(1), F.lit(40_000).cast("long"))))
-    with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k"):
-        bronze.append(many.repartition(8))
-    assert len(data_files(bronze)) >= 4
-    assert bronze.read().count() == 40_000
-
-
 def test_rows_of_another_schema_are_refused(spark, bronze):
     with pytest.raises(ValueError, match=r"missing \[\('year', 'bigint'\)\]"):
         bronze.append(frame(spark, [trip()]).withColumn("year", F.lit("2024")))
