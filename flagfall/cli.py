@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from flagfall.catalog import QUERIES
 from flagfall.plans import acquire, bronze_upkeep, ingest, zones
 from flagfall.plans.incremental_ingest import IncrementalIngest
-from flagfall.plans.warehouse import LAYERS, Warehouse, build, load_new_files
+from flagfall.plans.warehouse import LAYERS, MODELS, Warehouse, build, load_new_files
 from flagfall.schemas import BRONZE
 from flagfall.session import build_session
 from flagfall.sources.landing import ALL_PARQUET_FILES, BATCH_ROWS, LandingFolder
 from flagfall.sources.publishers import UrlPublisher
 from flagfall.sources.storage import Location
 from flagfall.sources.tables import BRONZE_LAYOUT, Table
-from flagfall.sources.zone_csv import read_lines
+from flagfall.sources.zone_csv import HEADER, read_lines
 from flagfall.streaming.jobs import STREAM_JOBS, stream_job
 from flagfall.streaming.runner import catch_up, file_stream
 
@@ -72,7 +72,7 @@ def _seed(spark: SparkSession, options: Namespace) -> DataFrame:
 def _build(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rebuild silver and gold from bronze and the zone lookup."""
     warehouse = _warehouse(spark, options)
-    build(warehouse, warehouse.bronze, warehouse.zone_lookup, options.layer, options.build_id)
+    build(warehouse, warehouse.bronze, warehouse.zone_lookup, options.only, options.build_id)
     return warehouse.inventory()
 
 
@@ -104,13 +104,15 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
         catch_up(job)
 
 
-def _query(spark: SparkSession, options: Namespace) -> DataFrame | None:
-    """Run a check, report or model on a dataset folder."""
-    result = QUERIES[options.name](spark, options.dataset)
-    if not options.output:
-        return result
-    result.write.parquet(options.output)
-    return None
+def _query(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run a named check, report or model on a warehouse or another dataset folder."""
+    return QUERIES[options.name](spark, options.dataset)
+
+
+def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run Spark SQL over the tables of a warehouse."""
+    _warehouse(spark, options).create_views()
+    return spark.sql(options.statement)
 
 
 def _parser() -> ArgumentParser:
@@ -119,12 +121,14 @@ def _parser() -> ArgumentParser:
 
     def command(name: str, run: Command, *folders: str) -> Callable:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        subparser.set_defaults(run=run)
+        subparser.set_defaults(run=run, output=None)
         add = subparser.add_argument
         for folder in folders:
             add(f"--{folder}", required=True, metavar="FOLDER", help=f"the {folder} folder")
         if "landing" in folders:
             add("--batch-rows", type=int, default=BATCH_ROWS, help="rows decoded at a time")
+        if run in (_query, _sql):
+            add("--output", metavar="FOLDER", help="a new folder for the whole result, as Parquet")
         return add
 
     add = command("acquire", _acquire, "landing")
@@ -146,10 +150,10 @@ def _parser() -> ArgumentParser:
     )
 
     add = command("seed", _seed, "warehouse")
-    add("--csv", required=True, metavar="FILE", help="lines of LocationID,Borough,Zone,service_zone")
+    add("--csv", required=True, metavar="FILE", help=f"lines of {HEADER}")
 
     add = command("build", _build, "warehouse")
-    add("--layer", choices=LAYERS, help="default: both")
+    add("--only", choices=(*LAYERS, *MODELS), help="a layer or a table; default: everything")
     add("--build-id", help="give the id of a failed build to resume it")
 
     command("update", _update, "landing", "warehouse")
@@ -161,8 +165,10 @@ def _parser() -> ArgumentParser:
     add("--every", metavar="INTERVAL", help="such as '1 minute'; default: catch up and stop")
 
     add = command("query", _query, "dataset")
-    add("name", choices=QUERIES, metavar="NAME", help=f"one of: {', '.join(QUERIES)}")
-    add("--output", metavar="FOLDER", help="a new folder for the whole result, as Parquet")
+    add("name", choices=QUERIES, metavar="NAME", help="docs/queries.md describes each")
+
+    add = command("sql", _sql, "warehouse")
+    add("statement", help="such as 'SELECT count(*) FROM fct_trip'")
     return parser
 
 
@@ -170,6 +176,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("flagfall").setLevel(logging.INFO)
-    summary = options.run(build_session("flagfall"), options)
-    if summary is not None:
-        summary.show(_SHOWN_ROWS, truncate=False)
+    result = options.run(build_session("flagfall"), options)
+    if options.output:
+        result.write.parquet(options.output)
+    elif result is not None:
+        result.show(_SHOWN_ROWS, truncate=False)

@@ -17,6 +17,7 @@ from flagfall.plans.silver import silver_trips, trips_by_day
 from flagfall.plans.zones import LOOKUP_LAYOUT
 from flagfall.schemas import DATE, LONG, METRICS, STRING, schema_of
 from flagfall.session import run_together
+from flagfall.sources.datasets import BRONZE_TABLE, WAREHOUSE_PATHS, ZONE_TABLE
 from flagfall.sources.landing import LandingFolder
 from flagfall.sources.scratch import persisted
 from flagfall.sources.storage import Location
@@ -122,11 +123,11 @@ class Warehouse:
 
     @property
     def bronze(self) -> Table:
-        return Table(self.root / "bronze" / "standardized_trips", BRONZE_LAYOUT)
+        return Table(self.root / WAREHOUSE_PATHS[BRONZE_TABLE], BRONZE_LAYOUT)
 
     @property
     def zone_lookup(self) -> Table:
-        return Table(self.root / "seeds" / "taxi_zone_lookup", LOOKUP_LAYOUT)
+        return Table(self.root / WAREHOUSE_PATHS[ZONE_TABLE], LOOKUP_LAYOUT)
 
     def table(self, name: str) -> Table:
         """A silver or gold table."""
@@ -137,6 +138,13 @@ class Warehouse:
         """Bronze, silver and the fact: the tables that are partitioned by pickup day."""
         return self.bronze, self.table("sl_trip_data"), self.table("fct_trip")
 
+    def create_views(self) -> None:
+        """Let ``spark.sql`` find each stored table under its name, with the files it has now."""
+        inputs = {BRONZE_TABLE: self.bronze, ZONE_TABLE: self.zone_lookup}
+        for name, table in (inputs | {name: self.table(name) for name in MODELS}).items():
+            if table.exists():
+                table.read().createOrReplaceTempView(name)
+
     def inventory(self) -> DataFrame:
         """``table_name``, ``layer`` and stored ``row_count`` of every silver and gold table."""
         counts = [
@@ -202,22 +210,22 @@ def build(
     warehouse: Warehouse,
     bronze: Source,
     zone_lookup: Source,
-    layer: str | None = None,
+    only: str | None = None,
     build_id: str | None = None,
 ) -> dict[str, int]:
-    """Replace the tables of ``layer``, or of both layers, each from its stored parents.
+    """Replace all tables, or ``only`` one layer or one table, each from its stored parents.
 
     A table that fails holds up only those that depend on it. A table counts as finished once its
     write has returned, so a half-written one is always written again on resuming.
     Returns the tables of this build, each with the attempt that finished it.
     """
-    if layer not in (None, *LAYERS):
-        raise ValueError(f"layer must be one of {LAYERS}, not {layer!r}")
+    selected = {name for name, model in MODELS.items() if only in (None, model.layer, name)}
+    if not selected:
+        raise ValueError(f"{only!r} is neither a layer nor a table")
     if isinstance(bronze, Table) and has_stopped_load(bronze):
         raise RuntimeError(f"a load into {bronze.location.path} was stopped; run it again first")
     build_id = build_id or uuid.uuid4().hex
     journal = warehouse.journal(build_id)
-    selected = {name for name, model in MODELS.items() if layer in (None, model.layer)}
     unbuilt = selected - set(journal.finished())
     attempt = journal.start_attempt()
     failures = {}

@@ -1,4 +1,7 @@
-"""Readers for a dataset folder, which holds each input table as ``<name>.parquet``."""
+"""Readers for a dataset folder, which holds each input table as ``<name>.parquet``.
+
+A warehouse can serve as a dataset folder wherever only bronze and the zone lookup are read.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -7,6 +10,10 @@ from flagfall import schemas
 from flagfall.sources.storage import Location
 
 BRONZE_TABLE = "standardized_trips"
+ZONE_TABLE = "taxi_zone_lookup"
+
+# Where a warehouse keeps these two tables.
+WAREHOUSE_PATHS = {BRONZE_TABLE: f"bronze/{BRONZE_TABLE}", ZONE_TABLE: f"seeds/{ZONE_TABLE}"}
 
 # Tables of published rows that are not loaded yet. Each row names its file in ``file_path``.
 RAW_TABLES = ("yellow_tripdata", "green_tripdata", "text_tripdata")
@@ -14,11 +21,15 @@ RAW_TABLES = ("yellow_tripdata", "green_tripdata", "text_tripdata")
 
 def location_of(spark: SparkSession, folder: str, name: str) -> Location:
     """Where a table of the dataset lies: one Parquet file, or a folder of them."""
-    return Location(spark, folder) / f"{name}.parquet"
+    root = Location(spark, folder)
+    if name in WAREHOUSE_PATHS and (stored := root / WAREHOUSE_PATHS[name]).exists():
+        return stored
+    return root / f"{name}.parquet"
 
 
 def _read(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(location_of(spark, folder, name).path)
+    path = location_of(spark, folder, name).path
+    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
 def bronze(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +59,7 @@ def acquire_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def zone_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The city's taxi zones."""
-    return _read(spark, folder, "taxi_zone_lookup", schemas.ZONE_LOOKUP)
+    return _read(spark, folder, ZONE_TABLE, schemas.ZONE_LOOKUP)
 
 
 def zone_csv_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import posixpath
+from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 
+def _is_visible(relative_path: str) -> bool:
+    """False for markers such as ``_SUCCESS``, and for anything in a hidden folder."""
+    return not any(name.startswith(("_", ".")) for name in relative_path.split("/"))
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder on local disk, HDFS or an object store. No rows pass through here."""
@@ -19,9 +26,12 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def _hadoop_class(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
+
     @cached_property
     def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._hadoop_class("Path")(self.path)
 
     @cached_property
     def _file_system(self):
@@ -34,13 +44,15 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
-    def children(self) -> list[str]:
-        """Sorted names in this folder, without markers such as ``_SUCCESS``; none if missing."""
+    def children(self, depth: int = 1) -> list[str]:
+        """Sorted relative paths of what is visible ``depth`` levels down; none if missing."""
         if not self.exists():
             return []
-        entries = self._file_system.listStatus(self._hadoop_path)
-        names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        paths = root = self._file_system.makeQualified(self._hadoop_path)
+        for _ in range(depth):
+            paths = self._hadoop_class("FileUtil").stat2Paths(self._file_system.listStatus(paths))
+        prefix = f"{root.toString().rstrip('/')}/"
+        return sorted(filter(_is_visible, (path.toString().removeprefix(prefix) for path in paths)))
 
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
@@ -49,14 +61,22 @@ class Location:
         """Create an empty marker file, with its folders, unless it exists."""
         self._file_system.createNewFile(self._hadoop_path)
 
-    def move_into(self, target: Location, names: Iterable[str]) -> None:
-        """Move the named files of this folder into ``target``. Nothing is overwritten."""
-        target.make_folder()
-        for name in names:
+    def move_into(self, target: Location, files: Collection[str]) -> None:
+        """Move files, given by their paths relative to this folder, to the same below ``target``."""
+
+        def make_folder(name: str) -> None:
+            self._file_system.mkdirs(target._hadoop_path.suffix(f"/{name}"))
+
+        def move(name: str) -> None:
             old, new = (folder._hadoop_path.suffix(f"/{name}") for folder in (self, target))
             if not self._file_system.rename(old, new):
                 raise OSError(f"could not move {name} from {self.path} to {target.path}")
 
+        missing = set(map(posixpath.dirname, files)).difference(target.children())
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(make_folder, missing))
+            list(pool.map(move, files))
+
     def new_subfolder(self, name: str) -> Location:
         """Create a subfolder that must not exist yet; it is removed when the application ends."""
         folder = self / name

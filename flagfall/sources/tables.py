@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +29,9 @@ MAX_FILE_ROWS = 4_000_000
 # Left to itself, Spark starts one task per folder to list a table. One per core is much faster.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# Left to itself, Spark gives a megabyte of rows to one task, even if they make hundreds of files.
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -127,11 +129,11 @@ class Table:
 
     def overwrite(self, rows: DataFrame, regroup: Regroup = Regroup.BY_ROWS) -> None:
         """Replace the whole table."""
-        self._overwrite(self._writer(rows, regroup), self.location, "static")
+        self._write(rows, regroup, "overwrite")
 
     def append(self, rows: DataFrame, regroup: Regroup = Regroup.BY_ROWS) -> None:
         """Add rows, leaving stored files untouched."""
-        self._writer(rows, regroup).mode("append").parquet(self.location.path)
+        self._write(rows, regroup, "append")
 
     def append_once(self, rows: DataFrame, token: str, regroup: Regroup = Regroup.BY_ROWS) -> None:
         """Add rows so that repeating the call with the same ``token`` adds nothing more.
@@ -143,28 +145,23 @@ class Table:
         pending = self.location / "_appends" / token
         written = pending / "_WRITTEN"
         if not written.exists():
-            self._overwrite(self._writer(rows, regroup), pending, "static")
+            Table(pending, self.layout).overwrite(rows, regroup)
             written.touch()
-
-        def publish(folder: str) -> None:
-            source = pending / folder
-            source.move_into(self.location / folder, source.children())
-
-        with ThreadPoolExecutor() as pool:
-            list(pool.map(publish, pending.children() if self.layout.partition_by else [""]))
+        pending.move_into(self.location, pending.children(depth=2))
 
     def replace_partitions(self, rows: DataFrame, regroup: Regroup = Regroup.BY_ROWS) -> None:
         """Replace the partitions that ``rows`` fall into and leave the others untouched.
 
         ``rows`` may be read from this table: old files go only once all new ones are written.
         """
-        self._overwrite(self._writer(rows, regroup), self.location, "dynamic")
+        self._write(rows, regroup, "overwrite", scope="dynamic")
 
     def empty_partitions(self, partitions: Iterable[str]) -> None:
         """Replace the given partitions by no rows, which ``replace_partitions`` cannot express."""
         nothing = no_rows(self.spark, self.layout.schema).drop(self.layout.partition_by)
         for partition in partitions:
-            self._overwrite(nothing.write, self.location / self._folder_name(partition), "static")
+            folder = self.location / self._folder_name(partition)
+            Table(folder, Layout(nothing.schema)).overwrite(nothing)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows with new keys and replace stored rows with the same keys.
@@ -231,21 +228,19 @@ class Table:
             )
         return rows.select(*self.layout.schema.names)
 
-    def _writer(self, rows: DataFrame, regroup: Regroup) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, regroup: Regroup, mode: str, scope: str = "static") -> None:
         rows, partition = self._checked(rows), self.layout.partition_by
         if partition is None:
-            return rows.write
-        return (
+            rows.write.parquet(self.location.path, mode)
+            return
+        writer = (
             regrouped(rows, self._partition_value(), regroup)
             .withColumn(partition, self._partition_value())
             .sortWithinPartitions(partition, *self.layout.cluster_by)
-            .write.partitionBy(partition)
-            .option("maxRecordsPerFile", MAX_FILE_ROWS)
+            .write.options(partitionOverwriteMode=scope, maxRecordsPerFile=MAX_FILE_ROWS)
         )
-
-    @staticmethod
-    def _overwrite(writer: DataFrameWriter, target: Location, scope: str) -> None:
-        writer.mode("overwrite").option("partitionOverwriteMode", scope).parquet(target.path)
+        with unless_set(rows.sparkSession, _SMALLEST_TASK, "4k"):
+            writer.parquet(self.location.path, mode, partitionBy=partition)
 
 
 def scratch_table(spark: SparkSession, purpose: str, layout: Layout) -> Table:

@@ -59,7 +59,7 @@ def backfill(
 
     ``job`` gets a stream per table and a checkpoint folder. A table of many files is streamed
     where it lies. One of too few files is first split in scratch space; the job then takes its
-    first piece, stops, and resumes from its checkpoint for the others.
+    first batch, stops, and resumes from its checkpoint for the others.
     """
     spark = next(iter(tables.values()))[0].spark
     work = scratch_folder(spark, "backfill")
@@ -68,14 +68,14 @@ def backfill(
     def as_stream(name: str) -> DataFrame:
         table, schema = tables[name]
         rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(table.path)
-        files = len(rows.inputFiles())
-        if files < batches:
-            rows_per_file = math.ceil(rows.count() / batches)
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet((waiting / name).path)
-            pieces = (waiting / name).children()
-            table, files = inbox / name, len(pieces)
-            (waiting / name).move_into(table, pieces[: math.ceil(files / batches)])
-        return file_stream(table, schema, min(math.ceil(files / batches), MAX_FILES_PER_BATCH))
+        if files_per_batch := len(rows.inputFiles()) // batches:
+            return file_stream(table, schema, min(files_per_batch, MAX_FILES_PER_BATCH))
+        rows_per_file = math.ceil(rows.count() / batches)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet((waiting / name).path)
+        pieces = (waiting / name).children()
+        files_per_batch, left_over = divmod(max(len(pieces), batches), batches)
+        (waiting / name).move_into(inbox / name, pieces[: files_per_batch + left_over])
+        return file_stream(inbox / name, schema, files_per_batch)
 
     streams = run_together(spark, *[partial(as_stream, name) for name in tables])
     writer = job(dict(zip(tables, streams)), work / "checkpoint")

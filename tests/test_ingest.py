@@ -2,7 +2,6 @@
 
 import re
 from collections import defaultdict
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -186,10 +185,11 @@ def test_a_load_that_stops_halfway_is_completed_by_its_restart(landing, bronze,
     put(landing, {f"{JANUARY}/a.parquet": parquet_bytes(days)})
     job, move_into = IncrementalIngest(landing, bronze), Location.move_into
 
-    def move_all_but_one_day(source: Location, target: Location, names: list[str]) -> None:
-        if Path(target.path).name == "pickup_date=2024-01-02":
+    def move_all_but_one_day(source: Location, target: Location, files: list[str]) -> None:
+        others = [name for name in files if not name.startswith("pickup_date=2024-01-02/")]
+        move_into(source, target, others)
+        if others != files:
             raise OSError("stopped")
-        move_into(source, target, names)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(Location, "move_into", move_all_but_one_day)

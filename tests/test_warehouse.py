@@ -1,5 +1,6 @@
 """Building, resuming and extending the warehouse, mostly through the command line."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -58,6 +59,12 @@ def test_rebuilding_one_layer_leaves_the_other_untouched(spark, warehouse, looku
     assert warehouse.table("trip_metrics").read().count() == 2
 
 
+def test_a_single_table_can_be_built(spark, warehouse, lookup):
+    assert build(warehouse, frame(spark, []), lookup, "dim_time") == {"dim_time": 1}
+    with pytest.raises(ValueError, match="neither a layer nor a table"):
+        build(warehouse, frame(spark, []), lookup, "platinum")
+
+
 def test_a_failed_build_resumes_with_what_is_left(spark, warehouse, lookup, monkeypatch):
     bronze, overwrite = frame(spark, [trip(), trip("2024-01-11")]), Table.overwrite
 
@@ -124,6 +131,10 @@ def test_the_commands_carry_published_files_to_gold(warehouse, landing, tmp_path
     main(fetch)
     main(["update", *source, *into])
     assert column(warehouse.table("fct_trip"), "vendor_id") == [1, 2]
+    main(["sql", *into, "FROM fct_trip JOIN dim_date ON date_id = pickup_date_id SELECT day_of_week"])
+    assert {"Friday", "Monday"} <= set(re.findall(r"\w+", capsys.readouterr().out))
+    main(["query", "coverage_gaps", "--dataset", warehouse.root.path])
+    assert "|2024-01-06|2024-02-04|30" in capsys.readouterr().out
 
     main([*load, "append"])
     main(["compact", *into])
