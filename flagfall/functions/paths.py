@@ -29,12 +29,9 @@ def with_slice(rows: DataFrame, path: Column | str = "file_path") -> DataFrame:
     taxi_type, year, month = (
         F.substring_index(F.substring_index("_folders", "/", depth), "=", -1) for depth in (1, 2, 3)
     )
+    stated = {"taxi_type": taxi_type, "year": year.cast("long"), "month": month.cast("long")}
     # Without a column of its own, the search would be repeated for each of the three.
-    return (
-        rows.withColumn("_folders", folders)
-        .withColumns({"taxi_type": taxi_type, "year": year.cast("long"), "month": month.cast("long")})
-        .drop("_folders")
-    )
+    return rows.withColumn("_folders", folders).withColumns(stated).drop("_folders")
 
 
 def is_parquet(path: Column | str) -> Column:

@@ -53,7 +53,9 @@ CHECKS = {
     "distance_for_route": Check("log_miles", ("pickup_borough", "dropoff_borough"), ROUTE),
     "duration_for_distance": Check("log_minutes", ("length",), ("weekend", "hour")),
     "fare_for_trip": Check("log_fare", ("length",), ("rate_code_id", "time_taken")),
-    "surcharges": Check("log_markup", ("price",), ("taxi_type", "pickup_service", "dropoff_service")),
+    "surcharges": Check(
+        "log_markup", ("price",), ("taxi_type", "pickup_service", "dropoff_service")
+    ),
     "tip_for_fare": Check("log_tip_markup", ("payment_type",), ("price",)),
 }
 

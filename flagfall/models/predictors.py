@@ -47,13 +47,14 @@ def quote_fares(history: DataFrame, trips: DataFrame, zones: DataFrame) -> DataF
 
     def described(rows: DataFrame) -> DataFrame:
         same_zone = F.col("pickup_location_id").eqNullSafe(F.col("dropoff_location_id"))
-        route_ends = F.sort_array(F.array(*ROUTE))
-        return with_context(rows, zones).withColumns({"same_zone": same_zone, "route_ends": route_ends})
+        route = {"same_zone": same_zone, "route_ends": F.sort_array(F.array(*ROUTE))}
+        return with_context(rows, zones).withColumns(route)
 
+    log_fare = bounded_log("fare_amount", *FARE_RANGE)
     cells = (
         described(history)
         .groupBy(*sorted({name for layer in _FARE_LAYERS for name in layer}))
-        .agg(F.count("*").alias("rows"), F.avg(bounded_log("fare_amount", *FARE_RANGE)).alias("target"))
+        .agg(F.count("*").alias("rows"), F.avg(log_fare).alias("target"))
     )
     model = EffectsModel.fit(cells, _FARE_LAYERS, _FARE_PRIOR_TRIPS)
     fare = clamp(F.exp("prediction"), *FARE_RANGE)
@@ -67,7 +68,9 @@ def _fit_and_apply(
     cells = staged(cells, "cells")
     if cells.isEmpty():
         return None
-    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=list(inputs), outputCol="features")
+    hasher = FeatureHasher(
+        numFeatures=_HASHED_FEATURES, inputCols=list(inputs), outputCol="features"
+    )
     model = estimator.fit(hasher.transform(cells))
     return model.transform(hasher.transform(rows.withColumns(inputs)))
 
@@ -105,7 +108,7 @@ def with_known_tip(trips: DataFrame) -> DataFrame:
 
 
 def predict_good_tips(history: DataFrame, trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Add the ``probability`` of a good tip from a logistic model. ``history`` needs ``good_tip``."""
+    """Add the ``probability`` of a good tip, from a logistic model of ``history.good_tip``."""
     inputs = {
         "log_fare": snap(bounded_log("fare_amount", *FARE_RANGE), 0.25),
         "time": category("hour"),

@@ -59,12 +59,13 @@ def _learn_weekdays(daily: DataFrame, start: date) -> DataFrame:
     departure = (F.col("trips") + PATTERN_PRIOR_TRIPS) / (
         share * F.col("city_trips") + PATTERN_PRIOR_TRIPS
     )
+    forecast = F.col("volume") * share * departure
     return (
         by_weekday.groupBy("location_id")
         .agg(week.alias("week"))
         .select("location_id", F.posexplode("week").alias("weekday", "trips"))
         .join(city, "weekday")
-        .select("location_id", "weekday", (F.col("volume") * share * departure).alias("forecast_trips"))
+        .select("location_id", "weekday", forecast.alias("forecast_trips"))
     )
 
 
@@ -77,13 +78,16 @@ def forecast_pickups(trips: DataFrame, zones: DataFrame, start: date, days: int)
     daily = staged(_daily_pickups(trips), "daily-pickups")
     dates = F.sequence(F.lit(start), F.lit(start + timedelta(days - 1)))
     last_week = daily.where(F.datediff(F.lit(start), "pickup_date").between(1, 7)).select(
-        "location_id", F.weekday("pickup_date").alias("weekday"), F.col("trips").alias("naive_trips")
+        "location_id",
+        F.weekday("pickup_date").alias("weekday"),
+        F.col("trips").alias("naive_trips"),
     )
+    actual = daily.withColumnRenamed("trips", "actual_trips")
     counts = ["actual_trips", "naive_trips", "forecast_trips"]
     return (
         zones.select("location_id", F.explode(dates).alias("pickup_date"))
         .withColumn("weekday", F.weekday("pickup_date"))
-        .join(daily.withColumnRenamed("trips", "actual_trips"), ["location_id", "pickup_date"], "left")
+        .join(actual, ["location_id", "pickup_date"], "left")
         .join(last_week, ["location_id", "weekday"], "left")
         .join(_learn_weekdays(daily, start), ["location_id", "weekday"], "left")
         .select("location_id", "pickup_date", *counts)
@@ -116,7 +120,8 @@ def _best_kmeans(points: DataFrame, clusters: int) -> KMeansModel:
         seeds = range(first_seed, first_seed + _KMEANS_STARTS)
         run_together(points.sparkSession, *[partial(attempt, seed) for seed in seeds])
         if complete:
-            return complete[min(sorted(complete), key=lambda seed: complete[seed].summary.trainingCost)]
+            models = [complete[seed] for seed in sorted(complete)]
+            return min(models, key=lambda model: model.summary.trainingCost)
     raise RuntimeError(f"k-means found no division into {clusters} non-empty clusters")
 
 

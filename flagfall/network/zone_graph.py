@@ -42,7 +42,10 @@ def _traffic(flows: DataFrame) -> DataFrame:
     return (
         flows.select(F.posexplode(F.array(*_ENDS)).alias("end", "id"), "weight")
         .groupBy("id")
-        .agg(sum_if(leaves, "weight").alias("out_trips"), sum_if(~leaves, "weight").alias("in_trips"))
+        .agg(
+            sum_if(leaves, "weight").alias("out_trips"),
+            sum_if(~leaves, "weight").alias("in_trips"),
+        )
     )
 
 

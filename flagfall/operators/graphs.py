@@ -125,13 +125,12 @@ def basins(successors: DataFrame) -> DataFrame:
     # One doubling more than it takes to see all nodes starts every walk's second half on the cycle.
     for _ in range(successors.count().bit_length() + 1):
         second_half = walks.select("id", "ahead", "least").toDF("ahead", "beyond", "basin")
-        doubled = walks.drop("basin").join(second_half, "ahead")
-        walks = staged(
-            doubled.select(
-                "id", F.col("beyond").alias("ahead"), F.least("least", "basin").alias("least"), "basin"
-            ),
-            "walks",
+        doubled = (
+            walks.drop("basin")
+            .join(second_half, "ahead")
+            .withColumns({"ahead": F.col("beyond"), "least": F.least("least", "basin")})
         )
+        walks = staged(doubled.drop("beyond"), "walks")
     return name_by_least_member(walks.select("id", "basin"), "basin")
 
 
@@ -178,7 +177,8 @@ def refine_communities(edges: DataFrame, members: DataFrame, min_gain: float = 1
         agreed = (
             _modularity_gains(links, members, total)
             .where(F.col("gain") > min_gain)
-            .select(F.explode(F.array("source", "target")).alias("side"), F.struct("*").alias("change"))
+            .withColumn("change", F.struct("*"))
+            .withColumn("side", F.explode(F.array("source", "target")))
             .groupBy("side")
             .agg(F.max("change").alias("change"))
             .groupBy("change")

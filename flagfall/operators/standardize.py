@@ -101,8 +101,8 @@ def align(raw: DataFrame, source_table: str) -> DataFrame:
     """
     # Spark resolves names without regard to case, so columns are addressed by position.
     by_position = raw.toDF(*[f"_{position}" for position in range(len(raw.columns))])
-    aligned = by_position.select(F.lit(source_table).alias("source_table"), *_alignment(*raw.schema))
-    return parse_texts(with_slice(aligned))
+    origin = F.lit(source_table).alias("source_table")
+    return parse_texts(with_slice(by_position.select(origin, *_alignment(*raw.schema))))
 
 
 def align_all(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -119,8 +119,9 @@ def is_missing(field: str) -> Column:
 @reusable
 def unparsed_fields() -> Column:
     """The ``raw_values`` of an aligned row whose source columns are no longer at hand."""
-    texts = TEXT_COLUMNS.items()
-    return _as_text_map({name: F.coalesce(text, F.col(name).cast("string")) for name, text in texts})
+    return _as_text_map(
+        {name: F.coalesce(text, F.col(name).cast("string")) for name, text in TEXT_COLUMNS.items()}
+    )
 
 
 def as_stored(field: str) -> Column:
@@ -159,7 +160,7 @@ def _conversion() -> tuple[Column, ...]:
 
 
 def convert(aligned: DataFrame) -> DataFrame:
-    """Convert every aligned row, for :func:`bronze_rows` and :func:`dropped_rows` to choose from."""
+    """Convert aligned rows, for :func:`bronze_rows` and :func:`dropped_rows` to choose from."""
     return aligned.select(*_conversion())
 
 

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.numbers import finite
+from flagfall.functions.times import pickup_date
 from flagfall.operators import standardize
+from flagfall.operators.regroup import Regroup, regrouped
 from flagfall.plans.ingest import new_token, read_files
 from flagfall.schemas import BRONZE, FEEDS, SLICE, TRIP_FIELDS
 from flagfall.session import run_together
@@ -13,31 +15,43 @@ from flagfall.sources.scratch import staged
 from flagfall.sources.tables import Table
 
 
+def slices_of(rows: DataFrame) -> DataFrame:
+    """The slices that have rows, as a stored table whose size Spark knows."""
+    return staged(rows.select(*SLICE).distinct(), "slices")
+
+
+def in_slices(stored: DataFrame, slices: DataFrame) -> DataFrame:
+    """The stored rows of the given slices. Files of other months are skipped by their footers."""
+    years, months = slices.agg(F.collect_set("year"), F.collect_set("month")).first()
+    candidates = stored.where(F.col("year").isin(years) & F.col("month").isin(months))
+    return candidates.join(slices, list(SLICE), "left_semi")
+
+
 def replace_slices(bronze: Table, new_rows: DataFrame) -> None:
     """Replace every stored slice for which ``new_rows`` has rows. A rerun changes nothing.
 
     Bronze is partitioned by pickup day, while a slice also holds late and misdated trips. So the
-    days to rewrite are looked up in the data, and rows of other slices on those days are kept.
+    days that lose rows are looked up in the data and rewritten, without shuffling the rows that
+    they keep. Other days merely gain a file.
     """
     new_rows = staged(new_rows, "delivery")
-    slices = staged(new_rows.select(*SLICE).distinct(), "delivered-slices")
-    years, months = slices.agg(F.collect_set("year"), F.collect_set("month")).first()
-    # The literal filter reaches the scan, which skips the files of other months by their footers.
-    replaced = (
-        bronze.read_or_empty()
-        .where(F.col("year").isin(years) & F.col("month").isin(months))
-        .join(slices, list(SLICE), "left_semi")
-    )
-    gaining, losing = run_together(
-        bronze.spark, lambda: bronze.partitions_of(new_rows), lambda: bronze.partitions_of(replaced)
+    slices = slices_of(new_rows)
+    losing = bronze.partitions_of(in_slices(bronze.read_or_empty(), slices))
+
+    def of_other_slices(stored: DataFrame) -> DataFrame:
+        return stored.join(slices, list(SLICE), "left_anti")
+
+    only_losing = losing - bronze.partitions_of(new_rows)
+    keeping = bronze.partitions_of(of_other_slices(bronze.read_partitions(only_losing)))
+    is_replacing = bronze.falls_into(losing)
+    replacing = regrouped(new_rows.where(is_replacing), pickup_date())
+    rewritten = of_other_slices(bronze.read_by_day(losing)).unionByName(replacing)
+    run_together(
+        bronze.spark,
+        lambda: bronze.replace_partitions(rewritten, Regroup.NEVER),
+        lambda: bronze.append(new_rows.where(~is_replacing)),
     )
-
-    def kept_on(days: set[str]) -> DataFrame:
-        return bronze.read_partitions(days).join(slices, list(SLICE), "left_anti")
-
-    emptied = losing - gaining - bronze.partitions_of(kept_on(losing - gaining))
-    bronze.replace_partitions(kept_on(gaining | losing).unionByName(new_rows))
-    bronze.empty_partitions(emptied)
+    bronze.empty_partitions(only_losing - keeping)
 
 
 def reload_files(landing: LandingFolder, pattern: str, bronze: Table) -> DataFrame:

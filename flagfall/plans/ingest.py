@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.numbers import sum_if
 from flagfall.functions.paths import has_slice, is_parquet, with_slice
+from flagfall.functions.times import pickup_date
 from flagfall.operators import standardize
-from flagfall.operators.regroup import Regroup
+from flagfall.operators.regroup import Regroup, regrouped
 from flagfall.schemas import LONG, STRING, schema_of
 from flagfall.session import run_together
 from flagfall.sources.landing import LandingFolder, inspect_objects
@@ -164,8 +165,10 @@ def ingest_files(landing: LandingFolder, pattern: str, bronze: Table) -> DataFra
 def ingest_tables(raw_tables: Mapping[str, DataFrame], bronze: Table) -> None:
     """Append the rows of raw tables to ``bronze``, and the dropped ones to its quarantine."""
     converted = standardize.convert(standardize.align_all(raw_tables))
+    # Counting the days before rows are dropped takes only the pickup column.
+    by_day = regrouped(converted.drop("dropped"), pickup_date())
     run_together(
         bronze.spark,
-        lambda: bronze.append(standardize.bronze_rows(converted)),
+        lambda: bronze.append(standardize.bronze_rows(by_day), Regroup.NEVER),
         lambda: quarantine_of(bronze).append(standardize.dropped_rows(converted)),
     )

@@ -12,7 +12,7 @@ from flagfall.functions.times import pickup_date, trip_minutes
 from flagfall.operators.regroup import Regroup, regrouped
 from flagfall.schemas import LONG, SILVER, extended
 from flagfall.session import run_together
-from flagfall.sources.scratch import persisted
+from flagfall.sources.scratch import persisted, staged
 from flagfall.sources.tables import SILVER_LAYOUT, Table
 
 # The codes that stand in where a meter recorded none.
@@ -42,7 +42,7 @@ def trips_by_day(bronze: DataFrame) -> DataFrame:
 
     Shuffling before the trip id is added halves the bytes, as a hash does not compress.
     """
-    return regrouped(bronze.where(is_trip()), pickup_date())
+    return regrouped(bronze, pickup_date()).where(is_trip())
 
 
 def store_silver(silver: Table, bronze: DataFrame) -> None:
@@ -64,6 +64,17 @@ def one_version_per_trip(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFra
     return winners.select(trip_id().alias("trip_id"), *versions.columns)
 
 
+def already_stored(silver: Table, trips: DataFrame) -> DataFrame:
+    """The id and pickup of the ``trips`` that silver holds. ``trips`` should have each id once.
+
+    All versions of a trip share their pickup day, so only those days are read. The result is
+    staged, so that joins to it shuffle nothing while it is small.
+    """
+    stored = silver.read_partitions(silver.partitions_of(trips))
+    known = stored.select("trip_id", "pickup_datetime").join(trips, "trip_id", "left_semi")
+    return staged(known, "known-trips")
+
+
 def merge_batch(silver: Table, bronze_batch: DataFrame) -> None:
     """Upsert one batch by ``trip_id``. Applying it again changes nothing.
 
@@ -71,14 +82,15 @@ def merge_batch(silver: Table, bronze_batch: DataFrame) -> None:
     a few late trips do not cost a rewrite of every earlier day that they fall on.
     """
     with persisted(one_version_per_trip(bronze_batch, keep=BATCH)) as rows:
-        amended = silver.partitions_of(silver.matching(rows, ["trip_id"]))
+        replaced = already_stored(silver, rows)
+        amended = silver.partitions_of(replaced)
         on_amended_day = silver.falls_into(amended)
         replacing, adding = rows.where(on_amended_day), rows.where(~on_amended_day)
-        kept = silver.read_partitions(amended).join(replacing, "trip_id", "left_anti")
+        kept = silver.read_partitions(amended).join(replaced, "trip_id", "left_anti")
         run_together(
             silver.spark,
             lambda: silver.replace_partitions(kept.unionByName(replacing), Regroup.BY_BYTES),
-            lambda: silver.append(adding),
+            lambda: silver.append(adding, Regroup.BY_BYTES),
         )
 
 

@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
+from flagfall.functions.keys import same_keys
 from flagfall.functions.numbers import finite, is_finite, share_within, sum_if
 from flagfall.functions.rules import is_trip, validity_rules
 from flagfall.functions.times import HOUR, SECOND, pickup_date, trip_micros
-from flagfall.plans.bronze_upkeep import count_copies
+from flagfall.plans.bronze_upkeep import count_copies, in_slices, slices_of
 from flagfall.plans.dimensions import with_zone
 from flagfall.schemas import BRONZE, DOUBLE, LONG, SLICE, TRIP_FIELDS, TRIP_IDENTITY
-from flagfall.sources.scratch import staged
 
 # A trip is too fast above 100 miles per hour, and too long beyond six hours.
 MIN_SECONDS_PER_MILE = 36
@@ -37,13 +38,13 @@ def compare_editions(stored: DataFrame, new: DataFrame) -> DataFrame:
 
     A trip is unchanged only if both editions hold the same rows for it, equally often.
     """
-    sides = stored.withColumn("is_new", F.lit(False)).unionByName(
-        new.withColumn("is_new", F.lit(True))
-    )
-    new_slices, stored_slices = (rows.select(*SLICE).distinct() for rows in (new, stored))
-    shared = staged(new_slices.join(stored_slices, list(SLICE)), "shared-slices")
+    shared = slices_of(in_slices(stored, slices_of(new)))
+    # Any other join would be moved below the parsing of paths, and repeat it for every key.
+    reissued = new.alias("new").join(shared.alias("shared"), same_keys("new", "shared", SLICE))
     versions = (
-        sides.join(shared, list(SLICE), "left_semi")
+        in_slices(stored, shared)
+        .withColumn("is_new", F.lit(False))
+        .unionByName(reissued.select("new.*", F.lit(True).alias("is_new")))
         .groupBy(*BRONZE.names)
         .agg(F.count_if(~F.col("is_new")).alias("stored"), F.count_if("is_new").alias("new"))
     )
@@ -65,22 +66,19 @@ def compare_editions(stored: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _count_values(bronze: DataFrame, data_type: DataType) -> DataFrame:
+    """Per slice and column of one type, the ``count`` of each ``value``."""
+    names = [field.name for field in TRIP_FIELDS if field.dataType == data_type]
+    cells = bronze.unpivot(list(SLICE), names, "column_name", "value")
+    return cells.groupBy(*cells.columns).count().withColumn("value", F.col("value").cast(DOUBLE))
+
+
 def profile_columns(bronze: DataFrame) -> DataFrame:
     """Per slice and numeric column: nulls, non-finite values, exact distinct values and range."""
-    # Integers keep a column of their own, as doubles cannot tell the largest of them apart.
-    cells = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            (F.col(field.name) if field.dataType == LONG else F.lit(0)).cast(LONG).alias("exact"),
-            F.col(field.name).cast(DOUBLE).alias("value"),
-        )
-        for field in TRIP_FIELDS
-        if field.dataType in (LONG, DOUBLE)
-    ]
+    # Integers are counted apart, as doubles cannot tell the largest of them from each other.
+    integers, doubles = (_count_values(bronze, data_type) for data_type in (LONG, DOUBLE))
     return (
-        bronze.select(*SLICE, F.inline(F.array(*cells)))
-        .groupBy(*SLICE, "column_name", "exact", "value")
-        .count()
+        integers.union(doubles)
         .groupBy(*SLICE, "column_name")
         .agg(
             F.sum("count").alias("row_count"),
@@ -96,7 +94,9 @@ def profile_columns(bronze: DataFrame) -> DataFrame:
 def lateness(bronze: DataFrame) -> DataFrame:
     """Per slice, how many months before it the pickups lie: late rows and wrong clocks."""
     day = F.col("pickup_date")
-    months_late = (F.col("year") - F.year(day)) * 12 + F.col("month") - F.month(day)
+    # In decimals, so that an absurd year gives null instead of failing the check.
+    years_late = F.col("year").cast("decimal(20)") - F.year(day)
+    months_late = (years_late * 12 + F.col("month") - F.month(day)).try_cast("long")
     return (
         bronze.groupBy(*SLICE, pickup_date())
         .count()

@@ -87,8 +87,8 @@ def bin_drift(trips: DataFrame) -> DataFrame:
     )
     year, month = F.col("year"), F.col("month")
     month_before = {
-        "previous_year": F.when(month == 1, year - 1).otherwise(year),
-        "previous_month": F.when(month == 1, 12).otherwise(month - 1),
+        "previous_year": F.when(month == 1, F.try_subtract(year, F.lit(1))).otherwise(year),
+        "previous_month": F.when(month == 1, 12).otherwise(F.try_subtract(month, F.lit(1))),
     }
     previous = mixes.withColumnsRenamed(
         {name: f"previous_{name}" for name in ("year", "month", "trips", "mix")}

@@ -6,10 +6,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.keys import surrogate_key, trip_key_parts
 from flagfall.functions.numbers import finite_sum, share_within, sum_if
 from flagfall.functions.rules import validity_rules
 from flagfall.functions.times import pickup_date
-from flagfall.schemas import BOOLEAN, BRONZE, SILVER, SLICE, extended
+from flagfall.schemas import BOOLEAN, BRONZE, SILVER, SLICE, TRIP_IDENTITY, extended
 from flagfall.sources.tables import Layout, Table
 
 REJECT_FLAGS = ("bad_passengers", "bad_fare", "bad_distance", "bad_interval")
@@ -28,6 +29,13 @@ FOREIGN_KEYS = {
     "taxi_type_id": ("dim_taxi_types", "taxi_type_id"),
 }
 
+# Each of these sets has few combinations of values, so a row is counted three times, not nine.
+_COUNTED_TOGETHER = (
+    ("pickup_date_id", "dropoff_date_id", "pickup_time_id", "dropoff_time_id"),
+    ("pickup_location_id", "dropoff_location_id"),
+    ("payment_id", "rate_code_id", "taxi_type_id"),
+)
+
 
 def explain_rejects(bronze: DataFrame, rejects: Table) -> DataFrame:
     """Store the rows that silver leaves out, flagged with each rule they break.
@@ -45,18 +53,39 @@ def explain_rejects(bronze: DataFrame, rejects: Table) -> DataFrame:
 
 
 def repeated_keys(trips: DataFrame) -> DataFrame:
-    """Trip ids that occur more than once in silver, as plain copies or in differing versions."""
+    """Trip ids that occur more than once in silver, as plain copies or in differing versions.
+
+    Trips are grouped by the values that their id stands for, so only repeated ids are hashed.
+    """
     return (
-        trips.groupBy(*SILVER.names)
+        trips.groupBy(*[name for name in SILVER.names if name != "trip_id"])
         .count()
-        .groupBy("trip_id")
-        .agg(
-            F.min("pickup_datetime").alias("pickup_datetime"),
-            F.sum("count").alias("row_count"),
-            F.count("*").alias("versions"),
-        )
+        .groupBy(*[part.alias(name) for part, name in zip(trip_key_parts(), TRIP_IDENTITY)])
+        .agg(F.sum("count").alias("row_count"), F.count("*").alias("versions"))
         .where(F.col("row_count") > 1)
-        .withColumn("conflicting", F.col("versions") > 1)
+        .select(
+            surrogate_key(*TRIP_IDENTITY).alias("trip_id"),
+            "pickup_datetime",
+            "row_count",
+            "versions",
+            (F.col("versions") > 1).alias("conflicting"),
+        )
+    )
+
+
+def _labelled(fact_column: str, key: str) -> list[Column]:
+    return [F.lit(fact_column).alias("fact_column"), F.col(key).cast("string").alias("value")]
+
+
+def _count_key_values(fact: DataFrame) -> DataFrame:
+    """The ``count`` of each ``value`` in each ``fact_column`` that is a foreign key."""
+    cells = [F.when(F.grouping(key) == 0, F.struct(*_labelled(key, key))) for key in FOREIGN_KEYS]
+    return (
+        fact.groupingSets(_COUNTED_TOGETHER, *FOREIGN_KEYS)
+        .agg(F.array(*cells).alias("cells"), F.count("*").alias("count"))
+        .select(F.inline(F.array_compact("cells")), "count")
+        .groupBy("fact_column", "value")
+        .agg(F.sum("count").alias("count"))
     )
 
 
@@ -66,20 +95,15 @@ def check_foreign_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) ->
     The fact is read once and reduced to counts per value before anything is joined. Keys are
     compared as text, as the fact holds a fleet's name where the dimension has a number.
     """
-
-    def labelled(fact_column: str, key: str) -> list[Column]:
-        return [F.lit(fact_column).alias("fact_column"), F.col(key).cast("string").alias("value")]
-
-    cells = F.array(*[F.struct(*labelled(name, name)) for name in FOREIGN_KEYS])
-    used = fact.select(F.inline(cells)).groupBy("fact_column", "value").count()
     keys = [
-        dimensions[table].select(*labelled(name, key), F.lit(True).alias("known"))
+        dimensions[table].select(*_labelled(name, key), F.lit(True).alias("known"))
         for name, (table, key) in FOREIGN_KEYS.items()
     ]
     names = F.explode(F.lit(list(FOREIGN_KEYS))).alias("fact_column")
     orphan = F.col("value").isNotNull() & F.col("known").isNull()
     return (
-        used.join(reduce(DataFrame.union, keys).distinct(), ["fact_column", "value"], "left")
+        _count_key_values(fact)
+        .join(reduce(DataFrame.union, keys).distinct(), ["fact_column", "value"], "left")
         .unionByName(fact.sparkSession.range(1).select(names), allowMissingColumns=True)
         .groupBy("fact_column")
         .agg(

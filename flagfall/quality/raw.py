@@ -42,7 +42,8 @@ ROUNDING_ALLOWANCE = 0.015
 
 def schema_drift(objects: DataFrame) -> DataFrame:
     """Every column name and type in readable landed files, and the bronze column it feeds."""
-    classes = [F.when(F.col("arrow_type").rlike(each), name) for name, each in _TYPE_CLASSES.items()]
+    arrow_type = F.col("arrow_type")
+    classes = [F.when(arrow_type.rlike(pattern), name) for name, pattern in _TYPE_CLASSES.items()]
     feeds = F.map_from_arrays(F.lit(list(FEEDS)), F.lit(list(FEEDS.values())))
     return (
         describe_objects(objects.where(is_parquet("file_path")))

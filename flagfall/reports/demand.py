@@ -111,11 +111,12 @@ def monthly_growth(trips: DataFrame) -> DataFrame:
     """Each zone's pickups per month, against the calendar month before and for the year so far."""
     year, month = F.year("pickup_month"), F.month("pickup_month")
     months = Window.partitionBy("pickup_location_id").orderBy(year * 12 + month)
+    last_month = months.rangeBetween(-1, -1)
     this_year = Window.partitionBy("pickup_location_id", year).orderBy(month)
     previous = F.col("previous_trips")
     return (
         _count_by(trips.dropna(subset="pickup_location_id"), "pickup_location_id", pickup_month())
-        .withColumn("previous_trips", F.zeroifnull(F.sum("trips").over(months.rangeBetween(-1, -1))))
+        .withColumn("previous_trips", F.zeroifnull(F.sum("trips").over(last_month)))
         .withColumn("growth", F.try_divide(F.col("trips") - previous, previous))
         .withColumn("year_to_date_trips", F.sum("trips").over(this_year))
     )

@@ -49,7 +49,8 @@ def quantiles(trips: DataFrame) -> DataFrame:
         .agg(F.array(*summaries).alias("summaries"))
         .select(*SLICE, percentiles, F.inline("summaries"))
         .where(F.col("value_count") > 0)
-        .select(*SLICE, "measure_name", "value_count", F.inline(F.arrays_zip("percentile", "estimate")))
+        .withColumn("estimates", F.arrays_zip("percentile", "estimate"))
+        .select(*SLICE, "measure_name", "value_count", F.inline("estimates"))
         .select(*SLICE, "measure_name", "percentile", "value_count", "estimate")
     )
 
@@ -77,7 +78,8 @@ def distinct_trips(trips: DataFrame) -> DataFrame:
             F.sum("row_count").alias("row_count"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimate"),
         )
-        .select("grain", *SLICE, "row_count", F.least("estimate", "row_count").alias("distinct_trips"))
+        .withColumn("distinct_trips", F.least("estimate", "row_count"))
+        .select("grain", *SLICE, "row_count", "distinct_trips")
     )
 
 
@@ -113,7 +115,8 @@ def heavy_routes(trips: DataFrame) -> DataFrame:
     """The routes that carry a notable share of a taxi type's trips, counted in bounded memory."""
     # Fewer routes than this can reach the share, so the list leaves out none that does.
     candidates = F.lit(round(2 / HEAVY_SHARE))
-    top = F.call_function("approx_top_k", F.concat_ws(">", *ROUTE), candidates, F.lit(TRACKED_ROUTES))
+    route = F.concat_ws(">", *ROUTE)
+    top = F.call_function("approx_top_k", route, candidates, F.lit(TRACKED_ROUTES))
     ends = F.split("item", ">").cast("array<long>")
     return (
         trips.dropna(subset=ROUTE)

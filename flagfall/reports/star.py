@@ -1,4 +1,4 @@
-"""Reports that go from the fact to a dimension, and keep the dimension's rows that have no trips."""
+"""Reports that go from the fact to a dimension, and keep its rows that have no trips."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

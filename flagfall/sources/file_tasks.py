@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from http.client import HTTPException
+from itertools import islice
 from urllib.error import HTTPError, URLError
 from urllib.parse import quote
 from urllib.request import urlopen
@@ -36,6 +37,8 @@ DOWNLOADS = "_downloads"
 # What Arrow raises for bytes that are not sound Parquet.
 _CORRUPT = (pa.ArrowInvalid, pa.ArrowNotImplementedError, pa.ArrowIndexError, OSError, UnicodeError)
 
+_ENTRIES_PER_BATCH = 10_000
+
 _ENTRIES = pa.schema({"file_path": pa.string(), "is_folder": pa.bool_(), "size": pa.int64()})
 _FETCHES = pa.schema({"folder": pa.string(), "status": pa.string(), "rows_landed": pa.int64()})
 _COLUMNS = pa.schema(
@@ -61,22 +64,20 @@ def _records(batches: Batches) -> Iterator[dict]:
 def expand_folders(root_uri: str, recursive: bool, entries: Batches) -> Batches:
     """Replace each folder by what it holds, and pass files through."""
     files, root = _open_root(root_uri)
-    for batch in entries:
-        found = []
-        for entry in batch.to_pylist():
+
+    def expanded() -> Iterator[dict]:
+        for entry in _records(entries):
             folder = posixpath.join(root, entry["file_path"])
             if not entry["is_folder"]:
-                found.append(entry)
+                yield entry
             elif files.get_file_info(folder).type == fs.FileType.Directory:
-                found += [
-                    {
-                        "file_path": posixpath.relpath(info.path, root),
-                        "is_folder": not info.is_file,
-                        "size": info.size,
-                    }
-                    for info in files.get_file_info(fs.FileSelector(folder, recursive=recursive))
-                ]
-        yield pa.RecordBatch.from_pylist(found, _ENTRIES)
+                for info in files.get_file_info(fs.FileSelector(folder, recursive=recursive)):
+                    path = posixpath.relpath(info.path, root)
+                    yield {"file_path": path, "is_folder": not info.is_file, "size": info.size}
+
+    found = expanded()
+    while batch := list(islice(found, _ENTRIES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(batch, _ENTRIES)
 
 
 def _make_room(files: fs.FileSystem, root: str, path: str) -> str:

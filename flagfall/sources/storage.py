@@ -62,7 +62,7 @@ class Location:
         self._file_system.createNewFile(self._hadoop_path)
 
     def move_into(self, target: Location, files: Collection[str]) -> None:
-        """Move files, given by their paths relative to this folder, to the same below ``target``."""
+        """Move files, given relative to this folder, to the same paths below ``target``."""
 
         def make_folder(name: str) -> None:
             self._file_system.mkdirs(target._hadoop_path.suffix(f"/{name}"))

@@ -92,12 +92,12 @@ class Table:
         """All rows. Fails if the table was never written."""
         return self._scan([self.location.path])
 
-    def read_by_day(self) -> DataFrame:
-        """All rows, ready to be written by day again.
+    def read_by_day(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The rows of all or of the given partitions, ready to be written by day again.
 
         They are shuffled only if files full of copies would otherwise overload one task.
         """
-        rows = self.read()
+        rows = self.read() if partitions is None else self.read_partitions(partitions)
         return regrouped(rows, self._partition_value()) if overloads_a_task(rows) else rows
 
     def read_or_empty(self) -> DataFrame:
@@ -116,16 +116,9 @@ class Table:
 
     def falls_into(self, partitions: Iterable[str]) -> Column:
         """Whether a row belongs to one of the given partitions."""
-        return _partition_name(self._partition_value()).isin(list(partitions))
-
-    def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows whose keys occur in ``rows``. The keys must determine the partition.
-
-        Only the partitions of ``rows`` are read. ``rows`` should hold each key once. If it is
-        persisted or stored, Spark knows its size, and while that is small nothing is shuffled.
-        """
-        stored = self.read_partitions(self.partitions_of(rows)).alias("stored")
-        return stored.join(rows.alias("new"), same_keys("stored", "new", keys), "left_semi")
+        names, day = set(partitions), self._partition_value()
+        dates = [F.expr(f"DATE '{name}'") for name in names - {_NULL_PARTITION}]
+        return F.when(day.isNull(), _NULL_PARTITION in names).otherwise(day.isin(dates))
 
     def overwrite(self, rows: DataFrame, regroup: Regroup = Regroup.BY_ROWS) -> None:
         """Replace the whole table."""

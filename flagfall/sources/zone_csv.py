@@ -31,9 +31,9 @@ def parse_zone_lines(lines: DataFrame) -> DataFrame:
     """
     text = F.col("line_text")
     status = F.when(text == HEADER, "header").when(text.rlike(_RECORD), "loaded")
-    record = F.when(F.col("status") == "loaded", F.from_csv(text, ZONE_LOOKUP.toDDL(), _CSV_OPTIONS))
+    record = F.from_csv(text, ZONE_LOOKUP.toDDL(), _CSV_OPTIONS)
     return (
         lines.withColumn("status", status.otherwise("rejected"))
-        .withColumn("record", record)
+        .withColumn("record", F.when(F.col("status") == "loaded", record))
         .select("line_no", "line_text", "status", "record.*")
     )

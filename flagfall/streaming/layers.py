@@ -9,7 +9,7 @@ from flagfall.operators import standardize
 from flagfall.operators.regroup import Regroup
 from flagfall.plans.facts import fact_from_bronze, metrics_of
 from flagfall.plans.ingest import quarantine_of
-from flagfall.plans.silver import one_version_per_trip, trips_by_day
+from flagfall.plans.silver import already_stored, one_version_per_trip, trips_by_day
 from flagfall.session import run_together
 from flagfall.sources.scratch import persisted
 from flagfall.sources.storage import Location
@@ -35,14 +35,11 @@ def feed_bronze(
 
 
 def feed_silver(bronze_stream: DataFrame, silver: Table, checkpoint: Location) -> DataStreamWriter:
-    """Append each trip to silver once, however often and however far apart it is delivered.
-
-    Copies of a trip share their pickup day, so a batch is checked against the ids of its days.
-    """
+    """Append each trip to silver once, however often and however far apart it is delivered."""
 
     def write(bronze_batch: DataFrame, token: str) -> None:
         with persisted(one_version_per_trip(bronze_batch)) as trips:
-            new_trips = trips.join(silver.matching(trips, ["trip_id"]), "trip_id", "left_anti")
+            new_trips = trips.join(already_stored(silver, trips), "trip_id", "left_anti")
             silver.append_once(new_trips, token, Regroup.BY_BYTES)
 
     return batch_sink(bronze_stream, write, checkpoint)

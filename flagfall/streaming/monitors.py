@@ -116,7 +116,9 @@ def track_speed(
     return _upsert_sink(_start_as(totals, "window_start"), keys, table, checkpoint)
 
 
-def track_activity(bronze_stream: DataFrame, table: Table, checkpoint: Location) -> DataStreamWriter:
+def track_activity(
+    bronze_stream: DataFrame, table: Table, checkpoint: Location
+) -> DataStreamWriter:
     """Keep each zone's first and last pickup per time slot, for :func:`busy_periods`.
 
     A slot is as long as the gap that ends a period, so all its pickups belong to one period. A late

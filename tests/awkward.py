@@ -38,6 +38,8 @@ MOMENTS = [
     datetime(2030, 12, 31, 23, 30),
 ]
 
+MONTHS = [(2023, 12), (2023, 13), (2024, 1), (2024, 1), (2024, 2), (2024, 0)]
+
 PATHS = [
     "taxi_type=yellow/year=2024/month=03/yellow_tripdata_2024-03.parquet",
     "taxi_type=green/year=2024/month=02/green_tripdata_2024-02.parquet",
@@ -76,7 +78,7 @@ CSV_LINES = [
     "",
     "11,Too,Few",
     "12,Too,Many,Fields,",
-    ' 13,Padded,Id,Zone',
+    " 13,Padded,Id,Zone",
     "-14,Signed,Id,Zone",
     ",No,Id,Zone",
     '15,"Unclosed,Quote,Zone',
@@ -94,9 +96,10 @@ def _mostly(rng: random.Random, usual: list, faulty: list):
 def _bronze_rows(rng: random.Random) -> list[dict]:
     rows = []
     for _ in range(1500):
-        step = timedelta(minutes=5 * rng.randrange(16), microseconds=rng.choice([0, 0, 0, 1, 250_000]))
+        minutes, microseconds = 5 * rng.randrange(16), rng.choice([0, 0, 0, 1, 250_000])
+        step = timedelta(minutes=minutes, microseconds=microseconds)
         pickup = _mostly(rng, [rng.choice(MOMENTS) + step], [None, datetime(2024, 1, 5)])
-        year, month = rng.choice([(2023, 12), (2023, 13), (2024, 1), (2024, 1), (2024, 2), (2024, 0)])
+        year, month = rng.choice(MONTHS)
         row = trip(
             pickup,
             _mostly(rng, [1, 119 / 60, 5, 10, 10, 30, 31, 60], [-1, 0, 0.5, 180, 361, 1440, 3000]),
@@ -105,9 +108,13 @@ def _bronze_rows(rng: random.Random) -> list[dict]:
             trip_distance=_mostly(rng, [1.99, 2.0, 5.0, 5.01], [None, 0.0, NAN, INF, 100.0, 101.0]),
             rate_code_id=_mostly(rng, [1, 1, 1, 2], [None, 0, 7, 99]),
             payment_type=_mostly(rng, [1, 1, 2], [None, 0, 5, -1]),
-            fare_amount=_mostly(rng, [9.99, 10.0, 10.0, 10.5], [None, NAN, INF, -INF, 0.5, 30.0, 30.01]),
+            fare_amount=_mostly(
+                rng, [9.99, 10.0, 10.0, 10.5], [None, NAN, INF, -INF, 0.5, 30.0, 30.01]
+            ),
             extra=rng.choice([0.0, -0.0, None]),
-            tip_amount=_mostly(rng, [0.0, 0.01, 2.0, 2.005, 2.01, 5.0], [None, NAN, INF, -1.0, 0.005]),
+            tip_amount=_mostly(
+                rng, [0.0, 0.01, 2.0, 2.005, 2.01, 5.0], [None, NAN, INF, -1.0, 0.005]
+            ),
             total_amount=_mostly(rng, [12.0, 12.004, 0.125], [None, NAN, INF, 1e300, -0.125]),
             pickup_location_id=_mostly(rng, [1, 1, 1, 1, 2, 3, 4, 5, -8], [None, 99]),
             dropoff_location_id=_mostly(rng, [1, 2, 2, 3, 4, 6, -8], [None, 99]),
@@ -129,7 +136,8 @@ def _raw_table(rng: random.Random, rows: list[dict], prefix: str) -> pa.Table:
     def spoiled(name: str) -> pa.Array:
         faults = [NAN, 1.5, -0.5, 1e300, 2.0**63, -(2.0**63), INF]
         values = [None if row[name] is None else float(row[name]) for row in rows]
-        return pa.array([_mostly(rng, [value], faults + [value] * 12) for value in values], pa.float64())
+        mixed = [_mostly(rng, [value], faults + [value] * 12) for value in values]
+        return pa.array(mixed, pa.float64())
 
     bronze = arrow_table(rows)
     return pa.table(
@@ -153,7 +161,8 @@ def _yellow_table(rng: random.Random, rows: list[dict]) -> pa.Table:
     table = _raw_table(rng, rows, "tpep").drop_columns("trip_type")
     charges = ("transit_tax", "tolls_amount", "improvement_surcharge", "congestion_surcharge")
     for name in (*charges, "airport_fee"):
-        table = table.append_column(name, [[_mostly(rng, [0.0, None], [0.01, 0.02, NAN]) for _ in rows]])
+        amounts = [_mostly(rng, [0.0, None], [0.01, 0.02, NAN]) for _ in rows]
+        table = table.append_column(name, [amounts])
     return table
 
 
@@ -175,14 +184,19 @@ def landing_objects() -> dict[str, bytes]:
     """Files by path, each with a peculiarity of its own."""
     noon, later = datetime(2023, 9, 5, 12), datetime(2024, 3, 10, 2, 30)
     plain = parquet_bytes({"VendorID": [1, 1], "tpep_pickup_datetime": [noon, noon]})
+    zoned = pa.array([later.replace(tzinfo=UTC)], pa.timestamp("ms", "Asia/Tokyo"))
     tables = {
-        "narrow": {"VendorID": pa.array([2], pa.int32()), "fare_amount": pa.array([0.1], pa.float32())},
+        "narrow": {"VendorID": pa.array([2], "int32"), "fare_amount": pa.array([0.1], "float32")},
         "decimal": {"fare_amount": [Decimal("12.35")], "passenger_count": [Decimal("2.90")]},
         "text": {"RatecodeID": ["1", "", "x", " inf"], "tpep_pickup_datetime": TIME_TEXTS[1:5]},
         "coded": {"payment_type": pa.array(["1", "2"]).dictionary_encode(), "extra": [True, None]},
-        "zoned": {"pickup_datetime": pa.array([later.replace(tzinfo=UTC)], pa.timestamp("ms", "Asia/Tokyo"))},
+        "zoned": {"pickup_datetime": zoned},
         "nanos": {"lpep_pickup_datetime": pa.array([later], pa.timestamp("ns"))},
-        "swapped": {"fare_amount": [noon], "pickup_datetime": [7], "dropoff_datetime": [date(2023, 9, 6)]},
+        "swapped": {
+            "fare_amount": [noon],
+            "pickup_datetime": [7],
+            "dropoff_datetime": [date(2023, 9, 6)],
+        },
         "case": {"vendorid": [1], "VendorID": [2], "PUlocationID": [3], "year": [1999]},
         "last_wins": {"tpep_pickup_datetime": [noon, noon], "pickup_datetime": [later, None]},
         "first_loses": {"pickup_datetime": [later], "tpep_pickup_datetime": [noon]},
@@ -215,7 +229,7 @@ def _requests(rng: random.Random) -> list[dict]:
             "request_id": request_id,
             "requested_at": rng.choice([datetime(2023, 12, 31, 23, 59), datetime(2024, 3, 1)]),
             "years": rng.choice([None, [], [None], [2023, 2023, None], [24, 2024, 2025]]),
-            "taxi_types": rng.choice([None, [], ["green", "green"], ["Yellow", "green ", None, "%s"]]),
+            "taxi_types": rng.choice([None, [], ["green"] * 2, ["Yellow", "green ", None, "%s"]]),
             "months": rng.choice([None, [], [0, 13, 100, -1], [3, 7, 9, 9, 11, None]]),
             "force_reprocess": rng.choice([None, False, True]),
         }
@@ -225,9 +239,9 @@ def _requests(rng: random.Random) -> list[dict]:
 
 def awkward_tables() -> dict[str, pa.Table]:
     rng = random.Random(7)
-    bronze = _bronze_rows(rng)
+    bronze, first_arrival = _bronze_rows(rng), datetime(2023, 12, 20)
     objects = [
-        {"file_path": path, "updated_at": datetime(2023, 12, 20) + timedelta(days), "content": content}
+        {"file_path": path, "updated_at": first_arrival + timedelta(days), "content": content}
         for days, (path, content) in enumerate(landing_objects().items())
     ]
     return {

@@ -19,7 +19,6 @@ def spark():
             "spark.master": "local[*]",
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, to expose any step that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",

@@ -144,7 +144,7 @@ def _same(one, other) -> bool:
 
 
 def assert_same_rows(actual, expected) -> None:
-    """Equal rows, equally often, in any order. NaN equals NaN, and floats may differ by rounding."""
+    """Equal rows, equally often, in any order. NaN equals NaN; floats may differ by rounding."""
     found, wanted = sorted(tuples(actual), key=_sort_key), sorted(tuples(expected), key=_sort_key)
     for one, other in zip(found, wanted):
         assert len(one) == len(other) and all(map(_same, one, other)), f"{one} is not {other}"

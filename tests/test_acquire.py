@@ -19,12 +19,12 @@ TODAY = date(2024, 3, 20)
 YELLOW = {"years": [2024], "taxi_types": ["yellow"]}
 
 
-def folder(month: int) -> str:
-    return f"taxi_type=yellow/year=2024/month={month:02}"
+def folder(month: int, year: int = 2024, taxi_type: str = "yellow") -> str:
+    return f"taxi_type={taxi_type}/year={year}/month={month:02}"
 
 
-def file_name(month: int) -> str:
-    return f"yellow_tripdata_2024-{month:02}.parquet"
+def file_name(month: int, year: int = 2024, taxi_type: str = "yellow") -> str:
+    return f"{taxi_type}_tripdata_{year}-{month:02}.parquet"
 
 
 def outcomes(report) -> list[tuple]:
@@ -101,7 +101,7 @@ def test_the_default_request_adds_the_years_that_gain_a_file(spark, dataset):
     files = landed_files(dataset)
     months = [(2023, month) for month in range(1, 13)] + [(2024, month) for month in range(1, 6)]
     folders = {
-        f"{kind}_tripdata_{year}-{month:02}.parquet": f"taxi_type={kind}/year={year}/month={month:02}/"
+        file_name(month, year, kind): f"{folder(month, year, kind)}/"
         for kind in ("yellow", "green")
         for year, month in months
     }

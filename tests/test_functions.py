@@ -43,7 +43,7 @@ def test_only_real_timestamps_in_the_accepted_form_are_parsed(spark, texts):
 
 
 @FEW_LARGE_EXAMPLES
-@given(texts_of("taxi_type=a_1/year=2024/month=", "_tripdata_2023-", "1", "07", "/", "é", "x", "\n"))
+@given(texts_of("taxi_type=a_1/year=2024/month=", "_tripdata_2023-", "1", "07", *"/éx\n"))
 @example(awkward.PATHS)
 def test_folders_outrank_the_file_name(spark, texts):
     rows = spark.createDataFrame(pa.table({"file_path": pa.array(texts, pa.string())}))
@@ -83,7 +83,8 @@ def test_bin_limits(spark, measure, position, cases):
 
 
 def test_the_tip_ratio_rounds_halves_away_from_zero(spark):
-    cases = {(1.0, 3.0): 0.33, (1.0, 8.0): 0.13, (-1.0, 8.0): -0.13, (1.0, 0.0): None, (INF, 4.0): INF}
+    cases = {(1.0, 3.0): 0.33, (1.0, 8.0): 0.13, (-1.0, 8.0): -0.13}
+    cases |= {(1.0, 0.0): None, (INF, 4.0): INF}
     rows = frame(spark, [trip(tip_amount=tip, fare_amount=fare) for tip, fare in cases])
     assert [row[0] for row in tuples(rows.select(bins.tip_ratio()))] == list(cases.values())
 

@@ -63,8 +63,8 @@ def test_regressions_beat_the_median(spark, sample_dir, query, actual, predicted
     usual = f"SELECT median({actual}) FROM trips WHERE {PREDICTED[query][1]} AND {EARLIER}"
     ((median,),) = tuples(over_trips(sample_dir, usual))
     rows = as_pandas(query(spark, sample_dir))
-    error, naive_error = ((rows[actual] - each).abs().median() for each in (rows[predicted], median))
-    assert error <= allowed * naive_error
+    errors, naive_errors = (rows[actual] - guess for guess in (rows[predicted], median))
+    assert errors.abs().median() <= allowed * naive_errors.abs().median()
 
 
 def test_good_tips_are_ranked_above_poor_ones(spark, sample_dir):

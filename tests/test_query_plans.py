@@ -11,9 +11,7 @@ from flagfall.reports import queries as reports
 from flagfall.sources import datasets
 from tests.support import plan_of, setting
 
-ANALYSES = [
-    name for name, query in QUERIES.items() if query.__module__ in (quality.__name__, reports.__name__)
-]
+ANALYSES = [name for name in QUERIES if hasattr(quality, name) or hasattr(reports, name)]
 
 
 @pytest.mark.parametrize("name", ANALYSES)
@@ -41,9 +39,10 @@ def test_tables_that_grow_with_the_data_are_broadcast_only_while_small(spark, aw
         assert "Broadcast" not in plan_of(result.select("*"))
 
 
-def test_trip_ids_are_hashed_after_the_shuffle(spark, awkward_dir):
+def test_trips_are_chosen_before_the_shuffle_and_hashed_after_it(spark, awkward_dir):
     trips = silver.silver_trips(silver.trips_by_day(datasets.bronze(spark, awkward_dir)))
     after_shuffle, _, before_shuffle = plan_of(trips).partition("Exchange")
+    assert "Filter" in before_shuffle and "Filter" not in after_shuffle
     assert "md5" in after_shuffle and "md5" not in before_shuffle
 
 

@@ -114,10 +114,11 @@ def test_a_backfill_delivers_every_row_once_in_several_batches(here, files):
         deliver(Path(here.path, "table"), str(number), pa.table(piece))
     batches = []
 
+    def record(batch, _token: str) -> None:
+        batches.append(column(batch, "vendor_id"))
+
     def job(streams, checkpoint):
-        return batch_sink(
-            streams["trips"], lambda batch, _: batches.append(column(batch, "vendor_id")), checkpoint
-        )
+        return batch_sink(streams["trips"], record, checkpoint)
 
     backfill({"trips": (here / "table", BRONZE)}, job, batches=3)
     assert list(map(len, batches)) == [4, 4, 4]

@@ -35,7 +35,7 @@ def changed_days(before: dict[str, int], table: Table) -> set[str]:
 
 def test_rows_are_stored_by_day_and_sorted_within_it(spark, bronze):
     rows = [trip(taxi_type=kind, month=month) for month in (2, 1) for kind in ("yellow", "green")]
-    rows += [trip(None), trip("1969-12-31 23:59"), trip("0001-01-01 00:00"), trip("1582-10-10 00:00")]
+    rows += [trip(None), trip("1969-12-31 23:59"), trip("0001-01-01"), trip("1582-10-10")]
     bronze.append(frame(spark, rows))
     assert_same_rows(bronze.read(), rows)
     (file,) = Path(bronze.location.path, "pickup_date=2024-01-10").glob("*.parquet")
@@ -72,7 +72,8 @@ def test_replacing_a_slice_keeps_its_neighbours(spark, bronze):
 
 
 def test_repeats_are_removed_from_the_days_that_have_any(spark, bronze):
-    unique = [trip("2024-01-01"), trip("2024-01-02"), trip("2024-01-02", month=2), trip(None, extra=NAN)]
+    unique = [trip("2024-01-01"), trip("2024-01-02"), trip("2024-01-02", month=2)]
+    unique.append(trip(None, extra=NAN))
     bronze.append(frame(spark, [*unique, trip("2024-01-02", extra=-0.0), unique[-1]]))
     before = data_files(bronze)
     assert column(remove_repeats(bronze), "copies") == [1, 1, 2, 2]
@@ -90,7 +91,8 @@ def test_a_merge_rewrites_only_days_with_amended_trips(spark, here):
     before = data_files(table)
     amended = trip("2024-01-01", passenger_count=4, month=2)
     late, invalid = trip("2024-01-02", vendor_id=2, month=2), trip("2024-01-03", passenger_count=0)
-    silver.merge_batch(table, frame(spark, [amended, amended | {"passenger_count": 3}, late, invalid]))
+    lesser = amended | {"passenger_count": 3}
+    silver.merge_batch(table, frame(spark, [amended, lesser, late, invalid]))
     assert column(table, "passenger_count") == [1, 1, 1, 4]
     assert changed_days(before, table) == {"2024-01-01", "2024-01-02"}
     assert days_of(before.keys() - data_files(table).keys()) == {"2024-01-01"}

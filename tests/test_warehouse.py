@@ -131,7 +131,8 @@ def test_the_commands_carry_published_files_to_gold(warehouse, landing, tmp_path
     main(fetch)
     main(["update", *source, *into])
     assert column(warehouse.table("fct_trip"), "vendor_id") == [1, 2]
-    main(["sql", *into, "FROM fct_trip JOIN dim_date ON date_id = pickup_date_id SELECT day_of_week"])
+    weekdays = "SELECT day_of_week FROM fct_trip JOIN dim_date ON date_id = pickup_date_id"
+    main(["sql", *into, weekdays])
     assert {"Friday", "Monday"} <= set(re.findall(r"\w+", capsys.readouterr().out))
     main(["query", "coverage_gaps", "--dataset", warehouse.root.path])
     assert "|2024-01-06|2024-02-04|30" in capsys.readouterr().out
