@@ -1,7 +1,7 @@
 """The command line: one subcommand per job. Run ``python -m flagfall --help`` for the list."""
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from flagfall.catalog import QUERIES
 from flagfall.plans import acquire, bronze_upkeep, ingest, zones
 from flagfall.plans.incremental_ingest import IncrementalIngest
-from flagfall.plans.warehouse import LAYERS, MODELS, Warehouse, build, load_new_files
+from flagfall.plans.recipes import LAYERS, RECIPES
+from flagfall.plans.warehouse import Warehouse, build, load_new_files
 from flagfall.schemas import BRONZE
 from flagfall.session import build_session
 from flagfall.sources.landing import ALL_PARQUET_FILES, BATCH_ROWS, LandingFolder
@@ -115,14 +116,22 @@ def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
     return spark.sql(options.statement)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"{text!r} is not of the form KEY=VALUE")
+    return key, value
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="flagfall", description="A taxi-trip warehouse on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: Command, *folders: str) -> Callable:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        subparser.set_defaults(run=run, output=None)
+        subparser.set_defaults(run=run, output=None, conf=[])
         add = subparser.add_argument
+        add("--conf", type=_setting, action="append", metavar="KEY=VALUE", help="a Spark setting")
         for folder in folders:
             add(f"--{folder}", required=True, metavar="FOLDER", help=f"the {folder} folder")
         if "landing" in folders:
@@ -153,7 +162,7 @@ def _parser() -> ArgumentParser:
     add("--csv", required=True, metavar="FILE", help=f"lines of {HEADER}")
 
     add = command("build", _build, "warehouse")
-    add("--only", choices=(*LAYERS, *MODELS), help="a layer or a table; default: everything")
+    add("--only", choices=(*LAYERS, *RECIPES), help="a layer or a table; default: everything")
     add("--build-id", help="give the id of a failed build to resume it")
 
     command("update", _update, "landing", "warehouse")
@@ -176,7 +185,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("flagfall").setLevel(logging.INFO)
-    result = options.run(build_session("flagfall"), options)
+    result = options.run(build_session("flagfall", dict(options.conf)), options)
     if options.output:
         result.write.parquet(options.output)
     elif result is not None:

@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -10,111 +10,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.operators.regroup import Regroup
-from flagfall.plans import dimensions, facts
+from flagfall.plans import facts
 from flagfall.plans.incremental_ingest import IncrementalIngest, has_stopped_load
 from flagfall.plans.ingest import ingest_tables
+from flagfall.plans.recipes import RECIPES, STAGES, Recipe
 from flagfall.plans.silver import silver_trips, trips_by_day
 from flagfall.plans.zones import LOOKUP_LAYOUT
-from flagfall.schemas import DATE, LONG, METRICS, STRING, schema_of
 from flagfall.session import run_together
 from flagfall.sources.datasets import BRONZE_TABLE, WAREHOUSE_PATHS, ZONE_TABLE
 from flagfall.sources.landing import LandingFolder
 from flagfall.sources.scratch import persisted
 from flagfall.sources.storage import Location
-from flagfall.sources.tables import BRONZE_LAYOUT, FACT_LAYOUT, SILVER_LAYOUT, Layout, Table
+from flagfall.sources.tables import BRONZE_LAYOUT, Table
 
 log = logging.getLogger(__name__)
 
-LAYERS = ("silver", "gold")
-
 # An input of a build: a stored table, or rows from anywhere else.
 Source = Table | DataFrame
 
 
-@dataclass(frozen=True)
-class Model:
-    """A derived table. ``select`` takes its parents' rows, or the session if it has no parents.
-
-    In a partitioned table, each row must derive from one trip of the first parent.
-    """
-
-    name: str
-    layer: str
-    select: Callable[..., DataFrame]
-    parents: tuple[str, ...]
-    layout: Layout
-
-
-def _dimension(name: str, select: Callable[..., DataFrame], *parents: str, **columns) -> Model:
-    return Model(name, "gold", select, parents, Layout(schema_of(**columns)))
-
-
-# The tables of one stage depend only on the inputs and on earlier stages.
-STAGES = (
-    (
-        Model("sl_trip_data", "silver", silver_trips, ("bronze",), SILVER_LAYOUT),
-        _dimension(
-            "dim_date",
-            dimensions.date_dimension,
-            date_id=LONG,
-            full_date=DATE,
-            year=LONG,
-            quarter=STRING,
-            month=LONG,
-            day=LONG,
-            day_of_week=STRING,
-            day_category=STRING,
-        ),
-        _dimension(
-            "dim_time",
-            dimensions.time_dimension,
-            time_id=LONG,
-            time_value=STRING,
-            hour=LONG,
-            time_of_day_category=STRING,
-        ),
-        _dimension(
-            "dim_taxi_types", dimensions.taxi_type_dimension, taxi_type_id=LONG, taxi_type=STRING
-        ),
-        _dimension(
-            "dim_locations",
-            dimensions.location_dimension,
-            "zone_lookup",
-            location_id=LONG,
-            borough=STRING,
-            zone=STRING,
-            service_zone=STRING,
-        ),
-    ),
-    (
-        Model(
-            "fct_trip",
-            "gold",
-            facts.trip_fact,
-            ("sl_trip_data", "dim_date", "dim_time"),
-            FACT_LAYOUT,
-        ),
-        _dimension(
-            "dim_payments",
-            dimensions.payment_dimension,
-            "sl_trip_data",
-            payment_id=LONG,
-            payment_method=STRING,
-        ),
-        _dimension(
-            "dim_rate_types",
-            dimensions.rate_dimension,
-            "sl_trip_data",
-            rate_id=LONG,
-            rate_type=STRING,
-        ),
-    ),
-    (Model("trip_metrics", "gold", facts.metrics_of, ("fct_trip",), Layout(METRICS)),),
-)
-
-MODELS = {model.name: model for stage in STAGES for model in stage}
-
-
 @dataclass(frozen=True)
 class Warehouse:
     """A folder with one subfolder per layer, and in those one subfolder per table."""
@@ -131,8 +45,8 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """A silver or gold table."""
-        model = MODELS[name]
-        return Table(self.root / model.layer / name, model.layout)
+        recipe = RECIPES[name]
+        return Table(self.root / recipe.layer / name, recipe.layout)
 
     def trip_tables(self) -> tuple[Table, Table, Table]:
         """Bronze, silver and the fact: the tables that are partitioned by pickup day."""
@@ -141,7 +55,7 @@ class Warehouse:
     def create_views(self) -> None:
         """Let ``spark.sql`` find each stored table under its name, with the files it has now."""
         inputs = {BRONZE_TABLE: self.bronze, ZONE_TABLE: self.zone_lookup}
-        for name, table in (inputs | {name: self.table(name) for name in MODELS}).items():
+        for name, table in (inputs | {name: self.table(name) for name in RECIPES}).items():
             if table.exists():
                 table.read().createOrReplaceTempView(name)
 
@@ -152,10 +66,10 @@ class Warehouse:
             .read_or_empty()
             .agg(
                 F.lit(name).alias("table_name"),
-                F.lit(model.layer).alias("layer"),
+                F.lit(recipe.layer).alias("layer"),
                 F.count("*").alias("row_count"),
             )
-            for name, model in MODELS.items()
+            for name, recipe in RECIPES.items()
         ]
         return reduce(DataFrame.union, counts)
 
@@ -195,15 +109,15 @@ class BuildError(RuntimeError):
         self.failures = failures
 
 
-def _build_table(warehouse: Warehouse, model: Model, inputs: Mapping[str, Source]) -> None:
-    parents = [inputs[name] if name in inputs else warehouse.table(name) for name in model.parents]
+def _build_table(warehouse: Warehouse, recipe: Recipe, inputs: Mapping[str, Source]) -> None:
+    parents = [inputs[name] if name in inputs else warehouse.table(name) for name in recipe.parents]
     # A trip keeps its pickup day from layer to layer, so its parent row is what gets regrouped.
-    if model.layout.partition_by:
+    if recipe.layout.partition_by:
         trips = parents[0]
         parents[0] = trips.read_by_day() if isinstance(trips, Table) else trips_by_day(trips)
     rows = [parent.read() if isinstance(parent, Table) else parent for parent in parents]
-    table = warehouse.table(model.name)
-    table.overwrite(model.select(*rows or [table.spark]), regroup=Regroup.NEVER)
+    table = warehouse.table(recipe.name)
+    table.overwrite(recipe.select(*rows or [table.spark]), regroup=Regroup.NEVER)
 
 
 def build(
@@ -219,7 +133,7 @@ def build(
     write has returned, so a half-written one is always written again on resuming.
     Returns the tables of this build, each with the attempt that finished it.
     """
-    selected = {name for name, model in MODELS.items() if only in (None, model.layer, name)}
+    selected = {name for name, recipe in RECIPES.items() if only in (None, recipe.layer, name)}
     if not selected:
         raise ValueError(f"{only!r} is neither a layer nor a table")
     if isinstance(bronze, Table) and has_stopped_load(bronze):
@@ -230,20 +144,20 @@ def build(
     attempt = journal.start_attempt()
     failures = {}
 
-    def attempt_table(model: Model) -> None:
+    def attempt_table(recipe: Recipe) -> None:
         try:
-            _build_table(warehouse, model, {"bronze": bronze, "zone_lookup": zone_lookup})
+            _build_table(warehouse, recipe, {"bronze": bronze, "zone_lookup": zone_lookup})
         except Exception as error:
-            log.error("could not build %s: %s", model.name, error)
-            failures[model.name] = error
+            log.error("could not build %s: %s", recipe.name, error)
+            failures[recipe.name] = error
         else:
-            journal.record(attempt, model.name)
-            unbuilt.remove(model.name)
+            journal.record(attempt, recipe.name)
+            unbuilt.remove(recipe.name)
 
     for stage in STAGES:
-        due = [model for model in stage if model.name in unbuilt]
-        ready = [model for model in due if unbuilt.isdisjoint(model.parents)]
-        run_together(warehouse.root.spark, *[partial(attempt_table, model) for model in ready])
+        due = [recipe for recipe in stage if recipe.name in unbuilt]
+        ready = [recipe for recipe in due if unbuilt.isdisjoint(recipe.parents)]
+        run_together(warehouse.root.spark, *[partial(attempt_table, recipe) for recipe in ready])
     if failures:
         raise BuildError(build_id, failures) from next(iter(failures.values()))
     return journal.finished()
@@ -267,7 +181,7 @@ def extend(warehouse: Warehouse, new_bronze_rows: DataFrame, token: str) -> None
         fact = facts.trip_fact(trips, dates, hours)
         added = {"sl_trip_data": trips, "fct_trip": fact, "trip_metrics": facts.metrics_of(fact)}
         for name in ("dim_payments", "dim_rate_types"):
-            added[name] = MODELS[name].select(trips).subtract(warehouse.table(name).read())
+            added[name] = RECIPES[name].select(trips).subtract(warehouse.table(name).read())
         appends = [
             partial(warehouse.table(name).append_once, rows, token, Regroup.NEVER)
             for name, rows in added.items()
@@ -280,6 +194,6 @@ def load_new_files(warehouse: Warehouse, landing: LandingFolder) -> DataFrame:
 
     After a failure, running this again completes the stopped load.
     """
-    if unbuilt := [name for name in MODELS if not warehouse.table(name).exists()]:
+    if unbuilt := [name for name in RECIPES if not warehouse.table(name).exists()]:
         raise RuntimeError(f"build the warehouse first; it lacks {', '.join(unbuilt)}")
     return IncrementalIngest(landing, warehouse.bronze, downstream=partial(extend, warehouse)).run()

@@ -1,5 +1,9 @@
 WITH cells AS (
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM $fct_trip)
+    -- The row that does not count gives every column a result even if the fact is empty.
+    FROM (
+        SELECT COLUMNS(*)::VARCHAR, true AS counts FROM $fct_trip
+        UNION ALL BY NAME SELECT false AS counts
+    )
     UNPIVOT INCLUDE NULLS (value FOR fact_column IN (
         pickup_date_id, dropoff_date_id, pickup_time_id, dropoff_time_id, pickup_location_id,
         dropoff_location_id, payment_id, rate_code_id, taxi_type_id
@@ -14,8 +18,8 @@ WITH cells AS (
 )
 SELECT
     fact_column,
-    count(*) AS row_count,
-    count(*) FILTER (value IS NULL) AS null_rows,
+    count(*) FILTER (counts) AS row_count,
+    count(*) FILTER (counts AND value IS NULL) AS null_rows,
     count(value) FILTER (id IS NULL) AS orphan_rows,
     count(DISTINCT value) FILTER (id IS NULL) AS orphan_values
 FROM cells

@@ -110,6 +110,22 @@ METRICS = schema_of(
     tip_percentage=DOUBLE,
 )
 
+DIM_DATE = schema_of(
+    date_id=LONG,
+    full_date=DATE,
+    year=LONG,
+    quarter=STRING,
+    month=LONG,
+    day=LONG,
+    day_of_week=STRING,
+    day_category=STRING,
+)
+DIM_TIME = schema_of(time_id=LONG, time_value=STRING, hour=LONG, time_of_day_category=STRING)
+DIM_TAXI_TYPES = schema_of(taxi_type_id=LONG, taxi_type=STRING)
+DIM_LOCATIONS = schema_of(location_id=LONG, borough=STRING, zone=STRING, service_zone=STRING)
+DIM_PAYMENTS = schema_of(payment_id=LONG, payment_method=STRING)
+DIM_RATE_TYPES = schema_of(rate_id=LONG, rate_type=STRING)
+
 ZONE_LOOKUP = schema_of(LocationID=LONG, Borough=STRING, Zone=STRING, service_zone=STRING)
 
 CSV_LINES = schema_of(line_no=LONG, line_text=STRING)

@@ -229,9 +229,8 @@ class Decoder:
             file = _open_parquet(source)
             names = file.schema_arrow.names
             feeders = {self.feeds[name]: name for name in names if name in self.feeds}
-            row_groups = range(part, file.num_row_groups, parts)
             wanted = None if self.inspect else list(feeders.values())
-            for raw in file.iter_batches(self.batch_rows, row_groups, wanted, use_threads=False):
+            for raw in self._share(file, wanted, part, parts):
                 columns = self._aligned(raw, feeders)
                 if self.inspect and columns.keys().isdisjoint(self.text_columns.values()):
                     yield from self._condensed(about, raw.num_rows, columns)
@@ -240,6 +239,14 @@ class Decoder:
         except _CORRUPT as error:
             yield self._batch(about | {"error": ascii(error)}, 1, {})
 
+    def _share(self, file: pq.ParquetFile, columns: list | None, part: int, parts: int) -> Batches:
+        """Parts take turns by row group. Parts that get the same group take turns by batch."""
+        groups = max(file.num_row_groups, 1)
+        turn, first_group = divmod(part, groups)
+        own_groups = range(first_group, file.num_row_groups, parts)
+        batches = file.iter_batches(self.batch_rows, own_groups, columns, use_threads=False)
+        return islice(batches, turn, None, len(range(first_group, parts, groups)))
+
     def _condensed(self, about: dict, rows: int, columns: dict[str, pa.Array]) -> Batches:
         tests = [pc.is_inf(each) for each in columns.values() if pa.types.is_floating(each.type)]
         infinite = reduce(pc.or_kleene, tests, pa.repeat(False, rows))

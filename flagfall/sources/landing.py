@@ -27,8 +27,9 @@ ALL_PARQUET_FILES = "**.parquet"
 # A task holds at most about this many decoded rows in memory.
 BATCH_ROWS = 50_000
 
-# Files larger than this are shared between tasks, row group by row group.
+# Files with more bytes or more batches than this are shared between tasks.
 PART_BYTES = 64 * 2**20
+PART_BATCHES = 8
 
 # Opening a file costs a task about as much as decoding this many bytes.
 _OPEN_COST_BYTES = 64 * 2**10
@@ -142,13 +143,16 @@ class LandingFolder:
     def decode(self, files: DataFrame, tasks: int, inspect: bool = False) -> DataFrame:
         """Decode the listed files, each with its own schema, into rows of ``DECODED``.
 
-        ``files`` has each file's ``file_path``, ``size`` and slice. With ``inspect``, every column
-        is checked for damage, and rows that are certain to load are only counted, in
-        ``stands_for``.
+        ``files`` has each file's ``file_path``, ``size`` and slice, and ``rows_read`` if known.
+        With ``inspect``, every column is checked for damage, and rows that are certain to load
+        are only counted, in ``stands_for``.
         """
+        full_parts = F.col("size") / self.part_bytes
+        if "rows_read" in files.columns:
+            full_parts = F.greatest(full_parts, F.col("rows_read") / self.batch_rows / PART_BATCHES)
         read = partial(_decoder(self.batch_rows, inspect).read_parts, self.location.uri())
         parts = (
-            files.withColumn("parts", F.floor(F.col("size") / self.part_bytes) + 1)
+            files.withColumn("parts", F.floor(full_parts) + 1)
             .select(*_about_file(), "parts")
             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         )

@@ -151,9 +151,9 @@ def assert_same_rows(actual, expected) -> None:
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same column names and types, and the same rows."""
-    found = actual.toArrow()
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
     columns = [[(each.name, each.type) for each in table.schema] for table in (found, expected)]
     assert columns[0] == columns[1], f"{columns[0]} is not {columns[1]}"
     assert_same_rows(found, expected)

@@ -118,9 +118,10 @@ def test_objects_cannot_be_stored_outside_the_landing_folder(spark, landing):
         landing.store_objects(objects)
 
 
-def test_a_large_file_is_shared_between_tasks(here):
-    landing = LandingFolder(here, batch_rows=30, part_bytes=2000)
-    content = parquet_bytes({"VendorID": range(1000)}, row_group_size=100)
+@pytest.mark.parametrize(("group_rows", "part_bytes"), [(100, 2000), (400, 1000), (1000, 10**9)])
+def test_a_large_file_is_shared_between_tasks(here, group_rows, part_bytes):
+    landing = LandingFolder(here, batch_rows=30, part_bytes=part_bytes)
+    content = parquet_bytes({"VendorID": range(1000)}, row_group_size=group_rows)
     put(landing, {f"{JANUARY}/large.parquet": content})
     trips = read_files(landing, landing.find()).trips.withColumn("task", F.spark_partition_id())
     vendors, tasks = zip(*tuples(trips.select("vendor_id", "task")))

@@ -7,7 +7,8 @@ import pytest
 
 from flagfall.cli import main
 from flagfall.plans.incremental_ingest import IncrementalIngest
-from flagfall.plans.warehouse import MODELS, BuildError, Warehouse, build, extend, load_new_files
+from flagfall.plans.recipes import RECIPES
+from flagfall.plans.warehouse import BuildError, Warehouse, build, extend, load_new_files
 from flagfall.plans.zones import rejected_lines_of
 from flagfall.sources import datasets
 from flagfall.sources.tables import Table
@@ -37,7 +38,7 @@ def test_tables_built_from_stored_parents_match_their_statements(
     warehouse.bronze.append(datasets.bronze(spark, awkward_dir))
     build(warehouse, frame(spark, [trip("2001-01-01", payment_type=77)]), lookup)
     build(warehouse, warehouse.bronze, lookup)
-    for name in MODELS.keys() - {"dim_date", "dim_time", "dim_taxi_types"}:
+    for name in RECIPES.keys() - {"dim_date", "dim_time", "dim_taxi_types"}:
         assert_same_table(warehouse.table(name).read(), stated(awkward_dir, name))
     for name in ("dim_date", "dim_time"):
         expected = stated(awkward_dir, f"{name}_activity").drop_columns(["pickups", "dropoffs"])
@@ -82,7 +83,7 @@ def test_a_failed_build_resumes_with_what_is_left(spark, warehouse, lookup, monk
 
     silver = data_files(warehouse.table("sl_trip_data"))
     attempts = build(warehouse, bronze, lookup, build_id=failure.value.build_id)
-    assert attempts == dict.fromkeys(MODELS, 1) | {"fct_trip": 2, "trip_metrics": 2}
+    assert attempts == dict.fromkeys(RECIPES, 1) | {"fct_trip": 2, "trip_metrics": 2}
     assert data_files(warehouse.table("sl_trip_data")) == silver
     assert warehouse.table("trip_metrics").read().count() == 2
 
@@ -95,7 +96,7 @@ def test_extending_equals_rebuilding(spark, here, warehouse, lookup):
         extend(warehouse, frame(spark, new), "delivery")
     rebuilt = Warehouse(here / "rebuilt")
     build(rebuilt, frame(spark, old + new), lookup)
-    for name in MODELS:
+    for name in RECIPES:
         assert_same_rows(warehouse.table(name).read(), rebuilt.table(name).read())
 
 
