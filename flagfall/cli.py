@@ -12,7 +12,7 @@ from flagfall.catalog import QUERIES
 from flagfall.plans import acquire, bronze_upkeep, ingest, zones
 from flagfall.plans.incremental_ingest import IncrementalIngest
 from flagfall.plans.recipes import LAYERS, RECIPES
-from flagfall.plans.warehouse import Warehouse, build, load_new_files
+from flagfall.plans.warehouse import Warehouse, WarehouseError, build, load_new_files
 from flagfall.schemas import BRONZE
 from flagfall.session import build_session
 from flagfall.sources.landing import ALL_PARQUET_FILES, BATCH_ROWS, LandingFolder
@@ -185,7 +185,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("flagfall").setLevel(logging.INFO)
-    result = options.run(build_session("flagfall", dict(options.conf)), options)
+    try:
+        result = options.run(build_session("flagfall", dict(options.conf)), options)
+    except (FileNotFoundError, WarehouseError) as error:
+        raise SystemExit(f"flagfall: {error}") from error
     if options.output:
         result.write.parquet(options.output)
     elif result is not None:

@@ -100,7 +100,11 @@ class BuildJournal:
         }
 
 
-class BuildError(RuntimeError):
+class WarehouseError(RuntimeError):
+    """The warehouse needs an operator's attention before a job can go on."""
+
+
+class BuildError(WarehouseError):
     """Some tables failed. Building again with the same ``build_id`` does only what is left."""
 
     def __init__(self, build_id: str, failures: Mapping[str, Exception]):
@@ -137,7 +141,7 @@ def build(
     if not selected:
         raise ValueError(f"{only!r} is neither a layer nor a table")
     if isinstance(bronze, Table) and has_stopped_load(bronze):
-        raise RuntimeError(f"a load into {bronze.location.path} was stopped; run it again first")
+        raise WarehouseError(f"a load into {bronze.location.path} was stopped; run it again first")
     build_id = build_id or uuid.uuid4().hex
     journal = warehouse.journal(build_id)
     unbuilt = selected - set(journal.finished())
@@ -195,5 +199,5 @@ def load_new_files(warehouse: Warehouse, landing: LandingFolder) -> DataFrame:
     After a failure, running this again completes the stopped load.
     """
     if unbuilt := [name for name in RECIPES if not warehouse.table(name).exists()]:
-        raise RuntimeError(f"build the warehouse first; it lacks {', '.join(unbuilt)}")
+        raise WarehouseError(f"build the warehouse first; it lacks {', '.join(unbuilt)}")
     return IncrementalIngest(landing, warehouse.bronze, downstream=partial(extend, warehouse)).run()

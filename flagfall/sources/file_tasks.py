@@ -40,7 +40,9 @@ _CORRUPT = (pa.ArrowInvalid, pa.ArrowNotImplementedError, pa.ArrowIndexError, OS
 _ENTRIES_PER_BATCH = 10_000
 
 _ENTRIES = pa.schema({"file_path": pa.string(), "is_folder": pa.bool_(), "size": pa.int64()})
-_FETCHES = pa.schema({"folder": pa.string(), "status": pa.string(), "rows_landed": pa.int64()})
+_FETCHES = pa.schema(
+    {"folder": pa.string(), "status": pa.string(), "rows_landed": pa.int64(), "error": pa.string()}
+)
 _COLUMNS = pa.schema(
     {
         "updated_at": pa.timestamp("us"),
@@ -118,6 +120,7 @@ def download_files(root_uri: str, base_url: str, timeout: float, wanted: Batches
             outcome["rows_landed"] = pq.read_metadata(unfinished, filesystem=files).num_rows
         except (*_CORRUPT, HTTPException) as error:
             outcome["status"] = "not_found" if _is_not_found(error) else "failed"
+            outcome["error"] = ascii(error)
             files.delete_file(unfinished)
         else:
             files.move(unfinished, _make_room(files, root, each["folder"] + each["file_name"]))

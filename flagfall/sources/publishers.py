@@ -1,5 +1,6 @@
 """Where monthly files come from: a web site or mirror, or tables of published rows."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -15,6 +16,8 @@ from flagfall.sources import file_tasks
 from flagfall.sources.landing import LandingFolder
 from flagfall.sources.scratch import staged
 
+log = logging.getLogger(__name__)
+
 
 class Publisher(Protocol):
     def deliver(self, wanted: DataFrame, landing: LandingFolder) -> DataFrame:
@@ -44,12 +47,16 @@ class UrlPublisher:
             self.base_url.rstrip("/"),
             self.timeout_seconds,
         )
-        outcomes = (
+        outcomes = staged(
             wanted.select("folder", "file_name")
             .repartition(self.connections)
-            .mapInArrow(download, "folder string, status string, rows_landed long")
+            .mapInArrow(download, "folder string, status string, rows_landed long, error string"),
+            "downloads",
         )
-        return staged(outcomes, "downloads")
+        # At most one row per month of a single request.
+        for failure in outcomes.where(F.col("status") == "failed").collect():
+            log.warning("could not fetch the file for %s: %s", failure.folder, failure.error)
+        return outcomes.drop("error")
 
 
 @dataclass(frozen=True)

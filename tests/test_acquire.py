@@ -36,7 +36,7 @@ def raw_rows(spark, months: list[int], **columns):
     return spark.createDataFrame(pa.table({"file_path": paths, **columns}))
 
 
-def test_downloads_land_whole_or_not_at_all(landing, tmp_path):
+def test_downloads_land_whole_or_not_at_all(landing, tmp_path, caplog):
     content = parquet_bytes({"VendorID": [1, 2]})
     (tmp_path / file_name(1)).write_bytes(content)
     (tmp_path / file_name(2)).write_text("<html>try again later</html>")
@@ -44,6 +44,7 @@ def test_downloads_land_whole_or_not_at_all(landing, tmp_path):
 
     report = land(request, publisher, landing)
     assert outcomes(report) == [(1, "landed", 2), (2, "failed", 0), (3, "not_found", 0)]
+    assert f"{folder(2)}/: ArrowInvalid" in caplog.text
     stored = [path for path in Path(landing.location.path).rglob("*") if path.is_file()]
     assert [(path.name, path.read_bytes()) for path in stored] == [(file_name(1), content)]
 

@@ -148,6 +148,11 @@ def test_the_commands_carry_published_files_to_gold(warehouse, landing, tmp_path
     assert column(warehouse.bronze, "vendor_id") == [1, 2]
 
 
+def test_a_command_that_cannot_run_says_why(warehouse, landing):
+    with pytest.raises(SystemExit, match="flagfall: build the warehouse first"):
+        main(["update", "--landing", landing.location.path, "--warehouse", warehouse.root.path])
+
+
 def test_a_query_can_be_written_to_a_folder(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "result")
     main(["query", "daily_revenue", "--dataset", awkward_dir, "--output", output])
