@@ -39,7 +39,10 @@ def _hot_days(rows: DataFrame, day: Column) -> list[int]:
 
 
 def regrouped(rows: DataFrame, day: Column, how: Regroup = Regroup.BY_ROWS) -> DataFrame:
-    """The same rows, with each small ``day`` in one task and each large one in many."""
+    """The same rows, with each small ``day`` in one task and each large one in many.
+
+    Write the result rather than cache it: in a cached plan, Spark may leave large days unsplit.
+    """
     if how is Regroup.NEVER:
         return rows
     keys = {"_day": day}

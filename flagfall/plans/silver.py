@@ -67,12 +67,11 @@ def one_version_per_trip(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFra
 def already_stored(silver: Table, trips: DataFrame) -> DataFrame:
     """The id and pickup of the ``trips`` that silver holds. ``trips`` should have each id once.
 
-    All versions of a trip share their pickup day, so only those days are read. The result is
-    staged, so that joins to it shuffle nothing while it is small.
+    All versions of a trip share their pickup day, so only those days are read. Persist or stage
+    the result, and joins to it shuffle nothing while it is small.
     """
     stored = silver.read_partitions(silver.partitions_of(trips))
-    known = stored.select("trip_id", "pickup_datetime").join(trips, "trip_id", "left_semi")
-    return staged(known, "known-trips")
+    return stored.select("trip_id", "pickup_datetime").join(trips, "trip_id", "left_semi")
 
 
 def merge_batch(silver: Table, bronze_batch: DataFrame) -> None:
@@ -82,7 +81,7 @@ def merge_batch(silver: Table, bronze_batch: DataFrame) -> None:
     a few late trips do not cost a rewrite of every earlier day that they fall on.
     """
     with persisted(one_version_per_trip(bronze_batch, keep=BATCH)) as rows:
-        replaced = already_stored(silver, rows)
+        replaced = staged(already_stored(silver, rows), "amended-trips")
         amended = silver.partitions_of(replaced)
         on_amended_day = silver.falls_into(amended)
         replacing, adding = rows.where(on_amended_day), rows.where(~on_amended_day)

@@ -19,7 +19,7 @@ from flagfall.plans.zones import LOOKUP_LAYOUT
 from flagfall.session import run_together
 from flagfall.sources.datasets import BRONZE_TABLE, WAREHOUSE_PATHS, ZONE_TABLE
 from flagfall.sources.landing import LandingFolder
-from flagfall.sources.scratch import persisted
+from flagfall.sources.scratch import staged
 from flagfall.sources.storage import Location
 from flagfall.sources.tables import BRONZE_LAYOUT, Table
 
@@ -180,17 +180,17 @@ def extend(warehouse: Warehouse, new_bronze_rows: DataFrame, token: str) -> None
     end up as a full rebuild would leave them. Repeating a call with the same ``token`` completes
     what is missing and adds nothing twice.
     """
+    trips = staged(silver_trips(trips_by_day(new_bronze_rows)), "new-trips")
     dates, hours = (warehouse.table(name).read() for name in ("dim_date", "dim_time"))
-    with persisted(silver_trips(trips_by_day(new_bronze_rows))) as trips:
-        fact = facts.trip_fact(trips, dates, hours)
-        added = {"sl_trip_data": trips, "fct_trip": fact, "trip_metrics": facts.metrics_of(fact)}
-        for name in ("dim_payments", "dim_rate_types"):
-            added[name] = RECIPES[name].select(trips).subtract(warehouse.table(name).read())
-        appends = [
-            partial(warehouse.table(name).append_once, rows, token, Regroup.NEVER)
-            for name, rows in added.items()
-        ]
-        run_together(warehouse.root.spark, *appends)
+    fact = facts.trip_fact(trips, dates, hours)
+    additions = {"sl_trip_data": trips, "fct_trip": fact, "trip_metrics": facts.metrics_of(fact)}
+    for name in ("dim_payments", "dim_rate_types"):
+        additions[name] = RECIPES[name].select(trips).subtract(warehouse.table(name).read())
+    appends = [
+        partial(warehouse.table(name).append_once, rows, token, Regroup.NEVER)
+        for name, rows in additions.items()
+    ]
+    run_together(warehouse.root.spark, *appends)
 
 
 def load_new_files(warehouse: Warehouse, landing: LandingFolder) -> DataFrame:

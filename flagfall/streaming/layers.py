@@ -9,7 +9,7 @@ from flagfall.operators import standardize
 from flagfall.operators.regroup import Regroup
 from flagfall.plans.facts import fact_from_bronze, metrics_of
 from flagfall.plans.ingest import quarantine_of
-from flagfall.plans.silver import already_stored, one_version_per_trip, trips_by_day
+from flagfall.plans.silver import already_stored, one_version_per_trip
 from flagfall.session import run_together
 from flagfall.sources.scratch import persisted
 from flagfall.sources.storage import Location
@@ -38,9 +38,11 @@ def feed_silver(bronze_stream: DataFrame, silver: Table, checkpoint: Location) -
     """Append each trip to silver once, however often and however far apart it is delivered."""
 
     def write(bronze_batch: DataFrame, token: str) -> None:
-        with persisted(one_version_per_trip(bronze_batch)) as trips:
-            new_trips = trips.join(already_stored(silver, trips), "trip_id", "left_anti")
-            silver.append_once(new_trips, token, Regroup.BY_BYTES)
+        with (
+            persisted(one_version_per_trip(bronze_batch)) as trips,
+            persisted(already_stored(silver, trips)) as known,
+        ):
+            silver.append_once(trips.join(known, "trip_id", "left_anti"), token, Regroup.BY_BYTES)
 
     return batch_sink(bronze_stream, write, checkpoint)
 
@@ -51,10 +53,10 @@ def feed_gold(
     """Append every trip to the fact and to the metrics. A restart completes whichever lags."""
 
     def write(bronze_batch: DataFrame, token: str) -> None:
-        with persisted(fact_from_bronze(trips_by_day(bronze_batch))) as fact_rows:
+        with persisted(fact_from_bronze(bronze_batch)) as fact_rows:
             run_together(
                 fact.spark,
-                lambda: fact.append_once(fact_rows, token, Regroup.NEVER),
+                lambda: fact.append_once(fact_rows, token),
                 lambda: metrics.append_once(metrics_of(fact_rows), token),
             )
 

@@ -10,7 +10,7 @@ from flagfall.functions.rules import REVERSAL_MATCH, is_charge, is_reversal
 from flagfall.functions.times import pickup_date, pickup_month
 from flagfall.operators.regroup import Regroup
 from flagfall.schemas import BRONZE
-from flagfall.sources.scratch import persisted, staged
+from flagfall.sources.scratch import persisted
 from flagfall.sources.storage import Location
 from flagfall.sources.tables import Layout, Table
 from flagfall.streaming.runner import batch_sink
@@ -40,11 +40,12 @@ def alert_on_reversals(
             raised = alerts.read_partitions(alerts.partitions_of(batch))
         fare = F.col("fare_amount")
         refunds = logged.where(fare < 0).withColumn("fare_amount", -fare).distinct()
-        # With the open refunds staged, Spark knows their size before it would shuffle the charges.
-        unmatched = staged(refunds.subtract(raised), "open-refunds").alias("refund")
         charges = logged.where(fare > 0).alias("charge")
-        refunded = charges.join(unmatched, same_keys("charge", "refund", _ENTRY.names), "left_semi")
-        alerts.append_once(refunded.distinct(), token, Regroup.BY_BYTES)
+        cancels = same_keys("charge", "refund", _ENTRY.names)
+        # With the open refunds cached, Spark knows their size before it would shuffle the charges.
+        with persisted(refunds.subtract(raised)) as unmatched:
+            refunded = charges.join(unmatched.alias("refund"), cancels, "left_semi")
+            alerts.append_once(refunded.distinct(), token, Regroup.BY_BYTES)
 
     relevant = bronze_stream.where(is_charge() | is_reversal()).select(*_ENTRY.names)
     return batch_sink(relevant, write, checkpoint)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from flagfall.session import run_together
+from flagfall.session import run_together, unless_set
 from flagfall.sources.scratch import scratch_folder
 from flagfall.sources.storage import Location
 
@@ -79,7 +79,9 @@ def backfill(
 
     streams = run_together(spark, *[partial(as_stream, name) for name in tables])
     writer = job(dict(zip(tables, streams)), work / "checkpoint")
-    catch_up(writer)
+    # The first run fixes the number of state partitions, each of which every batch has to commit.
+    with unless_set(spark, "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism):
+        catch_up(writer)
     for name in waiting.children():
         (waiting / name).move_into(inbox / name, (waiting / name).children())
     catch_up(writer)

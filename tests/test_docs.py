@@ -9,6 +9,6 @@ from flagfall.catalog import QUERIES
 
 def test_every_query_is_listed_with_its_summary():
     text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
-    listed = re.findall(r"^\| `(\w+)` \| (.*) \|$", text.partition("\n## ")[2], re.MULTILINE)
+    listed = re.findall(r"^\| `(\w+)` \| (.*?) \|", text.partition("\n## ")[2], re.MULTILINE)
     summaries = {name: inspect.getdoc(query).splitlines()[0] for name, query in QUERIES.items()}
     assert dict(listed) == summaries

@@ -5,10 +5,16 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.times import pickup_date
 from flagfall.operators import regroup
+from flagfall.plans.bronze_upkeep import replace_slices
+from flagfall.plans.facts import store_fact
 from flagfall.plans.silver import one_version_per_trip, store_silver
-from flagfall.schemas import BRONZE
+from flagfall.plans.warehouse import build, extend
+from flagfall.schemas import BRONZE, ZONE_LOOKUP
 from flagfall.sources import tables
-from tests.support import column, data_files, plan_of, setting, trip, tuples
+from flagfall.sources.tables import Table
+from flagfall.streaming.jobs import stream_job
+from flagfall.streaming.runner import catch_up, file_stream
+from tests.support import column, frame, plan_of, setting, trip, tuples
 
 ROWS = 60_000
 
@@ -34,11 +40,43 @@ def rows_per_task(rows) -> list[int]:
     return column(rows.withColumn("task", F.spark_partition_id()).groupBy("task").count(), "count")
 
 
-def test_a_large_day_is_split_by_its_bytes(spark, bronze):
+@pytest.fixture
+def large_day(spark, monkeypatch):
+    """A day that is not hot but too large for one task, as every day of a large table is."""
+    monkeypatch.setattr(regroup, "HOT_SHARE", 1)
     with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k"):
-        bronze.append(trips_where(spark, F.lit(False), days=1), regroup.Regroup.BY_BYTES)
-    assert len(data_files(bronze)) >= 4
-    assert bronze.read().count() == ROWS
+        yield trips_where(spark, F.lit(False), days=1)
+
+
+def assert_split(table: Table) -> None:
+    rows_per_file = column(table.files(), "row_count")
+    assert sum(rows_per_file) == ROWS and max(rows_per_file) <= ROWS / 4
+
+
+def test_loads_split_a_large_day(large_day, bronze):
+    bronze.append(large_day)
+    assert_split(bronze)
+    replace_slices(bronze, large_day)
+    assert_split(bronze)
+
+
+def test_the_fact_splits_a_large_day(large_day, warehouse):
+    store_fact(warehouse.table("fct_trip"), large_day)
+    assert_split(warehouse.table("fct_trip"))
+
+
+def test_extending_splits_a_large_day(spark, large_day, warehouse):
+    build(warehouse, frame(spark, []), frame(spark, [], ZONE_LOOKUP))
+    extend(warehouse, large_day, "delivery")
+    for name in ("sl_trip_data", "fct_trip"):
+        assert_split(warehouse.table(name))
+
+
+@pytest.mark.parametrize(("job", "table"), [("silver", "sl_trip_data"), ("gold", "fct_trip")])
+def test_streams_split_a_large_day(large_day, here, warehouse, job, table):
+    large_day.write.parquet((here / "inbox").path)
+    catch_up(stream_job(job, file_stream(here / "inbox", BRONZE), warehouse))
+    assert_split(warehouse.table(table))
 
 
 @pytest.mark.parametrize("copies", ["id % 3 = 0", f"id < {ROWS // 3}"])
