@@ -38,9 +38,11 @@ def _warehouse_with_bronze(spark: SparkSession, sf_dir: str) -> Warehouse:
     return warehouse
 
 
-def _restored_landing(spark: SparkSession, sf_dir: str) -> LandingFolder:
+def _restored_landing(spark: SparkSession, sf_dir: str, below: str = "") -> LandingFolder:
+    """The dataset's landing snapshot as files, or only its part ``below`` one folder."""
     landing = LandingFolder(scratch_folder(spark, "landing"))
-    landing.store_objects(datasets.landing_objects(spark, sf_dir))
+    objects = datasets.landing_objects(spark, sf_dir)
+    landing.store_objects(objects.where(F.col("file_path").startswith(below)))
     return landing
 
 
@@ -129,9 +131,9 @@ def ingest_year_slice(
     spark: SparkSession, sf_dir: str, taxi_type: str = "yellow", year: int = 2023
 ) -> DataFrame:
     """Load the landed months of one taxi type and year, and summarize each."""
-    bronze = _scratch_warehouse(spark).bronze
-    landing = _restored_landing(spark, sf_dir)
-    report = ingest.ingest_files(landing, YEAR_GLOB % (taxi_type, year), bronze)
+    bronze, pattern = _scratch_warehouse(spark).bronze, YEAR_GLOB % (taxi_type, year)
+    landing = _restored_landing(spark, sf_dir, below=pattern.partition("month=")[0])
+    report = ingest.ingest_files(landing, pattern, bronze)
     files = report.groupBy(*SLICE).agg(F.count_if(F.col("rows_loaded") > 0).alias("files"))
     stored = (
         bronze.read()
