@@ -1,9 +1,13 @@
 """DataFrame helpers that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame
+import threading
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.session import unless_set
 from flagfall.sources.scratch import staged
 
 # A word is a run of characters other than ASCII white space.
@@ -14,6 +18,25 @@ WORD = r"[^\x20\x09-\x0D]+"
 DOCUMENT_KEY = ["doc_order", "text_hash"]
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_switching, _steps_running = threading.Lock(), Counter()
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free shuffle files while any thread is in such a block, unless the user chose."""
+    with _switching:
+        if is_ours := spark in _steps_running or spark.conf.get(_FREE_SHUFFLES, None) is None:
+            spark.conf.set(_FREE_SHUFFLES, True)
+            _steps_running[spark] += 1
+    try:
+        yield
+    finally:
+        with _switching:
+            if is_ours and _steps_running[spark] == 1:
+                spark.conf.unset(_FREE_SHUFFLES)
+                del _steps_running[spark]
+            elif is_ours:
+                _steps_running[spark] -= 1
 
 
 def settled(rows: DataFrame, purpose: str) -> DataFrame:
@@ -22,7 +45,7 @@ def settled(rows: DataFrame, purpose: str) -> DataFrame:
     Later steps, and their retries after the loss of an executor, start from the stored rows. So a
     job needs local disk for its largest step only, not for the sum of its steps.
     """
-    with unless_set(rows.sparkSession, _FREE_SHUFFLES, True):
+    with _freeing_shuffles(rows.sparkSession):
         return staged(rows, purpose)
 
 
