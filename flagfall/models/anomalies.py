@@ -4,6 +4,9 @@ Each check compares one measure of a trip with that of its peers, such as the tr
 route. "Normal" is the peers' median and interquartile range, which the faults themselves barely
 move. A trip's score is its largest deviation in robust standard deviations, and the check that
 produced it is given as the reason, so that an inspector knows what to look at.
+
+Fares vary too much among peers to show a moderate overcharge. So one check divides the fare by what
+a fitted tariff asks for the trip's own distance and time, and counts only what lies above.
 """
 
 from dataclasses import dataclass
@@ -15,6 +18,7 @@ from flagfall.functions.keys import row_hash
 from flagfall.functions.numbers import clamp
 from flagfall.functions.times import MINUTE, trip_micros
 from flagfall.models.features import snap, with_context
+from flagfall.models.tariff import fit_tariffs
 from flagfall.operators.order_statistics import cumulate, discrete_percentile
 from flagfall.schemas import ROUTE
 from flagfall.session import compiled_apart
@@ -26,10 +30,14 @@ ANOMALY_THRESHOLD = 6.0
 # With fewer close peers than this, a trip is compared with its broad peers.
 MIN_PEERS = 12
 
-# Measures are logarithmic. They are learned in steps of 2%, and a spread counts as at least 12%,
-# so that a flat fare does not turn every rounding into an anomaly.
+# Measures are logarithmic, and learned in steps of 2%.
 _STEP = 0.02
-_MIN_SPREAD = 0.12
+
+# The tariff is fitted on trips with a fare per mile and a speed in these ranges.
+_SOUND_METER = (
+    "fare_amount BETWEEN trip_distance AND 30 * trip_distance "
+    "AND trip_duration_minutes BETWEEN 0.75 * trip_distance AND 30 * trip_distance"
+)
 
 # Measures end here, so that infinite and NaN amounts get a very high but finite score.
 _LIMIT = 20.0
@@ -39,11 +47,17 @@ _IQR_PER_STANDARD_DEVIATION = 1.349
 
 @dataclass(frozen=True)
 class Check:
-    """A measure, and the columns that a trip shares with its broad and with its close peers."""
+    """A measure, and the columns that a trip shares with its broad and with its close peers.
+
+    A spread counts as at least ``min_spread``, so that a flat fare does not turn every rounding
+    into an anomaly.
+    """
 
     measure: str
     broad: tuple[str, ...]
     close: tuple[str, ...]
+    min_spread: float = 0.12
+    only_excess: bool = False
 
     def peer_groups(self) -> dict[str, Column]:
         return {"close": row_hash(self.broad + self.close), "broad": row_hash(self.broad)}
@@ -53,6 +67,9 @@ CHECKS = {
     "distance_for_route": Check("log_miles", ("pickup_borough", "dropoff_borough"), ROUTE),
     "duration_for_distance": Check("log_minutes", ("length",), ("weekend", "hour")),
     "fare_for_trip": Check("log_fare", ("length",), ("rate_code_id", "time_taken")),
+    "overcharge": Check(
+        "log_fare_per_tariff", ("rate_code_id",), ("length",), min_spread=0.05, only_excess=True
+    ),
     "surcharges": Check(
         "log_markup", ("price",), ("taxi_type", "pickup_service", "dropoff_service")
     ),
@@ -60,7 +77,24 @@ CHECKS = {
 }
 
 
-def _measured(trips: DataFrame, zones: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Norms:
+    """The fare that the ``tariff`` asks for a trip, and per ``check`` and group of ``peers`` the
+    ``usual`` value and the ``spread``."""
+
+    tariff: Column
+    by_peers: DataFrame
+
+
+def _usual_tariff(history: DataFrame) -> Column:
+    """The fare by the median of the monthly tariffs. Null if no month has enough trips to tell."""
+    monthly = fit_tariffs(history.where(_SOUND_METER))
+    prices = monthly.agg(*map(F.median, ("base_fare", "per_mile", "per_minute"))).first()
+    base_fare, per_mile, per_minute = (F.lit(price).cast("double") for price in prices)
+    return base_fare + per_mile * F.col("trip_distance") + per_minute * trip_micros() / MINUTE
+
+
+def _measured(trips: DataFrame, zones: DataFrame, tariff: Column) -> DataFrame:
     def log_of(value: Column) -> Column:
         return F.when(value.isNotNull(), clamp(F.log(value), -_LIMIT, _LIMIT))
 
@@ -69,6 +103,7 @@ def _measured(trips: DataFrame, zones: DataFrame) -> DataFrame:
         "log_miles": log_of(F.col("trip_distance")),
         "log_minutes": log_of(trip_micros() / MINUTE),
         "log_fare": log_of(fare),
+        "log_fare_per_tariff": F.when(tariff > 0, log_of(fare / tariff)),
         "log_markup": log_of((F.col("total_amount") - tip) / fare),
         "log_tip_markup": log_of(1 + tip / fare),
     }
@@ -80,8 +115,9 @@ def _measured(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return with_context(trips, zones).withColumns(measures).withColumns(bands)
 
 
-def learn_norms(history: DataFrame, zones: DataFrame) -> DataFrame:
-    """The ``usual`` value and the ``spread`` per ``check`` and group of ``peers``."""
+def learn_norms(history: DataFrame, zones: DataFrame) -> Norms:
+    """What is normal among the trips of ``history``, which may include faulty ones."""
+    tariff = _usual_tariff(history)
     observations = [
         F.struct(
             F.lit(name).alias("check"),
@@ -91,7 +127,7 @@ def learn_norms(history: DataFrame, zones: DataFrame) -> DataFrame:
         for name, check in CHECKS.items()
     ]
     histogram = (
-        _measured(history, zones)
+        _measured(history, zones, tariff)
         .select(F.inline(F.array(*observations)))
         .dropna(subset="value")
         .groupBy("check", "close", "broad", "value")
@@ -101,28 +137,28 @@ def learn_norms(history: DataFrame, zones: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("count"))
     )
     q1, median, q3 = (discrete_percentile("value", fraction) for fraction in (0.25, 0.5, 0.75))
-    spread = F.greatest((q3 - q1) / _IQR_PER_STANDARD_DEVIATION, F.lit(_MIN_SPREAD))
+    spread = (q3 - q1) / _IQR_PER_STANDARD_DEVIATION
     norms = (
         cumulate(histogram, ["check", "peers"], "value")
         .where(F.col("n") >= MIN_PEERS)
         .groupBy("check", "peers")
         .agg(median.alias("usual"), spread.alias("spread"))
     )
-    return staged(norms, "norms")
+    return Norms(tariff, staged(norms, "norms"))
 
 
-def score_trips(trips: DataFrame, zones: DataFrame, norms: DataFrame) -> DataFrame:
+def score_trips(trips: DataFrame, zones: DataFrame, norms: Norms) -> DataFrame:
     """Add ``anomaly_score``, its ``reason`` and ``is_anomaly``. A trip without peers scores 0."""
-    scored = compiled_apart(_measured(trips, zones))
+    scored = compiled_apart(_measured(trips, zones, norms.tariff))
     for name, check in CHECKS.items():
-        deviations = []
+        own_norms, deviations = norms.by_peers.where(F.col("check") == name), []
+        excess = (F.col(check.measure) - F.col("usual")) / clamp("spread", check.min_spread, _LIMIT)
         for level, group in check.peer_groups().items():
             deviations.append(f"{name}_{level}")
-            deviation = F.abs(F.col(check.measure) - F.col("usual")) / F.col("spread")
             scored = (
-                scored.join(norms.where(F.col("check") == name), group == F.col("peers"), "left")
-                .withColumn(deviations[-1], deviation)
-                .drop(*norms.columns)
+                scored.join(own_norms, group == F.col("peers"), "left")
+                .withColumn(deviations[-1], excess if check.only_excess else F.abs(excess))
+                .drop(*own_norms.columns)
             )
         scored = scored.withColumn(name, F.coalesce(*deviations, F.lit(0.0))).drop(*deviations)
     score = F.col("anomaly_score")

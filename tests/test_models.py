@@ -211,7 +211,8 @@ def test_planted_faults_are_flagged_with_their_reason(spark, zones):
     faults = [
         ("distance_for_route", {"trip_distance": 90.0}),
         ("duration_for_distance", {"minutes": 600}),
-        ("fare_for_trip", {"fare_amount": 110.0}),
+        ("overcharge", {"fare_amount": 110.0}),
+        ("fare_for_trip", {"fare_amount": 3.0}),
         ("surcharges", {"total_amount": 95.0}),
         ("surcharges", {"total_amount": NAN}),
         ("tip_for_fare", {"tip_amount": 200.0}),
@@ -223,6 +224,16 @@ def test_planted_faults_are_flagged_with_their_reason(spark, zones):
     assert_same_rows(scored.where("is_anomaly").select("vendor_id", "reason"), expected)
 
 
+def test_most_standard_fares_raised_by_half_are_flagged(spark, sample_dir):
+    is_raised = (F.col("rate_code_id") == 1) & (F.pmod(F.hash("trip_id"), F.lit(25)) == 0)
+    extra = F.when(is_raised, F.col("fare_amount") / 2).otherwise(0)
+    amounts = {name: F.col(name) + extra for name in ("fare_amount", "total_amount")}
+    trips, zones = trips_in(spark, sample_dir).withColumns(amounts), zones_in(spark, sample_dir)
+    scored = anomalies.score_trips(trips, zones, anomalies.learn_norms(trips, zones))
+    flagged = dict(tuples(scored.groupBy(is_raised).agg(F.avg(F.col("is_anomaly").cast("int")))))
+    assert flagged[True] > 0.8 and flagged[False] < 0.02
+
+
 def test_every_trip_gets_one_finite_anomaly_score(spark, dataset):
     scored = as_pandas(queries.trip_anomaly_scores(spark, dataset))
     assert [(len(scored),)] == tuples(over_trips(dataset, "SELECT count(*) FROM trips"))
