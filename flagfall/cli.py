@@ -4,6 +4,7 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,16 +13,24 @@ from flagfall.catalog import QUERIES
 from flagfall.plans import acquire, bronze_upkeep, ingest, zones
 from flagfall.plans.incremental_ingest import IncrementalIngest
 from flagfall.plans.recipes import LAYERS, RECIPES
-from flagfall.plans.warehouse import Warehouse, WarehouseError, build, load_new_files
+from flagfall.plans.restate import restate
+from flagfall.plans.warehouse import (
+    Warehouse,
+    WarehouseError,
+    build,
+    fetch_and_update,
+    load_new_files,
+)
 from flagfall.schemas import BRONZE
 from flagfall.session import build_session
 from flagfall.sources.landing import ALL_PARQUET_FILES, BATCH_ROWS, LandingFolder
 from flagfall.sources.publishers import UrlPublisher
+from flagfall.sources.scratch import staged
 from flagfall.sources.storage import Location
-from flagfall.sources.tables import BRONZE_LAYOUT, Table
+from flagfall.sources.tables import BRONZE_LAYOUT, Table, UnfinishedChange
 from flagfall.sources.zone_csv import HEADER, read_lines
 from flagfall.streaming.jobs import STREAM_JOBS, stream_job
-from flagfall.streaming.runner import catch_up, file_stream
+from flagfall.streaming.runner import ManagedInbox, catch_up, file_stream
 
 # Summaries are short. Whole results go to a folder with --output.
 _SHOWN_ROWS = 100
@@ -34,7 +43,13 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
 
 
 def _landing(spark: SparkSession, options: Namespace) -> LandingFolder:
-    return LandingFolder(Location(spark, options.landing), options.batch_rows)
+    location, storage_options = Location(spark, options.landing), dict(options.storage)
+    return LandingFolder(location, options.batch_rows, storage_options=storage_options)
+
+
+def _request(options: Namespace) -> acquire.Request:
+    wanted = options.years, options.taxi_types, options.months
+    return acquire.Request(options.today, *wanted, options.force)
 
 
 def _by_status(file_report: DataFrame) -> DataFrame:
@@ -44,10 +59,8 @@ def _by_status(file_report: DataFrame) -> DataFrame:
 
 def _acquire(spark: SparkSession, options: Namespace) -> DataFrame:
     """Fetch missing monthly files; with --warehouse, also load each year that gained one."""
-    request = acquire.Request(
-        options.today, options.years, options.taxi_types, options.months, options.force
-    )
-    publisher, landing = UrlPublisher(options.publisher), _landing(spark, options)
+    request, landing = _request(options), _landing(spark, options)
+    publisher = UrlPublisher(options.publisher)
     if options.warehouse:
         report = acquire.acquire(request, publisher, landing, _warehouse(spark, options).bronze)
     else:
@@ -55,6 +68,13 @@ def _acquire(spark: SparkSession, options: Namespace) -> DataFrame:
     return report.orderBy("folder")
 
 
+def _monthly(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Fetch missing monthly files, and carry each new one through all layers."""
+    warehouse, landing = _warehouse(spark, options), _landing(spark, options)
+    source = UrlPublisher(options.publisher), _request(options)
+    return fetch_and_update(warehouse, landing, *source, warehouse.zone_lookup).orderBy("folder")
+
+
 def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load the landed files that match a pattern into a bronze table."""
     landing, bronze = _landing(spark, options), Table(Location(spark, options.table), BRONZE_LAYOUT)
@@ -88,11 +108,27 @@ def _repair(spark: SparkSession, options: Namespace) -> DataFrame:
     return counted.agg(F.count("*").alias("kept"), F.sum(F.col("copies") - 1).alias("removed"))
 
 
+def _mend(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Append the quarantined rows that can be saved to bronze, each of them once."""
+    mended = bronze_upkeep.load_mended(_warehouse(spark, options).bronze)
+    return mended.agg(F.count("*").alias("rows_loaded"))
+
+
+def _restate(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Let the landed files that match a pattern replace their months in all layers."""
+    warehouse, landing = _warehouse(spark, options), _landing(spark, options)
+    load = ingest.read_files(landing, staged(landing.find(options.pattern), "listing"))
+    restate(warehouse, load.trips)
+    load.account(warehouse.bronze, ingest.new_token())
+    return _by_status(load.report)
+
+
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite the days of bronze, silver and the fact that consist mostly of small files."""
-    for table in _warehouse(spark, options).trip_tables():
+    """Merge the small files that appends have left in bronze, silver and gold."""
+    for name, table in _warehouse(spark, options).tables().items():
         if table.exists():
-            print(f"{table.location.path}: {len(table.compact())} days rewritten")
+            unit = "days" if table.layout.partition_by else "files"
+            print(f"{name}: {len(table.compact())} {unit} rewritten")
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -112,7 +148,7 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run Spark SQL over the tables of a warehouse."""
-    _warehouse(spark, options).create_views()
+    _warehouse(spark, options).publish()
     return spark.sql(options.statement)
 
 
@@ -129,25 +165,28 @@ def _parser() -> ArgumentParser:
 
     def command(name: str, run: Command, *folders: str) -> Callable:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        subparser.set_defaults(run=run, output=None, conf=[])
+        subparser.set_defaults(run=run, output=None, conf=[], storage=[], force=False)
         add = subparser.add_argument
-        add("--conf", type=_setting, action="append", metavar="KEY=VALUE", help="a Spark setting")
+        add_setting = partial(add, type=_setting, action="append", metavar="KEY=VALUE")
+        add_setting("--conf", help="a Spark setting")
         for folder in folders:
             add(f"--{folder}", required=True, metavar="FOLDER", help=f"the {folder} folder")
         if "landing" in folders:
             add("--batch-rows", type=int, default=BATCH_ROWS, help="rows decoded at a time")
+            add_setting("--storage", help="an option of the landing folder's PyArrow file system")
+        if run in (_acquire, _monthly):
+            add("--publisher", required=True, metavar="URL", help="where the monthly files lie")
+            add("--years", type=int, nargs="+", default=(), help="default: this year and the last")
+            add("--taxi-types", nargs="+", default=(), help="default: yellow and green")
+            add("--months", type=int, nargs="+", default=(), help="default: all that have begun")
+            add("--today", type=date.fromisoformat, default=date.today(), metavar="YYYY-MM-DD")
         if run in (_query, _sql):
             add("--output", metavar="FOLDER", help="a new folder for the whole result, as Parquet")
         return add
 
     add = command("acquire", _acquire, "landing")
-    add("--publisher", required=True, metavar="URL", help="the URL below which the files lie")
     add("--warehouse", metavar="FOLDER", help="the warehouse whose bronze table to append to")
-    add("--years", type=int, nargs="+", default=(), help="default: this year and the last")
-    add("--taxi-types", nargs="+", default=(), help="default: yellow and green")
-    add("--months", type=int, nargs="+", default=(), help="default: all that have begun")
     add("--force", action="store_true", help="also fetch months that have landed")
-    add("--today", type=date.fromisoformat, default=date.today(), metavar="YYYY-MM-DD")
 
     add = command("ingest", _ingest, "landing", "table")
     add("--pattern", default=ALL_PARQUET_FILES, help="* stays within a folder, ** does not")
@@ -166,6 +205,12 @@ def _parser() -> ArgumentParser:
     add("--build-id", help="give the id of a failed build to resume it")
 
     command("update", _update, "landing", "warehouse")
+    command("monthly", _monthly, "landing", "warehouse")
+
+    add = command("restate", _restate, "landing", "warehouse")
+    add("--pattern", required=True, help="must cover all files of the months to replace")
+
+    command("mend", _mend, "warehouse")
     command("repair", _repair, "warehouse")
     command("compact", _compact, "warehouse")
 
@@ -187,7 +232,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("flagfall").setLevel(logging.INFO)
     try:
         result = options.run(build_session("flagfall", dict(options.conf)), options)
-    except (FileNotFoundError, WarehouseError) as error:
+    except (FileNotFoundError, ManagedInbox, UnfinishedChange, WarehouseError) as error:
         raise SystemExit(f"flagfall: {error}") from error
     if options.output:
         result.write.parquet(options.output)

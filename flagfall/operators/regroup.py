@@ -1,8 +1,7 @@
-"""Bring each day's rows together before a write, without handing a hot day to a single task.
+"""Bring each day's rows together before a write, without handing a large day to a single task.
 
-Spark's rebalancing gathers a small day in one task and splits a large one by its shuffled bytes.
-But copies of one row compress to almost nothing, so millions of them look like a small day. Days
-with a large share of the rows are therefore found by counting, and dealt out to all tasks.
+Every day is dealt into ``ceil(rows / BUCKET_ROWS)`` buckets. Rows are counted, rather than left to
+Spark's splitting by bytes, because millions of copies of one row compress to almost nothing.
 """
 
 from enum import Enum, auto
@@ -12,12 +11,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.keys import row_hash
 
-# A day is hot if it has more than this share of all rows, and enough to keep a task busy.
-HOT_SHARE = 1 / 8
-MIN_HOT_ROWS = 100_000
-
-# A task is overloaded with this many times the rows that an even split would give each core.
-OVERLOAD = 2.5
+BUCKET_ROWS = 1_000_000
 
 
 class Regroup(Enum):
@@ -25,38 +19,36 @@ class Regroup(Enum):
 
     # Count the rows of each day, then shuffle.
     BY_ROWS = auto()
-    # Only shuffle. For rows that are costly to compute twice, or that cannot hold copies.
+    # Only shuffle. For rows that cannot hold copies, so that their bytes tell their number.
     BY_BYTES = auto()
     # For rows that derive one for one from rows that are grouped already.
     NEVER = auto()
 
 
-def _hot_days(rows: DataFrame, day: Column) -> list[int]:
-    """The hashes of the hot days. The counts that are collected are bounded by the calendar."""
-    counts = dict(rows.groupBy(F.hash(day)).count().collect())
-    limit = max(MIN_HOT_ROWS, HOT_SHARE * sum(counts.values()))
-    return [day_hash for day_hash, count in counts.items() if count > limit]
+def buckets_for(row_count: Column) -> Column:
+    """Into how many buckets, and so files, a day with that many rows is dealt."""
+    return F.ceil(row_count / BUCKET_ROWS)
+
+
+def _split_days(rows: DataFrame, day: Column) -> dict[int, int]:
+    """The buckets of the days that have several, by the day's hash. The calendar bounds these."""
+    counted = rows.groupBy(F.hash(day)).agg(buckets_for(F.count("*")).alias("buckets"))
+    return dict(counted.where("buckets > 1").collect())
 
 
 def regrouped(rows: DataFrame, day: Column, how: Regroup = Regroup.BY_ROWS) -> DataFrame:
-    """The same rows, with each small ``day`` in one task and each large one in many.
+    """The same rows, with each bucket of each ``day`` in one task.
 
     Write the result rather than cache it: in a cached plan, Spark may leave large days unsplit.
     """
     if how is Regroup.NEVER:
         return rows
     keys = {"_day": day}
-    if how is Regroup.BY_ROWS and (hot_days := _hot_days(rows, day)):
+    if how is Regroup.BY_ROWS and (split := _split_days(rows, day)):
+        buckets = F.map_from_arrays(F.lit(list(split)), F.lit(list(split.values())))
         # Only their position tells copies apart. Sorting first gives a row the same position when
         # a lost task is run again; otherwise a retry could lose some rows and double others.
         rows = rows.sortWithinPartitions(row_hash(rows.columns))
-        keys["_salt"] = F.when(F.hash(day).isin(hot_days), F.monotonically_increasing_id())
+        turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
+        keys["_bucket"] = F.pmod(turn, F.try_element_at(buckets, F.hash(day)))
     return rows.withColumns(keys).hint("rebalance", *keys).drop(*keys)
-
-
-def overloads_a_task(rows: DataFrame) -> bool:
-    """Whether one task has so many of the rows that all other cores would wait for it."""
-    per_task = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
-    tasks, most, total = per_task.agg(F.count("*"), F.max("count"), F.sum("count")).first()
-    cores = min(tasks, rows.sparkSession.sparkContext.defaultParallelism)
-    return cores > 0 and most > max(MIN_HOT_ROWS, OVERLOAD * total / cores)

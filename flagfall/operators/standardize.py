@@ -6,7 +6,7 @@ marks the rows to drop; it is the same for every source, so tables, streams and
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -159,9 +159,9 @@ def _conversion() -> tuple[Column, ...]:
     )
 
 
-def convert(aligned: DataFrame) -> DataFrame:
+def convert(aligned: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Convert aligned rows, for :func:`bronze_rows` and :func:`dropped_rows` to choose from."""
-    return aligned.select(*_conversion())
+    return aligned.select(*_conversion(), *keep)
 
 
 def bronze_rows(converted: DataFrame) -> DataFrame:

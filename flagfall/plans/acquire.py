@@ -106,6 +106,7 @@ def land(request: Request, publisher: Publisher, landing: LandingFolder) -> Data
     Returns one row per requested month with its ``rows_landed`` and its ``status``: ``skipped``
     if it had landed before, else ``landed``, ``not_found`` or ``failed``.
     """
+    landing.swap.finish()
     months = requested_months(request.as_log(landing.location.spark))
     # Staged, so that the list still describes the folder as it was before the delivery.
     wanted = staged(_missing(months, landing.files_in(months)), "wanted-files")

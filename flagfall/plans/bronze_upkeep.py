@@ -1,18 +1,21 @@
 """Upkeep of a stored bronze table. Each job writes only the pickup days concerned."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.keys import row_hash
 from flagfall.functions.numbers import finite
 from flagfall.functions.times import pickup_date
 from flagfall.operators import standardize
 from flagfall.operators.regroup import Regroup, regrouped
-from flagfall.plans.ingest import new_token, read_files
-from flagfall.schemas import BRONZE, FEEDS, SLICE, TRIP_FIELDS
+from flagfall.plans.ingest import new_token, quarantine_of, read_files
+from flagfall.schemas import BRONZE, FEEDS, SLICE, STRING, TRIP_FIELDS, schema_of
 from flagfall.session import run_together
 from flagfall.sources.landing import LandingFolder
 from flagfall.sources.scratch import staged
-from flagfall.sources.tables import Table
+from flagfall.sources.tables import Layout, Table, no_rows
 
 
 def slices_of(rows: DataFrame) -> DataFrame:
@@ -27,31 +30,29 @@ def in_slices(stored: DataFrame, slices: DataFrame) -> DataFrame:
     return candidates.join(slices, list(SLICE), "left_semi")
 
 
-def replace_slices(bronze: Table, new_rows: DataFrame) -> None:
+def replace_slices(
+    bronze: Table, new_rows: DataFrame, before_change: Callable[[set[str]], None] | None = None
+) -> None:
     """Replace every stored slice for which ``new_rows`` has rows. A rerun changes nothing.
 
     Bronze is partitioned by pickup day, while a slice also holds late and misdated trips. So the
     days that lose rows are looked up in the data and rewritten, without shuffling the rows that
-    they keep. Other days merely gain a file.
+    they keep. Other days merely gain a file. ``before_change`` is told the days of both kinds.
     """
+    bronze.recover()
     new_rows = staged(new_rows, "delivery")
     slices = slices_of(new_rows)
     losing = bronze.partitions_of(in_slices(bronze.read_or_empty(), slices))
-
-    def of_other_slices(stored: DataFrame) -> DataFrame:
-        return stored.join(slices, list(SLICE), "left_anti")
-
-    only_losing = losing - bronze.partitions_of(new_rows)
-    keeping = bronze.partitions_of(of_other_slices(bronze.read_partitions(only_losing)))
+    if before_change:
+        before_change(losing | bronze.partitions_of(new_rows))
     is_replacing = bronze.falls_into(losing)
-    replacing = regrouped(new_rows.where(is_replacing), pickup_date())
-    rewritten = of_other_slices(bronze.read_by_day(losing)).unionByName(replacing)
+    kept = bronze.read_by_day(losing).join(slices, list(SLICE), "left_anti")
+    rewritten = kept.unionByName(regrouped(new_rows.where(is_replacing), pickup_date()))
     run_together(
         bronze.spark,
-        lambda: bronze.replace_partitions(rewritten, Regroup.NEVER),
+        lambda: bronze.replace_partitions(rewritten, Regroup.NEVER, losing),
         lambda: bronze.append(new_rows.where(~is_replacing)),
     )
-    bronze.empty_partitions(only_losing - keeping)
 
 
 def reload_files(landing: LandingFolder, pattern: str, bronze: Table) -> DataFrame:
@@ -73,12 +74,17 @@ def count_copies(bronze_rows: DataFrame) -> DataFrame:
 def remove_repeats(bronze: Table) -> DataFrame:
     """Rewrite the days that hold exact repeats, keeping one copy of each row.
 
+    Those days are found from one hash per row. Only their rows are then compared in full.
     Returns every row of the repaired table with the number of ``copies`` it had before.
     """
-    counted = staged(count_copies(bronze.read()), "distinct-rows")
-    inflated = bronze.partitions_of(counted.where(F.col("copies") > 1))
-    bronze.replace_partitions(counted.where(bronze.falls_into(inflated)).drop("copies"))
-    return counted
+    bronze.recover()
+    stored = bronze.read_with_partition()
+    hashes = stored.groupBy("pickup_date", row_hash(BRONZE.names)).count().where("count > 1")
+    inflated = bronze.partitions_of(hashes.select(F.col("pickup_date").alias("pickup_datetime")))
+    counted = staged(count_copies(bronze.read_partitions(inflated)), "distinct-rows")
+    bronze.replace_partitions(counted.drop("copies"), Regroup.BY_BYTES)
+    untouched = bronze.read().where(~bronze.falls_into(inflated))
+    return counted.union(untouched.withColumn("copies", F.lit(1)))
 
 
 def mend(dropped: DataFrame) -> DataFrame:
@@ -86,12 +92,39 @@ def mend(dropped: DataFrame) -> DataFrame:
 
     Rows whose path states no slice cannot be placed, and stay out.
     """
-    values = {
-        field: F.coalesce(
-            *[F.try_element_at("raw_values", F.lit(name)) for name in FEEDS if FEEDS[name] == field]
-        )
-        for field in TRIP_FIELDS.names
-    }
-    aligned = standardize.align(dropped.withColumns(values).select("file_path", *values), "mended")
-    mended = aligned.withColumns({field: finite(field) for field in standardize.INTEGER_FIELDS})
+
+    def raw_value(field: str) -> Column:
+        """As in a load, the last of the columns that feed a field counts."""
+        feeders = [name for name in FEEDS if FEEDS[name] == field]
+        entries = F.filter(F.map_entries("raw_values"), lambda entry: entry.key.isin(feeders))
+        return F.try_element_at(entries, F.lit(-1)).value.alias(field)
+
+    raw = dropped.select("file_path", *map(raw_value, TRIP_FIELDS.names))
+    finite_values = {field: finite(field) for field in standardize.INTEGER_FIELDS}
+    mended = standardize.align(raw, "mended").withColumns(finite_values)
     return standardize.bronze_rows(standardize.convert(mended))
+
+
+def mended_files_of(bronze: Table) -> Table:
+    """The record of which files of the quarantine have been mended, and in which run."""
+    return bronze.beside("mended", Layout(schema_of(file_name=STRING, run=STRING)))
+
+
+def load_mended(bronze: Table) -> DataFrame:
+    """Append what can be saved from the quarantine to ``bronze``, and return the rows appended.
+
+    The quarantine stays as it is, and each of its files is mended once. A run first records its
+    files, so that after a stop the next one completes the same work.
+    """
+    record = mended_files_of(bronze)
+    finished = record.location / "_finished"
+    run = f"mend-{len(finished.children()) + 1}"
+    if not quarantine_of(bronze).exists():
+        return no_rows(bronze.spark, BRONZE)
+    dropped = quarantine_of(bronze).read_with_partition().select("*", "_metadata.file_name")
+    files = dropped.select("file_name").subtract(record.read_or_empty().select("file_name"))
+    record.append_once(files.withColumn("run", F.lit(run)), run)
+    rows = mend(dropped.join(record.read().where(F.col("run") == run), "file_name", "left_semi"))
+    bronze.append_once(rows, run)
+    (finished / run).touch()
+    return rows

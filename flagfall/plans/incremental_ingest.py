@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.plans.ingest import FILE_REPORT, file_reports_of, read_files
-from flagfall.schemas import LONG, STRING, extended, schema_of
+from flagfall.schemas import LONG, SLICE, STRING, extended, schema_of
 from flagfall.sources.landing import ALL_PARQUET_FILES, LandingFolder
 from flagfall.sources.storage import Location
 from flagfall.sources.tables import Layout, Table
@@ -27,6 +27,19 @@ def ledger_of(bronze: Table) -> Table:
     return bronze.beside("ledger", Layout(extended(FILE_REPORT, load_no=LONG)))
 
 
+def reconciled_ledger(bronze: Table) -> DataFrame:
+    """The ledger of a bronze table that only numbered loads have fed, checked against that table.
+
+    Raises ``ValueError`` if any slice has more or fewer stored rows than its files were to give.
+    """
+    ledger = ledger_of(bronze).read()
+    stored = bronze.read().select(*SLICE, F.lit(1).alias("surplus"))
+    balance = stored.union(ledger.select(*SLICE, -F.col("rows_loaded"))).groupBy(*SLICE)
+    if wrong := balance.agg(F.sum("surplus").alias("surplus")).where("surplus != 0").take(3):
+        raise ValueError(f"{bronze.location.path} does not hold what its ledger says: {wrong}")
+    return ledger
+
+
 def _progress(bronze: Table, step: str) -> Location:
     """A folder with one entry, named by its number, per load that has reached a step."""
     return ledger_of(bronze).location / "_loads" / step

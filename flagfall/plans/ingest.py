@@ -55,12 +55,11 @@ def _worth_opening(files: DataFrame) -> DataFrame:
     return with_slice(files.where(is_parquet("file_path") & has_slice("file_path")))
 
 
-def _report(files: DataFrame, inspected: DataFrame) -> DataFrame:
-    """One row of ``FILE_REPORT`` per file."""
-    rows = F.coalesce("stands_for", F.lit(1))
+def _report(files: DataFrame, decoded: DataFrame, rows: Column, is_loadable: Column) -> DataFrame:
+    """One row of ``FILE_REPORT`` per file. Each decoded row stands for ``rows`` rows."""
     # The error is a key at first: as a text aggregate it would make Spark sort all rows.
-    contents = inspected.groupBy("file_path", "error").agg(
-        F.sum(rows).alias("rows"), sum_if(standardize.is_loadable(), rows).alias("loadable")
+    contents = decoded.groupBy("file_path", "error").agg(
+        F.sum(rows).alias("rows"), sum_if(is_loadable, rows).alias("loadable")
     )
     status = (
         F.when(~is_parquet("file_path"), "ignored")
@@ -89,7 +88,8 @@ def _report(files: DataFrame, inspected: DataFrame) -> DataFrame:
 def audit_objects(objects: DataFrame) -> DataFrame:
     """Report what a load would do with each object of a landing snapshot, loading nothing."""
     files = objects.select("file_path", F.length("content").cast("long").alias("size"))
-    return _report(files, inspect_objects(_worth_opening(objects)))
+    inspected, rows = inspect_objects(_worth_opening(objects)), F.coalesce("stands_for", F.lit(1))
+    return _report(files, inspected, rows, standardize.is_loadable())
 
 
 @dataclass(frozen=True)
@@ -104,7 +104,7 @@ class Load:
         """Append the trips to bronze and account for the rest, once per ``token``."""
         run_together(
             bronze.spark,
-            lambda: bronze.append_once(self.trips, token, Regroup.BY_BYTES),
+            lambda: bronze.append_once(self.trips, token),
             lambda: self.account(bronze, token),
         )
 
@@ -130,25 +130,15 @@ def read_files(landing: LandingFolder, files: DataFrame) -> Load:
     """Read the listed files. ``files`` should be a stored listing.
 
     A file counts only if all of it is readable, which is known only after every task that shares
-    it has finished. So a first pass checks and counts, and the sound files are then decoded again.
-    That is cheaper than setting all rows aside in between, and takes no scratch space.
+    it has finished. So the files are decoded once into scratch space, and the rows of the sound
+    ones are taken from there. What happens to a file after that no longer affects the load.
     """
-    tasks = landing.tasks_for(files)
-    inspected = landing.decode(_worth_opening(files), tasks, inspect=True)
-    report = staged(_report(files, inspected), "file-report")
-    changed = F.concat(F.lit("a file changed while it was being loaded: "), "file_path")
-
-    def converted(count: str, inspect: bool) -> DataFrame:
-        decoded = landing.decode(report.where(F.col(count) > 0), tasks, inspect)
-        origin = {"source_table": F.lit("landing"), "raw_values": standardize.unparsed_fields()}
-        still_sound = F.when(F.isnull("error"), True).otherwise(F.raise_error(changed))
-        return standardize.convert(decoded.where(still_sound).withColumns(origin))
-
-    return Load(
-        standardize.bronze_rows(converted("rows_loaded", inspect=False)),
-        standardize.dropped_rows(converted("rows_dropped", inspect=True)),
-        report,
-    )
+    origin = {"source_table": F.lit("landing"), "raw_values": standardize.unparsed_fields()}
+    decoded = landing.decode(_worth_opening(files)).withColumns(origin)
+    converted = staged(standardize.convert(decoded, keep=("file_path", "error")), "decoded-rows")
+    report = staged(_report(files, converted, F.lit(1), F.col("loadable")), "file-report")
+    sound = converted.join(report.where("status = 'unreadable'"), "file_path", "left_anti")
+    return Load(standardize.bronze_rows(sound), standardize.dropped_rows(sound), report)
 
 
 def ingest_files(landing: LandingFolder, pattern: str, bronze: Table) -> DataFrame:

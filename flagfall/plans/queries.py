@@ -3,29 +3,31 @@
 A job that stores tables gets a new scratch warehouse, and its result is read back from there.
 """
 
-from datetime import date
-from functools import partial
+from datetime import date, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.functions.numbers import sum_if
+from flagfall.functions.numbers import finite_sum, sum_if
 from flagfall.functions.paths import YEAR_GLOB
 from flagfall.functions.times import pickup_date
 from flagfall.operators import standardize
 from flagfall.plans import acquire, bronze_upkeep, dimensions, facts, ingest, silver, zones
-from flagfall.plans.warehouse import Warehouse, build, extend, refresh
-from flagfall.quality.layers import reconcile_layers
+from flagfall.plans.restate import restate
+from flagfall.plans.warehouse import Warehouse, build, extend, fetch_and_update, refresh
+from flagfall.quality.layers import describe_columns, reconcile_layers, trace_trips
 from flagfall.schemas import SLICE
 from flagfall.session import run_together
 from flagfall.sources import datasets
-from flagfall.sources.landing import ALL_PARQUET_FILES, LandingFolder
+from flagfall.sources.landing import ALL_PARQUET_FILES, LandingFolder, scratch_landing
 from flagfall.sources.publishers import TablePublisher
 from flagfall.sources.scratch import scratch_folder, staged
 from flagfall.sources.tables import Table, scratch_table
 
 # The day on which the acquisition queries make their request.
 REQUEST_DAY = date(2024, 5, 15)
+MONTHLY_RUNS = (date(2024, 3, 15), date(2024, 4, 15), REQUEST_DAY)
 
 
 def _scratch_warehouse(spark: SparkSession) -> Warehouse:
@@ -38,9 +40,15 @@ def _warehouse_with_bronze(spark: SparkSession, sf_dir: str) -> Warehouse:
     return warehouse
 
 
+def _built_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
+    warehouse = _warehouse_with_bronze(spark, sf_dir)
+    build(warehouse, warehouse.bronze, datasets.zone_lookup(spark, sf_dir))
+    return warehouse
+
+
 def _restored_landing(spark: SparkSession, sf_dir: str, below: str = "") -> LandingFolder:
     """The dataset's landing snapshot as files, or only its part ``below`` one folder."""
-    landing = LandingFolder(scratch_folder(spark, "landing"))
+    landing = scratch_landing(spark)
     objects = datasets.landing_objects(spark, sf_dir)
     landing.store_objects(objects.where(F.col("file_path").startswith(below)))
     return landing
@@ -186,11 +194,12 @@ def bronze_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def mend_quarantined_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The bronze rows that can be saved from what a load of the raw tables quarantines."""
-    quarantine = ingest.quarantine_of(_scratch_warehouse(spark).bronze)
+    """Load what can be saved of the raw rows that ingest drops into an empty bronze table."""
+    bronze = _scratch_warehouse(spark).bronze
     converted = standardize.convert(standardize.align_all(datasets.raw_tables(spark, sf_dir)))
-    quarantine.append(standardize.dropped_rows(converted))
-    return bronze_upkeep.mend(quarantine.read())
+    ingest.quarantine_of(bronze).append(standardize.dropped_rows(converted))
+    bronze_upkeep.load_mended(bronze)
+    return bronze.read()
 
 
 def sl_trip_data(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -295,12 +304,84 @@ def refresh_end_to_end(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def refresh_incrementally(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Add the raw tables to a built warehouse without a rebuild, and reconcile the layers."""
-    warehouse = _warehouse_with_bronze(spark, sf_dir)
-    build(warehouse, warehouse.bronze, datasets.zone_lookup(spark, sf_dir))
-    raw_tables = datasets.raw_tables(spark, sf_dir)
+    warehouse, raw_tables = _built_warehouse(spark, sf_dir), datasets.raw_tables(spark, sf_dir)
     run_together(
         spark,
         lambda: ingest.ingest_tables(raw_tables, warehouse.bronze),
         lambda: extend(warehouse, standardize.standardize(raw_tables), "raw-tables"),
     )
     return _reconciled(warehouse)
+
+
+def restate_reissued_months(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Let the months in the raw tables replace their editions in all layers, and compare by day."""
+    warehouse = _built_warehouse(spark, sf_dir)
+    _, trips, fact = warehouse.trip_tables()
+    columns = ["trip_id", "pickup_date", "total_amount"]
+    before = staged(fact.read()[columns], "fact-before")
+    restate(warehouse, standardize_trips(spark, sf_dir))
+
+    both = _with_age(before, fact.read()[columns])
+    days = both.select("trip_id", "pickup_date").distinct()
+    metrics = warehouse.table("trip_metrics").read().join(days, "trip_id")
+    others = trips.read().select(pickup_date(), F.lit(True).alias("is_silver"))
+    others = others.union(metrics.select("pickup_date", F.lit(False)))
+    is_after, is_silver, total = F.col("is_after"), F.col("is_silver"), F.col("total_amount")
+    return (
+        both.unionByName(others, allowMissingColumns=True)
+        .groupBy("pickup_date")
+        .agg(
+            F.count_if(~is_after).alias("trips_before"),
+            F.count_if(is_after).alias("trips_after"),
+            finite_sum(F.when(~is_after, total)).alias("revenue_before"),
+            finite_sum(F.when(is_after, total)).alias("revenue_after"),
+            F.count_if(is_silver).alias("silver_rows"),
+            F.count_if(~is_silver).alias("metrics_rows"),
+        )
+    )
+
+
+def acquire_to_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the monthly job three times from nothing, and count every layer after each run."""
+    warehouse, landing = _scratch_warehouse(spark), scratch_landing(spark)
+    publisher, lookup = _publisher(spark, sf_dir), datasets.zone_lookup(spark, sf_dir)
+    counts = ("rows_landed", "bronze_rows", "silver_rows", "fact_rows")
+
+    def run(today: date) -> DataFrame:
+        landed = fetch_and_update(warehouse, landing, publisher, acquire.Request(today), lookup)
+        summary = (
+            landed.unionByName(_reconciled(warehouse), allowMissingColumns=True)
+            .withColumn("run_date", F.lit(today.isoformat()).cast("date"))
+            .groupBy("run_date", "taxi_type")
+            .agg(
+                F.count_if(F.col("status") == "landed").alias("months_landed"),
+                *[F.zeroifnull(F.sum(name)).alias(name) for name in counts],
+                F.sum("revenue").alias("revenue"),
+            )
+        )
+        return staged(summary, "run-summary")
+
+    return reduce(DataFrame.union, map(run, MONTHLY_RUNS))
+
+
+def pickup_range_trace(
+    spark: SparkSession,
+    sf_dir: str,
+    start: datetime = datetime(2023, 12, 29, 18),
+    end: datetime = datetime(2024, 1, 2, 6),
+) -> DataFrame:
+    """Store bronze and silver, and follow each trip of a pickup range from one to the other."""
+    warehouse = _warehouse_with_bronze(spark, sf_dir)
+    build(warehouse, warehouse.bronze, warehouse.zone_lookup, only="silver")
+    bronze, trips, _ = warehouse.trip_tables()
+    return trace_trips(bronze.read_pickups(start, end), trips.read_pickups(start, end))
+
+
+def warehouse_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish all tables for SQL, refresh them, and describe each column as SQL then sees it."""
+    warehouse = _built_warehouse(spark, sf_dir)
+    warehouse.publish()
+    refresh(warehouse, datasets.raw_tables(spark, sf_dir), datasets.zone_lookup(spark, sf_dir))
+    tables = warehouse.tables().items()
+    described = [describe_columns(spark, name, table.layout.schema.names) for name, table in tables]
+    return reduce(DataFrame.union, described)

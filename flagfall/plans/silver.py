@@ -42,7 +42,7 @@ def trips_by_day(bronze: DataFrame) -> DataFrame:
 
     Shuffling before the trip id is added halves the bytes, as a hash does not compress.
     """
-    return regrouped(bronze, pickup_date()).where(is_trip())
+    return regrouped(bronze.where(is_trip()), pickup_date())
 
 
 def store_silver(silver: Table, bronze: DataFrame) -> None:
@@ -67,29 +67,31 @@ def one_version_per_trip(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFra
 def already_stored(silver: Table, trips: DataFrame) -> DataFrame:
     """The id and pickup of the ``trips`` that silver holds. ``trips`` should have each id once.
 
-    All versions of a trip share their pickup day, so only those days are read. Persist or stage
-    the result, and joins to it shuffle nothing while it is small.
+    All versions of a trip share their pickup day and zone, so only those are read. Persist or
+    stage the result, and joins to it shuffle nothing while it is small.
     """
-    stored = silver.read_partitions(silver.partitions_of(trips))
+    stored = silver.read_around(trips)
     return stored.select("trip_id", "pickup_datetime").join(trips, "trip_id", "left_semi")
 
 
 def merge_batch(silver: Table, bronze_batch: DataFrame) -> None:
     """Upsert one batch by ``trip_id``. Applying it again changes nothing.
 
-    Only days on which a stored trip is replaced are rewritten. Other days merely gain a file, so
-    a few late trips do not cost a rewrite of every earlier day that they fall on.
+    Only days on which a stored trip is replaced are rewritten, without shuffling the rows that they
+    keep. Other days merely gain a file, so a few late trips do not cost a rewrite of every earlier
+    day that they fall on.
     """
+    silver.recover()
     with persisted(one_version_per_trip(bronze_batch, keep=BATCH)) as rows:
         replaced = staged(already_stored(silver, rows), "amended-trips")
         amended = silver.partitions_of(replaced)
         on_amended_day = silver.falls_into(amended)
-        replacing, adding = rows.where(on_amended_day), rows.where(~on_amended_day)
+        replacing = regrouped(rows.where(on_amended_day), pickup_date(), Regroup.BY_BYTES)
         kept = silver.read_partitions(amended).join(replaced, "trip_id", "left_anti")
         run_together(
             silver.spark,
-            lambda: silver.replace_partitions(kept.unionByName(replacing), Regroup.BY_BYTES),
-            lambda: silver.append(adding, Regroup.BY_BYTES),
+            lambda: silver.replace_partitions(kept.unionByName(replacing), Regroup.NEVER),
+            lambda: silver.append(rows.where(~on_amended_day), Regroup.BY_BYTES),
         )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flagfall.operators.regroup import Regroup
 from flagfall.plans import facts
+from flagfall.plans.acquire import Request, land
 from flagfall.plans.incremental_ingest import IncrementalIngest, has_stopped_load
 from flagfall.plans.ingest import ingest_tables
 from flagfall.plans.recipes import RECIPES, STAGES, Recipe
@@ -19,6 +20,7 @@ from flagfall.plans.zones import LOOKUP_LAYOUT
 from flagfall.session import run_together
 from flagfall.sources.datasets import BRONZE_TABLE, WAREHOUSE_PATHS, ZONE_TABLE
 from flagfall.sources.landing import LandingFolder
+from flagfall.sources.publishers import Publisher
 from flagfall.sources.scratch import staged
 from flagfall.sources.storage import Location
 from flagfall.sources.tables import BRONZE_LAYOUT, Table
@@ -28,6 +30,9 @@ log = logging.getLogger(__name__)
 # An input of a build: a stored table, or rows from anywhere else.
 Source = Table | DataFrame
 
+# The dimensions that hold whichever codes occur in silver.
+CODE_DIMENSIONS = ("dim_payments", "dim_rate_types")
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -52,12 +57,46 @@ class Warehouse:
         """Bronze, silver and the fact: the tables that are partitioned by pickup day."""
         return self.bronze, self.table("sl_trip_data"), self.table("fct_trip")
 
-    def create_views(self) -> None:
-        """Let ``spark.sql`` find each stored table under its name, with the files it has now."""
-        inputs = {BRONZE_TABLE: self.bronze, ZONE_TABLE: self.zone_lookup}
-        for name, table in (inputs | {name: self.table(name) for name in RECIPES}).items():
+    def tables(self) -> dict[str, Table]:
+        """Bronze and every table derived from it, by ``layer.name``."""
+        derived = {f"{each.layer}.{name}": self.table(name) for name, each in RECIPES.items()}
+        return {f"bronze.{BRONZE_TABLE}": self.bronze} | derived
+
+    def recover(self) -> None:
+        """Finish the replacements that a stopped job has left."""
+        for table in (*self.tables().values(), self.zone_lookup):
+            table.recover()
+
+    def unbuilt(self) -> list[str]:
+        """The silver and gold tables that were never completed."""
+        return [name for name in RECIPES if not self.table(name).is_complete()]
+
+    def require_built(self) -> None:
+        """Prepare for a job that changes the built tables, or refuse it if any is missing."""
+        self.recover()
+        if unbuilt := self.unbuilt():
+            raise WarehouseError(f"build the warehouse first; it lacks {', '.join(unbuilt)}")
+
+    def publish(self) -> None:
+        """Let SQL find each stored table as ``layer.name``, and in this session also as ``name``.
+
+        The names are views of the tables' folders, so every query sees the current files. Tables
+        stored by day show ``pickup_date``; a filter on it spares reading other days.
+        """
+        spark = self.root.spark
+        for name, table in (self.tables() | {f"seeds.{ZONE_TABLE}": self.zone_lookup}).items():
             if table.exists():
-                table.read().createOrReplaceTempView(name)
+                layer, short_name = name.split(".")
+                home = (self.root / "_catalog" / layer).qualified.replace("'", r"\'")
+                folder = table.location.qualified.replace("`", "``")
+                columns = ", ".join(
+                    f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}"
+                    for field in table.layout.stored_schema
+                )
+                rows = f"SELECT {columns} FROM parquet.`{folder}`"
+                spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{home}'")
+                spark.sql(f"CREATE OR REPLACE VIEW {name} AS {rows}")
+                spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {short_name} AS {rows}")
 
     def inventory(self) -> DataFrame:
         """``table_name``, ``layer`` and stored ``row_count`` of every silver and gold table."""
@@ -133,8 +172,8 @@ def build(
 ) -> dict[str, int]:
     """Replace all tables, or ``only`` one layer or one table, each from its stored parents.
 
-    A table that fails holds up only those that depend on it. A table counts as finished once its
-    write has returned, so a half-written one is always written again on resuming.
+    Each table keeps its old rows until its replacement is complete. A table that fails holds up
+    only those that depend on it, and nothing is built on a parent that was never completed.
     Returns the tables of this build, each with the attempt that finished it.
     """
     selected = {name for name, recipe in RECIPES.items() if only in (None, recipe.layer, name)}
@@ -142,6 +181,10 @@ def build(
         raise ValueError(f"{only!r} is neither a layer nor a table")
     if isinstance(bronze, Table) and has_stopped_load(bronze):
         raise WarehouseError(f"a load into {bronze.location.path} was stopped; run it again first")
+    warehouse.recover()
+    parents = {parent for name in selected for parent in RECIPES[name].parents if parent in RECIPES}
+    if lacking := [name for name in parents - selected if not warehouse.table(name).is_complete()]:
+        raise WarehouseError(f"build {', '.join(sorted(lacking))} first")
     build_id = build_id or uuid.uuid4().hex
     journal = warehouse.journal(build_id)
     unbuilt = selected - set(journal.finished())
@@ -184,7 +227,7 @@ def extend(warehouse: Warehouse, new_bronze_rows: DataFrame, token: str) -> None
     dates, hours = (warehouse.table(name).read() for name in ("dim_date", "dim_time"))
     fact = facts.trip_fact(trips, dates, hours)
     additions = {"sl_trip_data": trips, "fct_trip": fact, "trip_metrics": facts.metrics_of(fact)}
-    for name in ("dim_payments", "dim_rate_types"):
+    for name in CODE_DIMENSIONS:
         additions[name] = RECIPES[name].select(trips).subtract(warehouse.table(name).read())
     appends = [
         partial(warehouse.table(name).append_once, rows, token, Regroup.NEVER)
@@ -198,6 +241,26 @@ def load_new_files(warehouse: Warehouse, landing: LandingFolder) -> DataFrame:
 
     After a failure, running this again completes the stopped load.
     """
-    if unbuilt := [name for name in RECIPES if not warehouse.table(name).exists()]:
-        raise WarehouseError(f"build the warehouse first; it lacks {', '.join(unbuilt)}")
+    warehouse.require_built()
     return IncrementalIngest(landing, warehouse.bronze, downstream=partial(extend, warehouse)).run()
+
+
+def fetch_and_update(
+    warehouse: Warehouse,
+    landing: LandingFolder,
+    publisher: Publisher,
+    request: Request,
+    zone_lookup: Source,
+) -> DataFrame:
+    """The whole monthly job: land the missing files, and carry each new one through all layers.
+
+    A warehouse that was never built is built first. Returns the report of :func:`land`.
+    """
+    report = land(request, publisher, landing)
+    warehouse.recover()
+    if not warehouse.bronze.exists():
+        warehouse.bronze.overwrite(warehouse.bronze.read_or_empty(), Regroup.NEVER)
+    only = None if warehouse.unbuilt() else "dim_locations"
+    build(warehouse, warehouse.bronze, zone_lookup, only)
+    load_new_files(warehouse, landing)
+    return report

@@ -55,7 +55,7 @@ def merge_zones(lines: DataFrame, dimension: Table) -> DataFrame:
     updates = location_dimension(latest).select("location_id", attributes.alias("new"))
     old, new = F.col("old"), F.col("new")
     outcome = F.when(old.isNull(), "inserted").when(old != new, "updated").otherwise("unchanged")
-    # Staged first, because overwriting a table begins by discarding the files it is read from.
+    # Staged, so that the result can still be read once the old dimension is gone.
     merged = staged(
         stored.join(updates, "location_id", "full")
         .withColumn("final", F.coalesce(new, old))

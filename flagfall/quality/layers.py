@@ -1,12 +1,12 @@
 """Checks of what happens between the layers: rejected rows, keys, foreign keys and row counts."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.functions.keys import surrogate_key, trip_key_parts
+from flagfall.functions.keys import surrogate_key, trip_id, trip_key_parts
 from flagfall.functions.numbers import finite_sum, share_within, sum_if
 from flagfall.functions.rules import validity_rules
 from flagfall.functions.times import pickup_date
@@ -77,7 +77,7 @@ def _labelled(fact_column: str, key: str) -> list[Column]:
     return [F.lit(fact_column).alias("fact_column"), F.col(key).cast("string").alias("value")]
 
 
-def _count_key_values(fact: DataFrame) -> DataFrame:
+def count_key_values(fact: DataFrame) -> DataFrame:
     """The ``count`` of each ``value`` in each ``fact_column`` that is a foreign key."""
     cells = [F.when(F.grouping(key) == 0, F.struct(*_labelled(key, key))) for key in FOREIGN_KEYS]
     return (
@@ -89,10 +89,10 @@ def _count_key_values(fact: DataFrame) -> DataFrame:
     )
 
 
-def check_foreign_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+def check_foreign_keys(counts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Per foreign key of the fact, its null rows and the rows and values its dimension lacks.
 
-    The fact is read once and reduced to counts per value before anything is joined. Keys are
+    The fact is given as its :func:`count_key_values`, so none of its rows is joined. Keys are
     compared as text, as the fact holds a fleet's name where the dimension has a number.
     """
     keys = [
@@ -102,9 +102,8 @@ def check_foreign_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) ->
     names = F.explode(F.lit(list(FOREIGN_KEYS))).alias("fact_column")
     orphan = F.col("value").isNotNull() & F.col("known").isNull()
     return (
-        _count_key_values(fact)
-        .join(reduce(DataFrame.union, keys).distinct(), ["fact_column", "value"], "left")
-        .unionByName(fact.sparkSession.range(1).select(names), allowMissingColumns=True)
+        counts.join(reduce(DataFrame.union, keys).distinct(), ["fact_column", "value"], "left")
+        .unionByName(counts.sparkSession.range(1).select(names), allowMissingColumns=True)
         .groupBy("fact_column")
         .agg(
             F.zeroifnull(F.sum("count")).alias("row_count"),
@@ -129,3 +128,35 @@ def reconcile_layers(bronze: DataFrame, silver: DataFrame, fact: DataFrame) -> D
     ]
     revenue = finite_sum("total_amount").alias("revenue")
     return rows.groupBy("taxi_type", "pickup_date").agg(*counts, revenue)
+
+
+def trace_trips(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per trip id, its bronze rows, valid or not, the files they came in, and its silver rows."""
+    trip = ["trip_id", "pickup_datetime"]
+    delivered = bronze.withColumn("trip_id", trip_id()).groupBy(*trip, *SLICE).count()
+    return (
+        delivered.unionByName(silver[trip], allowMissingColumns=True)
+        .groupBy(trip)
+        .agg(
+            F.zeroifnull(F.sum("count")).alias("bronze_rows"),
+            F.count("count").alias("deliveries"),
+            F.count_if(F.isnull("count")).alias("silver_rows"),
+        )
+    )
+
+
+def describe_columns(spark: SparkSession, name: str, columns: Sequence[str]) -> DataFrame:
+    """The type, rows and nulls of some ``columns`` of the table published as ``layer.name``."""
+    rows, (layer, table) = spark.table(name).select(*columns), name.split(".")
+    described = [
+        F.struct(
+            F.lit(layer).alias("layer"),
+            F.lit(table).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.lit(data_type).alias("data_type"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(column)).alias("null_rows"),
+        )
+        for column, data_type in rows.dtypes
+    ]
+    return rows.agg(F.array(*described).alias("described")).select(F.inline("described"))

@@ -1,6 +1,7 @@
 """The quality checks, each run on a dataset folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flagfall.operators import standardize
 from flagfall.plans import dimensions
@@ -9,6 +10,7 @@ from flagfall.plans.ingest import audit_objects
 from flagfall.plans.views import trips_in, zones_in
 from flagfall.quality import bronze, fares, layers, raw
 from flagfall.sources import datasets
+from flagfall.sources.scratch import staged
 from flagfall.sources.tables import Layout, scratch_table
 
 
@@ -84,15 +86,22 @@ def trip_key_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def star_integrity_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nulls and orphans in each foreign key of the trip fact."""
-    trips = trips_in(spark, sf_dir)
+    fact = fact_from_bronze(datasets.bronze(spark, sf_dir))
+    counts = staged(layers.count_key_values(fact), "key-values")
+
+    def codes(fact_column: str, name: str) -> DataFrame:
+        """The codes that occur in silver, without reading the trips again."""
+        of_column = counts.where(F.col("fact_column") == fact_column)
+        return of_column.select(F.col("value").try_cast("long").alias(name))
+
     return layers.check_foreign_keys(
-        fact_from_bronze(datasets.bronze(spark, sf_dir)),
+        counts,
         {
             "dim_date": dimensions.date_dimension(spark),
             "dim_time": dimensions.time_dimension(spark),
             "dim_locations": zones_in(spark, sf_dir),
-            "dim_payments": dimensions.payment_dimension(trips),
-            "dim_rate_types": dimensions.rate_dimension(trips),
+            "dim_payments": dimensions.payment_dimension(codes("payment_id", "payment_type")),
+            "dim_rate_types": dimensions.rate_dimension(codes("rate_code_id", "rate_code_id")),
             "dim_taxi_types": dimensions.taxi_type_dimension(spark),
         },
     )

@@ -1,10 +1,11 @@
 """The Spark session for command-line runs, and helpers for working with any session."""
 
+import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
+from weakref import WeakSet
 
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -21,24 +22,42 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_TUNING = {
+    # Otherwise a megabyte of rows goes to one task, even if they make hundreds of files.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    # Otherwise every shuffle partition is cached apart, however few rows it has.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Streams keep every key for ever, which the default store would do on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_tuning, _tuned_sessions = threading.Lock(), WeakSet()
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults, overridden by ``settings``."""
     conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
-
-
-@contextmanager
-def unless_set(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    """Use a tuning setting within a block, unless the session has a value of its own."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        spark.conf.unset(key)
+    return tuned(SparkSession.builder.appName(name).config(conf=conf).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """The session, with the tuning for tables and streams wherever it has no value of its own.
+
+    The settings are made once and stay, so jobs in parallel threads all see the same ones.
+    """
+    with _tuning:
+        if spark not in _tuned_sessions:
+            # Left to itself, Spark lists a table with one task per folder. One per core is faster.
+            listing_tasks = max(spark.sparkContext.defaultParallelism, 8)
+            listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+            for key, value in (_TUNING | listing).items():
+                if spark.conf.get(key, None) is None:
+                    spark.conf.set(key, value)
+            _tuned_sessions.add(spark)
+    return spark
 
 
 def compiled_apart(rows: DataFrame) -> DataFrame:

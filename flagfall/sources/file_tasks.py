@@ -17,7 +17,7 @@ from functools import reduce
 from http.client import HTTPException
 from itertools import islice
 from urllib.error import HTTPError, URLError
-from urllib.parse import quote
+from urllib.parse import quote, unquote, urlsplit
 from urllib.request import urlopen
 
 import pyarrow as pa
@@ -31,12 +31,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
-# Downloads wait in this subfolder of the landing folder until they are complete.
-DOWNLOADS = "_downloads"
+# Arrow's file systems by URI scheme.
+_FILE_SYSTEMS = {
+    "file": "LocalFileSystem",
+    "gs": "GcsFileSystem",
+    "hdfs": "HadoopFileSystem",
+    "s3": "S3FileSystem",
+}
 
 # What Arrow raises for bytes that are not sound Parquet.
 _CORRUPT = (pa.ArrowInvalid, pa.ArrowNotImplementedError, pa.ArrowIndexError, OSError, UnicodeError)
 
+_NEEDS_PREFIX = re.compile(r"(%[+=])*\.{0,2}")
+
 _ENTRIES_PER_BATCH = 10_000
 
 _ENTRIES = pa.schema({"file_path": pa.string(), "is_folder": pa.bool_(), "size": pa.int64()})
@@ -53,9 +60,39 @@ _COLUMNS = pa.schema(
 )
 
 
-def _open_root(root_uri: str) -> tuple[fs.FileSystem, str]:
-    # Hadoop calls its S3 connector s3a, and Arrow calls its own s3.
-    return fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", root_uri))
+@dataclass(frozen=True, repr=False)
+class Store:
+    """A folder as tasks reach it. ``options`` are arguments of Arrow's file system for ``uri``."""
+
+    uri: str
+    options: Mapping[str, object]
+
+    def open(self) -> tuple[fs.FileSystem, str]:
+        """The file system, and the folder's path in it."""
+        # Hadoop calls its S3 connector s3a, and Arrow calls its own s3.
+        uri = re.sub(r"^s3a:", "s3:", self.uri)
+        if not self.options:
+            return fs.FileSystem.from_uri(uri)
+        scheme, authority, path, *_ = urlsplit(uri)
+        bucket = authority if scheme in ("s3", "gs") else ""
+        return getattr(fs, _FILE_SYSTEMS[scheme])(**self.options), bucket + unquote(path)
+
+
+def _stored_path(root: str, path: str) -> str:
+    """Where an object lies. Object stores allow empty, ``.`` and ``..`` segments, as in folder
+    markers and leading slashes. File systems do not, so those get a prefix: one for folders and
+    another for files."""
+
+    def escaped(segment: str, prefix: str) -> str:
+        return prefix + segment if _NEEDS_PREFIX.fullmatch(segment) else segment
+
+    *folders, name = path.split("/")
+    return posixpath.join(root, *[escaped(each, "%+") for each in folders], escaped(name, "%="))
+
+
+def _object_path(root: str, stored: str) -> str:
+    segments = posixpath.relpath(stored, root).split("/")
+    return "/".join(each[2:] if _NEEDS_PREFIX.fullmatch(each) else each for each in segments)
 
 
 def _records(batches: Batches) -> Iterator[dict]:
@@ -63,18 +100,21 @@ def _records(batches: Batches) -> Iterator[dict]:
         yield from batch.to_pylist()
 
 
-def expand_folders(root_uri: str, recursive: bool, entries: Batches) -> Batches:
-    """Replace each folder by what it holds, and pass files through."""
-    files, root = _open_root(root_uri)
+def expand_folders(store: Store, recursive: bool, entries: Batches) -> Batches:
+    """Replace each folder by what it holds, and pass files through.
+
+    The path of a folder ends in a slash, or is empty for the root.
+    """
+    files, root = store.open()
 
     def expanded() -> Iterator[dict]:
         for entry in _records(entries):
-            folder = posixpath.join(root, entry["file_path"])
+            folder = posixpath.dirname(_stored_path(root, entry["file_path"]))
             if not entry["is_folder"]:
                 yield entry
             elif files.get_file_info(folder).type == fs.FileType.Directory:
                 for info in files.get_file_info(fs.FileSelector(folder, recursive=recursive)):
-                    path = posixpath.relpath(info.path, root)
+                    path = _object_path(root, info.path) + ("" if info.is_file else "/")
                     yield {"file_path": path, "is_folder": not info.is_file, "size": info.size}
 
     found = expanded()
@@ -83,17 +123,15 @@ def expand_folders(root_uri: str, recursive: bool, entries: Batches) -> Batches:
 
 
 def _make_room(files: fs.FileSystem, root: str, path: str) -> str:
-    """Create the folders of a relative path, and return the full path."""
-    if path.startswith("/") or ".." in path.split("/"):
-        raise ValueError(f"path leaves the landing folder: {path}")
-    target = posixpath.join(root, path)
+    """Create the folders of an object, and return where it is to lie."""
+    target = _stored_path(root, path)
     files.create_dir(posixpath.dirname(target))
     return target
 
 
-def store_objects(root_uri: str, objects: Batches) -> Batches:
+def store_objects(store: Store, objects: Batches) -> Batches:
     """Write each object's ``content`` to its ``file_path``. A retry writes the same bytes."""
-    files, root = _open_root(root_uri)
+    files, root = store.open()
     for batch in objects:
         for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
             with files.open_output_stream(_make_room(files, root, path), None) as stream:
@@ -107,12 +145,14 @@ def _is_not_found(error: Exception) -> bool:
     return isinstance(error, URLError) and isinstance(error.reason, FileNotFoundError)
 
 
-def download_files(root_uri: str, base_url: str, timeout: float, wanted: Batches) -> Batches:
-    """Fetch each ``file_name`` into its ``folder``, where it appears only once it is whole."""
-    files, root = _open_root(root_uri)
+def download_files(
+    store: Store, drafts: Store, base_url: str, timeout: float, wanted: Batches
+) -> Batches:
+    """Fetch each ``file_name`` into ``drafts``, and move it to its ``folder`` once it is whole."""
+    (files, root), (_, waiting) = store.open(), drafts.open()
     for each in _records(wanted):
         outcome = {"folder": each["folder"], "status": "landed", "rows_landed": 0}
-        unfinished = _make_room(files, root, f"{DOWNLOADS}/{uuid.uuid4().hex}")
+        unfinished = _make_room(files, waiting, uuid.uuid4().hex)
         copy = files.open_output_stream(unfinished)
         try:
             with copy, urlopen(f"{base_url}/{quote(each['file_name'])}", timeout=timeout) as source:
@@ -198,8 +238,8 @@ class Decoder:
     What the input says about a file, such as its path, is repeated in each of its rows. A file
     that cannot be decoded yields one row with an ``error``, perhaps after other rows.
 
-    With ``inspect``, columns that feed nothing are read too, to find damage in them. Only rows
-    with a text or an infinity are then passed on, and one empty row ``stands_for`` the others.
+    Columns that feed nothing are read too, to find damage in them. With ``inspect``, only rows
+    with a text or an infinity are passed on, and one empty row ``stands_for`` the others.
     """
 
     schema: pa.Schema
@@ -208,13 +248,13 @@ class Decoder:
     batch_rows: int
     inspect: bool
 
-    def read_parts(self, root_uri: str, parts: Batches) -> Batches:
-        """Decode stored files. Each input row asks for share ``part`` of ``parts`` of a file."""
-        files, root = _open_root(root_uri)
+    def read_parts(self, store: Store, parts: Batches) -> Batches:
+        """Decode stored files. The ``parts`` of a file take turns by row group."""
+        files, root = store.open()
 
         def decoded() -> Batches:
             for each in _records(parts):
-                with files.open_input_file(posixpath.join(root, each["file_path"])) as file:
+                with files.open_input_file(_stored_path(root, each["file_path"])) as file:
                     yield from self._decode(each, _StoredFile(file), each["part"], each["parts"])
 
         return self._regrouped(decoded())
@@ -232,8 +272,8 @@ class Decoder:
             file = _open_parquet(source)
             names = file.schema_arrow.names
             feeders = {self.feeds[name]: name for name in names if name in self.feeds}
-            wanted = None if self.inspect else list(feeders.values())
-            for raw in self._share(file, wanted, part, parts):
+            own_groups = range(part, file.num_row_groups, parts)
+            for raw in file.iter_batches(self.batch_rows, own_groups, use_threads=False):
                 columns = self._aligned(raw, feeders)
                 if self.inspect and columns.keys().isdisjoint(self.text_columns.values()):
                     yield from self._condensed(about, raw.num_rows, columns)
@@ -242,14 +282,6 @@ class Decoder:
         except _CORRUPT as error:
             yield self._batch(about | {"error": ascii(error)}, 1, {})
 
-    def _share(self, file: pq.ParquetFile, columns: list | None, part: int, parts: int) -> Batches:
-        """Parts take turns by row group. Parts that get the same group take turns by batch."""
-        groups = max(file.num_row_groups, 1)
-        turn, first_group = divmod(part, groups)
-        own_groups = range(first_group, file.num_row_groups, parts)
-        batches = file.iter_batches(self.batch_rows, own_groups, columns, use_threads=False)
-        return islice(batches, turn, None, len(range(first_group, parts, groups)))
-
     def _condensed(self, about: dict, rows: int, columns: dict[str, pa.Array]) -> Batches:
         tests = [pc.is_inf(each) for each in columns.values() if pa.types.is_floating(each.type)]
         infinite = reduce(pc.or_kleene, tests, pa.repeat(False, rows))

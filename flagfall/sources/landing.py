@@ -5,12 +5,12 @@ File lists are DataFrames throughout: tasks list the folders, and tasks open the
 
 import math
 import re
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from functools import partial
 from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -19,7 +19,9 @@ from flagfall.operators.standardize import ALIGNED_FIELDS, TEXT_COLUMNS, parse_t
 from flagfall.schemas import BOOLEAN, FEEDS, LONG, SLICE, STRING, extended, schema_of
 from flagfall.session import compiled_apart
 from flagfall.sources import file_tasks
+from flagfall.sources.scratch import scratch_folder
 from flagfall.sources.storage import Location
+from flagfall.sources.swap import Swap
 
 ALL_FILES = "**"
 ALL_PARQUET_FILES = "**.parquet"
@@ -27,9 +29,8 @@ ALL_PARQUET_FILES = "**.parquet"
 # A task holds at most about this many decoded rows in memory.
 BATCH_ROWS = 50_000
 
-# Files with more bytes or more batches than this are shared between tasks.
+# Larger files are shared between tasks.
 PART_BYTES = 64 * 2**20
-PART_BATCHES = 8
 
 # Opening a file costs a task about as much as decoding this many bytes.
 _OPEN_COST_BYTES = 64 * 2**10
@@ -37,8 +38,14 @@ _OPEN_COST_BYTES = 64 * 2**10
 # Folders down to the months are listed level by level, to spread the listing over many tasks.
 _MONTH_DEPTH = len(SLICE)
 
-# Such folders hold what a Spark job or a download has not finished writing.
-_UNFINISHED = rf"(^|/)(_temporary|\.spark-staging-[^/]*|{file_tasks.DOWNLOADS})/"
+# Hadoop's settings for S3, and the options of Arrow's S3 file system that mean the same.
+_S3_SETTINGS = {
+    "fs.s3a.endpoint": "endpoint_override",
+    "fs.s3a.endpoint.region": "region",
+    "fs.s3a.access.key": "access_key",
+    "fs.s3a.secret.key": "secret_key",
+    "fs.s3a.session.token": "session_token",
+}
 
 _SLICE_TYPES = {"taxi_type": STRING, "year": LONG, "month": LONG}
 
@@ -73,11 +80,15 @@ def _glob_to_regex(pattern: str) -> str:
 
 
 def _spread(objects: DataFrame) -> DataFrame:
-    """Give every core work. A snapshot large enough to do so by itself is not shuffled."""
-    cores = objects.sparkSession.sparkContext.defaultParallelism
-    if objects.rdd.getNumPartitions() > cores:
-        return objects
-    return objects.repartition(cores, "file_path")
+    """Give every task an even share of the objects' bytes."""
+    return objects.hint("rebalance", "file_path")
+
+
+def storage_options_of(spark: SparkSession, uri: str) -> dict[str, str]:
+    """The endpoint and credentials that the session has for ``uri``, as options for Arrow."""
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    known = _S3_SETTINGS if uri.startswith(("s3:", "s3a:")) else {}
+    return {option: value for key, option in known.items() if (value := settings.get(key))}
 
 
 def inspect_objects(objects: DataFrame) -> DataFrame:
@@ -96,11 +107,29 @@ def describe_objects(objects: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """A landing folder. Every ``file_path``, ``folder`` and pattern is relative to it."""
+    """A landing folder. Every ``file_path``, ``folder`` and pattern is relative to it.
+
+    Everything in it counts as landed; unfinished writes and downloads wait beside it. Tasks reach
+    it with the session's S3 settings and with ``storage_options``, the arguments of PyArrow's file
+    system for its scheme.
+    """
 
     location: Location
     batch_rows: int = BATCH_ROWS
     part_bytes: int = PART_BYTES
+    storage_options: Mapping[str, object] = field(default_factory=dict, repr=False)
+
+    @property
+    def swap(self) -> Swap:
+        return Swap(self.location, _MONTH_DEPTH)
+
+    def store(self, folder: Location | None = None) -> file_tasks.Store:
+        """This folder, or another on the same storage, as tasks reach it. Created if missing."""
+        folder = folder or self.location
+        if not folder.exists():
+            folder.make_folder()
+        uri = folder.uri()
+        return file_tasks.Store(uri, storage_options_of(folder.spark, uri) | self.storage_options)
 
     @property
     def _cores(self) -> int:
@@ -116,7 +145,7 @@ class LandingFolder:
             raise FileNotFoundError(f"no landing folder at {self.location.path}")
         fixed = list(takewhile(lambda name: not re.search(r"[*?]", name), pattern.split("/")[:-1]))
         entries = self.location.spark.range(1, numPartitions=1).select(
-            F.lit("/".join(fixed)).alias("file_path"), F.lit(True).alias("is_folder")
+            F.lit("/".join([*fixed, ""])).alias("file_path"), F.lit(True).alias("is_folder")
         )
         for _ in range(len(fixed), _MONTH_DEPTH):
             entries = self._expand(entries, recursive=False).repartition(self._cores, "file_path")
@@ -128,39 +157,31 @@ class LandingFolder:
         return self._files_below(entries.repartition(self._cores, "file_path"))
 
     def _files_below(self, entries: DataFrame) -> DataFrame:
-        is_landed = ~F.col("is_folder") & ~F.col("file_path").rlike(_UNFINISHED)
-        return self._expand(entries, recursive=True).where(is_landed).select("file_path", "size")
+        return self._expand(entries, recursive=True).where("NOT is_folder").drop("is_folder")
 
     def _expand(self, entries: DataFrame, recursive: bool) -> DataFrame:
-        expand = partial(file_tasks.expand_folders, self.location.uri(), recursive)
+        expand = partial(file_tasks.expand_folders, self.store(), recursive)
         return entries.mapInArrow(expand, "file_path string, is_folder boolean, size long")
 
-    def tasks_for(self, files: DataFrame) -> int:
-        """How many tasks should share the decoding of the listed files."""
-        work = files.agg(F.sum(F.col("size") + _OPEN_COST_BYTES)).first()[0] or 0
-        return max(self._cores, math.ceil(work / PART_BYTES))
-
-    def decode(self, files: DataFrame, tasks: int, inspect: bool = False) -> DataFrame:
+    def decode(self, files: DataFrame) -> DataFrame:
         """Decode the listed files, each with its own schema, into rows of ``DECODED``.
 
-        ``files`` has each file's ``file_path``, ``size`` and slice, and ``rows_read`` if known.
-        With ``inspect``, every column is checked for damage, and rows that are certain to load
-        are only counted, in ``stands_for``.
+        ``files`` has each file's ``file_path``, ``size`` and slice. Tasks share a large file by
+        whole row groups, so nothing is decoded twice.
         """
-        full_parts = F.col("size") / self.part_bytes
-        if "rows_read" in files.columns:
-            full_parts = F.greatest(full_parts, F.col("rows_read") / self.batch_rows / PART_BATCHES)
-        read = partial(_decoder(self.batch_rows, inspect).read_parts, self.location.uri())
+        work = files.agg(F.sum(F.col("size") + _OPEN_COST_BYTES)).first()[0] or 0
         parts = (
-            files.withColumn("parts", F.floor(full_parts) + 1)
+            files.withColumn("parts", F.floor(F.col("size") / self.part_bytes) + 1)
             .select(*_about_file(), "parts")
             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .repartition(max(self._cores, math.ceil(work / PART_BYTES)))
         )
-        return _decoded(parts.repartition(tasks), read)
+        decoder = _decoder(self.batch_rows, inspect=False)
+        return _decoded(parts, partial(decoder.read_parts, self.store()))
 
     def store_objects(self, objects: DataFrame) -> None:
-        """Write each row's ``content`` as the file ``file_path``."""
-        store = partial(file_tasks.store_objects, self.location.uri())
+        """Write each row's ``content`` as the object ``file_path``, always within this folder."""
+        store = partial(file_tasks.store_objects, self.store())
         files = _spread(objects.select("file_path", "content"))
         files.mapInArrow(store, "file_path string").write.format("noop").mode("append").save()
 
@@ -169,13 +190,12 @@ class LandingFolder:
 
         With ``replace``, those folders lose what they held. Other folders are never touched.
         """
-        (
-            rows.withColumn("month", padded_month())
-            .write.partitionBy(*SLICE)
-            .mode("overwrite" if replace else "append")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.location.path)
-        )
+        draft = self.swap.new_draft()
+        rows.withColumn("month", padded_month()).write.parquet(draft.path, partitionBy=list(SLICE))
+        if replace:
+            self.swap.replace_entries(draft)
+        else:
+            draft.move_into(self.location, draft.children(_MONTH_DEPTH + 1))
 
     def count_rows(self, folders: list[str]) -> DataFrame:
         """The ``row_count`` of each given month folder, which must hold only sound files."""
@@ -186,3 +206,10 @@ class LandingFolder:
             .groupBy(*SLICE)
             .agg(F.count("*").alias("row_count"))
         )
+
+
+def scratch_landing(spark: SparkSession) -> LandingFolder:
+    """A new, empty landing folder in scratch space, with room beside it for unfinished writes."""
+    location = scratch_folder(spark, "landing") / "files"
+    location.make_folder()
+    return LandingFolder(location)

@@ -43,7 +43,8 @@ class UrlPublisher:
     def deliver(self, wanted: DataFrame, landing: LandingFolder) -> DataFrame:
         download = partial(
             file_tasks.download_files,
-            landing.location.uri(),
+            landing.store(),
+            landing.store(landing.swap.workshop / "downloads"),
             self.base_url.rstrip("/"),
             self.timeout_seconds,
         )

@@ -10,14 +10,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagfall.session import unless_set
+from flagfall.session import tuned
 from flagfall.sources.storage import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Left to itself, Spark caches every shuffle partition apart, however few rows it has.
-_ADAPT_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-
 
 def _shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
@@ -53,8 +50,8 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
 
     The cache is filled at once, so that Spark plans the jobs in the block with its true size.
     """
-    with unless_set(rows.sparkSession, _ADAPT_CACHED_PARTITIONS, True):
-        rows.persist()
+    tuned(rows.sparkSession)
+    rows.persist()
     try:
         rows.count()
         yield rows

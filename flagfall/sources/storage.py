@@ -37,13 +37,35 @@ class Location:
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
+    @property
+    def qualified(self) -> str:
+        """The absolute path with its scheme, as Spark's readers take it."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
+    @property
+    def name(self) -> str:
+        return self._file_system.makeQualified(self._hadoop_path).getName()
+
+    @property
+    def parent(self) -> Location:
+        """The enclosing folder. A root is its own parent."""
+        enclosing = self._file_system.makeQualified(self._hadoop_path).getParent()
+        return self if enclosing is None else Location(self.spark, enclosing.toString())
+
     def uri(self) -> str:
-        """The absolute, percent-encoded URI."""
-        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+        """The absolute, percent-encoded URI of something that exists, with mounts resolved."""
+        return self._file_system.resolvePath(self._hadoop_path).toUri().toASCIIString()
 
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def is_empty_folder(self) -> bool:
+        return len(self._file_system.listStatus(self._hadoop_path)) == 0
+
+    def holds(self, pattern: str) -> bool:
+        """Whether anything matches a glob pattern below this folder."""
+        return bool(self._file_system.globStatus(self._hadoop_path.suffix(f"/{pattern}")))
+
     def children(self, depth: int = 1) -> list[str]:
         """Sorted relative paths of what is visible ``depth`` levels down; none if missing."""
         if not self.exists():
@@ -61,6 +83,13 @@ class Location:
         """Create an empty marker file, with its folders, unless it exists."""
         self._file_system.createNewFile(self._hadoop_path)
 
+    def rename_to(self, target: Location) -> None:
+        """Give this file or folder a new path that is not in use."""
+        if not self._file_system.exists(folder := target._hadoop_path.getParent()):
+            self._file_system.mkdirs(folder)
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
     def move_into(self, target: Location, files: Collection[str]) -> None:
         """Move files, given relative to this folder, to the same paths below ``target``."""
 

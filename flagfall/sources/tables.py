@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +15,11 @@ from pyspark.sql.types import StructType
 from flagfall import schemas
 from flagfall.functions.keys import same_keys
 from flagfall.functions.times import pickup_date
-from flagfall.operators.regroup import Regroup, overloads_a_task, regrouped
-from flagfall.session import unless_set
+from flagfall.operators.regroup import Regroup, buckets_for, regrouped
+from flagfall.session import tuned
 from flagfall.sources.scratch import scratch_folder
 from flagfall.sources.storage import Location
+from flagfall.sources.swap import Swap
 
 # The name under which Spark stores the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -24,13 +28,21 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 SMALL_FILE_BYTES = 8 * 2**20
 
 # Scans are split by bytes, so a file of rows that compress very well must not hold too many.
-MAX_FILE_ROWS = 4_000_000
+MAX_FILE_ROWS = 2_000_000
 
-# Left to itself, Spark starts one task per folder to list a table. One per core is much faster.
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Lies in every table into which a write has been completed.
+COMPLETE_MARK = "_COMPLETE"
+_marking = threading.Lock()
 
-# Left to itself, Spark gives a megabyte of rows to one task, even if they make hundreds of files.
-_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+# Rows that take fewer bytes than this when stored are mostly copies.
+_COPY_BYTES = 4
+
+# On a day with at most this many values of the sort column, only their pages are read.
+_FEW_VALUES = 16
+
+
+class UnfinishedChange(RuntimeError):
+    """A table is in the middle of having its files exchanged."""
 
 
 @dataclass(frozen=True)
@@ -46,6 +58,13 @@ class Layout:
     partition_value: Callable[[], Column] | None = None
     cluster_by: Sequence[str] = ()
 
+    @property
+    def stored_schema(self) -> StructType:
+        """``schema``, followed by the partition column if that is not part of it."""
+        if self.partition_by in (None, *self.schema.names):
+            return self.schema
+        return schemas.extended(self.schema, **{self.partition_by: schemas.DATE})
+
 
 BRONZE_LAYOUT = Layout(schemas.BRONZE, "pickup_date", pickup_date, schemas.SLICE)
 SILVER_LAYOUT = Layout(
@@ -70,19 +89,41 @@ def _partition_names(rows: DataFrame) -> set[str]:
     return {row[0] for row in names.collect()}
 
 
+def _is_fragmented(small_file_bytes: int) -> Column:
+    """Whether a group of files has more small ones than their rows would fill."""
+    is_small = F.col("size") < small_file_bytes
+    return F.count_if(is_small) > buckets_for(F.sum(F.when(is_small, F.col("row_count"))))
+
+
 @dataclass(frozen=True)
 class Table:
-    """A folder of Parquet files that any engine can read. Writing creates it if it is missing."""
+    """A folder of Parquet files that any engine can read. Writing creates it if it is missing.
+
+    Stored rows are only ever replaced through a :class:`Swap`, so they stay readable until their
+    replacement is complete, and a stopped job loses none of them.
+    """
 
     location: Location
     layout: Layout
 
     @property
     def spark(self) -> SparkSession:
-        return self.location.spark
+        return tuned(self.location.spark)
+
+    @cached_property
+    def _swap(self) -> Swap:
+        return Swap(self.location)
 
     def exists(self) -> bool:
-        return self.location.exists()
+        return self.location.exists() or self._swap.is_unfinished()
+
+    def is_complete(self) -> bool:
+        """Whether a write has been completed, so that other tables may be derived from this one."""
+        return (self.location / COMPLETE_MARK).exists() and not self._swap.is_unfinished()
+
+    def recover(self) -> None:
+        """Finish a replacement that was stopped. A job that changes the table calls this first."""
+        self._swap.finish()
 
     def beside(self, suffix: str, layout: Layout) -> Table:
         """A companion table, such as this table's quarantine, stored next to it."""
@@ -90,15 +131,12 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows. Fails if the table was never written."""
-        return self._scan([self.location.path])
-
-    def read_by_day(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The rows of all or of the given partitions, ready to be written by day again.
+        return self.read_with_partition().select(*self.layout.schema.names)
 
-        They are shuffled only if files full of copies would otherwise overload one task.
-        """
-        rows = self.read() if partitions is None else self.read_partitions(partitions)
-        return regrouped(rows, self._partition_value()) if overloads_a_task(rows) else rows
+    def read_with_partition(self) -> DataFrame:
+        """All rows with the partition column, a filter on which spares reading other days."""
+        self._require_settled()
+        return self._open([self.location.path])
 
     def read_or_empty(self) -> DataFrame:
         """All rows; none if the table was never written."""
@@ -106,9 +144,52 @@ class Table:
 
     def read_partitions(self, partitions: Iterable[str]) -> DataFrame:
         """The rows of the given partitions. Files of other partitions are not even listed."""
+        self._require_settled()
         wanted = {self._folder_name(partition) for partition in partitions}
-        paths = [(self.location / name).path for name in self.location.children() if name in wanted]
-        return self._scan(paths) if paths else no_rows(self.spark, self.layout.schema)
+        return self._read_entries(name for name in self.location.children() if name in wanted)
+
+    def read_by_day(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The rows of all or of the given partitions, ready to be written by day again.
+
+        Stored days are in their buckets already. But scans are split by bytes, and would hand all
+        buckets of a day of copies to one task, so such days alone are dealt out anew.
+        """
+        stored = {name.partition("=")[2] for name in self.location.children()}
+        if partitions is None:
+            rows = self.read_with_partition()
+        elif stored := stored.intersection(partitions):
+            rows = self._open([(self.location / self._folder_name(day)).path for day in stored])
+        else:
+            return self.read_partitions(())
+        count = F.sum("row_count")
+        is_packed = (buckets_for(count) > 1) & (F.sum("size") < _COPY_BYTES * count)
+        if not (packed := self._days_where(self._files_of(rows), is_packed)):
+            return rows.select(*self.layout.schema.names)
+        dealt = regrouped(self.read_partitions(packed), self._partition_value())
+        return self.read_partitions(stored - packed).union(dealt)
+
+    def read_pickups(self, start: datetime, end: datetime) -> DataFrame:
+        """The rows picked up from ``start`` until before ``end``, read from those days alone."""
+        first, last = start.date().isoformat(), (end - timedelta.resolution).date().isoformat()
+        stored = (name.partition("=")[2] for name in self.location.children())
+        since, until = (F.lit(str(each)).cast("timestamp_ntz") for each in (start, end))
+        in_range = (F.col("pickup_datetime") >= since) & (F.col("pickup_datetime") < until)
+        return self.read_partitions(day for day in stored if first <= day <= last).where(in_range)
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """At least the stored rows that share their day and first sort column with any of ``rows``.
+
+        A few late rows thus cost a few pages of each old day that they fall on, not the whole day.
+        """
+        key = self.layout.cluster_by[0]
+        pairs = rows.select(_partition_name(self._partition_value()).alias("day"), key).distinct()
+        some_values = F.slice(F.collect_list(F.struct(key))[key], 1, _FEW_VALUES + 1)
+        values = dict(pairs.groupBy("day").agg(some_values).collect())
+        sparse = {day for day in values if len(values[day]) <= _FEW_VALUES}
+        wanted = {value for day in sparse for value in values[day]}
+        is_wanted = F.col(key).isin(list(wanted - {None})) | (F.isnull(key) & (None in wanted))
+        of_sparse_days = self.read_partitions(sparse).where(is_wanted)
+        return self.read_partitions(values.keys() - sparse).union(of_sparse_days)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall into."""
@@ -121,12 +202,17 @@ class Table:
         return F.when(day.isNull(), _NULL_PARTITION in names).otherwise(day.isin(dates))
 
     def overwrite(self, rows: DataFrame, regroup: Regroup = Regroup.BY_ROWS) -> None:
-        """Replace the whole table."""
-        self._write(rows, regroup, "overwrite")
+        """Replace the whole table. ``rows`` may be read from it."""
+        draft = self._swap.new_draft()
+        self._write(rows, regroup, draft)
+        self._mark_complete(draft)
+        self._swap.replace_all(draft)
 
     def append(self, rows: DataFrame, regroup: Regroup = Regroup.BY_ROWS) -> None:
         """Add rows, leaving stored files untouched."""
-        self._write(rows, regroup, "append")
+        self.recover()
+        self._write(rows, regroup, self.location, "append")
+        self._mark_complete(self.location)
 
     def append_once(self, rows: DataFrame, token: str, regroup: Regroup = Regroup.BY_ROWS) -> None:
         """Add rows so that repeating the call with the same ``token`` adds nothing more.
@@ -135,26 +221,35 @@ class Table:
         crash, the repeat either writes them anew, if none has moved yet, or moves the rest.
         Calls with different tokens may run at the same time, which plain appends may not.
         """
+        self.recover()
         pending = self.location / "_appends" / token
         written = pending / "_WRITTEN"
         if not written.exists():
-            Table(pending, self.layout).overwrite(rows, regroup)
+            self._write(rows, regroup, pending, "overwrite")
             written.touch()
         pending.move_into(self.location, pending.children(depth=2))
+        self._mark_complete(self.location)
 
-    def replace_partitions(self, rows: DataFrame, regroup: Regroup = Regroup.BY_ROWS) -> None:
-        """Replace the partitions that ``rows`` fall into and leave the others untouched.
+    def replace_partitions(
+        self, rows: DataFrame, regroup: Regroup = Regroup.BY_ROWS, also: Iterable[str] = ()
+    ) -> None:
+        """Replace the partitions that ``rows`` fall into, and those in ``also``, by ``rows``.
 
-        ``rows`` may be read from this table: old files go only once all new ones are written.
+        ``rows`` may be read from this table. Other partitions are left untouched.
         """
-        self._write(rows, regroup, "overwrite", scope="dynamic")
+        self._replace_entries(map(self._folder_name, also), rows, regroup)
+
+    def replace_matching(self, keys: DataFrame, rows: DataFrame) -> None:
+        """In a table without partitions, replace the rows that match any of ``keys`` by ``rows``.
 
-    def empty_partitions(self, partitions: Iterable[str]) -> None:
-        """Replace the given partitions by no rows, which ``replace_partitions`` cannot express."""
-        nothing = no_rows(self.spark, self.layout.schema).drop(self.layout.partition_by)
-        for partition in partitions:
-            folder = self.location / self._folder_name(partition)
-            Table(folder, Layout(nothing.schema)).overwrite(nothing)
+        Only the files that hold such a row are rewritten.
+        """
+        self.recover()
+        stored = self.read_with_partition().select(*keys.columns, "_metadata.file_name")
+        holders = stored.join(keys, keys.columns, "semi").select("file_name").distinct()
+        names = [row.file_name for row in holders.collect()]
+        kept = self._read_entries(names).join(keys, keys.columns, "anti")
+        self._replace_entries(names, kept.unionByName(rows), Regroup.NEVER)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows with new keys and replace stored rows with the same keys.
@@ -162,47 +257,81 @@ class Table:
         The keys must determine the partition, so that only the partitions of ``rows`` are read
         and rewritten. ``rows`` is evaluated several times; persist it if it is costly.
         """
-        partitions = self.partitions_of(rows)
+        self.recover()
         kept = (
-            self.read_partitions(partitions)
+            self.read_partitions(self.partitions_of(rows))
             .alias("stored")
             .join(rows.alias("new"), same_keys("stored", "new", keys), "left_anti")
         )
         self.replace_partitions(kept.unionByName(rows), Regroup.BY_BYTES)
 
     def files(self) -> DataFrame:
-        """The partition, ``file_path``, ``size`` and ``row_count`` of each file with rows."""
-        path, size = F.col("_metadata.file_path"), F.col("_metadata.file_size").alias("size")
-        by_file = self._open([self.location.path]).groupBy(self.layout.partition_by, path, size)
-        return by_file.agg(F.count("*").alias("row_count"))
+        """The partition, ``file_name``, ``size`` and ``row_count`` of each file with rows."""
+        return self._files_of(self.read_with_partition())
 
     def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> set[str]:
-        """Rewrite the partitions that appends have left in mostly small files, and return them.
+        """Merge the small files that appends have left. Returns the partitions or files rewritten.
 
         A partition is left alone while its small files hold under half of its bytes, so that a
         few late rows never cause a rewrite of a large day.
         """
-        size = F.col("size")
-        small = F.when(size < small_file_bytes, size)
-        fragmented = _partition_names(
-            self.files()
-            .groupBy(F.col(self.layout.partition_by).alias("day"))
-            .agg(((F.count(small) > 1) & (2 * F.sum(small) >= F.sum(size))).alias("fragmented"))
-            .where("fragmented")
-        )
-        self.replace_partitions(self.read_partitions(fragmented))
-        return fragmented
+        self.recover()
+        files, size = self.files(), F.col("size")
+        if self.layout.partition_by is None:
+            small = files.where(size < small_file_bytes)
+            listed = F.when(_is_fragmented(small_file_bytes), F.collect_list("file_name"))
+            names, buckets = small.agg(listed, buckets_for(F.sum("row_count"))).first()
+            if names:
+                merged = self._read_entries(names).coalesce(buckets)
+                self._replace_entries(names, merged, Regroup.NEVER)
+            return set(names or ())
+        mostly_small = 2 * F.sum(F.when(size < small_file_bytes, size)) >= F.sum(size)
+        if days := self._days_where(files, _is_fragmented(small_file_bytes) & mostly_small):
+            self.replace_partitions(self.read_partitions(days))
+        return days
+
+    def _files_of(self, scan: DataFrame) -> DataFrame:
+        name, size = F.col("_metadata.file_name"), F.col("_metadata.file_size").alias("size")
+        partition = filter(None, [self.layout.partition_by])
+        return scan.groupBy(*partition, name, size).agg(F.count("*").alias("row_count"))
+
+    def _days_where(self, files: DataFrame, test: Column) -> set[str]:
+        """The partitions whose ``files``, taken together, pass ``test``."""
+        by_day = files.groupBy(F.col(self.layout.partition_by).alias("day"))
+        return _partition_names(by_day.agg(test.alias("passes")).where("passes"))
+
+    def _require_settled(self) -> None:
+        if self._swap.is_unfinished():
+            raise UnfinishedChange(
+                f"the table at {self.location.path} is being replaced; "
+                "if that job was stopped, run it again"
+            )
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        return self._open(paths).select(*self.layout.schema.names)
+    def _read_entries(self, names: Iterable[str]) -> DataFrame:
+        """The rows of some of the partition folders, or of the files if there are none."""
+        if paths := [(self.location / name).path for name in names]:
+            return self._open(paths).select(*self.layout.schema.names)
+        return no_rows(self.spark, self.layout.schema)
+
+    def _replace_entries(self, names: Iterable[str], rows: DataFrame, regroup: Regroup) -> None:
+        draft = self._swap.new_draft()
+        self._write(rows, regroup, draft)
+        for name in set(names).difference(draft.children()):
+            (draft / name).make_folder()
+        self._swap.replace_entries(draft)
+        self._mark_complete(self.location)
+
+    def _mark_complete(self, folder: Location) -> None:
+        with _marking:
+            if self.layout.partition_by and not folder.holds(self._folder_name("*")):
+                # Other readers need at least one file to learn the columns from.
+                nothing = no_rows(self.spark, self.layout.schema).drop(self.layout.partition_by)
+                nothing.write.parquet((folder / self._folder_name(_NULL_PARTITION)).path)
+            (folder / COMPLETE_MARK).touch()
 
     def _open(self, paths: list[str]) -> DataFrame:
-        schema, partition = self.layout.schema, self.layout.partition_by
-        if partition and partition not in schema.names:
-            schema = schemas.extended(schema, **{partition: schemas.DATE})
-        reader = self.spark.read.schema(schema).option("basePath", self.location.path)
-        with unless_set(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
-            return reader.parquet(*paths)
+        reader = self.spark.read.schema(self.layout.stored_schema)
+        return reader.option("basePath", self.location.path).parquet(*paths)
 
     def _folder_name(self, partition: str) -> str:
         return f"{self.layout.partition_by}={partition}"
@@ -221,19 +350,19 @@ class Table:
             )
         return rows.select(*self.layout.schema.names)
 
-    def _write(self, rows: DataFrame, regroup: Regroup, mode: str, scope: str = "static") -> None:
+    def _write(
+        self, rows: DataFrame, regroup: Regroup, target: Location, mode: str = "errorifexists"
+    ) -> None:
+        tuned(rows.sparkSession)
         rows, partition = self._checked(rows), self.layout.partition_by
-        if partition is None:
-            rows.write.parquet(self.location.path, mode)
-            return
-        writer = (
-            regrouped(rows, self._partition_value(), regroup)
-            .withColumn(partition, self._partition_value())
-            .sortWithinPartitions(partition, *self.layout.cluster_by)
-            .write.options(partitionOverwriteMode=scope, maxRecordsPerFile=MAX_FILE_ROWS)
-        )
-        with unless_set(rows.sparkSession, _SMALLEST_TASK, "4k"):
-            writer.parquet(self.location.path, mode, partitionBy=partition)
+        if partition:
+            rows = (
+                regrouped(rows, self._partition_value(), regroup)
+                .withColumn(partition, self._partition_value())
+                .sortWithinPartitions(partition, *self.layout.cluster_by)
+            )
+        options = {"partitionOverwriteMode": "static", "maxRecordsPerFile": MAX_FILE_ROWS}
+        rows.write.options(**options).parquet(target.path, mode, partitionBy=partition)
 
 
 def scratch_table(spark: SparkSession, purpose: str, layout: Layout) -> Table:

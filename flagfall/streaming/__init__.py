@@ -2,8 +2,8 @@
 
 Trips arrive months late, and some carry dates decades ahead. A watermark would drop the former
 and be dragged forward by the latter, so no job uses one. State that is bounded by zones and the
-calendar lives in Spark's state store. State per trip lives in day-partitioned tables, of which a
-batch reads only its own days.
+calendar lives in Spark's RocksDB state store. State per trip lives in day-partitioned tables, of
+which a batch reads only its own days.
 
 Every job returns an unstarted ``DataStreamWriter``, so that the caller chooses the trigger.
 """

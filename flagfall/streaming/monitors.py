@@ -1,7 +1,7 @@
 """Running aggregates of the trip stream, upserted into stored tables after every batch.
 
 A batch writes the current totals of the groups that it changed, not increments, so writing it a
-second time does no harm. The tables have few rows per day and are partitioned by month.
+second time does no harm. The tables are partitioned by day, so a late trip rewrites only its own.
 """
 
 from collections.abc import Sequence
@@ -27,18 +27,18 @@ from flagfall.streaming.runner import batch_sink
 BUSY_GAP_MINUTES = 15
 
 
-def _month_of(column: str) -> Column:
-    return F.trunc(F.col(column).cast("date"), "month")
+def _day_of(column: str) -> Column:
+    return F.col(column).cast("date")
 
 
-def _by_month(time_column: str, **columns: DataType) -> Layout:
-    return Layout(schema_of(**columns), "month", partial(_month_of, time_column), [time_column])
+def _by_day(time_column: str, **columns: DataType) -> Layout:
+    return Layout(schema_of(**columns), "day", partial(_day_of, time_column), [time_column])
 
 
-HOURLY_DEMAND_LAYOUT = _by_month(
+HOURLY_DEMAND_LAYOUT = _by_day(
     "hour_start", pickup_location_id=LONG, hour_start=TIMESTAMP, trips=LONG, passengers=LONG
 )
-DAILY_REVENUE_LAYOUT = _by_month(
+DAILY_REVENUE_LAYOUT = _by_day(
     "pickup_date",
     pickup_date=DATE,
     taxi_type=STRING,
@@ -46,10 +46,10 @@ DAILY_REVENUE_LAYOUT = _by_month(
     revenue=DOUBLE,
     last_pickup=TIMESTAMP,
 )
-SPEED_LAYOUT = _by_month(
+SPEED_LAYOUT = _by_day(
     "window_start", borough=STRING, window_start=TIMESTAMP, trips=LONG, mph=DOUBLE
 )
-ACTIVITY_LAYOUT = _by_month(
+ACTIVITY_LAYOUT = _by_day(
     "slot_start",
     pickup_location_id=LONG,
     slot_start=TIMESTAMP,

@@ -57,8 +57,9 @@ def stream_gold_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     metrics = scratch_table(spark, "stream", Layout(METRICS))
     fact = _backfill(spark, sf_dir, partial(layers.feed_gold, metrics=metrics), FACT_LAYOUT)
     zones = zones_in(spark, sf_dir)
-    # A trip's metrics follow from its fact row. Joining them by a repeating id would multiply.
-    trips = fact.select("*", *trip_bins())
+    # Versions of a trip share its id, so each is matched to the stored metrics by its bins too.
+    keys = ["trip_id", "fare_amount_bin", "tip_amount_bin"]
+    trips = fact.select("*", *trip_bins()).join(metrics.read_or_empty()[keys].distinct(), keys)
     trips = with_zone(trips, zones, "pickup_location_id", pickup_borough="borough")
     trips = with_zone(trips, zones, "dropoff_location_id", dropoff_borough="borough")
     return trips.select(

@@ -29,7 +29,8 @@ def alert_on_reversals(
     """Write one alert per refunded charge, with the charge's positive fare.
 
     The two may be any time apart, so a stream-stream join would hold every trip in its state for
-    ever. Instead they are logged beside ``alerts``, and each batch searches the days it touches.
+    ever. Instead they are logged beside ``alerts``, and each batch looks for open refunds on the
+    days it touches. Only the days that have any are searched for charges.
     """
     entries = alerts.beside("entries", _ENTRIES_LAYOUT)
 
@@ -40,10 +41,11 @@ def alert_on_reversals(
             raised = alerts.read_partitions(alerts.partitions_of(batch))
         fare = F.col("fare_amount")
         refunds = logged.where(fare < 0).withColumn("fare_amount", -fare).distinct()
-        charges = logged.where(fare > 0).alias("charge")
         cancels = same_keys("charge", "refund", _ENTRY.names)
         # With the open refunds cached, Spark knows their size before it would shuffle the charges.
         with persisted(refunds.subtract(raised)) as unmatched:
+            of_their_days = entries.read_partitions(entries.partitions_of(unmatched))
+            charges = of_their_days.where(fare > 0).alias("charge")
             refunded = charges.join(unmatched.alias("refund"), cancels, "left_semi")
             alerts.append_once(refunded.distinct(), token, Regroup.BY_BYTES)
 

@@ -1,30 +1,41 @@
 """Sources, sinks and triggers that all streaming jobs share."""
 
-import math
 from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from flagfall.session import run_together, unless_set
+from flagfall.session import run_together, tuned
 from flagfall.sources.scratch import scratch_folder
 from flagfall.sources.storage import Location
+from flagfall.sources.tables import COMPLETE_MARK
 
 # The local property under which Spark exposes the id that a query keeps across restarts.
 _QUERY_ID = "sql.streaming.queryId"
 
-# A backfill takes about this many batches, or more if those would be too large to cache.
-BACKFILL_BATCHES = 3
-MAX_FILES_PER_BATCH = 10_000
+# A batch takes files up to this size in all, which bounds what a job caches.
+BATCH_BYTES = 16 * 2**30
 
+BACKFILL_DELIVERIES = 3
 
-def file_stream(
-    inbox: Location, schema: StructType, files_per_batch: int = MAX_FILES_PER_BATCH
-) -> DataFrame:
-    """The rows of the Parquet files that appear anywhere below ``inbox``."""
-    reader = inbox.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+
+class ManagedInbox(ValueError):
+    """A stream was pointed at a table that the library maintains."""
+
+
+def file_stream(inbox: Location, schema: StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The rows of the Parquet files that appear anywhere below ``inbox``.
+
+    Files may only ever be added to an inbox. The library's own tables are refused, because upkeep
+    rewrites their files and the stream would take those for new rows.
+    """
+    nearby = (f"{folders}{COMPLETE_MARK}" for folders in ("", "*/", "*/*/"))
+    if inbox.parent.holds(COMPLETE_MARK) or any(map(inbox.holds, nearby)):
+        raise ManagedInbox(f"{inbox.path} belongs to a table whose files may be rewritten")
+    reader = tuned(inbox.spark).readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     return reader.option("recursiveFileLookup", True).parquet(inbox.path)
 
 
@@ -41,6 +52,7 @@ def batch_sink(
         query_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)
         write(batch, f"{query_id}-{batch_id}")
 
+    tuned(stream.sparkSession)
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint.path)
     return writer.foreachBatch(write_batch)
 
@@ -53,13 +65,13 @@ def catch_up(job: DataStreamWriter) -> None:
 def backfill(
     tables: Mapping[str, tuple[Location, StructType]],
     job: Callable[[Mapping[str, DataFrame], Location], DataStreamWriter],
-    batches: int = BACKFILL_BATCHES,
+    deliveries: int = BACKFILL_DELIVERIES,
 ) -> None:
-    """Run a streaming job over all rows of stored tables, in several batches.
+    """Run a streaming job over all rows of stored tables.
 
-    ``job`` gets a stream per table and a checkpoint folder. A table of many files is streamed
-    where it lies. One of too few files is first split in scratch space; the job then takes its
-    first batch, stops, and resumes from its checkpoint for the others.
+    ``job`` gets a stream per table and a checkpoint folder. Whatever their size, the tables are
+    first copied into ``deliveries``, so that upkeep of them cannot disturb the job. The deliveries
+    reach an inbox one by one, and after each the job resumes from its checkpoint and catches up.
     """
     spark = next(iter(tables.values()))[0].spark
     work = scratch_folder(spark, "backfill")
@@ -68,20 +80,17 @@ def backfill(
     def as_stream(name: str) -> DataFrame:
         table, schema = tables[name]
         rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(table.path)
-        if files_per_batch := len(rows.inputFiles()) // batches:
-            return file_stream(table, schema, min(files_per_batch, MAX_FILES_PER_BATCH))
-        rows_per_file = math.ceil(rows.count() / batches)
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet((waiting / name).path)
-        pieces = (waiting / name).children()
-        files_per_batch, left_over = divmod(max(len(pieces), batches), batches)
-        (waiting / name).move_into(inbox / name, pieces[: files_per_batch + left_over])
-        return file_stream(inbox / name, schema, files_per_batch)
+        # Neighbouring rows stay together, so that a delivery touches few days.
+        stretch = F.floor(F.col("_metadata.row_index") * deliveries / max(rows.count(), 1))
+        dealt = rows.withColumn("delivery", (stretch + F.spark_partition_id()) % deliveries)
+        dealt.write.parquet((waiting / name).path, partitionBy="delivery")
+        (inbox / name).make_folder()
+        return file_stream(inbox / name, schema)
 
     streams = run_together(spark, *[partial(as_stream, name) for name in tables])
     writer = job(dict(zip(tables, streams)), work / "checkpoint")
-    # The first run fixes the number of state partitions, each of which every batch has to commit.
-    with unless_set(spark, "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism):
+    for number in range(deliveries):
+        for name in tables:
+            if (delivery := waiting / name / f"delivery={number}").exists():
+                delivery.rename_to(inbox / name / str(number))
         catch_up(writer)
-    for name in waiting.children():
-        (waiting / name).move_into(inbox / name, (waiting / name).children())
-    catch_up(writer)

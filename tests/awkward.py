@@ -220,6 +220,10 @@ def landing_objects() -> dict[str, bytes]:
         "taxi_type=green/year=2024/month=01/error_page.parquet": b"<html>404</html>",
         "inbox/envoi spécial/green_tripdata_2023-10 (2).parquet": plain,
         "unplaced.parquet": plain,
+        f"{folder}/_temporary/plain.parquet": plain,
+        "_downloads/green_tripdata_2023-10.parquet": plain,
+        "taxi_type=green/year=2024/month=04/": b"",
+        "/taxi_type=green/year=2024/month=02/leading_slash.parquet": plain,
     }
 
 

@@ -10,12 +10,14 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flagfall.schemas import BRONZE
 from flagfall.sources.landing import LandingFolder
+from flagfall.sources.storage import Location
 from flagfall.sources.tables import Table
 from flagfall.statements import statement
 
@@ -82,6 +84,21 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, before)
 
 
+@contextmanager
+def stopping_before(monkeypatch, ending: str) -> Iterator[None]:
+    """Expect the block to be stopped just before it renames anything to a path with ``ending``."""
+    rename_to = Location.rename_to
+
+    def stop_or_rename(source: Location, target: Location) -> None:
+        if target.path.endswith(ending):
+            raise OSError("stopped")
+        rename_to(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(Location, "rename_to", stop_or_rename)
+        yield
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text, last step first."""
     unabridged = setting(rows.sparkSession, "spark.sql.maxMetadataStringLength", "10000")

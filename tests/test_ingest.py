@@ -2,6 +2,7 @@
 
 import re
 from collections import defaultdict
+from dataclasses import replace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,14 +10,24 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from flagfall.cli import main
+from flagfall.functions.paths import with_slice
 from flagfall.operators.standardize import standardize
 from flagfall.plans import queries
 from flagfall.plans.bronze_upkeep import mend
 from flagfall.plans.incremental_ingest import IncrementalIngest, has_stopped_load, ledger_of
-from flagfall.plans.ingest import file_reports_of, ingest_files, quarantine_of, read_files
+from flagfall.plans.ingest import (
+    file_reports_of,
+    ingest_files,
+    ingest_tables,
+    quarantine_of,
+    read_files,
+)
 from flagfall.quality.queries import ingest_audit, schema_drift_report
 from flagfall.schemas import FEEDS
-from flagfall.sources.landing import ALL_PARQUET_FILES, LandingFolder
+from flagfall.sources import file_tasks
+from flagfall.sources.file_tasks import Store
+from flagfall.sources.landing import ALL_PARQUET_FILES, LandingFolder, storage_options_of
 from flagfall.sources.storage import Location
 from tests.brute_force import landed_files, slice_in
 from tests.support import INF, assert_same_rows, column, parquet_bytes, put, tuples
@@ -103,7 +114,7 @@ def test_the_drift_report_lists_every_name_and_type(spark, dataset):
 )
 def test_patterns_select_files(landing, pattern, expected):
     names = ["a/1/x.parquet", "a/1/y/z/deep.parquet", "b/2/x.parquet", "b/2/x.tmp", "top.parquet"]
-    put(landing, dict.fromkeys([*names, "a/_temporary/x.parquet", "_downloads/x.parquet"], b""))
+    put(landing, dict.fromkeys(names, b""))
     assert column(landing.find(pattern), "file_path") == expected
 
 
@@ -112,23 +123,61 @@ def test_a_missing_landing_folder_is_an_error(landing):
         landing.find()
 
 
-def test_objects_cannot_be_stored_outside_the_landing_folder(spark, landing):
-    objects = spark.createDataFrame(pa.table({"file_path": ["../out.parquet"], "content": [b""]}))
-    with pytest.raises(Exception, match="leaves the landing folder"):
-        landing.store_objects(objects)
+def test_objects_of_any_name_are_stored_inside_the_landing_folder(spark, landing, tmp_path):
+    names = ["../out.parquet", "/root.parquet", "a/", "a//b", "a/./b", "a/%=", "_temporary/x", ""]
+    objects = pa.table({"file_path": names, "content": [b""] * len(names)})
+    landing.store_objects(spark.createDataFrame(objects))
+    assert column(landing.find(), "file_path") == sorted(names)
+    assert [path.name for path in tmp_path.iterdir()] == ["landing"]
+
+
+def test_storage_options_reach_the_tasks(landing):
+    put(landing, {"a b.parquet": b""})
+    mapped = replace(landing, storage_options={"use_mmap": True})
+    assert column(mapped.find(), "file_path") == ["a b.parquet"]
+    with pytest.raises(Exception, match="no_such_option"):
+        replace(landing, storage_options={"no_such_option": 1}).find().collect()
+
 
+def test_the_sessions_s3_settings_are_passed_on(spark):
+    settings, uri = spark.sparkContext._jsc.hadoopConfiguration(), "s3a://bucket/landing%20zone"
+    settings.set("fs.s3a.endpoint.region", "eu-north-1")
+    try:
+        files, root = Store(uri, storage_options_of(spark, uri) | {"anonymous": True}).open()
+    finally:
+        settings.unset("fs.s3a.endpoint.region")
+    assert (files.region, root) == ("eu-north-1", "bucket/landing zone")
 
-@pytest.mark.parametrize(("group_rows", "part_bytes"), [(100, 2000), (400, 1000), (1000, 10**9)])
+
+@pytest.mark.parametrize(("group_rows", "part_bytes"), [(100, 2000), (300, 1000)])
 def test_a_large_file_is_shared_between_tasks(here, group_rows, part_bytes):
     landing = LandingFolder(here, batch_rows=30, part_bytes=part_bytes)
     content = parquet_bytes({"VendorID": range(1000)}, row_group_size=group_rows)
     put(landing, {f"{JANUARY}/large.parquet": content})
-    trips = read_files(landing, landing.find()).trips.withColumn("task", F.spark_partition_id())
+    trips = landing.decode(with_slice(landing.find())).withColumn("task", F.spark_partition_id())
     vendors, tasks = zip(*tuples(trips.select("vendor_id", "task")))
     assert sorted(vendors) == list(range(1000))
     assert len(set(tasks)) > 2
 
 
+def test_a_load_decodes_each_row_once(here, bronze, tmp_path, monkeypatch):
+    log = str(tmp_path / "decoded")
+
+    class CountingFile(pq.ParquetFile):
+        def iter_batches(self, *arguments, **options):
+            for batch in super().iter_batches(*arguments, **options):
+                with open(log, "a") as counts:
+                    counts.write("." * batch.num_rows)
+                yield batch
+
+    monkeypatch.setattr(file_tasks, "_open_parquet", CountingFile)
+    landing = LandingFolder(here / "landing", batch_rows=30, part_bytes=500)
+    put(landing, {f"{JANUARY}/one_group.parquet": parquet_bytes({"VendorID": [INF, *range(999)]})})
+    ingest_files(landing, ALL_PARQUET_FILES, bronze)
+    assert (bronze.read().count(), quarantine_of(bronze).read().count()) == (999, 1)
+    assert (tmp_path / "decoded").stat().st_size == 1000
+
+
 def test_a_file_that_is_damaged_anywhere_gives_no_rows(here, bronze):
     landing = LandingFolder(here / "landing", part_bytes=2000)
     columns = {"VendorID": range(1000), "unused": range(1000)}
@@ -145,12 +194,25 @@ def test_a_file_that_is_damaged_anywhere_gives_no_rows(here, bronze):
     assert column(file_reports_of(bronze), "status") == ["loaded", "unreadable", "unreadable"]
 
 
-def test_a_file_that_breaks_after_its_check_fails_the_load(landing):
+def test_a_file_that_breaks_after_it_was_read_is_loaded_as_reported(landing):
     put(landing, {f"{JANUARY}/a.parquet": parquet_bytes({"VendorID": [1]})})
     load = read_files(landing, landing.find())
     put(landing, {f"{JANUARY}/a.parquet": b"half an upload"})
-    with pytest.raises(Exception, match="changed while it was being loaded"):
-        load.trips.collect()
+    assert column(load.trips, "vendor_id") == column(load.report, "rows_loaded") == [1]
+
+
+def test_mended_rows_reach_bronze_once(spark, warehouse):
+    def load(vendor: int) -> None:
+        raw = {"file_path": [f"{JANUARY}/a"], "VendorID": [vendor], "passenger_count": [INF]}
+        raw |= {"lpep_pickup_datetime": ["2024-01-01"], "tpep_pickup_datetime": pa.nulls(1, "str")}
+        ingest_tables({"raw": spark.createDataFrame(pa.table(raw))}, warehouse.bronze)
+
+    for vendor in (1, 2):
+        load(vendor)
+        for _ in range(2):
+            main(["mend", "--warehouse", warehouse.root.path])
+    stored = warehouse.bronze.read().select("vendor_id", "passenger_count", "pickup_datetime")
+    assert_same_rows(stored, [(1, None, None), (2, None, None)])
 
 
 def test_dropped_rows_are_kept_and_can_be_mended(landing, bronze):

@@ -4,7 +4,7 @@ from flagfall.plans.recipes import RECIPES
 from flagfall.plans.silver import BATCH, silver_trips
 from flagfall.quality.bronze import lateness
 from flagfall.quality.fares import bin_drift
-from flagfall.quality.layers import FOREIGN_KEYS, check_foreign_keys
+from flagfall.quality.layers import FOREIGN_KEYS, check_foreign_keys, count_key_values
 from tests.support import assert_same_rows, frame, trip
 
 LEAST_LONG = -(2**63)
@@ -19,4 +19,4 @@ def test_absurd_years_and_months_fail_no_check(spark):
 def test_an_empty_fact_has_a_result_for_every_foreign_key(spark):
     tables = {name: frame(spark, [], recipe.layout.schema) for name, recipe in RECIPES.items()}
     expected = [(key, 0, 0, 0, 0) for key in FOREIGN_KEYS]
-    assert_same_rows(check_foreign_keys(tables["fct_trip"], tables), expected)
+    assert_same_rows(check_foreign_keys(count_key_values(tables["fct_trip"]), tables), expected)

@@ -7,6 +7,7 @@ from flagfall.functions.times import pickup_date
 from flagfall.operators import regroup
 from flagfall.plans.bronze_upkeep import replace_slices
 from flagfall.plans.facts import store_fact
+from flagfall.plans.ingest import ingest_files
 from flagfall.plans.silver import one_version_per_trip, store_silver
 from flagfall.plans.warehouse import build, extend
 from flagfall.schemas import BRONZE, ZONE_LOOKUP
@@ -14,7 +15,17 @@ from flagfall.sources import tables
 from flagfall.sources.tables import Table
 from flagfall.streaming.jobs import stream_job
 from flagfall.streaming.runner import catch_up, file_stream
-from tests.support import column, frame, plan_of, setting, trip, tuples
+from tests.support import (
+    arrow_table,
+    column,
+    frame,
+    parquet_bytes,
+    plan_of,
+    put,
+    setting,
+    trip,
+    tuples,
+)
 
 ROWS = 60_000
 
@@ -22,7 +33,7 @@ ROWS = 60_000
 @pytest.fixture(autouse=True)
 def scaled_down(spark, monkeypatch):
     """Makes a few thousand rows count as much as a few million."""
-    monkeypatch.setattr(regroup, "MIN_HOT_ROWS", 1000)
+    monkeypatch.setattr(regroup, "BUCKET_ROWS", 1000)
     with setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
         yield
 
@@ -42,8 +53,8 @@ def rows_per_task(rows) -> list[int]:
 
 @pytest.fixture
 def large_day(spark, monkeypatch):
-    """A day that is not hot but too large for one task, as every day of a large table is."""
-    monkeypatch.setattr(regroup, "HOT_SHARE", 1)
+    """A day whose rows fit one bucket, but whose bytes are too many for one task."""
+    monkeypatch.setattr(regroup, "BUCKET_ROWS", ROWS)
     with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k"):
         yield trips_where(spark, F.lit(False), days=1)
 
@@ -108,6 +119,12 @@ def test_a_stored_table_is_shuffled_only_if_copies_overload_a_task(spark, bronze
     assert max(rows_per_task(bronze.read_by_day())) < ROWS * 0.3
 
 
+def test_a_landed_file_of_copies_is_split(landing, bronze):
+    put(landing, {"yellow_tripdata_2024-01.parquet": parquet_bytes(arrow_table([trip()] * ROWS))})
+    ingest_files(landing, "*", bronze)
+    assert_split(bronze)
+
+
 def test_no_file_holds_more_rows_than_a_task_should_read(spark, bronze, monkeypatch):
     monkeypatch.setattr(tables, "MAX_FILE_ROWS", 25_000)
     bronze.append(trips_where(spark, F.lit(True)), regroup.Regroup.BY_BYTES)

@@ -15,7 +15,18 @@ from flagfall.sources.tables import Table
 from flagfall.streaming import layers, monitors, queries, reversals
 from flagfall.streaming.jobs import stream_job
 from flagfall.streaming.runner import backfill, batch_sink, catch_up, file_stream
-from tests.support import INF, arrow_table, assert_same_table, column, stated, trip, tuples
+from tests.support import (
+    INF,
+    arrow_table,
+    assert_same_table,
+    column,
+    data_files,
+    frame,
+    stated,
+    stopping_before,
+    trip,
+    tuples,
+)
 
 
 def deliver(inbox: Path, name: str, rows: pa.Table) -> None:
@@ -120,11 +131,51 @@ def test_a_backfill_delivers_every_row_once_in_several_batches(here, files):
     def job(streams, checkpoint):
         return batch_sink(streams["trips"], record, checkpoint)
 
-    backfill({"trips": (here / "table", BRONZE)}, job, batches=3)
+    backfill({"trips": (here / "table", BRONZE)}, job, deliveries=3)
     assert list(map(len, batches)) == [4, 4, 4]
     assert sorted(sum(batches, [])) == list(range(12))
 
 
+def test_a_table_that_upkeep_may_rewrite_is_refused_as_an_inbox(spark, warehouse):
+    warehouse.bronze.append(frame(spark, [trip()]))
+    table = warehouse.bronze.location
+    for inbox in (table, table / "pickup_date=2024-01-10", warehouse.root):
+        with pytest.raises(SystemExit, match="may be rewritten"):
+            main(["stream", "gold", "--inbox", inbox.path, "--warehouse", warehouse.root.path])
+
+
+def test_batches_are_bounded_by_bytes(here, tmp_path):
+    for name in "abcd":
+        deliver(tmp_path / "inbox", name, arrow_table([trip()]))
+    stream = file_stream(here / "inbox", BRONZE, 2 * (tmp_path / "inbox/a.parquet").stat().st_size)
+    sizes = []
+    catch_up(batch_sink(stream, lambda batch, _: sizes.append(batch.count()), here / "checkpoint"))
+    assert sizes == [2, 2]
+
+
+def test_a_late_trip_rewrites_one_day_even_across_a_stop(here, warehouse, tmp_path, monkeypatch):
+    days = [trip(f"2024-01-0{day} 08:00") for day in (1, 2, 3)]
+    deliver(tmp_path / "inbox", "first", arrow_table(days))
+    job = stream_job("hourly_demand", file_stream(here / "inbox", BRONZE), warehouse)
+    catch_up(job)
+    table = Table(warehouse.root / "monitors/hourly_demand", monitors.HOURLY_DEMAND_LAYOUT)
+    before = data_files(table)
+
+    deliver(tmp_path / "inbox", "late", arrow_table([trip("2024-01-02 09:00")]))
+    with stopping_before(monkeypatch, "/hourly_demand/day=2024-01-02"):
+        catch_up(job)
+    catch_up(job)
+    assert column(table, "trips") == [1, 1, 1, 1]
+    assert [name.split("/")[0] for name in before.keys() - data_files(table)] == ["day=2024-01-02"]
+    assert "RocksDB" in Path(warehouse.root.path, "_streams/hourly_demand/offsets/0").read_text()
+
+
+def test_streamed_trips_are_reported_only_with_stored_metrics(spark, awkward_dir, monkeypatch):
+    metrics_of = layers.metrics_of
+    monkeypatch.setattr(layers, "metrics_of", lambda fact: metrics_of(fact).limit(0))
+    assert queries.stream_gold_trips(spark, awkward_dir).isEmpty()
+
+
 def test_a_stream_can_be_run_from_the_command_line(warehouse, tmp_path):
     inbox = tmp_path / "inbox"
     for name in ("first", "second"):

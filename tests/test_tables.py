@@ -1,25 +1,29 @@
 """How tables are laid out, and which files each kind of change touches."""
 
-from datetime import date
+import re
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from flagfall.operators.regroup import Regroup
 from flagfall.plans import facts, queries, silver
 from flagfall.plans.bronze_upkeep import remove_repeats, replace_slices
-from flagfall.schemas import SLICE
+from flagfall.schemas import BRONZE, SLICE
 from flagfall.sources.scratch import CHECKPOINT_SETTING, scratch_folder, staged
-from flagfall.sources.tables import FACT_LAYOUT, Table
+from flagfall.sources.tables import FACT_LAYOUT, Layout, Table, UnfinishedChange
 from tests.support import (
     NAN,
     assert_same_rows,
     column,
     data_files,
     frame,
+    plan_of,
     setting,
     stated,
+    stopping_before,
     trip,
     tuples,
 )
@@ -124,6 +128,62 @@ def test_compaction_spares_days_that_are_mostly_large_files(spark, bronze):
     )
 
 
+def test_a_large_day_is_compacted_into_one_file_and_then_left_alone(spark, bronze):
+    for _ in range(2):
+        bronze.append(frame(spark, [trip()] * 60_000))
+    assert bronze.compact() == {"2024-01-10"}
+    assert column(bronze.files(), "row_count") == [120_000] and bronze.compact() == set()
+
+
+def test_a_table_without_partitions_is_compacted_too(spark, here):
+    table = Table(here / "plain", Layout(BRONZE))
+    for vendor in range(3):
+        table.append(frame(spark, [trip(vendor_id=vendor)]))
+    assert len(table.compact()) == 3 and table.compact() == set()
+    assert column(table.files(), "row_count") == [3] and column(table, "vendor_id") == [0, 1, 2]
+
+
+@pytest.mark.parametrize(
+    ("replace", "last_step"),
+    [(Table.overwrite, "/bronze"), (Table.replace_partitions, "/bronze/pickup_date=2024-01-02")],
+)
+def test_a_stop_in_mid_swap_loses_nothing(spark, bronze, monkeypatch, replace, last_step):
+    bronze.append(frame(spark, [trip(f"2024-01-0{day}") for day in (1, 2, 3)]))
+    with stopping_before(monkeypatch, last_step):
+        replace(bronze, bronze.read().withColumn("vendor_id", F.col("vendor_id") + 1))
+    with pytest.raises(UnfinishedChange):
+        bronze.read_or_empty()
+    bronze.append(frame(spark, [trip(vendor_id=9)]))
+    assert column(bronze, "vendor_id") == [2, 2, 2, 9]
+
+
+def test_a_pickup_range_is_read_from_its_own_days(spark, bronze):
+    times = ["01 23:00", "02 05:59", "02 06:00", "03 23:59", "04 00:00"]
+    bronze.append(frame(spark, [trip(None), *[trip(f"2024-01-{time}") for time in times]]))
+    rows = bronze.read_pickups(datetime(2024, 1, 2, 6), datetime(2024, 1, 4))
+    assert_same_rows(rows, [trip("2024-01-02 06:00"), trip("2024-01-03 23:59")])
+    assert len(rows.inputFiles()) == 2
+
+
+def test_repairing_one_day_sets_only_that_day_aside(spark, bronze):
+    bronze.append(frame(spark, [trip(f"2024-01-0{day}") for day in (1, 2, 2, 3)]))
+    set_aside = [path for path in remove_repeats(bronze).inputFiles() if "distinct-rows" in path]
+    assert column(spark.read.parquet(*set_aside), "copies") == [2]
+
+
+def test_a_merge_reads_around_its_trips_and_shuffles_no_kept_rows(spark, here, monkeypatch):
+    table, plans = Table(here / "silver", silver.MERGED_SILVER_LAYOUT), []
+    silver.merge_batch(table, frame(spark, [trip(pickup_location_id=at) for at in (1, 2, 3, None)]))
+    batch = frame(spark, [trip(pickup_location_id=2), trip(pickup_location_id=None)])
+    assert_same_rows(table.read_around(batch).select("pickup_location_id"), [(2,), (None,)])
+    assert re.search(r"PushedFilters: \[[^]]*pickup_location_id", plan_of(table.read_around(batch)))
+
+    monkeypatch.setattr(Table, "replace_partitions", lambda _, *how: plans.append(how))
+    silver.merge_batch(table, batch)
+    ((rows, regroup),) = plans
+    assert regroup is Regroup.NEVER and "Exchange" not in plan_of(rows).partition("FileScan")[0]
+
+
 def test_compaction_keeps_every_row(spark, awkward_dir):
     days = queries.bronze_compaction(spark, awkward_dir).collect()
     assert all(day.files_after == 1 and day.rows_after == day.rows_before for day in days)

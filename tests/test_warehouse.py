@@ -6,8 +6,10 @@ from pathlib import Path
 import pytest
 
 from flagfall.cli import main
+from flagfall.plans import queries
 from flagfall.plans.incremental_ingest import IncrementalIngest
 from flagfall.plans.recipes import RECIPES
+from flagfall.plans.restate import restate
 from flagfall.plans.warehouse import BuildError, Warehouse, build, extend, load_new_files
 from flagfall.plans.zones import rejected_lines_of
 from flagfall.sources import datasets
@@ -20,8 +22,10 @@ from tests.support import (
     data_files,
     frame,
     parquet_bytes,
+    plan_of,
     put,
     stated,
+    stopping_before,
     trip,
     tuples,
 )
@@ -88,6 +92,68 @@ def test_a_failed_build_resumes_with_what_is_left(spark, warehouse, lookup, monk
     assert warehouse.table("trip_metrics").read().count() == 2
 
 
+def test_a_failed_rebuild_leaves_the_old_tables_to_build_on(spark, warehouse, lookup):
+    warehouse.bronze.append(frame(spark, [trip(), trip("2024-01-11")]))
+    build(warehouse, warehouse.bronze, lookup)
+    # A damaged file, made up for the test.
+    Path(warehouse.bronze.location.path, "pickup_date=2024-01-11/damaged.parquet").write_text("x")
+    with pytest.raises(BuildError, match="sl_trip_data"):
+        build(warehouse, warehouse.bronze, lookup)
+    build(warehouse, warehouse.bronze, lookup, "gold")
+    for name in ("sl_trip_data", "fct_trip", "trip_metrics"):
+        assert warehouse.table(name).read().count() == 2
+
+
+def test_gold_refuses_a_parent_that_was_never_completed(spark, warehouse, lookup):
+    warehouse.table("sl_trip_data").location.make_folder()
+    with pytest.raises(RuntimeError, match="build sl_trip_data first"):
+        build(warehouse, frame(spark, []), lookup, "gold")
+
+
+def test_restating_equals_rebuilding_across_a_stop(spark, here, warehouse, lookup, monkeypatch):
+    kept = [trip("2024-01-02", month=2), trip("2024-02-01", month=2)]
+    withdrawn = [trip("2024-01-01", payment_type=4), trip("2024-01-02"), trip(None)]
+    edition = [trip("2024-01-02", tip_amount=9.0), trip("2024-01-03", rate_code_id=2)] * 2
+    warehouse.bronze.append(frame(spark, kept + withdrawn))
+    build(warehouse, warehouse.bronze, lookup)
+    before = data_files(warehouse.table("fct_trip")).items()
+    with stopping_before(monkeypatch, "/fct_trip/pickup_date=2024-01-02"):
+        restate(warehouse, frame(spark, edition))
+    restate(warehouse, frame(spark, edition))
+
+    rebuilt = Warehouse(here / "rebuilt")
+    build(rebuilt, frame(spark, kept + edition), lookup)
+    for name in RECIPES:
+        assert_same_rows(warehouse.table(name).read(), rebuilt.table(name).read())
+    untouched = before & data_files(warehouse.table("fct_trip")).items()
+    assert [name.split("/")[0] for name, _ in untouched] == ["pickup_date=2024-02-01"]
+
+
+def test_published_names_stay_current_and_prune_by_day(spark, warehouse, lookup):
+    warehouse.bronze.append(frame(spark, []))
+    build(warehouse, warehouse.bronze, lookup, "silver")
+    warehouse.publish()
+    assert spark.table("silver.sl_trip_data").count() == 0
+
+    warehouse.bronze.append(frame(spark, [trip("2024-01-01"), trip("2024-01-02")]))
+    build(warehouse, warehouse.bronze, lookup, "silver")
+    for name in ("bronze.standardized_trips", "silver.sl_trip_data", "sl_trip_data"):
+        one_day = spark.sql(f"SELECT * FROM {name} WHERE pickup_date = '2024-01-02'")
+        assert (spark.table(name).count(), one_day.count()) == (2, 1)
+        assert re.search(r"PartitionFilters: \[[^]]*2024-01-02", plan_of(one_day))
+
+
+def test_the_catalog_describes_the_refreshed_tables(spark, awkward_dir):
+    columns = queries.warehouse_catalog(spark, awkward_dir).collect()
+    found = {tuple(row[:4]): tuple(row[4:]) for row in columns}
+    bronze = stated(awkward_dir, "appended_bronze")
+    trips = bronze.filter(bronze["is_trip"])
+    assert len(found) == len(columns) == 79
+    for name, rows in {"bronze.standardized_trips": bronze, "gold.fct_trip": trips}.items():
+        described = found[*name.split("."), "tip_amount", "double"]
+        assert described == (len(rows), rows["tip_amount"].null_count)
+
+
 def test_extending_equals_rebuilding(spark, here, warehouse, lookup):
     old = [trip(), trip("2024-01-11")]
     new = [trip(), trip("2040-01-01", payment_type=None, rate_code_id=3), trip(fare_amount=0.0)]
@@ -110,8 +176,8 @@ def test_loads_and_builds_refuse_to_overtake_each_other(warehouse, landing, look
 
 
 def test_the_commands_carry_published_files_to_gold(warehouse, landing, tmp_path, capsys):
-    def publish(month: int) -> None:
-        rows = arrow_table([trip(f"2024-0{month}-05", vendor_id=month)])
+    def publish(month: int, vendor_id: int | None = None) -> None:
+        rows = arrow_table([trip(f"2024-0{month}-05", vendor_id=vendor_id or month)])
         (tmp_path / f"green_tripdata_2024-0{month}.parquet").write_bytes(parquet_bytes(rows))
 
     csv = tmp_path / "zones.csv"
@@ -147,6 +213,13 @@ def test_the_commands_carry_published_files_to_gold(warehouse, landing, tmp_path
     main(["repair", *into])
     assert column(warehouse.bronze, "vendor_id") == [1, 2]
 
+    publish(3)
+    main(["monthly", *fetch[1:], *into])
+    publish(2, vendor_id=7)
+    main([*fetch, "--force"])
+    main(["restate", *source, *into, "--pattern", "**/month=02/*"])
+    assert column(warehouse.table("fct_trip"), "vendor_id") == [1, 3, 7]
+
 
 def test_a_command_that_cannot_run_says_why(warehouse, landing):
     with pytest.raises(SystemExit, match="flagfall: build the warehouse first"):
