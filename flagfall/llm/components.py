@@ -1,10 +1,8 @@
 """Connected components of a graph given as links between ``doc_id`` and ``other``."""
 
-from itertools import cycle
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.llm.frames import settled
@@ -24,39 +22,41 @@ def star_links(ones: np.ndarray, others: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"doc_id": ids[moved], "other": ids[roots[moved]]})
 
 
-def _downward(links: DataFrame) -> DataFrame:
-    """Each link once, from its ``larger`` id to its ``smaller`` one."""
-    ends = F.greatest(*links.columns).alias("larger"), F.least(*links.columns).alias("smaller")
-    return settled(links.select(*ends).where("larger != smaller").distinct(), "links")
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Every node keeps its least neighbour and hands its other smaller ones to it."""
+    smaller = F.col("smaller")
+    least = F.min(smaller).over(Window.partitionBy("larger"))
+    moving = F.when(smaller == least, F.col("larger")).otherwise(smaller)
+    distinct = edges.repartition("larger").distinct()
+    return distinct.select(moving.alias("larger"), least.alias("smaller"))
 
 
 def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours to its least one."""
-    return edges.join(nodes, F.col("smaller") == F.col("node")).select("larger", "least")
-
-
-def _small_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Every node keeps its least neighbour and hands its other smaller ones to it."""
-    moving = F.when(F.col("smaller") == F.col("least"), F.col("larger")).otherwise(F.col("smaller"))
-    joined = edges.join(nodes, F.col("larger") == F.col("node"))
-    return joined.select(moving.alias("moving"), "least")
+    joined = edges.join(nodes, F.col("smaller") == F.col("node"))
+    return joined.select("larger", F.col("least").alias("smaller"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``doc_id`` with its ``component``, the smallest id that it can reach.
 
     Alternates the star operations of Kiveris and others (2014) until only stars are left. They
-    never add edges, need few passes even on long chains, and reach a node's neighbours by a join
-    that Spark can split, so a hub is never gathered in one task.
+    never add edges, and need few passes even on long chains. The centre of a star, which may have
+    most of the graph as larger neighbours, only meets them in an aggregation with partial results
+    and in a join that Spark can split. Pass hubs in as :func:`star_links` leaves them, centred on
+    their smallest id.
     """
-    edges, node, neighbour = _downward(links), F.col("node"), F.col("neighbour")
-    for operation in cycle((_large_star, _small_star)):
+    ends = F.greatest(*links.columns).alias("larger"), F.least(*links.columns).alias("smaller")
+    edges = links.select(*ends).where("larger != smaller")
+    node, neighbour = F.col("node"), F.col("neighbour")
+    least = F.least(node, F.min(neighbour))
+    is_done = (least == node) | (least == F.max(neighbour))
+    while True:
+        edges = settled(_small_star(edges), "links")
         both_ways = edges.union(edges.select("smaller", "larger")).toDF("node", "neighbour")
-        least = F.least(node, F.min(neighbour))
-        is_done = (least == node) | (F.count("*") == 1)
         nodes = settled(
             both_ways.groupBy(node).agg(least.alias("least"), is_done.alias("is_done")), "nodes"
         )
         if nodes.where("NOT is_done").isEmpty():
             return nodes.select(node.alias("doc_id"), F.col("least").alias("component"))
-        edges = _downward(operation(edges, nodes))
+        edges = _large_star(edges, nodes)

@@ -35,6 +35,9 @@ _DEVIATIONS = 4.5
 
 _MULTIPLIERS = (mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | 1).astype(np.uint32)
 
+# The id lets range partitioning split even a run of equal labels.
+_ORDER = ["label", "doc_id"]
+
 # The output of a scan: links, and the rows at both ends of its partition.
 _SCANNED = pa.schema(
     {"doc_id": pa.int64(), "other": pa.int64(), "label": pa.binary(), "sketch": pa.binary()}
@@ -109,8 +112,16 @@ def _with_overlap(batches: Batches) -> Batches:
         earlier = [rows[-LEAF_ROWS:]]
 
 
-def _scan_seams(similarity: float, batches: Batches) -> Batches:
-    return (_links(rows, similarity) for rows in _with_overlap(batches))
+def _links_across_ranges(seams: DataFrame, similarity: float) -> DataFrame:
+    """Let the neighbours on either side of a range boundary meet. A range gives a few ``seams``."""
+
+    def scan(tree: pa.Table) -> pa.Table:
+        distinct = tree.group_by([*_ORDER, "sketch"], use_threads=False).aggregate([])
+        batches = distinct.sort_by([(name, "ascending") for name in _ORDER]).to_batches(10_000)
+        return pa.Table.from_batches([_links(rows, similarity) for rows in _with_overlap(batches)])
+
+    trees = seams.withColumn("tree", F.substring("label", 1, 1)).groupBy("tree")
+    return trees.applyInArrow(scan, LINKS)
 
 
 def _scan_range(similarity: float, batches: Batches) -> Batches:
@@ -135,21 +146,12 @@ def candidate_links(signed: DataFrame, similarity: float) -> DataFrame:
         F.concat(F.lit(bytes([tree, 0])), F.substring("signature", tree * width + 1, width))
         for tree in range(TREES)
     ]
-    order = ["label", "doc_id"]
     scanned = settled(
         signed.select("doc_id", F.explode(F.array(*labels)).alias("label"), "sketch")
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        .repartitionByRange(*_ORDER)
+        .sortWithinPartitions(*_ORDER)
         .mapInArrow(partial(_scan_range, similarity), from_arrow_schema(_SCANNED)),
         "forest",
     )
-    # Neighbours on either side of a range boundary meet here; these are a few rows per range.
-    across_ranges = (
-        scanned.dropna(subset="label")
-        .select("doc_id", "label", "sketch", F.substring("label", 1, 1).alias("tree"))
-        .repartition("tree")
-        .distinct()
-        .sortWithinPartitions(*order)
-        .mapInArrow(partial(_scan_seams, similarity), LINKS)
-    )
+    across_ranges = _links_across_ranges(scanned.dropna(subset="label"), similarity)
     return scanned.select("doc_id", "other").dropna().union(across_ranges)

@@ -69,10 +69,12 @@ def near_duplicate_groups(
     signed = settled(texts.mapInArrow(partial(_sign, shingle_words), _SIGNED), "signatures")
     linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     originals = settled(
-        linkable.groupBy(*_FINGERPRINT, "signature", "sketch").agg(F.min("doc_id").alias("doc_id")),
+        linkable.groupBy(*_FINGERPRINT, "signature", "sketch").agg(
+            F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+        ),
         "distinct-sets",
     )
-    firsts = originals.select(*_FINGERPRINT, F.col("doc_id").alias("other"))
+    firsts = originals.where("copies > 1").select(*_FINGERPRINT, F.col("doc_id").alias("other"))
     copies = linkable.join(firsts, _FINGERPRINT).select("doc_id", "other")
 
     @F.arrow_udf("array<long>")
@@ -82,7 +84,7 @@ def near_duplicate_groups(
 
     families = connected_components(candidate_links(originals, similarity))
     members = (
-        texts.join(families, "doc_id")
+        texts.join(families.hint("shuffle_hash"), "doc_id")
         .distinct()
         .select(F.col("component").alias("family"), "doc_id", shingles("text").alias("shingles"))
     )
@@ -108,7 +110,7 @@ def drop_near_duplicates(
     verdicts = groups.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1").drop("count")
     rows = docs.select("doc_id", F.struct("*").alias("doc"))
     verdicts = settled(verdicts, "duplicates")
-    untouched = rows.join(verdicts, "doc_id", "anti")
+    untouched = rows.join(verdicts.hint("shuffle_hash"), "doc_id", "anti")
     repeated = verdicts.where("kept")
     if repeated.isEmpty():
         return unpacked(untouched)

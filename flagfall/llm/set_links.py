@@ -6,18 +6,15 @@ produced, and members that are connected already are not compared. A family of a
 on in blocks of bounded size.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
-from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.llm.arrays import Batches, Ragged
-from flagfall.llm.components import LINKS, connected_components
+from flagfall.llm.arrays import Ragged
+from flagfall.llm.components import LINKS, connected_components, star_links
 from flagfall.llm.frames import settled
 
 # A member fills a block as if it had this many more shingles, which bounds a block's members too.
@@ -26,13 +23,11 @@ _MEMBER_COST = 2048
 # About this many members of a large family join every block, and so tie the blocks together.
 _ENVOYS = 4
 
-_LINKS_PER_BATCH = 10_000
 
-
-def merged_labels(labels: np.ndarray, sets: list[np.ndarray], similarity: Fraction) -> np.ndarray:
+def _merged_labels(labels: np.ndarray, sets: Ragged, similarity: Fraction) -> np.ndarray:
     """``labels`` after merging those of similar sets into the smallest of them."""
-    labels, sizes = labels.copy(), np.array([len(each) for each in sets])
-    vocabulary, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    labels, sizes = labels.copy(), sets.lengths
+    vocabulary, codes = np.unique(sets.values, return_inverse=True)
     coded, is_own = Ragged.of_lengths(codes, sizes), np.zeros(len(vocabulary), bool)
     for row in range(len(sets) - 1):
         apart = row + np.flatnonzero(labels[row:] != labels[row])
@@ -49,43 +44,26 @@ def merged_labels(labels: np.ndarray, sets: list[np.ndarray], similarity: Fracti
     return labels
 
 
-def _link_blocks(similarity: Fraction, batches: Batches) -> Batches:
-    def members() -> Iterator[tuple]:
-        for batch in batches:
-            keys = zip(batch["family"].to_pylist(), batch["block"].to_pylist())
-            sets = Ragged.from_arrow(batch["shingles"])
-            for row, (key, label) in enumerate(zip(keys, batch["component"].to_pylist())):
-                yield key, label, sets[row]
-
-    def links() -> Iterator[tuple[int, int]]:
-        for _, block in groupby(members(), key=lambda member: member[0]):
-            _, labels, sets = zip(*block)
-            merged = merged_labels(np.array(labels), sets, similarity).tolist()
-            yield from {(old, new) for old, new in zip(labels, merged) if old != new}
-
-    found = links()
-    while some := list(islice(found, _LINKS_PER_BATCH)):
-        yield pa.record_batch(list(zip(*some)), names=["doc_id", "other"])
-
-
 def _links_in_blocks(rows: DataFrame, similarity: Fraction) -> DataFrame:
     """Links between the ``component`` labels of similar members of the same ``block``."""
-    return (
-        rows.select("family", "block", "component", "shingles")
-        .repartition("family", "block")
-        .sortWithinPartitions("family", "block")
-        .mapInArrow(partial(_link_blocks, similarity), LINKS)
-    )
+
+    def link(block: pa.Table) -> pa.Table:
+        labels = block["component"].to_numpy()
+        merged = _merged_labels(labels, Ragged.from_arrow(block["shingles"]), similarity)
+        return pa.table(star_links(labels, merged))
+
+    blocks = rows.select("family", "block", "component", "shingles").groupBy("family", "block")
+    return blocks.applyInArrow(link, LINKS)
 
 
 def _with_family(members: DataFrame, *facts: Column, of: DataFrame | None = None) -> DataFrame:
-    """``members`` with aggregates over their family, or over its rows in ``of`` if it has any."""
+    """``members`` with aggregates over their family, or over its rows in ``of``."""
     families = (members if of is None else of).groupBy("family").agg(*facts)
     return members.join(settled(families, "families"), "family")
 
 
-def _blocks_needed(block_shingles: int) -> Column:
-    return F.least(F.ceil(F.sum(F.col("size") + _MEMBER_COST) / block_shingles), F.count("*"))
+def _blocks_for(volume: Column, count: Column, block_shingles: int) -> Column:
+    return F.least(F.ceil((volume + _MEMBER_COST * count) / block_shingles), count)
 
 
 def _own_block(blocks: str) -> Column:
@@ -121,12 +99,14 @@ def _linkable(members: DataFrame, similarity: Fraction) -> DataFrame:
 
 def _links_of_outsiders(members: DataFrame, similarity: Fraction, block_shingles: int) -> DataFrame:
     """Compare the members outside a family's largest ``component`` with all of that family."""
-    sizes = members.groupBy("family", "component").count()
-    largest = F.max(F.struct("count", "component"))["component"].alias("largest")
-    members = _with_family(members, largest, of=sizes)
-    is_outsider = F.col("component") != F.col("largest")
-    groups = _blocks_needed(block_shingles).alias("groups")
-    members = _with_family(members, groups, of=members.where(is_outsider))
+    sizes = members.groupBy("family", "component").agg(
+        F.count("*").alias("count"), F.sum("size").alias("volume")
+    )
+    largest = F.max(F.struct("count", "volume", "component"))
+    outside = [F.sum(amount) - largest[amount] for amount in ("volume", "count")]
+    groups = _blocks_for(*outside, block_shingles).alias("groups")
+    members = _with_family(members, largest["component"].alias("largest"), groups, of=sizes)
+    members, is_outsider = members.where("groups > 0"), F.col("component") != F.col("largest")
 
     # Each group of outsiders visits each block of the family.
     def meeting(group: Column, block: Column) -> Column:
@@ -168,7 +148,7 @@ def confirmed_links(members: DataFrame, similarity: Fraction, block_shingles: in
     about = {"size": F.size("shingles").cast("long"), "member": F.xxhash64("doc_id", "shingles")}
     members = _with_family(
         settled(members.withColumns(about), "members"),
-        _blocks_needed(block_shingles).alias("blocks"),
+        _blocks_for(F.sum("size"), F.count("*"), block_shingles).alias("blocks"),
         F.min("size").alias("smallest"),
     )
     small, large = members.where("blocks = 1"), members.where("blocks > 1")
