@@ -28,6 +28,7 @@ PRIOR_WEIGHTS = {
     "log_length": 0.3,
     "ends_sentence": 0.5,
     "notice_words": -3.0,
+    "copyright_line": -8.0,
 }
 
 # HTML elements and ARIA roles for the parts of a page around its article.
@@ -48,7 +49,7 @@ _CONTENT_NAMES = frozenset("article content entry main post story".split())
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NOTICE_WORDS = re.compile(
-    r"©|advertisement|all rights reserved|cookies|privacy policy|sign up|sponsored|subscribe"
+    r"advertisement|all rights reserved|cookies|privacy policy|sign up|sponsored|subscribe"
 )
 _NOTICE_CHARS = 300
 
@@ -80,17 +81,13 @@ class Layout:
         roles = [{each.tag, each.attributes.get("role")} if tags else set() for each in elements]
         words = [_names(each) if names else set() for each in elements]
 
-        prose, titles = self._totals(self._prose), self._totals(tag == "h1" for tag in self._tags)
-        # An element around the title and most of the prose is a wrapper, whatever it is called.
-        self._wrappers = [
-            each.tag in ("html", "body") or (titles[at] > 0 and 2 * prose[at] > prose[0])
-            for at, each in enumerate(elements)
-        ]
         content = [
             bool(own & {"article", "main"} or named & _CONTENT_NAMES)
             for own, named in zip(roles, words)
         ]
         self._in_content = self._inherited(content)
+        plain_content = [own and not named & _FURNITURE_NAMES for own, named in zip(content, words)]
+        self._wrappers = self._wrapping(self._blocks_in(plain_content))
         self.furniture_by_tag = self._furniture(roles, _FURNITURE_TAGS | _FURNITURE_ROLES)
         self.furniture_by_name = self._furniture(words, _FURNITURE_NAMES)
         furniture = zip(self.furniture_by_tag, self.furniture_by_name)
@@ -136,6 +133,7 @@ class Layout:
             "log_length": [math.log(len(block.text) / 40 + 0.5) for block in blocks],
             "ends_sentence": [block.text[-1] in ".!?。" for block in blocks],
             "notice_words": list(map(is_notice, blocks)),
+            "copyright_line": [block.text.startswith(("©", "Copyright ©")) for block in blocks],
         }
         return np.array([columns[name] for name in PRIOR_WEIGHTS], float).T
 
@@ -164,6 +162,21 @@ class Layout:
     def _open_prose(self) -> list[float]:
         return [amount * is_open for amount, is_open in zip(self._prose, self._is_open)]
 
+    def _wrapping(self, content: list[bool]) -> list[bool]:
+        """For each element, whether it wraps the article whatever it is called: it holds most of
+        the prose, and the title or all blocks that are marked as ``content``."""
+        prose, marked = self._totals(self._prose), self._totals(content)
+        titles = self._totals(tag == "h1" for tag in self._tags)
+
+        def encloses_content(at: int) -> bool:
+            return marked[at] == marked[0] > 0 and not self._in_content[self._elements[at].parent]
+
+        return [
+            each.tag in ("html", "body")
+            or (2 * prose[at] > prose[0] and (titles[at] > 0 or encloses_content(at)))
+            for at, each in enumerate(self._elements)
+        ]
+
     def _furniture(self, words: list[set], telling: frozenset[str]) -> list[bool]:
         """The blocks within elements that have a telling word, but for an article's own title."""
         told = [set() if wraps else own & telling for own, wraps in zip(words, self._wrappers)]
@@ -183,9 +196,17 @@ class Layout:
                 titles, all_text = self._totals(self._open_titles()), self._totals(sizes)
                 # One whose text is all furniture is a comment or a teaser.
                 if found := [at for at in found if text[at] or not all_text[at]]:
-                    return self._blocks_of(max(found, key=lambda at: (titles[at] > 0, text[at])))
+                    best = max(found, key=lambda at: (titles[at] > 0, text[at]))
+                    return self._with_title(self._blocks_of(best))
         return None
 
+    def _with_title(self, region: list[bool]) -> list[bool]:
+        """``region``, and the title right before it unless it starts with a heading of its own."""
+        start = region.index(True) if any(region) else 0
+        if start and self._tags[start] not in HEADINGS and self._open_titles()[start - 1]:
+            region[start - 1] = True
+        return region
+
     def _open_titles(self) -> list[bool]:
         return [tag == "h1" and is_open for tag, is_open in zip(self._tags, self._is_open)]
 

@@ -121,6 +121,10 @@ def test_odd_pages_have_their_stated_results(spark, model):
             "<table><tr><td>c<td>d</table><form>Name</form><div id=comments><article>Hi</article>",
             "T\nThe only paragraph here.\na\nb\nc\nd",
         ),
+        ("<form><nav>Home</nav><main><h2>T</h2><p>Some text.</p></main></form>", "T\nSome text."),
+        ("<article><div class=ad>Nothing but an advert.</div></article>", ""),
+        ("<nav>Home</nav><h1>T</h1><article><p>© is a sign.</p></article>", "T\n© is a sign."),
+        ("<h1>T</h1><p>A flat page.</p><div>&copy; Nobody</div>", "T\nA flat page."),
         ("<article>" + "<div>" * 20_000 + "deep", "deep"),
         ("<article>" + "<p>Long page." * 20_000, "\n".join(["Long page."] * 20_000)),
     ]
