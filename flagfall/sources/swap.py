@@ -13,7 +13,7 @@ from functools import cached_property
 from flagfall.sources.storage import Location
 
 # Keeps the threads of one job from seeing, or finishing, each other's exchanges.
-_exchanging = threading.RLock()
+exchanging = threading.RLock()
 
 
 @dataclass(frozen=True)
@@ -41,14 +41,14 @@ class Swap:
         self._commit(draft, "next-entries")
 
     def is_unfinished(self) -> bool:
-        with _exchanging:
+        with exchanging:
             return any((self.workshop / mark).exists() for mark in ("next", "next-entries"))
 
     def finish(self) -> None:
         """Complete an exchange that was begun, if there is one."""
         whole, entries = self.workshop / "next", self.workshop / "next-entries"
         retired = self.workshop / "retired" / uuid.uuid4().hex
-        with _exchanging:
+        with exchanging:
             if whole.exists():
                 if self.live.exists():
                     self.live.rename_to(retired)
@@ -64,7 +64,7 @@ class Swap:
                 entries.rename_to(retired / "_finished")
 
     def _commit(self, draft: Location, mark: str) -> None:
-        with _exchanging:
+        with exchanging:
             self.finish()
             draft.rename_to(self.workshop / mark)
             self.finish()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -19,7 +18,7 @@ from flagfall.operators.regroup import Regroup, buckets_for, regrouped
 from flagfall.session import tuned
 from flagfall.sources.scratch import scratch_folder
 from flagfall.sources.storage import Location
-from flagfall.sources.swap import Swap
+from flagfall.sources.swap import Swap, exchanging
 
 # The name under which Spark stores the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -32,7 +31,6 @@ MAX_FILE_ROWS = 2_000_000
 
 # Lies in every table into which a write has been completed.
 COMPLETE_MARK = "_COMPLETE"
-_marking = threading.Lock()
 
 # Rows that take fewer bytes than this when stored are mostly copies.
 _COPY_BYTES = 4
@@ -322,7 +320,7 @@ class Table:
         self._mark_complete(self.location)
 
     def _mark_complete(self, folder: Location) -> None:
-        with _marking:
+        with exchanging:
             if self.layout.partition_by and not folder.holds(self._folder_name("*")):
                 # Other readers need at least one file to learn the columns from.
                 nothing = no_rows(self.spark, self.layout.schema).drop(self.layout.partition_by)
