@@ -9,7 +9,8 @@ and equal keys are joined (Bocek, Hunt and Stiller, 2007). Three things keep tha
   no neighbour, and emit no variants.
 * A variant meets only the earliest line that has its key, never all of them.
 
-Everything is done by built-in functions.
+Everything is done by built-in functions. Both sides of every join grow with the corpus, so none is
+broadcast; where one side carries whole texts, a hash join spares sorting them.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -64,7 +65,7 @@ def _summaries(docs: DataFrame, min_words: int) -> DataFrame:
 def _sharing(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` another row has too. Spark can split a hot key in this join."""
     shared = settled(rows.groupBy(key).count().where("count > 1").select(key), "shared-keys")
-    return rows.join(shared, key, "semi")
+    return rows.join(shared.hint("merge"), key, "semi")
 
 
 def _suspects(docs: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def _suspects(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     wanted = places.groupBy(DOCUMENT_KEY).agg(F.collect_set("line_no").alias("wanted"))
     return (
         docs.select(*document_key(docs), "text")
-        .join(settled(wanted, "suspect-places"), DOCUMENT_KEY)
+        .join(settled(wanted, "suspect-places").hint("shuffle_hash"), DOCUMENT_KEY)
         .withColumn("lines", F.split("text", "\n"))
         .withColumn("line_no", F.explode("wanted"))
         .select(_place(), F.get("lines", "line_no").alias("line"))
@@ -115,7 +116,7 @@ def _earliest_matches(variants: DataFrame) -> DataFrame:
     offers = slots(_NONE, _ANY).groupBy("variant", "slot").agg(F.min(offer).alias("offer"))
     return (
         slots(_ANY, _NONE)
-        .join(settled(offers, "earliest-variants"), ["variant", "slot"])
+        .join(settled(offers, "earliest-variants").hint("merge"), ["variant", "slot"])
         .where(F.col("offer.earlier") < F.col("place"))
         .groupBy("place")
         .agg(F.min(F.struct("offer.*", deleted)).alias("match"))
@@ -154,7 +155,7 @@ def _rewritten(docs: DataFrame, min_words: int) -> DataFrame:
         "first-lines",
     )
     repeated = firsts.where("copies > 1").select(*_DIGEST, F.col("place").alias("first"))
-    exact = summaries.join(repeated, _DIGEST).where("place != first").select("place")
+    exact = summaries.join(repeated.hint("merge"), _DIGEST).where("place != first").select("place")
     edited = _edited_repeats(settled(_suspects(docs, firsts), "suspect-lines"))
     removals = (
         exact.union(edited)
@@ -163,7 +164,7 @@ def _rewritten(docs: DataFrame, min_words: int) -> DataFrame:
     )
     kept = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed")
     return (
-        with_results(docs, settled(removals, "removed-lines"))
+        with_results(docs, settled(removals, "removed-lines").hint("shuffle_hash"))
         .withColumn("removed", F.coalesce("removed", F.array().cast("array<int>")))
         .withColumn("lines", F.split("doc.text", "\n"))
         .withColumn("text", F.array_join(F.transform(kept, lambda at: F.get("lines", at)), "\n"))
