@@ -28,8 +28,9 @@ _STEM_BYTES = 5
 # The penalty on the intercept and on the weights of earlier categories.
 _RIDGE = 0.1
 
-# A term enters the vocabulary if it raises the log-likelihood of some category by this much.
-_MIN_EVIDENCE = 3.0
+# A term enters the vocabulary if it raises the log-likelihood of some category by this much, and
+# that category's odds by this factor. Everyday words can pass the first test by sheer number.
+_MIN_EVIDENCE, _MIN_ODDS_RATIO = 3.0, 3.0
 
 
 def _terms(texts: pa.Array, vocabulary: HashIndex | None = None) -> Ragged:
@@ -113,7 +114,8 @@ def _telling_terms(
     def evidence(name: str, base: float) -> Column:
         share = (F.col(name) + base) / (F.col("texts") + 1)
         surprise = share * F.ln(share / base) + (1 - share) * F.ln((1 - share) / (1 - base))
-        return F.when(share > base, F.col("texts") * surprise)
+        odds_ratio = share / (1 - share) * (1 - base) / base
+        return F.when(odds_ratio >= _MIN_ODDS_RATIO, F.col("texts") * surprise)
 
     each = [evidence(name, base or 0.5) for name, base in zip(categories, usual)]
     ranked = counts.select("term", F.array_max(F.array(*each)).alias("evidence"))
