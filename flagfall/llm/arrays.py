@@ -49,6 +49,12 @@ def text_chunks(texts: pa.Array) -> Iterator[pa.Array]:
     return (chunk["text"] for chunk in chunks([pa.record_batch({"text": texts})], "text"))
 
 
+def widened(rows: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
+    """``rows`` in the columns of ``schema``, with nulls in those that it lacks."""
+    nulls = {field.name: pa.nulls(len(rows), field.type) for field in schema}
+    return pa.record_batch(nulls | dict(zip(rows.column_names, rows.columns)))
+
+
 @dataclass(frozen=True)
 class Ragged:
     """Rows of different lengths: row ``i`` is ``values[offsets[i]:offsets[i + 1]]``."""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from flagfall.llm.arrays import Batches, Ragged, mix
+from flagfall.llm.arrays import Batches, Ragged, mix, widened
 from flagfall.llm.components import LINKS, star_links
 from flagfall.llm.frames import settled
 
@@ -125,17 +125,13 @@ def _links_across_ranges(seams: DataFrame, similarity: float) -> DataFrame:
 
 
 def _scan_range(similarity: float, batches: Batches) -> Batches:
-    def widened(rows: pa.RecordBatch) -> pa.RecordBatch:
-        nulls = {field.name: pa.nulls(len(rows), field.type) for field in _SCANNED}
-        return pa.record_batch(nulls | dict(zip(rows.column_names, rows.columns)))
-
     rows = None
     for turn, rows in enumerate(_with_overlap(batches)):
-        yield widened(_links(rows, similarity))
+        yield widened(_links(rows, similarity), _SCANNED)
         if turn == 0:
-            yield widened(rows[:LEAF_ROWS])
+            yield widened(rows[:LEAF_ROWS], _SCANNED)
     if rows is not None:
-        yield widened(rows[-LEAF_ROWS:])
+        yield widened(rows[-LEAF_ROWS:], _SCANNED)
 
 
 def candidate_links(signed: DataFrame, similarity: float) -> DataFrame:

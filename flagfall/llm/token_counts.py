@@ -19,8 +19,9 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from flagfall.llm.arrays import Batches, chunks
+from flagfall.llm.arrays import Batches, chunks, widened
 from flagfall.llm.frames import DOCUMENT_KEY, document_key, settled, unpacked, with_results
 
 Splitter = Callable[[pa.Array], pa.ListArray]
@@ -28,6 +29,19 @@ Splitter = Callable[[pa.Array], pa.ListArray]
 # Longer pre-tokens are never broadcast, which bounds the broadcast in bytes as well as in rows.
 _MAX_BROADCAST_BYTES = 32
 
+# The larger a chunk of texts, the more repeats of a pre-token are counted before a shuffle.
+_CHUNK_BYTES = 2**22
+
+_FREQUENCIES = pa.schema(
+    {
+        "doc_order": pa.int64(),
+        "text_hash": pa.int32(),
+        "tokens": pa.int64(),
+        "pre_token": pa.string(),
+        "occurrences": pa.int64(),
+    }
+)
+
 # A made-up text with the kinds of spacing on which the splitters below differ.
 _PROBE = " It's  a test,\tof 12 things.\n\nTwo more:   é 漢字 \r\n 's end "
 
@@ -73,24 +87,41 @@ class _TokenizerFile:
         raise ValueError("this tokenizer merges across blanks, so it has no pre-tokens")
 
 
-def _frequencies(split: Splitter, batches: Batches) -> Batches:
-    """One row per document and distinct pre-token, with its ``occurrences``."""
-    for chunk in chunks(batches, "text"):
+def _uses(split: Splitter, batches: Batches) -> Batches:
+    """The distinct pre-tokens of each chunk of texts, with their number of ``uses`` in it."""
+    for chunk in chunks(batches, "text", _CHUNK_BYTES):
+        counted = pc.value_counts(split(chunk["text"].fill_null("")).flatten())
+        yield pa.record_batch(counted.flatten(), ["pre_token", "uses"])
+
+
+def _frequencies(split: Splitter, common: pa.Table, batches: Batches) -> Batches:
+    """Join each document's pre-token frequencies to the pieces of the ``common`` pre-tokens.
+
+    A document gives one row with the ``tokens`` found that way, and one row with the
+    ``occurrences`` of each ``pre_token`` that is still to be looked up.
+    """
+    for chunk in chunks(batches, "text", _CHUNK_BYTES):
         pre_tokens = split(chunk["text"].fill_null(""))
         coded = pc.dictionary_encode(pre_tokens.flatten())
         owners = pc.list_parent_indices(pre_tokens).to_numpy()
         pairs, occurrences = np.unique(owners << 32 | coded.indices.to_numpy(), return_counts=True)
-        yield (
-            chunk.select(DOCUMENT_KEY)
-            .take(pairs >> 32)
-            .append_column("pre_token", coded.dictionary.take(pairs & 0xFFFFFFFF))
-            .append_column("occurrences", pa.array(occurrences))
+        owners, codes = pairs >> 32, pairs & 0xFFFFFFFF
+        pieces = common["pieces"].take(pc.index_in(coded.dictionary, common["pre_token"]))
+        tokens = np.zeros(len(chunk), np.int64)
+        np.add.at(tokens, owners, occurrences * pieces.fill_null(0).to_numpy()[codes])
+        keys, is_rare = chunk.select(DOCUMENT_KEY), pieces.is_null().to_numpy()[codes]
+        yield widened(keys.append_column("tokens", pa.array(tokens)), _FREQUENCIES)
+        yield widened(
+            keys.take(owners[is_rare])
+            .append_column("pre_token", coded.dictionary.take(codes[is_rare]))
+            .append_column("occurrences", pa.array(occurrences[is_rare])),
+            _FREQUENCIES,
         )
 
 
 def _with_pieces(tokenizer: _TokenizerFile, batches: Batches) -> Batches:
     encode = tokenizer.encoder()
-    for batch in batches:
+    for batch in chunks(batches, "pre_token"):
         pieces = [len(ids) for ids in encode(batch["pre_token"].to_pylist())]
         yield batch.append_column("pieces", pa.array(pieces, pa.int64()))
 
@@ -98,7 +129,7 @@ def _with_pieces(tokenizer: _TokenizerFile, batches: Batches) -> Batches:
 def _is_common(vocabulary: DataFrame, limit: int) -> Column:
     """A condition that holds for the commonest short pre-tokens, and for at most ``limit``."""
     is_short = F.octet_length("pre_token") <= _MAX_BROADCAST_BYTES
-    level = F.floor(4 * F.log2("documents"))
+    level = F.floor(4 * F.log2("uses"))
     histogram = sorted(vocabulary.where(is_short).groupBy(level).count().collect(), reverse=True)
     totals = accumulate(count for _, count in histogram)
     too_many = (value for (value, _), total in zip(histogram, totals) if total > limit)
@@ -111,39 +142,36 @@ def count_tokens(
     """``docs`` with ``n_tokens``: the tokens of the whole ``text``, without added special ones.
 
     ``tokenizer_path`` names a local ``.json`` file of the tokenizers library or a sentencepiece
-    ``.model``. The pieces of at most ``max_broadcast_rows`` common pre-tokens are broadcast, so
-    the hot keys are never shuffled. All others are found by a shuffled join.
+    ``.model``. The pieces of at most ``max_broadcast_rows`` common pre-tokens go to every task,
+    so the hot keys are never shuffled. All others are found by a shuffled join.
 
     Null and empty texts have 0 tokens. Every row comes back with the count of its own text, also if
     it is repeated or its ``doc_id`` is null. A column named ``n_tokens`` is replaced.
     """
     path = Path(tokenizer_path)
     tokenizer = _TokenizerFile(path.suffix, path.read_bytes())
-    texts = docs.select(*document_key(docs), "text")
-    frequencies = texts.mapInArrow(
-        partial(_frequencies, tokenizer.splitter()),
-        "doc_order long, text_hash int, pre_token string, occurrences long",
-    )
+    split = tokenizer.splitter()
     vocabulary = settled(
-        frequencies.groupBy("pre_token")
-        .agg(F.count("*").alias("documents"))
-        .mapInArrow(
-            partial(_with_pieces, tokenizer), "pre_token string, documents long, pieces long"
-        ),
+        docs.select("text")
+        .mapInArrow(partial(_uses, split), "pre_token string, uses long")
+        .groupBy("pre_token")
+        .agg(F.sum("uses").alias("uses"))
+        .mapInArrow(partial(_with_pieces, tokenizer), "pre_token string, uses long, pieces long"),
         "pre-tokens",
     )
     is_common = _is_common(vocabulary, max_broadcast_rows)
-    pieces = vocabulary.select("pre_token", "pieces", is_common.alias("is_common"))
-    common, rare = (pieces.where(test).drop("is_common") for test in ("is_common", "NOT is_common"))
-
-    tokens = F.sum(F.col("occurrences") * F.col("pieces")).alias("tokens")
-    of_common = frequencies.join(F.broadcast(common), "pre_token")
-    of_rare = frequencies.join(F.broadcast(common), "pre_token", "anti").join(rare, "pre_token")
-    rows = texts.select(*DOCUMENT_KEY, F.lit(1).alias("copies"))
+    common = vocabulary.where(is_common).drop("uses").toArrow().combine_chunks()
+    rare = vocabulary.where(~is_common).withColumn("salt", F.lit(0))
+    frequencies = docs.select(*document_key(docs), "text").mapInArrow(
+        partial(_frequencies, split, common), from_arrow_schema(_FREQUENCIES)
+    )
+    # The rows without a pre-token would otherwise all meet in one task of the join.
+    salt = F.when(F.isnull("pre_token"), F.hash(*DOCUMENT_KEY)).otherwise(0)
+    tokens = F.coalesce("tokens", F.col("occurrences") * F.col("pieces"))
     totals = (
-        of_common.union(of_rare)
-        .unionByName(rows, allowMissingColumns=True)
+        frequencies.withColumn("salt", salt)
+        .join(rare.hint("merge"), ["pre_token", "salt"], "left")
         .groupBy(DOCUMENT_KEY)
-        .agg(tokens, F.sum("copies").alias("copies"))
+        .agg(F.sum(tokens).alias("total"), F.count("tokens").alias("copies"))
     )
-    return unpacked(with_results(docs, totals), n_tokens=F.expr("zeroifnull(tokens) div copies"))
+    return unpacked(with_results(docs, totals), n_tokens=F.expr("total div copies"))
