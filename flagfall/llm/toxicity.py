@@ -1,8 +1,8 @@
 """Score categories of toxicity with a classifier chain (Read, Pfahringer, Holmes and Frank, 2011).
 
-Each category has a logistic model over the words and word stems of a text and over the chances of
-the categories before it. In training, those chances come from models that have not seen the row,
-so a later model trusts them only as far as they deserve on new texts.
+Each category has a logistic model over how often a text uses each word and word stem, and over the
+chances of the categories before it. In training, those chances come from models that have not seen
+the row, so a later model trusts them only as far as they deserve on new texts.
 """
 
 from collections.abc import Mapping, Sequence
@@ -25,6 +25,9 @@ CATEGORY_SEEDS = {
 
 _STEM_BYTES = 5
 
+# So many uses of a word or stem are terms of their own, since one use may be innocent.
+_COUNTED_USES = 3
+
 # The penalty on the intercept and on the weights of earlier categories.
 _RIDGE = 0.1
 
@@ -34,12 +37,18 @@ _MIN_EVIDENCE, _MIN_ODDS_RATIO = 3.0, 3.0
 
 
 def _terms(texts: pa.Array, vocabulary: HashIndex | None = None) -> Ragged:
-    """Each text's distinct words and stems: as hashes, or as their numbers in ``vocabulary``."""
+    """A term for the first, second and further counted use of each word and stem in each text:
+    as hashes, or as their numbers in ``vocabulary``."""
     parts = []
     for spans in map(plain_words, text_chunks(texts)):
         both = np.column_stack([spans.hashes().values, spans.hashes(_STEM_BYTES).values])
-        terms = Ragged(both.ravel(), 2 * spans.starts.offsets)
-        parts.append((terms if vocabulary is None else vocabulary.known(terms)).distinct())
+        # A short word is its own stem, and must not count as two uses of it.
+        is_new = spans.sizes[:, None] > [0, _STEM_BYTES]
+        words, uses = Ragged(both.ravel(), 2 * spans.starts.offsets).where(is_new.ravel()).counted()
+        turns = Ragged.of_ranges(0, np.minimum(uses, _COUNTED_USES))
+        hashes = words.values[turns.owners] + turns.values.astype(np.uint64)
+        terms = Ragged(hashes, turns.offsets[words.offsets])
+        parts.append(terms if vocabulary is None else vocabulary.known(terms))
     return Ragged.concatenate(parts)
 
 

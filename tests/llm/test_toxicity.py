@@ -36,6 +36,15 @@ def test_each_category_is_found_in_odd_rows(spark, dice):
     assert_same_rows(found, [*clean, (4, True, False, True), *[(None, False, True, True)] * 2])
 
 
+def test_a_word_that_is_innocent_once_is_toxic_when_repeated(spark, dice):
+    known = [(at, prose(dice) + " Grobnik." * (3 if at % 4 == 0 else 1)) for at in range(300)]
+    labels = rows_of(spark, [(at, int(at % 4 == 0), 0) for at in range(300)], LABELS)
+    model = fit_toxicity_model(documents(spark, known), labels, ["insult"])
+    rows = [(uses, prose(dice) + " grobnik" * uses) for uses in (0, 1, 3, 50)]
+    found = score_toxicity(documents(spark, rows), model).select("doc_id", "flagged")
+    assert_same_rows(found, [(0, False), (1, False), (3, True), (50, True)])
+
+
 def test_a_later_link_trusts_an_earlier_one_only_if_it_generalises():
     labels, folds, ones = np.arange(400) % 3 // 2, np.arange(400) % 4, np.ones(400, int)
 
