@@ -54,7 +54,9 @@ def document_key(docs: DataFrame) -> list[Column]:
 
     It is never null, and tells apart different texts under the same or a missing id.
     """
-    order = F.coalesce(docs["doc_id"].cast("long"), F.lit(2**63 - 1))
+    # Any number of texts may lack an id, so those get another 32 bits of hash in its place.
+    last = 2**63 - 1 - F.shiftrightunsigned(F.xxhash64(docs["text"]), 32)
+    order = F.coalesce(docs["doc_id"].cast("long"), last)
     return [order.alias("doc_order"), F.hash(docs["text"]).alias("text_hash")]
 
 
