@@ -3,9 +3,13 @@
 Each stage takes the session, the documents that the stage before it kept, and the dataset folder.
 All but the last return the columns that they were given. An empty table stays empty. The operators'
 docstrings say what becomes of nulls and repeated rows.
+
+    spark-submit corpus_pipeline.py DATASET OUTPUT
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +17,9 @@ from pyspark.sql import functions as F
 from flagfall.llm import decontamination, line_dedup, mixing, near_dedup, quality
 from flagfall.llm.frames import settled
 from flagfall.llm.queries import SOURCE_WEIGHTS, read_table
+from flagfall.session import build_session
+from flagfall.sources.storage import Location
+from flagfall.sources.swap import Swap
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -64,3 +71,44 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = settled(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def _measured(step: int, name: str, docs: DataFrame) -> DataFrame:
+    return docs.groupBy(F.lit(step).alias("step"), F.lit(name).alias("stage"), "source").agg(
+        F.count("*").alias("documents"), F.zeroifnull(F.sum("n_chars")).alias("characters")
+    )
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like :func:`run`, but keep each stage's result in ``output/<stage>``.
+
+    A stage's folder appears only once it is complete, and a stage that has one is not run again. So
+    a stopped run resumes where it was, and a new dataset needs a new ``output``. Returns the
+    ``documents`` and ``characters`` that each ``source`` has at the start and after each ``stage``.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    funnel = [_measured(0, "input", docs)]
+    for step, (name, stage) in enumerate(STAGES, start=1):
+        result = Swap(Location(spark, output) / name)
+        result.finish()
+        if not result.live.exists():
+            draft = result.new_draft()
+            stage(spark, docs, sf_dir).write.parquet(draft.path)
+            result.replace_all(draft)
+        docs = spark.read.parquet(result.live.path)
+        funnel.append(_measured(step, name, docs))
+    return reduce(DataFrame.union, funnel)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("dataset", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="folder for the stages' results; the same one resumes a run")
+    options = parser.parse_args(arguments)
+    funnel = run_into(build_session("corpus-pipeline"), options.dataset, options.output)
+    totals = [F.sum(name).alias(name) for name in ("documents", "characters")]
+    funnel.groupBy("step", "stage").agg(*totals).orderBy("step").show()
+
+
+if __name__ == "__main__":
+    main()
