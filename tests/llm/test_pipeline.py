@@ -59,3 +59,26 @@ def test_each_stage_removes_its_own_kind_of_document(spark, dice, store):
 
 def test_an_empty_dataset_gives_an_empty_mix(spark, store):
     assert corpus_pipeline.run(spark, store([], [], [])).count() == 0
+
+
+def test_a_stopped_run_resumes_after_its_last_complete_stage(spark, store, monkeypatch):
+    folder, calls = store([(at, "abc") for at in range(8)], [], []), []
+
+    def keeping(condition: str) -> corpus_pipeline.Stage:
+        def stage(spark, docs, sf_dir):
+            calls.append(condition)
+            return docs.where(condition)
+
+        return stage
+
+    def run(second: str):
+        stages = [("first", keeping("doc_id < 4")), ("second", keeping(second))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run_into(spark, folder, f"{folder}/output")
+
+    failing = "doc_id < 3 OR raise_error('stopped')"
+    with pytest.raises(Exception, match="stopped"):
+        run(failing)
+    expected = [(0, "input", "web", 8, 24), (1, "first", "web", 4, 12), (2, "second", "web", 2, 6)]
+    assert_same_rows(run("doc_id < 2"), expected)
+    assert calls == ["doc_id < 4", failing, "doc_id < 2"]
