@@ -159,9 +159,10 @@ class Table:
             rows = self._open([(self.location / self._folder_name(day)).path for day in stored])
         else:
             return self.read_partitions(())
-        count = F.sum("row_count")
-        is_packed = (buckets_for(count) > 1) & (F.sum("size") < _COPY_BYTES * count)
-        if not (packed := self._days_where(self._files_of(rows), is_packed)):
+        # Adding each file's size at its first row spares grouping all rows by file name.
+        size = F.sum(F.when(F.col("_metadata.row_index") == 0, F.col("_metadata.file_size")))
+        is_packed = (buckets_for(F.count("*")) > 1) & (size < _COPY_BYTES * F.count("*"))
+        if not (packed := self._days_where(rows, is_packed)):
             return rows.select(*self.layout.schema.names)
         dealt = regrouped(self.read_partitions(packed), self._partition_value())
         return self.read_partitions(stored - packed).union(dealt)
