@@ -19,6 +19,7 @@ from flagfall.functions.numbers import clamp
 from flagfall.functions.times import MINUTE, trip_micros
 from flagfall.models.features import snap, with_context
 from flagfall.models.tariff import fit_tariffs
+from flagfall.operators.lookups import looked_up
 from flagfall.operators.order_statistics import cumulate, discrete_percentile
 from flagfall.schemas import ROUTE
 from flagfall.session import compiled_apart
@@ -150,13 +151,15 @@ def learn_norms(history: DataFrame, zones: DataFrame) -> Norms:
 def score_trips(trips: DataFrame, zones: DataFrame, norms: Norms) -> DataFrame:
     """Add ``anomaly_score``, its ``reason`` and ``is_anomaly``. A trip without peers scores 0."""
     scored = compiled_apart(_measured(trips, zones, norms.tariff))
+    sizes = dict(norms.by_peers.groupBy("check").count().collect())
     for name, check in CHECKS.items():
         own_norms, deviations = norms.by_peers.where(F.col("check") == name), []
         excess = (F.col(check.measure) - F.col("usual")) / clamp("spread", check.min_spread, _LIMIT)
         for level, group in check.peer_groups().items():
             deviations.append(f"{name}_{level}")
+            is_peer = group == F.col("peers")
             scored = (
-                scored.join(own_norms, group == F.col("peers"), "left")
+                looked_up(scored, own_norms, sizes.get(name, 0), is_peer, F.col("pickup_datetime"))
                 .withColumn(deviations[-1], excess if check.only_excess else F.abs(excess))
                 .drop(*own_norms.columns)
             )

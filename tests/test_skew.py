@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flagfall.functions.times import pickup_date
-from flagfall.operators import regroup
+from flagfall.operators import lookups, regroup
 from flagfall.plans.bronze_upkeep import replace_slices
 from flagfall.plans.facts import store_fact
 from flagfall.plans.ingest import ingest_files
@@ -136,3 +136,13 @@ def test_copies_are_dropped_before_the_shuffle_that_picks_a_version(spark):
     before_shuffle = plan_of(winners).partition("Exchange")[2]
     assert "WindowGroupLimit" in before_shuffle and "md5" not in before_shuffle
     assert winners.count() == ROWS * 2 // 3 + 1
+
+
+@pytest.mark.parametrize(("limit", "join"), [(2, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+def test_a_lookup_spreads_a_hot_key_whether_or_not_it_is_broadcast(spark, monkeypatch, limit, join):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", limit)
+    rows = spark.range(ROWS, numPartitions=8).withColumn("code", F.expr("if(id < 10, id, 1)"))
+    table = spark.range(2).toDF("known")
+    found = lookups.looked_up(rows, table, 2, F.col("code") == F.col("known"), F.col("id"))
+    assert join in plan_of(found) and max(rows_per_task(found)) < ROWS / 3
+    assert dict(tuples(found.groupBy("known").count())) == {0: 1, 1: ROWS - 9, None: 8}
