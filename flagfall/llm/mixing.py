@@ -2,8 +2,9 @@
 
 Each source's documents are put in a hash-random order, and prefix sums of their sizes say where the
 source's budget runs out. A budget above the source's size first takes whole epochs. The keys are
-uniform, so their leading bits cut a source into even ranges without sampling: a task sorts and sums
-one range, and only the ranges' totals are added up per source.
+uniform, so their leading bits cut a source into even ranges without sampling. Prefix sums of the
+ranges' totals find the range in which the budget ends. Only that one is sorted and summed document
+by document; those before it are taken whole, and those after it are not.
 
 Everything is done by built-in functions.
 """
@@ -18,6 +19,9 @@ from flagfall.llm.frames import SPACE, WORD, settled, unpacked
 # Even a source that holds all documents then gives every task several ranges.
 _RANGES_PER_TASK = 8
 
+# Where there are too many sources to broadcast, a hot one is joined under this many keys.
+_SALTS = 1024
+
 
 def _source_key() -> Column:
     """The source as a key that is never null, and that sorts by code point with null last."""
@@ -63,12 +67,31 @@ def _target(sources: DataFrame, share: float, max_epochs: int) -> Column:
         level, capped_before = max(level, left / open_weight), capped
 
 
+def _cuts(ranges: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
+    """Where each source's budget runs out: after so many whole ``epochs``, in which ``cut_range``,
+    and with how many words ``left`` at the start of that range."""
+    is_usable = F.col("weight").between(0, float("inf")) & (F.col("weight") != float("inf"))
+    weighed = weights.where(is_usable).groupBy(_source_key()).agg(F.max("weight").alias("weight"))
+    sizes = ranges.groupBy("source_key").agg(F.sum("range_size").alias("source_size"))
+    sources = settled(sizes.join(weighed, "source_key", "left").fillna(0, "weight"), "source-sizes")
+    budget, epoch = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
+    return (
+        ranges.withColumn("start", _sum_before("range_size", ["source_key"], ["range"]))
+        .join(sources.withColumn("target", _target(sources, share, max_epochs)), "source_key")
+        .withColumn("left", budget % epoch - F.col("start"))
+        .where(F.col("left") >= 0)
+        .groupBy("source_key", "source_size", "target")
+        .agg(F.max("range").alias("cut_range"), F.min("left").alias("left"))
+        .withColumn("epochs", F.call_function("div", budget, epoch))
+    )
+
+
 def _planned(
     docs: DataFrame, weights: DataFrame, share: float, max_epochs: int, seed: int
 ) -> DataFrame:
     """Each row as ``doc``, with its ``size``, ``source_size``, ``target`` and ``taken``."""
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
+    draw, size, own_range = F.xxhash64(F.lit(seed), "doc_id", "text"), F.col("size"), F.col("range")
     rows = docs.select(
         F.struct("*").alias("doc"),
         _source_key(),
@@ -77,21 +100,20 @@ def _planned(
         F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long").alias("size"),
     )
     in_range = ["source_key", "range"]
-    ranges = settled(rows.groupBy(in_range).agg(F.sum("size").alias("range_size")), "key-ranges")
-
-    is_usable = F.col("weight").between(0, float("inf")) & (F.col("weight") != float("inf"))
-    weighed = weights.where(is_usable).groupBy(_source_key()).agg(F.max("weight").alias("weight"))
-    sizes = ranges.groupBy("source_key").agg(F.sum("range_size").alias("source_size"))
-    sources = settled(sizes.join(weighed, "source_key", "left").fillna(0, "weight"), "source-sizes")
-    starts = ranges.withColumn("start", _sum_before("range_size", ["source_key"], ["range"])).join(
-        sources.withColumn("target", _target(sources, share, max_epochs)), "source_key"
-    )
-
-    budget, epoch = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
-    before = F.col("start") + _sum_before("size", in_range, ["draw"])
-    in_last_epoch = F.greatest(F.lit(0), F.least("size", budget % epoch - before))
-    taken = F.call_function("div", budget, epoch) * F.col("size") + in_last_epoch
-    return rows.join(settled(starts, "range-starts"), in_range).withColumn("taken", taken)
+    ranges = settled(rows.groupBy(in_range).agg(F.sum(size).alias("range_size")), "key-ranges")
+    salt = F.pmod(own_range, F.lit(_SALTS)).alias("salt")
+    salts = ranges.select("source_key", salt).distinct()
+    cuts = settled(salts.join(_cuts(ranges, weights, share, max_epochs), "source_key"), "cuts")
+    rows = rows.select("*", salt).join(cuts, ["source_key", "salt"])
+
+    def taking(part: DataFrame, in_last_epoch: Column) -> DataFrame:
+        return part.withColumn("taken", F.col("epochs") * size + in_last_epoch)
+
+    is_cut = own_range == F.col("cut_range")
+    all_or_none = F.when(own_range < F.col("cut_range"), size).otherwise(0)
+    left = F.greatest(F.lit(0), F.col("left") - _sum_before("size", in_range, ["draw"]))
+    in_cut_range = taking(rows.where(is_cut), F.least(size, left))
+    return taking(rows.where(~is_cut), all_or_none).union(in_cut_range)
 
 
 def plan_mixture(

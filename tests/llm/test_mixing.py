@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flagfall.llm.mixing import cycled_weights, mix_sources, plan_mixture
 from tests.llm.corpus import rows_of, words
-from tests.support import assert_same_rows, setting
+from tests.support import assert_same_rows, plan_of, setting
 
 DOCUMENTS = "doc_id long, text string, source string, size string, start string"
 WEIGHTS = "source string, weight double"
@@ -67,6 +67,16 @@ def test_the_mix_holds_the_planned_words_and_cuts_long_texts(spark, rows):
     assert planned["long"] == pytest.approx(19 * planned["hot"], abs=10)
 
 
+def test_only_the_range_in_which_a_budget_ends_is_shuffled(spark, rows):
+    docs = rows_of(spark, rows, DOCUMENTS)
+    weights = cycled_weights(docs, [5, 2, 1])
+    mix = mix_sources(docs, weights)
+    whole_ranges, _, cut_ranges = plan_of(mix).partition("Window")
+    assert "hashpartitioning" not in whole_ranges and cut_ranges.count("hashpartitioning") == 1
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert_same_rows(mix_sources(docs, weights), mix)
+
+
 def test_an_empty_table_stays_empty(spark):
     docs = rows_of(spark, [], DOCUMENTS)
     assert mix_sources(docs, cycled_weights(docs, [1])).count() == 0
