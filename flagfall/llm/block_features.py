@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterable
+from itertools import compress
 
 import numpy as np
 
@@ -16,6 +17,7 @@ PRIOR_WEIGHTS = {
     "in_named_content": 2.0,
     "in_furniture_tag": -30.0,
     "in_named_furniture": -30.0,
+    "in_evident_furniture": -30.0,
     "in_headline_box": 2.0,
     "in_densest_box": 1.5,
     "before_headline": -1.5,
@@ -27,7 +29,7 @@ PRIOR_WEIGHTS = {
     "link_share": -4.0,
     "log_length": 0.3,
     "ends_sentence": 0.5,
-    "notice_words": -3.0,
+    "notice_words": -6.0,
     "copyright_line": -8.0,
 }
 
@@ -53,6 +55,17 @@ _NOTICE_WORDS = re.compile(
 )
 _NOTICE_CHARS = 300
 
+# The customary headings of comments and further reading, and the captions of adverts.
+_FURNITURE_HEADING = re.compile(
+    r"(?i)(\d+ |reader |user )?(comments?|commentaires|comentarios|kommentare)( ?\(\d+\))?:?|"
+    r"\d+ (replies|responses)|leave a (comment|reply)|"
+    r"(more|related) (articles|posts|stories)|share this|you (may|might) also like"
+)
+_ADVERT_CAPTION = re.compile(r"(?i)advertisement|anzeige|publicidad|publicité|sponsored")
+
+# A box is a menu if it has this many links, and less than this share of its text is prose.
+_MENU_LINKS, _MENU_PROSE = 3, 0.2
+
 # Elements whose text is part of the flow of their parent.
 _FLOW_TAGS = HEADINGS | frozenset("blockquote dd dl dt li ol p pre ul".split())
 
@@ -90,14 +103,15 @@ class Layout:
         self._wrappers = self._wrapping(self._blocks_in(plain_content))
         self.furniture_by_tag = self._furniture(roles, _FURNITURE_TAGS | _FURNITURE_ROLES)
         self.furniture_by_name = self._furniture(words, _FURNITURE_NAMES)
-        furniture = zip(self.furniture_by_tag, self.furniture_by_name)
+        self.evident_furniture = self._evident_furniture()
+        furniture = zip(self.furniture_by_tag, self.furniture_by_name, self.evident_furniture)
         self._is_open = [not any(either) for either in furniture]
 
-        self.landmark = self._landmark(roles)
         named = self._blocks_in([bool(each & _CONTENT_NAMES) for each in words])
         self.named_content = named if any(map(all, zip(named, self._is_open))) else None
         self.densest_box = self._densest_box()
         self.headline, self.headline_box = self._headline()
+        self.landmark = self._landmark(roles)
 
     def marked_article(self) -> list[bool] | None:
         """The blocks that the page's own markup declares as its article, if it declares one."""
@@ -121,6 +135,7 @@ class Layout:
             "in_named_content": signed(self.named_content),
             "in_furniture_tag": self.furniture_by_tag,
             "in_named_furniture": self.furniture_by_name,
+            "in_evident_furniture": self.evident_furniture,
             "in_headline_box": signed(self.headline_box),
             "in_densest_box": signed(self.densest_box),
             "before_headline": [at < self.headline for at in range(len(blocks))],
@@ -142,6 +157,11 @@ class Layout:
         totals = [0.0] * len(self._elements)
         for block, amount in zip(self._blocks, per_block):
             totals[block.element] += amount
+        return self._rolled_up(totals)
+
+    def _rolled_up(self, per_element: Iterable[float]) -> list[float]:
+        """For each element, the sum over itself and the elements within it."""
+        totals = list(per_element)
         for at in range(len(totals) - 1, 0, -1):
             totals[self._elements[at].parent] += totals[at]
         return totals
@@ -187,6 +207,40 @@ class Layout:
             for in_other, in_head, tag in zip(others, self._blocks_in(heads), self._tags)
         ]
 
+    def _captions(self) -> tuple[dict[int, str], dict[int, str]]:
+        """By element, the first text of its own flow: where that is a heading, and in any case."""
+        elements, headings, captions, begun = self._elements, {}, {}, set()
+        for block, tag in zip(self._blocks, self._tags):
+            box = elements[block.element].box
+            at = elements[box].parent if tag in _FLOW_TAGS else box
+            if at not in begun:
+                captions[at], headings[at] = block.text, block.text if tag in HEADINGS else ""
+            while at not in begun:
+                begun.add(at)
+                at = elements[at].parent
+        return headings, captions
+
+    def _evident_furniture(self) -> list[bool]:
+        """The blocks within untitled boxes that are furniture whatever their class: by their
+        caption, by the attributes of an advert's slot, or by holding little but links."""
+        elements, (headings, captions) = self._elements, self._captions()
+        prose, titles = self._totals(self._prose), self._totals(tag == "h1" for tag in self._tags)
+        sizes = self._totals(len(block.text) for block in self._blocks)
+        links = self._rolled_up(each.tag == "a" and each.is_link for each in elements)
+
+        def is_furniture(at: int, box: Element) -> bool:
+            if box.tag not in ("div", "section") or titles[at] or 0 < prose[at] == prose[0]:
+                return False
+            return bool(
+                _FURNITURE_HEADING.fullmatch(headings.get(at, ""))
+                or (sizes[at] < _NOTICE_CHARS and _ADVERT_CAPTION.fullmatch(captions.get(at, "")))
+                or _ADVERT_CAPTION.fullmatch(box.attributes.get("aria-label") or "")
+                or any(f"{name}-".startswith("data-ad-") for name in box.attributes)
+                or (links[at] >= _MENU_LINKS and prose[at] < _MENU_PROSE * sizes[at])
+            )
+
+        return self._blocks_in([is_furniture(at, each) for at, each in enumerate(elements)])
+
     def _landmark(self, roles: list[set]) -> list[bool] | None:
         """The ``article`` with the title or else the most text, or failing that the ``main``."""
         sizes = [len(block.text) for block in self._blocks]
@@ -197,9 +251,26 @@ class Layout:
                 # One whose text is all furniture is a comment or a teaser.
                 if found := [at for at in found if text[at] or not all_text[at]]:
                     best = max(found, key=lambda at: (titles[at] > 0, text[at]))
-                    return self._with_title(self._blocks_of(best))
+                    if not self._is_outweighed(region := self._blocks_of(best)):
+                        nested = {at for at in found if at > best and not titles[at]}
+                        return self._with_title(self._without(region, nested))
         return None
 
+    def _prose_in(self, region: list[bool]) -> float:
+        return sum(compress(self._open_prose(), region))
+
+    def _is_outweighed(self, region: list[bool]) -> bool:
+        """Whether the title heads a longer text elsewhere, as it does beside a teaser."""
+        box = self.headline_box
+        is_elsewhere = bool(box) and not any(compress(box, region))
+        return is_elsewhere and self._prose_in(box) > self._prose_in(region) > 0
+
+    def _without(self, region: list[bool], articles: set[int]) -> list[bool]:
+        """``region`` less the ``articles`` in it, which are comments unless they are all it has."""
+        nested = self._blocks_in([at in articles for at in range(len(self._elements))])
+        own = [inside and not apart for inside, apart in zip(region, nested)]
+        return own if self._prose_in(own) else region
+
     def _with_title(self, region: list[bool]) -> list[bool]:
         """``region``, and the title right before it unless it starts with a heading of its own."""
         start = region.index(True) if any(region) else 0

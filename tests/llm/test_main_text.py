@@ -96,6 +96,25 @@ def test_the_model_carries_over_to_layouts_it_has_not_seen(spark, dice, model, s
     assert accuracy(spark, model, [page(dice, style) for _ in range(100)]) >= 0.95
 
 
+def test_furniture_without_a_telling_class_is_left_out(spark, dice, model):
+    lines = ["Title", *[" ".join(prose(dice, 4).split()) for _ in range(2)], "Comments", "Use #."]
+    story = "<h1>{}</h1><p>{}<p>{}<h2>{}</h2><p>{}</p>".format(*lines)
+    remark, links = f"<p>{prose(dice, 2)}</p>", "<a href=/>Elsewhere</a> " * 3
+    pages = [
+        f"<article>{story}<section><h3>3 Comments</h3>{remark * 3}</section></article>",
+        f"<article>{story}<article>{remark}</article><article>{remark}</article></article>",
+        f"<article>{story}<div>Advertisement</div><div data-ad-slot=1>{remark}</div></article>",
+        f"<main>{story}<div aria-label=Sponsored>{remark}</div><div><h3>See</h3>{links}</div>",
+        f"<div>{story}</div><div><h3>Comments (9)</h3>{remark * 9}</div>",
+        f"<div>{story}</div><div><article><h3>A teaser</h3>{remark}</article></div>",
+        story.replace("</h1>", "</h1><div><div>Advertisement</div>") + f"</div><aside>{remark}",
+        story.replace("</h1>", "</h1><div><nav><h3>More posts</h3></nav>") + f"</div><nav>{remark}",
+        f"<article><article>{story}</article></article>",
+        f"<div>{links}</div>{story}<div>Nobody, all rights reserved</div>",
+    ]
+    assert accuracy(spark, model, [(each, "\n".join(lines)) for each in pages]) == 1
+
+
 def test_training_learns_a_convention_that_the_untrained_model_lacks(spark, dice):
     pages = [page(dice, "bare") for _ in range(300)]
     untitled = [(source, text.partition("\n")[2]) for source, text in pages]
