@@ -14,7 +14,7 @@ from flagfall.plans.ingest import new_token, quarantine_of, read_files
 from flagfall.schemas import BRONZE, FEEDS, SLICE, STRING, TRIP_FIELDS, schema_of
 from flagfall.session import run_together
 from flagfall.sources.landing import LandingFolder
-from flagfall.sources.scratch import staged
+from flagfall.sources.scratch import scratch_scope, staged
 from flagfall.sources.tables import Layout, Table, no_rows
 
 
@@ -30,6 +30,7 @@ def in_slices(stored: DataFrame, slices: DataFrame) -> DataFrame:
     return candidates.join(slices, list(SLICE), "left_semi")
 
 
+@scratch_scope()
 def replace_slices(
     bronze: Table, new_rows: DataFrame, before_change: Callable[[set[str]], None] | None = None
 ) -> None:

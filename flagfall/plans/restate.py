@@ -11,9 +11,10 @@ from flagfall.plans.recipes import RECIPES
 from flagfall.plans.silver import silver_trips
 from flagfall.plans.warehouse import CODE_DIMENSIONS, Warehouse
 from flagfall.session import run_together
-from flagfall.sources.scratch import staged
+from flagfall.sources.scratch import scratch_scope, staged
 
 
+@scratch_scope()
 def _rederive_days(warehouse: Warehouse, days: list[str]) -> None:
     """Make silver and gold agree with bronze on the given pickup days."""
     bronze, silver, fact = warehouse.trip_tables()

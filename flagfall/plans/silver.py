@@ -12,7 +12,7 @@ from flagfall.functions.times import pickup_date, trip_minutes
 from flagfall.operators.regroup import Regroup, regrouped
 from flagfall.schemas import LONG, SILVER, extended
 from flagfall.session import run_together
-from flagfall.sources.scratch import persisted, staged
+from flagfall.sources.scratch import persisted, scratch_scope, staged
 from flagfall.sources.tables import SILVER_LAYOUT, Table
 
 # The codes that stand in where a meter recorded none.
@@ -74,6 +74,7 @@ def already_stored(silver: Table, trips: DataFrame) -> DataFrame:
     return stored.select("trip_id", "pickup_datetime").join(trips, "trip_id", "left_semi")
 
 
+@scratch_scope()
 def merge_batch(silver: Table, bronze_batch: DataFrame) -> None:
     """Upsert one batch by ``trip_id``. Applying it again changes nothing.
 

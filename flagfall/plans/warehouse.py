@@ -21,7 +21,7 @@ from flagfall.session import run_together
 from flagfall.sources.datasets import BRONZE_TABLE, WAREHOUSE_PATHS, ZONE_TABLE
 from flagfall.sources.landing import LandingFolder
 from flagfall.sources.publishers import Publisher
-from flagfall.sources.scratch import staged
+from flagfall.sources.scratch import scratch_scope, staged
 from flagfall.sources.storage import Location
 from flagfall.sources.tables import BRONZE_LAYOUT, Table
 
@@ -216,6 +216,7 @@ def refresh(warehouse: Warehouse, raw_tables: Mapping[str, DataFrame], zone_look
     build(warehouse, warehouse.bronze, zone_lookup)
 
 
+@scratch_scope()
 def extend(warehouse: Warehouse, new_bronze_rows: DataFrame, token: str) -> None:
     """Carry new bronze rows into a built silver and gold, at a cost that depends on them alone.
 

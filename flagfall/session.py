@@ -4,6 +4,7 @@ import threading
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 from weakref import WeakSet
 
@@ -71,6 +72,7 @@ def compiled_apart(rows: DataFrame) -> DataFrame:
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run independent Spark jobs at once. If one fails, the others finish before it is raised."""
+    inheriting = [inheritable_thread_target(spark)(job) for job in jobs]
     with ThreadPoolExecutor() as pool:
-        outcomes = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        outcomes = [pool.submit(copy_context().run, job) for job in inheriting]
     return [outcome.result() for outcome in outcomes]

@@ -5,8 +5,9 @@ Everything lives in the shared folder that the cluster names in ``spark.checkpoi
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,8 @@ from flagfall.sources.storage import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_innermost_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
@@ -27,9 +30,30 @@ def _shared_folder(spark: SparkSession) -> Location:
     return Location(spark, shared)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block, or a decorated job, has made as soon as it ends.
+
+    No DataFrame that reads them may be used after that.
+    """
+    with ExitStack() as scope:
+        scope.callback(_innermost_scope.reset, _innermost_scope.set(scope))
+        yield
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
-    """A new, empty folder that lasts until the application ends."""
-    return _shared_folder(spark).new_subfolder(f"{purpose}-{uuid.uuid4().hex}")
+    """A new, empty folder. It lasts until the end of the :func:`scratch_scope` around the call,
+    or else of the application."""
+    shared, name = _shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}"
+    if (scope := _innermost_scope.get()) is None:
+        return shared.new_subfolder(name)
+    return scope.enter_context(shared.temporary_subfolder(name))
+
+
+def _stored_in(folder: Location, rows: DataFrame) -> DataFrame:
+    path = (folder / "rows").path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
@@ -38,10 +62,14 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     Unlike a checkpoint, the result is columnar and has a known size, so later steps can prune it
     and Spark can tell whether it is small enough to broadcast.
     """
-    spark = rows.sparkSession
-    path = (scratch_folder(spark, purpose) / "rows").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored_in(scratch_folder(rows.sparkSession, purpose), rows)
+
+
+def staged_result(spark: SparkSession, steps: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Stage what ``steps`` returns, then remove the scratch tables that it made on the way."""
+    folder = scratch_folder(spark, purpose)
+    with scratch_scope():
+        return _stored_in(folder, steps())
 
 
 @contextmanager

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -114,3 +115,13 @@ class Location:
         folder.make_folder()
         self._file_system.deleteOnExit(folder._hadoop_path)
         return folder
+
+    @contextmanager
+    def temporary_subfolder(self, name: str) -> Iterator[Location]:
+        """Like :meth:`new_subfolder`, but the folder is removed as soon as the block ends."""
+        folder = self.new_subfolder(name)
+        try:
+            yield folder
+        finally:
+            self._file_system.delete(folder._hadoop_path, True)
+            self._file_system.cancelDeleteOnExit(folder._hadoop_path)

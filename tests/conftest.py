@@ -1,4 +1,5 @@
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
@@ -6,9 +7,11 @@ import pytest
 from flagfall.plans.warehouse import Warehouse
 from flagfall.session import build_session
 from flagfall.sources.landing import LandingFolder
+from flagfall.sources.scratch import CHECKPOINT_SETTING
 from flagfall.sources.storage import Location
 from flagfall.sources.tables import BRONZE_LAYOUT, Table
 from tests.awkward import write_awkward_dataset
+from tests.support import setting
 
 
 @pytest.fixture(scope="session")
@@ -51,6 +54,17 @@ def here(spark, tmp_path) -> Location:
     return Location(spark, str(tmp_path))
 
 
+@pytest.fixture
+def shared(spark, tmp_path_factory) -> Iterator[Path]:
+    """An empty folder that serves as the session's scratch space during a test."""
+    folder = tmp_path_factory.mktemp("shared")
+    with (
+        setting(spark, "spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false"),
+        setting(spark, CHECKPOINT_SETTING, str(folder)),
+    ):
+        yield folder
+
+
 @pytest.fixture
 def landing(here) -> LandingFolder:
     return LandingFolder(here / "landing")

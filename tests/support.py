@@ -114,6 +114,11 @@ def data_files(table: Table | Path) -> dict[str, int]:
     return {name: path.stat().st_mtime_ns for name, path in files.items() if name[0] != "_"}
 
 
+def scratch_purposes(shared: Path) -> list[str]:
+    """What the scratch folders in ``shared`` are for, in ascending order."""
+    return sorted(folder.name.rpartition("-")[0] for folder in shared.iterdir())
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a dataset folder."""
     with duckdb.connect() as connection:
