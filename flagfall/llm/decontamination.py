@@ -32,7 +32,7 @@ _LEAK = {
     "question_overlap": pa.float64(),
     "answer_overlap": pa.float64(),
 }
-_LEAKS = pa.schema({"doc_order": pa.int64(), "text_hash": pa.int32()} | _LEAK)
+_LEAKS = pa.schema(dict.fromkeys(DOCUMENT_KEY, pa.int64()) | _LEAK)
 
 
 @dataclass(frozen=True)

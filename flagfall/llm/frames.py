@@ -2,13 +2,13 @@
 
 import threading
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.sources.scratch import staged
+from flagfall.sources.scratch import staged, staged_result
 
 # A word is a run of characters other than ASCII white space.
 SPACE = r"[\x20\x09-\x0D]"
@@ -49,15 +49,19 @@ def settled(rows: DataFrame, purpose: str) -> DataFrame:
         return staged(rows, purpose)
 
 
+def settled_result(spark: SparkSession, steps: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Settle what ``steps`` returns, then remove the tables that it settled on the way."""
+    with _freeing_shuffles(spark):
+        return staged_result(spark, steps, purpose)
+
+
 def document_key(docs: DataFrame) -> list[Column]:
     """``DOCUMENT_KEY`` for the rows of ``docs``. It sorts by ``doc_id``, with nulls last.
 
     It is never null, and tells apart different texts under the same or a missing id.
     """
-    # Any number of texts may lack an id, so those get another 32 bits of hash in its place.
-    last = 2**63 - 1 - F.shiftrightunsigned(F.xxhash64(docs["text"]), 32)
-    order = F.coalesce(docs["doc_id"].cast("long"), last)
-    return [order.alias("doc_order"), F.hash(docs["text"]).alias("text_hash")]
+    order = F.coalesce(docs["doc_id"].cast("long"), F.lit(2**63 - 1))
+    return [order.alias("doc_order"), F.xxhash64(docs["text"]).alias("text_hash")]
 
 
 def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:

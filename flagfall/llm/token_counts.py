@@ -35,7 +35,7 @@ _CHUNK_BYTES = 2**22
 _FREQUENCIES = pa.schema(
     {
         "doc_order": pa.int64(),
-        "text_hash": pa.int32(),
+        "text_hash": pa.int64(),
         "tokens": pa.int64(),
         "pre_token": pa.string(),
         "occurrences": pa.int64(),

@@ -40,12 +40,13 @@ def test_the_query_counts_every_document(spark, sample_dir):
     assert_same_rows(queries.document_tokens(spark, sample_dir), expected)
 
 
-def test_texts_without_an_id_are_kept_apart_when_their_short_hashes_collide(spark):
+@pytest.mark.parametrize("doc_id", [None, 0])
+def test_texts_under_one_id_are_kept_apart_when_their_short_hashes_collide(spark, doc_id):
     many = spark.range(400_000).select(F.md5(F.col("id").cast("string")).alias("text"))
     alike = many.groupBy(F.hash("text")).agg(F.collect_list("text").alias("texts"))
     texts = [text for row in alike.where("size(texts) > 1").collect() for text in row.texts]
     path = Path(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)
-    found = count_tokens(documents(spark, [(None, text) for text in texts]), path)
+    found = count_tokens(documents(spark, [(doc_id, text) for text in texts]), path)
     assert texts
     assert_same_rows(found.drop("doc_id"), zip(texts, library_counts(path.name, texts)))
 
