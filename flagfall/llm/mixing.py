@@ -3,8 +3,9 @@
 Each source's documents are put in a hash-random order, and prefix sums of their sizes say where the
 source's budget runs out. A budget above the source's size first takes whole epochs. The keys are
 uniform, so their leading bits cut a source into even ranges without sampling. Prefix sums of the
-ranges' totals find the range in which the budget ends. Only that one is sorted and summed document
-by document; those before it are taken whole, and those after it are not.
+ranges' totals find the range in which the budget ends. That one is sorted and summed key by key, to
+find the key on which it ends. Documents before that key are taken whole, and those after it are
+not. So the sums run over keys and sizes alone, and the texts stay where they are.
 
 Everything is done by built-in functions.
 """
@@ -14,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.llm.frames import SPACE, WORD, settled, unpacked
+from flagfall.llm.frames import SPACE, WORD, settled, settled_result, unpacked
 
 # Even a source that holds all documents then gives every task several ranges.
 _RANGES_PER_TASK = 8
@@ -28,10 +29,24 @@ def _source_key() -> Column:
     return F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1")).alias("source_key")
 
 
-def _sum_before(amount: str, group: Sequence[str], order: Sequence[str]) -> Column:
-    """The sum of ``amount`` over the earlier rows of the same group."""
-    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum(amount).over(so_far) - F.col(amount)
+def _sum_before(group: Sequence[str], order: str) -> Column:
+    """The sum of ``size`` over the earlier rows of the same group."""
+    so_far = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum("size").over(so_far) - F.col("size")
+
+
+def _with_start(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+    """``rows`` with ``start``, the sum of ``size`` over the earlier rows of the same group.
+
+    Rows are ordered by their partition and then by ``order``. Each partition is summed apart and
+    offset by the totals before it, so a group may be of any size.
+    """
+    in_part = [*group, "part"]
+    stored = settled(rows.withColumn("part", F.spark_partition_id()), "parts")
+    totals = stored.groupBy(in_part).agg(F.sum("size").alias("size"))
+    offsets = totals.select(*in_part, _sum_before(group, "part").alias("offset"))
+    start = F.col("offset") + _sum_before(in_part, order)
+    return stored.join(offsets, in_part).withColumn("start", start).drop("part", "offset")
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -40,12 +55,9 @@ def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     Sources are ranked range by range, so there may be as many of them as there are documents.
     """
     ranged = docs.select("source", _source_key()).distinct().repartitionByRange("source_key")
-    sources = settled(ranged.withColumn("range", F.spark_partition_id()), "sources")
-    counts = sources.groupBy("range").count()
-    starts = counts.select("range", _sum_before("count", [], ["range"]).alias("start"))
-    rank = F.col("start") + F.row_number().over(Window.partitionBy("range").orderBy("source_key"))
-    weight = F.get(F.lit([float(each) for each in cycle]), ((rank - 1) % len(cycle)).cast("int"))
-    return sources.join(starts, "range").select("source", weight.alias("weight"))
+    ranked = _with_start(ranged.withColumn("size", F.lit(1)), [], "source_key")
+    turn = (F.col("start") % len(cycle)).cast("int")
+    return ranked.select("source", F.get(F.lit(list(map(float, cycle))), turn).alias("weight"))
 
 
 def _target(sources: DataFrame, share: float, max_epochs: int) -> Column:
@@ -67,53 +79,73 @@ def _target(sources: DataFrame, share: float, max_epochs: int) -> Column:
         level, capped_before = max(level, left / open_weight), capped
 
 
-def _cuts(ranges: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
-    """Where each source's budget runs out: after so many whole ``epochs``, in which ``cut_range``,
-    and with how many words ``left`` at the start of that range."""
+def _budgets(keys: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
+    """Each source's ``target``, as so many whole ``epochs`` and the words ``left`` after them."""
     is_usable = F.col("weight").between(0, float("inf")) & (F.col("weight") != float("inf"))
     weighed = weights.where(is_usable).groupBy(_source_key()).agg(F.max("weight").alias("weight"))
-    sizes = ranges.groupBy("source_key").agg(F.sum("range_size").alias("source_size"))
+    sizes = keys.groupBy("source_key").agg(F.sum("size").alias("source_size"))
     sources = settled(sizes.join(weighed, "source_key", "left").fillna(0, "weight"), "source-sizes")
     budget, epoch = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
     return (
-        ranges.withColumn("start", _sum_before("range_size", ["source_key"], ["range"]))
-        .join(sources.withColumn("target", _target(sources, share, max_epochs)), "source_key")
-        .withColumn("left", budget % epoch - F.col("start"))
+        sources.withColumn("target", _target(sources, share, max_epochs))
+        .withColumns({"epochs": F.call_function("div", budget, epoch), "left": budget % epoch})
+        .drop("weight")
+    )
+
+
+def _narrowed(budgets: DataFrame, keys: DataFrame, within: list[str], part: str) -> DataFrame:
+    """Each budget with the ``part`` in which it runs out, the number of ``rows`` in that part, and
+    the words ``left`` at its start."""
+    parts = keys.groupBy(*within, part).agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+    known = [*within, "source_size", "target", "epochs"]
+    return (
+        parts.join(budgets.drop("rows"), within)
+        .withColumn("left", F.col("left") - _sum_before(within, part))
         .where(F.col("left") >= 0)
-        .groupBy("source_key", "source_size", "target")
-        .agg(F.max("range").alias("cut_range"), F.min("left").alias("left"))
-        .withColumn("epochs", F.call_function("div", budget, epoch))
+        .groupBy(known)
+        .agg(F.max(F.struct(part, "rows", "left")).alias("last"))
+        .select(*known, "last.*")
     )
 
 
+def _cuts(rows: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
+    """Under each of a source's salts, its budget and the ``cut``: the draw on which that ends."""
+    in_range = ["source_key", "range"]
+    keys = settled(rows.drop("doc"), "keys")
+    budgets = _budgets(keys, weights, share, max_epochs)
+    ranges = settled(_narrowed(budgets, keys, ["source_key"], "range"), "last-ranges")
+    cuts = _narrowed(ranges, keys.join(ranges, in_range, "semi"), in_range, "draw")
+    salts = keys.select("source_key", "salt").distinct()
+    return salts.join(cuts.withColumnRenamed("draw", "cut").drop("range"), "source_key")
+
+
 def _planned(
     docs: DataFrame, weights: DataFrame, share: float, max_epochs: int, seed: int
 ) -> DataFrame:
     """Each row as ``doc``, with its ``size``, ``source_size``, ``target`` and ``taken``."""
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    draw, size, own_range = F.xxhash64(F.lit(seed), "doc_id", "text"), F.col("size"), F.col("range")
-    rows = docs.select(
+    spark, size, draw = docs.sparkSession, F.col("size"), F.col("draw")
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions")) * _RANGES_PER_TASK
+    own_range = F.shiftright(draw, 64 - ranges.bit_length())
+    keyed = docs.select(
         F.struct("*").alias("doc"),
         _source_key(),
-        F.shiftright(draw, 64 - (tasks * _RANGES_PER_TASK).bit_length()).alias("range"),
-        draw.alias("draw"),
+        F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
         F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long").alias("size"),
-    )
-    in_range = ["source_key", "range"]
-    ranges = settled(rows.groupBy(in_range).agg(F.sum(size).alias("range_size")), "key-ranges")
-    salt = F.pmod(own_range, F.lit(_SALTS)).alias("salt")
-    salts = ranges.select("source_key", salt).distinct()
-    cuts = settled(salts.join(_cuts(ranges, weights, share, max_epochs), "source_key"), "cuts")
-    rows = rows.select("*", salt).join(cuts, ["source_key", "salt"])
-
-    def taking(part: DataFrame, in_last_epoch: Column) -> DataFrame:
-        return part.withColumn("taken", F.col("epochs") * size + in_last_epoch)
-
-    is_cut = own_range == F.col("cut_range")
-    all_or_none = F.when(own_range < F.col("cut_range"), size).otherwise(0)
-    left = F.greatest(F.lit(0), F.col("left") - _sum_before("size", in_range, ["draw"]))
-    in_cut_range = taking(rows.where(is_cut), F.least(size, left))
-    return taking(rows.where(~is_cut), all_or_none).union(in_cut_range)
+    ).withColumns({"range": own_range, "salt": F.pmod(own_range, F.lit(_SALTS))})
+    cuts = settled_result(spark, lambda: _cuts(keyed, weights, share, max_epochs), "cuts")
+    rows = keyed.join(cuts, ["source_key", "salt"])
+
+    # Repeated rows share a draw. If a budget ends among them, they take its last words in turn.
+    is_contested = (F.col("rows") > 1) & (F.col("left") > 0)
+    placed = rows.withColumn("start", F.lit(0))
+    if not cuts.where(is_contested).isEmpty():
+        is_tied = is_contested & (draw == F.col("cut"))
+        in_turn = _with_start(rows.where(is_tied), ["source_key"], "draw")
+        placed = placed.where(~is_tied).unionByName(in_turn)
+
+    on_cut = F.least(size, F.greatest(F.lit(0), F.col("left") - F.col("start")))
+    last_epoch = F.when(draw < F.col("cut"), size).when(draw > F.col("cut"), 0).otherwise(on_cut)
+    return placed.withColumn("taken", F.col("epochs") * size + last_epoch)
 
 
 def plan_mixture(

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from fractions import Fraction
 from itertools import cycle
@@ -67,16 +68,25 @@ def test_the_mix_holds_the_planned_words_and_cuts_long_texts(spark, rows):
     assert planned["long"] == pytest.approx(19 * planned["hot"], abs=10)
 
 
-def test_only_the_range_in_which_a_budget_ends_is_shuffled(spark, rows):
-    docs = rows_of(spark, rows, DOCUMENTS)
+def test_no_text_is_shuffled_unless_the_sources_are_too_many_to_broadcast(spark, rows):
+    docs = rows_of(spark, dict.fromkeys(rows), DOCUMENTS)
     weights = cycled_weights(docs, [5, 2, 1])
     mix = mix_sources(docs, weights)
-    whole_ranges, _, cut_ranges = plan_of(mix).partition("Window")
-    assert "hashpartitioning" not in whole_ranges and cut_ranges.count("hashpartitioning") == 1
+    assert "partitioning" not in plan_of(mix)
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         assert_same_rows(mix_sources(docs, weights), mix)
 
 
+def test_a_budget_that_ends_among_repeated_rows_is_met_partition_by_partition(spark):
+    rows = [(None, "one two three", "a")] * 1000 + [(7, "four five", "b")] * 1000
+    docs = rows_of(spark, rows, DOCUMENTS).repartition(5)
+    plan = plan_mixture(docs, rows_of(spark, [("a", 1399.0), ("b", 3601.0)], WEIGHTS))
+    expected = [("a", 3, 466), ("a", 1, 1), ("a", 0, 533)]
+    expected += [("b", 4, 800), ("b", 3, 1), ("b", 2, 199)]
+    assert_same_rows(plan.groupBy("source", "taken").count(), expected)
+    assert re.search(r"hashpartitioning\(source_key#\d+, part#", plan_of(plan))
+
+
 def test_an_empty_table_stays_empty(spark):
     docs = rows_of(spark, [], DOCUMENTS)
     assert mix_sources(docs, cycled_weights(docs, [1])).count() == 0
