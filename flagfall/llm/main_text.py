@@ -4,6 +4,7 @@ A page is a chain of leaf blocks. A conditional random field labels each block a
 from its ancestors, its text and its neighbours' labels, and Viterbi finds the likeliest labelling.
 """
 
+from functools import partial
 from itertools import compress
 
 import numpy as np
@@ -42,11 +43,11 @@ def _labels(page: Page, main_text: str) -> list[int]:
     return labels
 
 
-def _training_chains(batches: Batches) -> Batches:
+def _training_chains(max_page_blocks: int, batches: Batches) -> Batches:
     for batch in batches:
         for row in batch.to_pylist():
             page = parse_page(row["html"])
-            if page.blocks:
+            if 0 < len(page.blocks) <= max_page_blocks:
                 yield pa.record_batch(
                     {
                         "page_hash": [row["page_hash"]] * len(_VIEWS),
@@ -80,16 +81,20 @@ def label_by_markup(pages: DataFrame, max_training_rows: int = 1000) -> DataFram
     return settled(sample.select("html", marked_text("html").alias("main_text")), "pages").dropna()
 
 
-def fit_extractor(labelled: DataFrame, max_training_rows: int = 1000) -> ChainModel:
+def fit_extractor(
+    labelled: DataFrame, max_training_rows: int = 1000, max_page_blocks: int = 500
+) -> ChainModel:
     """Train on at most ``max_training_rows`` pages, with ``html`` and its ``main_text`` by lines.
 
     Each page is also shown without its semantic tags and without its class names, so that the model
-    learns to do without them. Rows with a null are ignored and repeated rows count once. Without
-    any page, the result is ``UNTRAINED``.
+    learns to do without them. Pages of more than ``max_page_blocks`` blocks are not trained on, so
+    the two limits bound the features that are collected. Rows with a null are ignored and repeated
+    rows count once. Without any page, the result is ``UNTRAINED``.
     """
     sample = _sample(labelled.select("html", "main_text"), max_training_rows)
     schema = "page_hash long, features array<double>, labels array<long>"
-    table = sample.mapInArrow(_training_chains, schema).toArrow().sort_by("page_hash")
+    views = sample.mapInArrow(partial(_training_chains, max_page_blocks), schema)
+    table = views.toArrow().sort_by("page_hash")
     features, labels = (Ragged.from_arrow(table[name]) for name in ("features", "labels"))
     chains = [(features[at].reshape(len(labels[at]), -1), labels[at]) for at in range(len(table))]
     return fit_chain_model(chains, UNTRAINED, _RIDGE)

@@ -123,6 +123,12 @@ def test_training_learns_a_convention_that_the_untrained_model_lacks(spark, dice
     assert accuracy(spark, trained, untitled[200:]) >= 0.95
 
 
+def test_pages_of_too_many_blocks_are_not_trained_on(spark):
+    labelled = rows_of(spark, [("<p>Line." * 11, "Line.")], LABELLED)
+    assert fit_extractor(labelled, max_page_blocks=10) is UNTRAINED
+    assert fit_extractor(labelled, max_page_blocks=11) is not UNTRAINED
+
+
 def test_odd_pages_have_their_stated_results(spark, model):
     pages = [
         (None, ""),
