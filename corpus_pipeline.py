@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.llm import decontamination, line_dedup, mixing, near_dedup, quality
-from flagfall.llm.frames import settled
+from flagfall.llm.frames import settled_result
 from flagfall.llm.queries import SOURCE_WEIGHTS, read_table
 from flagfall.session import build_session
+from flagfall.sources.scratch import scratch_scope
 from flagfall.sources.storage import Location
 from flagfall.sources.swap import Swap
 
@@ -64,13 +65,20 @@ STAGES: list[tuple[str, Stage]] = [
 ]
 
 
+def _after(stages: Sequence[tuple[str, Stage]], spark: SparkSession, sf_dir: str) -> DataFrame:
+    if not stages:
+        return read_table(spark, sf_dir, "documents")
+    *earlier, (name, stage) = stages
+    return settled_result(spark, lambda: stage(spark, _after(earlier, spark, sf_dir), sf_dir), name)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix of a dataset's documents. Each stage's result is stored as Parquet in the
-    shared scratch folder and read from there by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = settled(stage(spark, docs, sf_dir), name)
-    return docs
+    """The training mix of a dataset's documents.
+
+    Each stage's result is stored as Parquet in the shared scratch folder and read from there by the
+    next. It is removed once that one has stored its own, so at most two exist at a time.
+    """
+    return _after(STAGES, spark, sf_dir)
 
 
 def _measured(step: int, name: str, docs: DataFrame) -> DataFrame:
@@ -93,7 +101,8 @@ def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
         result.finish()
         if not result.live.exists():
             draft = result.new_draft()
-            stage(spark, docs, sf_dir).write.parquet(draft.path)
+            with scratch_scope():
+                stage(spark, docs, sf_dir).write.parquet(draft.path)
             result.replace_all(draft)
         docs = spark.read.parquet(result.live.path)
         funnel.append(_measured(step, name, docs))
