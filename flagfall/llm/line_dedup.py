@@ -22,6 +22,7 @@ from flagfall.llm.frames import (
     WORD,
     document_key,
     settled,
+    settled_result,
     unpacked,
     with_results,
 )
@@ -141,10 +142,8 @@ def _edited_repeats(lines: DataFrame) -> DataFrame:
     )
 
 
-def _rewritten(docs: DataFrame, min_words: int) -> DataFrame:
-    """Each row as ``doc``, with its new ``text`` and the numbers of its ``removed`` lines."""
-    if min_words < 2:
-        raise ValueError("min_words must be at least 2")
+def _removals(docs: DataFrame, min_words: int) -> DataFrame:
+    """The numbers of the ``removed`` lines of each document that loses any."""
     summaries = settled(_summaries(docs, min_words), "lines")
     firsts = settled(
         summaries.groupBy(_DIGEST).agg(
@@ -157,14 +156,21 @@ def _rewritten(docs: DataFrame, min_words: int) -> DataFrame:
     repeated = firsts.where("copies > 1").select(*_DIGEST, F.col("place").alias("first"))
     exact = summaries.join(repeated.hint("merge"), _DIGEST).where("place != first").select("place")
     edited = _edited_repeats(settled(_suspects(docs, firsts), "suspect-lines"))
-    removals = (
+    return (
         exact.union(edited)
         .groupBy("place.doc_order", "place.text_hash")
         .agg(F.sort_array(F.collect_set("place.line_no")).alias("removed"))
     )
+
+
+def _rewritten(docs: DataFrame, min_words: int) -> DataFrame:
+    """Each row as ``doc``, with its new ``text`` and the numbers of its ``removed`` lines."""
+    if min_words < 2:
+        raise ValueError("min_words must be at least 2")
+    removals = settled_result(docs.sparkSession, lambda: _removals(docs, min_words), "removals")
     kept = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed")
     return (
-        with_results(docs, settled(removals, "removed-lines").hint("shuffle_hash"))
+        with_results(docs, removals.hint("shuffle_hash"))
         .withColumn("removed", F.coalesce("removed", F.array().cast("array<int>")))
         .withColumn("lines", F.split("doc.text", "\n"))
         .withColumn("text", F.array_join(F.transform(kept, lambda at: F.get("lines", at)), "\n"))

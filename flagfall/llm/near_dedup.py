@@ -26,7 +26,7 @@ from flagfall.llm.arrays import (
     text_chunks,
 )
 from flagfall.llm.components import connected_components
-from flagfall.llm.frames import settled, unpacked
+from flagfall.llm.frames import settled, settled_result, unpacked
 from flagfall.llm.lsh_forest import candidate_links, signatures
 from flagfall.llm.set_links import confirmed_links
 
@@ -50,23 +50,10 @@ def _sign(shingle_words: int, batches: Batches) -> Batches:
         yield pa.record_batch(about | dict(zip(_FINGERPRINT, sums)) | signatures(sets))
 
 
-def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, block_shingles: int = 2**18
+def _components(
+    texts: DataFrame, signed: DataFrame, shingle_words: int, similarity: float, block_shingles: int
 ) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
-
-    A text's set holds its distinct runs of ``shingle_words`` words, with A to Z in lower case; a
-    shorter text is one shingle. Documents are linked if the Jaccard similarity of their sets is at
-    least ``similarity``. ``component_id`` is the smallest id that links lead to, and that document
-    is ``kept``. Every link is exact. A pair right at the threshold is overlooked with a chance of
-    about one in ten thousand, and closer pairs far more rarely.
-
-    Whole texts count. Null texts and texts without words have empty sets and no links. Rows with
-    the same id are one document, which has the links of all its texts. Rows without an id have no
-    links and no component, and are kept. Other columns are ignored.
-    """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    signed = settled(texts.mapInArrow(partial(_sign, shingle_words), _SIGNED), "signatures")
+    """Each ``doc_id`` that has a copy or a confirmed link, with its ``component``."""
     linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     originals = settled(
         linkable.groupBy(*_FINGERPRINT, "signature", "sketch").agg(
@@ -89,7 +76,28 @@ def near_duplicate_groups(
         .select(F.col("component").alias("family"), "doc_id", shingles("text").alias("shingles"))
     )
     exactly = Fraction(similarity).limit_denominator(10_000)
-    groups = connected_components(copies.union(confirmed_links(members, exactly, block_shingles)))
+    return connected_components(copies.union(confirmed_links(members, exactly, block_shingles)))
+
+
+def near_duplicate_groups(
+    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, block_shingles: int = 2**18
+) -> DataFrame:
+    """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
+
+    A text's set holds its distinct runs of ``shingle_words`` words, with A to Z in lower case; a
+    shorter text is one shingle. Documents are linked if the Jaccard similarity of their sets is at
+    least ``similarity``. ``component_id`` is the smallest id that links lead to, and that document
+    is ``kept``. Every link is exact. A pair right at the threshold is overlooked with a chance of
+    about one in ten thousand, and closer pairs far more rarely.
+
+    Whole texts count. Null texts and texts without words have empty sets and no links. Rows with
+    the same id are one document, which has the links of all its texts. Rows without an id have no
+    links and no component, and are kept. Other columns are ignored.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    signed = settled(texts.mapInArrow(partial(_sign, shingle_words), _SIGNED), "signatures")
+    linking = partial(_components, texts, signed, shingle_words, similarity, block_shingles)
+    groups = settled_result(docs.sparkSession, linking, "components")
     component = F.coalesce("component", "doc_id")
     return signed.join(groups, "doc_id", "left").select(
         "doc_id",

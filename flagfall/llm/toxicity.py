@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from flagfall.llm.arrays import HashIndex, Ragged, plain_words, sigmoid, text_chunks
 from flagfall.llm.frames import labelled_texts, settled, unpacked
 from flagfall.llm.optimize import minimize
+from flagfall.sources.scratch import scratch_scope
 
 # English words that tell which kind of toxicity a text labelled as toxic shows.
 CATEGORY_SEEDS = {
@@ -134,6 +135,7 @@ def _telling_terms(
     return HashIndex(unsigned), chosen["evidence"].to_numpy()[unsigned.argsort()]
 
 
+@scratch_scope()
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,

@@ -2,7 +2,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import prose, rows_of, words
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, scratch_purposes
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, kept string"
 
@@ -57,8 +57,9 @@ def test_each_stage_removes_its_own_kind_of_document(spark, dice, store):
     assert_same_rows(corpus_pipeline.run(spark, folder), docs)
 
 
-def test_an_empty_dataset_gives_an_empty_mix(spark, store):
+def test_an_empty_dataset_gives_an_empty_mix_and_only_that_stays_stored(spark, store, shared):
     assert corpus_pipeline.run(spark, store([], [], [])).count() == 0
+    assert scratch_purposes(shared) == ["mixing"]
 
 
 def test_a_stopped_run_resumes_after_its_last_complete_stage(spark, store, monkeypatch):
