@@ -104,9 +104,8 @@ def _scan(benchmark: _Benchmark, batches: Batches) -> Batches:
         yield pa.RecordBatch.from_pylist(rows, _LEAKS)
 
 
-def _leaks_by_document(
-    docs: DataFrame, items: DataFrame, rule: LeakRule, max_index_bytes: int
-) -> DataFrame:
+def _leaks(docs: DataFrame, items: DataFrame, rule: LeakRule, max_index_bytes: int) -> DataFrame:
+    """A row of ``_LEAKS`` for each row of ``docs`` and each item that it leaks."""
     spark, schema = docs.sparkSession, from_arrow_schema(_LEAKS)
     text = F.concat_ws("\n", "question", "answer").alias("text")
     items = items.select(F.col("item_id").cast("long"), "question", text).distinct()
@@ -117,9 +116,7 @@ def _leaks_by_document(
         benchmark = _Benchmark(own.sort_by("item_id"), rule)
         if benchmark.ids:
             found.append(settled(texts.mapInArrow(partial(_scan, benchmark), schema), "leaks"))
-    leaks = reduce(DataFrame.union, found, spark.createDataFrame(_LEAKS.empty_table(), schema))
-    listed = F.sort_array(F.collect_set(F.struct(*_LEAK))).alias("leaks")
-    return leaks.groupBy(DOCUMENT_KEY).agg(listed)
+    return reduce(DataFrame.union, found, spark.createDataFrame(_LEAKS.empty_table(), schema))
 
 
 def as_questions(items: DataFrame) -> DataFrame:
@@ -146,7 +143,8 @@ def find_leaks(
     nothing is contaminated. Repeated items count once. Every row comes back, also if it is repeated
     or has no id. Columns with the names of the two outputs are replaced.
     """
-    by_document = _leaks_by_document(docs, items, rule, max_index_bytes)
+    listed = F.sort_array(F.collect_set(F.struct(*_LEAK))).alias("leaks")
+    by_document = _leaks(docs, items, rule, max_index_bytes).groupBy(DOCUMENT_KEY).agg(listed)
     leaks = F.coalesce("leaks", F.array().cast(by_document.schema["leaks"].dataType.simpleString()))
     return unpacked(with_results(docs, by_document), contaminated=F.size(leaks) > 0, leaks=leaks)
 
@@ -154,6 +152,11 @@ def find_leaks(
 def drop_contaminated(
     docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), max_index_bytes: int = 2**24
 ) -> DataFrame:
-    """The rows in which :func:`find_leaks` finds nothing, with their columns unchanged."""
-    rows = with_results(docs, _leaks_by_document(docs, items, rule, max_index_bytes))
-    return unpacked(rows.where(F.isnull("leaks")))
+    """The rows in which :func:`find_leaks` finds nothing, with their columns unchanged.
+
+    The keys of the others are stored first, so Spark knows their size. It shuffles the texts only
+    if those keys are too many to broadcast.
+    """
+    leaking = _leaks(docs, items, rule, max_index_bytes).groupBy(DOCUMENT_KEY).count()
+    rows = with_results(docs, settled(leaking, "leaking-documents"))
+    return unpacked(rows.where(F.isnull("count")))
