@@ -4,6 +4,9 @@ Each tree labels a document with a few of its min-hashes, and is stored as the s
 labels. Documents with a long common prefix are then neighbours. A region is a run of rows with the
 same prefix, and the depth adapts to it: where many rows share a prefix, a longer one is required.
 A row therefore meets a bounded number of others, and range partitioning spreads a crowded region.
+
+Sketches can rule out only pairs that meet. In a crowded region most pairs do not, so all its rows
+stay candidates of each other, to be told apart on their full sets.
 """
 
 import math
@@ -29,8 +32,8 @@ LEAF_ROWS = 16
 # The chance with which two documents right at the threshold may share no region in any tree.
 _MISS_CHANCE = 1e-4
 
-# Candidates are kept if their sketches agree to within so many standard deviations of what two
-# documents at the threshold would show.
+# Outside crowded regions, candidates are kept if their sketches agree to within so many standard
+# deviations of what two documents at the threshold would show.
 _DEVIATIONS = 4.5
 
 _MULTIPLIERS = (mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | 1).astype(np.uint32)
@@ -93,14 +96,22 @@ def neighbour_pairs(labels: np.ndarray, least_depth: int) -> tuple[np.ndarray, n
     return rows, rows + steps + 1
 
 
+def _is_crowded(labels: np.ndarray, depth: int) -> np.ndarray:
+    """Whether each of the sorted ``labels`` has a region of over ``LEAF_ROWS`` at ``depth``."""
+    starts = (labels[1:, :depth] != labels[:-1, :depth]).any(axis=1)
+    regions = np.pad(starts, (1, 0)).cumsum()
+    return np.bincount(regions)[regions] > LEAF_ROWS
+
+
 def _links(rows: pa.RecordBatch, similarity: float) -> pa.RecordBatch:
     # The first value of a label is the number of its tree.
-    ones, others = neighbour_pairs(_matrix(rows["label"], np.uint16), _least_depth(similarity) + 1)
+    labels, depth = _matrix(rows["label"], np.uint16), _least_depth(similarity) + 1
+    ones, others = neighbour_pairs(labels, depth)
     sketches, ids = _matrix(rows["sketch"], np.uint8), rows["doc_id"].to_numpy()
     differences = sketches[ones] ^ sketches[others]
     agreement = (differences < 16).sum(axis=1) + (differences & 15 == 0).sum(axis=1)
-    close = agreement >= _least_agreement(similarity)
-    return star_links(ids[ones[close]], ids[others[close]])
+    kept = (agreement >= _least_agreement(similarity)) | _is_crowded(labels, depth)[ones]
+    return star_links(ids[ones[kept]], ids[others[kept]])
 
 
 def _with_overlap(batches: Batches) -> Batches:

@@ -50,6 +50,17 @@ def test_crowds_chains_and_odd_texts_match_brute_force(spark, dice):
     assert_same_rows(found, brute_force(rows, 4))
 
 
+def test_near_copies_are_found_among_many_longer_texts_with_the_same_passage(spark):
+    def page(name: str, own_words: int) -> str:
+        passage = [f"shared{at}" for at in range(95)]
+        return " ".join(passage + [f"{name}x{at}" for at in range(own_words)])
+
+    # The first and the last text share 91 of their 111 shingles, which is 0.82.
+    texts = [page("mine0", 10), *[page(f"w{at}", 100) for at in range(20_000)], page("mine1", 10)]
+    found = near_duplicate_groups(documents(spark, enumerate(texts)))
+    assert_same_rows(found.where("NOT kept"), [(20_001, 101, 0, False)])
+
+
 def test_links_between_blocks_are_all_found(spark, dice):
     sets = {at: set(dice.sample(range(16), dice.randint(7, 10))) for at in range(200)}
     rows = [(0, at, sorted(own)) for at, own in sets.items()]
