@@ -1,4 +1,4 @@
-"""Remove every line that repeats an earlier one, exactly or with one word edited.
+"""Remove every line that repeats an earlier one, exactly or with a few words edited.
 
 Two lines are one edit apart if deleting a word from one gives the other, or if deleting the word at
 the same position from both makes them equal. So lines emit their deletion variants as hashed keys,
@@ -9,6 +9,8 @@ and equal keys are joined (Bocek, Hunt and Stiller, 2007). Three things keep tha
   no neighbour, and emit no variants.
 * A variant meets only the earliest line that has its key, never all of them.
 
+Long lines may differ by more edits than one; :mod:`flagfall.llm.long_lines` finds those.
+
 Everything is done by built-in functions. Both sides of every join grow with the corpus, so none is
 broadcast; where one side carries whole texts, a hash join spares sorting them.
 """
@@ -26,6 +28,7 @@ from flagfall.llm.frames import (
     unpacked,
     with_results,
 )
+from flagfall.llm.long_lines import segment_sharers, with_long_repeats
 
 # Where the position of a deleted word is expected: no word was deleted, or any one was.
 _NONE, _ANY = -1, -2
@@ -54,13 +57,13 @@ def _halves(words: Column, min_words: int) -> Column:
     return F.when(F.size(words) >= min_words, F.array_distinct(F.array(*hashes)))
 
 
-def _summaries(docs: DataFrame, min_words: int) -> DataFrame:
-    """The place, the 128-bit digest and the halves of every line that is not blank."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """The place, the 128-bit digest and the words of every line that is not blank."""
     numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     lines = docs.select(*document_key(docs), "text").select(*DOCUMENT_KEY, numbered)
     worded = lines.where(F.col("line").rlike(WORD)).select(_place(), _words("line").alias("words"))
     digests = [F.xxhash64(F.lit(name), "words").alias(name) for name in _DIGEST]
-    return worded.select("place", *digests, _halves(F.col("words"), min_words).alias("halves"))
+    return worded.select("place", *digests, "words")
 
 
 def _sharing(rows: DataFrame, key: str) -> DataFrame:
@@ -69,9 +72,8 @@ def _sharing(rows: DataFrame, key: str) -> DataFrame:
     return rows.join(shared.hint("merge"), key, "semi")
 
 
-def _suspects(docs: DataFrame, firsts: DataFrame) -> DataFrame:
-    """The ``place`` and text of each distinct ``line`` that shares a half with another."""
-    places = _sharing(firsts.select("place.*", F.explode("halves").alias("half")), "half")
+def _suspects(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The ``place`` and text of the ``line`` at each of the ``places``."""
     wanted = places.groupBy(DOCUMENT_KEY).agg(F.collect_set("line_no").alias("wanted"))
     return (
         docs.select(*document_key(docs), "text")
@@ -142,9 +144,12 @@ def _edited_repeats(lines: DataFrame) -> DataFrame:
     )
 
 
-def _removals(docs: DataFrame, min_words: int) -> DataFrame:
+def _removals(docs: DataFrame, min_words: int, words_per_edit: int) -> DataFrame:
     """The numbers of the ``removed`` lines of each document that loses any."""
-    summaries = settled(_summaries(docs, min_words), "lines")
+    spark, lines = docs.sparkSession, _lines(docs)
+    sharers = settled_result(spark, lambda: segment_sharers(lines, words_per_edit), "sharers")
+    halves = _halves(F.col("words"), min_words).alias("halves")
+    summaries = settled(lines.select("place", *_DIGEST, halves), "lines")
     firsts = settled(
         summaries.groupBy(_DIGEST).agg(
             F.min("place").alias("place"),
@@ -155,19 +160,28 @@ def _removals(docs: DataFrame, min_words: int) -> DataFrame:
     )
     repeated = firsts.where("copies > 1").select(*_DIGEST, F.col("place").alias("first"))
     exact = summaries.join(repeated.hint("merge"), _DIGEST).where("place != first").select("place")
-    edited = _edited_repeats(settled(_suspects(docs, firsts), "suspect-lines"))
+    places = _sharing(firsts.select("place.*", F.explode("halves").alias("half")), "half")
+    suspects = settled(_suspects(docs, places), "suspect-lines")
+    edited = settled_result(spark, lambda: _edited_repeats(suspects), "edited-lines")
+    long_places = firsts.join(sharers.hint("shuffle_hash"), "digest", "semi").select("place.*")
+    long = _suspects(docs, long_places).select("place", _words("line").alias("words"))
+    long = settled(long, "long-lines").where(F.size("words") >= min_words)
     return (
-        exact.union(edited)
+        exact.union(with_long_repeats(edited, long, words_per_edit))
         .groupBy("place.doc_order", "place.text_hash")
         .agg(F.sort_array(F.collect_set("place.line_no")).alias("removed"))
     )
 
 
-def _rewritten(docs: DataFrame, min_words: int) -> DataFrame:
+def _rewritten(docs: DataFrame, min_words: int, words_per_edit: int) -> DataFrame:
     """Each row as ``doc``, with its new ``text`` and the numbers of its ``removed`` lines."""
     if min_words < 2:
         raise ValueError("min_words must be at least 2")
-    removals = settled_result(docs.sparkSession, lambda: _removals(docs, min_words), "removals")
+    if words_per_edit < 2:
+        raise ValueError("words_per_edit must be at least 2")
+    removals = settled_result(
+        docs.sparkSession, lambda: _removals(docs, min_words, words_per_edit), "removals"
+    )
     kept = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed")
     return (
         with_results(docs, removals.hint("shuffle_hash"))
@@ -177,22 +191,25 @@ def _rewritten(docs: DataFrame, min_words: int) -> DataFrame:
     )
 
 
-def dedup_lines(docs: DataFrame, min_words: int = 6) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_words: int = 6, words_per_edit: int = 10) -> DataFrame:
     """``docs`` with repeated lines cut from ``text``, and numbered from 0 in ``removed_lines``.
 
     A line goes if an earlier line, in the order of ``doc_id`` and line number, has the same words.
-    It also goes if both have at least ``min_words`` words and inserting, deleting or replacing one
-    makes them the same, whether or not that earlier line stays. Spacing is ignored, case is not.
+    It also goes if both have at least ``min_words`` words and inserting, deleting or replacing a
+    few makes them the same, whether or not that earlier line stays. One edit is allowed for every
+    ``words_per_edit`` words of the shorter line, and one at least. Spacing is ignored, case is not.
 
     Blank lines always stay, and null and empty texts come back unchanged. Texts and lines may be of
     any length. Rows without an id come last, and different texts under one id are ordered by their
     hash. Repeated rows are one document, so each gets the same result. Other columns pass through,
     except that one named ``removed_lines`` is replaced.
     """
-    return unpacked(_rewritten(docs, min_words), text=F.col("text"), removed_lines=F.col("removed"))
+    rows = _rewritten(docs, min_words, words_per_edit)
+    return unpacked(rows, text=F.col("text"), removed_lines=F.col("removed"))
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = 6) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_words: int = 6, words_per_edit: int = 10) -> DataFrame:
     """Like :func:`dedup_lines`, but adds no column and drops documents that lose all words."""
-    rows = _rewritten(docs, min_words).where((F.size("removed") == 0) | F.col("text").rlike(WORD))
+    rows = _rewritten(docs, min_words, words_per_edit)
+    rows = rows.where((F.size("removed") == 0) | F.col("text").rlike(WORD))
     return unpacked(rows, text=F.col("text"))

@@ -49,7 +49,7 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document without the lines that repeat earlier ones, exactly or with one word edited."""
+    """Each document without the lines that repeat earlier ones, exactly or with a few edits."""
     rows = line_dedup.dedup_lines(read_table(spark, sf_dir, "documents"))
     return rows.select("doc_id", "text", F.size("removed_lines").cast("long").alias("n_removed"))
 

@@ -14,17 +14,18 @@ def edit_distance(one: list[str], other: list[str]) -> int:
     return row[-1]
 
 
-def brute_force(rows: list[tuple], min_words: int) -> list[tuple]:
+def brute_force(rows: list[tuple], min_words: int, words_per_edit: int = 10) -> list[tuple]:
+    def is_repeat(own: list[str], other: list[str]) -> bool:
+        shorter = min(len(own), len(other))
+        edits = max(shorter // words_per_edit, 1) if shorter >= min_words else 0
+        return abs(len(own) - len(other)) <= edits and edit_distance(own, other) <= edits
+
     earlier, result = [], []
     for doc_id, text in sorted(rows):
         kept, removed = [], []
         for number, line in enumerate(text.split("\n")):
             own = re.findall(r"\S+", line)
-            if own and any(
-                edit_distance(own, other) <= (min(len(own), len(other)) >= min_words)
-                for other in earlier
-                if abs(len(own) - len(other)) < 2
-            ):
+            if own and any(is_repeat(own, other) for other in earlier):
                 removed.append(number)
             else:
                 kept.append(line)
@@ -47,6 +48,21 @@ def test_randomly_edited_lines_match_brute_force(spark, dice):
     assert_same_rows(dedup_lines(documents(spark, rows), min_words=3), brute_force(rows, 3))
 
 
+def test_long_lines_may_differ_by_one_word_in_ten(spark, dice):
+    originals = [words(dice, length) for length in (19, 20, 21, 29, 30, 31, 40, 66, 100)]
+    originals += [dice.choices("ab", k=length) for length in (22, 35, 50)]
+
+    def edited() -> str:
+        line = list(dice.choice(originals))
+        for _ in range(dice.randint(0, len(line) // 10 + 2)):
+            at = dice.randint(0, len(line))
+            line[at : at + dice.randint(0, 1)] = dice.choices("abc", k=dice.randint(0, 1))
+        return " ".join(line)
+
+    rows = [(at, "\n".join(edited() for _ in range(5))) for at in dice.sample(range(60), 60)]
+    assert_same_rows(dedup_lines(documents(spark, rows)), brute_force(rows, 6))
+
+
 def test_odd_rows_have_their_stated_results(spark, dice):
     long = words(dice, 100_000)
     changed = [*long[:70_000], "other", *long[70_001:]]

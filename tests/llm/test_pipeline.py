@@ -32,6 +32,7 @@ def test_each_stage_removes_its_own_kind_of_document(spark, dice, store):
         101: f"{texts[1]}\n{prose(dice)}",
         102: f"Two more. {texts[2]} And these.",
         103: f"{prose(dice)} {item}. {prose(dice)}",
+        105: f"Also this. {texts[3]} And that.".replace(". ", ".\n"),
         None: prose(dice),
     }
     rows = [*(texts | junk | planted).items(), (5, texts[5]), (104, None)]
@@ -47,8 +48,8 @@ def test_each_stage_removes_its_own_kind_of_document(spark, dice, store):
         removed[name] = {row.doc_id for row in gone.collect()}
     assert removed == {
         "quality": set(junk),
-        "line_dedup": {100},
-        "near_dedup": {5, 102},
+        "line_dedup": {100, 102},
+        "near_dedup": {5, 105},
         "decontamination": {103},
         "mixing": set(),
     }
