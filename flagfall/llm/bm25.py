@@ -7,6 +7,7 @@ threshold, so a query retrieves the items whose postings add up to 1. Retrieval
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
@@ -30,14 +31,25 @@ def _grouped(values: np.ndarray, owners: np.ndarray, rows: int) -> Ragged:
     return Ragged.of_lengths(values, np.bincount(owners, minlength=rows))
 
 
+@dataclass(frozen=True)
+class Collection:
+    """All the items of which an index holds a part: their number, their mean length in terms, and
+    how many of them have each of the index's terms, in ascending order of the terms' hashes."""
+
+    size: int
+    mean_length: float
+    spread: np.ndarray
+
+
 class Bm25Index:
     """An index of ``items``, given as hashed words.
 
     An item's threshold is the score of its lightest stretch of ``run_words[item]`` words. Any
     query that holds so many consecutive words of the item is therefore certain to retrieve it.
+    If the items are part of a larger collection, scores and thresholds are those of the ``whole``.
     """
 
-    def __init__(self, items: Ragged, run_words: np.ndarray):
+    def __init__(self, items: Ragged, run_words: np.ndarray, whole: Collection | None = None):
         pairs = ngrams(items, TERM_WORDS)
         self.terms, size = HashIndex(pairs.values), len(items)
         keys = self.terms.find(pairs.values) * size + pairs.owners
@@ -45,9 +57,10 @@ class Bm25Index:
         terms, holders = np.divmod(keys, size)
         self._postings = _grouped(holders, terms, len(self.terms))
 
-        spread = self._postings.lengths[terms]
-        rarity = np.log1p((size - spread + 0.5) / (spread + 0.5))
-        lengths = pairs.lengths[holders] / pairs.lengths.mean()
+        whole = whole or Collection(size, pairs.lengths.mean(), self._postings.lengths)
+        spread = whole.spread[terms]
+        rarity = np.log1p((whole.size - spread + 0.5) / (spread + 0.5))
+        lengths = pairs.lengths[holders] / whole.mean_length
         weights = rarity * counts * (_K1 + 1) / (counts + _K1 * (1 - _B + _B * lengths))
 
         shares = Ragged((weights / counts)[posting_at], pairs.offsets)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from flagfall.llm.arrays import Batches, Ragged, chunks, ngrams, plain_words
-from flagfall.llm.bm25 import TERM_WORDS, Bm25Index
+from flagfall.llm.bm25 import TERM_WORDS, Bm25Index, Collection
 from flagfall.llm.frames import DOCUMENT_KEY, document_key, settled, unpacked, with_results
 
 # An item's word counts as shared if it lies in a phrase of this length that the document has too.
@@ -33,6 +33,7 @@ _LEAK = {
     "answer_overlap": pa.float64(),
 }
 _LEAKS = pa.schema(dict.fromkeys(DOCUMENT_KEY, pa.int64()) | _LEAK)
+_DESCRIBED = "shard long, length long, needed long, terms array<long>"
 
 
 @dataclass(frozen=True)
@@ -45,17 +46,25 @@ class LeakRule:
     min_overlap: float = 0.2
 
 
+def _usable(items: pa.Table, rule: LeakRule) -> tuple[pa.Table, Ragged, np.ndarray, np.ndarray]:
+    """The items that count, their words, their questions' lengths and the words a leak needs.
+
+    Those of fewer than ``PHRASE_WORDS`` words cannot be told from chance.
+    """
+    words = plain_words(items["text"].combine_chunks()).hashes()
+    usable = np.flatnonzero(words.lengths >= PHRASE_WORDS)
+    questions = plain_words(items["question"].combine_chunks()).starts.lengths[usable]
+    needed = np.maximum(np.minimum(questions, rule.min_words), PHRASE_WORDS)
+    return items.take(usable), words.take(usable), questions, needed
+
+
 class _Benchmark:
-    """Indexed items. Those of fewer than ``PHRASE_WORDS`` words cannot be told from chance."""
+    """Indexed items of a ``whole`` benchmark, in which no leak needs over ``most_needed`` words."""
 
-    def __init__(self, items: pa.Table, rule: LeakRule):
-        words = plain_words(items["text"].combine_chunks()).hashes()
-        questions = plain_words(items["question"].combine_chunks()).starts.lengths
-        usable = np.flatnonzero(words.lengths >= PHRASE_WORDS)
-        self.ids, self._rule = items["item_id"].take(usable).to_pylist(), rule
-        self._words, self._question_words = words.take(usable), questions[usable]
-        self._needed = np.maximum(np.minimum(self._question_words, rule.min_words), PHRASE_WORDS)
-        self._index = Bm25Index(self._words, self._needed) if self.ids else None
+    def __init__(self, items: pa.Table, rule: LeakRule, whole: Collection, most_needed: int):
+        items, self._words, self._question_words, self._needed = _usable(items, rule)
+        self.ids, self._rule, self._most_needed = items["item_id"].to_pylist(), rule, most_needed
+        self._index = Bm25Index(self._words, self._needed, whole)
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple[int, tuple]]:
         """The row of each text that leaks an item, with the values of ``_LEAK``."""
@@ -78,7 +87,7 @@ class _Benchmark:
         rows = turns.owners
         starts = terms.offsets[rows] + turns.values * PASSAGE_STRIDE
         # Passages overlap so far that every run of enough words lies wholly within one of them.
-        width = PASSAGE_STRIDE + self._needed.max() - TERM_WORDS
+        width = PASSAGE_STRIDE + self._most_needed - TERM_WORDS
         stops = np.minimum(starts + width, terms.offsets[rows + 1])
         first, last = np.searchsorted(known, [starts, stops])
         places = Ragged.of_ranges(first, last - first)
@@ -104,18 +113,42 @@ def _scan(benchmark: _Benchmark, batches: Batches) -> Batches:
         yield pa.RecordBatch.from_pylist(rows, _LEAKS)
 
 
-def _leaks(docs: DataFrame, items: DataFrame, rule: LeakRule, max_index_bytes: int) -> DataFrame:
-    """A row of ``_LEAKS`` for each row of ``docs`` and each item that it leaks."""
-    spark, schema = docs.sparkSession, from_arrow_schema(_LEAKS)
+def _describe(rule: LeakRule, batches: Batches) -> Batches:
+    for chunk in chunks(batches, "text"):
+        items, words, _, needed = _usable(pa.table(chunk), rule)
+        terms = ngrams(words, TERM_WORDS)
+        about = {"shard": items["shard"].to_numpy(), "length": terms.lengths, "needed": needed}
+        yield pa.record_batch(about | {"terms": terms.distinct().to_arrow(np.int64)})
+
+
+def _shards(items: DataFrame, rule: LeakRule, max_index_bytes: int) -> Iterator[_Benchmark]:
+    """The benchmark in parts of about ``max_index_bytes``, which score as the whole would."""
     text = F.concat_ws("\n", "question", "answer").alias("text")
     items = items.select(F.col("item_id").cast("long"), "question", text).distinct()
     shards = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / max_index_bytes)
+    if not shards:
+        return
+    items = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), shards))
+    described = settled(items.mapInArrow(partial(_describe, rule), _DESCRIBED), "item-terms")
+    size, length, most_needed, filled = described.agg(
+        F.count("*"), F.sum("length"), F.max("needed"), F.collect_set("shard")
+    ).first()
+    terms = described.select("shard", F.explode("terms").alias("term"))
+    spreads = settled(terms.groupBy("term").count(), "term-spreads")
+    for shard in sorted(filled):
+        is_own = F.col("shard") == shard
+        counts = spreads.join(terms.where(is_own), "term", "semi").toArrow()
+        order = counts["term"].to_numpy().view(np.uint64).argsort()
+        whole = Collection(size, length / size, counts["count"].to_numpy()[order])
+        yield _Benchmark(items.where(is_own).toArrow().sort_by("item_id"), rule, whole, most_needed)
+
+
+def _leaks(docs: DataFrame, items: DataFrame, rule: LeakRule, max_index_bytes: int) -> DataFrame:
+    """A row of ``_LEAKS`` for each row of ``docs`` and each item that it leaks."""
+    spark, schema = docs.sparkSession, from_arrow_schema(_LEAKS)
     texts, found = docs.select(*document_key(docs), "text"), []
-    for shard in range(shards):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), shards) == shard).toArrow()
-        benchmark = _Benchmark(own.sort_by("item_id"), rule)
-        if benchmark.ids:
-            found.append(settled(texts.mapInArrow(partial(_scan, benchmark), schema), "leaks"))
+    for benchmark in _shards(items, rule, max_index_bytes):
+        found.append(settled(texts.mapInArrow(partial(_scan, benchmark), schema), "leaks"))
     return reduce(DataFrame.union, found, spark.createDataFrame(_LEAKS.empty_table(), schema))
 
 
@@ -137,7 +170,7 @@ def find_leaks(
     ``answer_overlap`` from 0 to 1. Words are compared without case, punctuation or spacing.
 
     One index holds about ``max_index_bytes`` of items. A larger benchmark is split into several,
-    each of which takes one pass over the documents.
+    each of which takes one pass over the documents. Scores and leaks do not depend on the split.
 
     Whole texts are searched. Null texts, questions and answers count as empty, and without items
     nothing is contaminated. Repeated items count once. Every row comes back, also if it is repeated

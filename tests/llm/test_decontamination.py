@@ -59,6 +59,20 @@ def test_a_short_leak_is_found_at_every_offset_with_several_indexes(spark, dice)
     assert_same_rows(leaks, [(at + 1, at, 0.4, 0.0) for at in range(60)])
 
 
+def test_scores_and_leaks_do_not_depend_on_the_number_of_indexes(spark, dice):
+    opening = words(dice, 4)
+    questions = [opening + words(dice, length) for length in [1] * 11 + [30]]
+    items = [(at, " ".join(own), " ".join(words(dice, 40))) for at, own in enumerate(questions)]
+    docs = documents(spark, [(at, f"{question} {answer}") for at, question, answer in items])
+    items = rows_of(spark, [*items, (99, "too short", None)], ITEMS)
+    whole, split = (
+        sorted(tuples(found.selectExpr("doc_id", "inline(leaks)")))
+        for found in (find_leaks(docs, items), find_leaks(docs, items, max_index_bytes=1200))
+    )
+    assert len(whole) == len(questions)
+    assert split == whole
+
+
 def test_odd_rows_and_items_have_their_stated_results(spark, dice):
     question, answer = " ".join(words(dice, 30)), " ".join(words(dice, 10))
     items = [(1, question, answer)] * 2 + [(2, None, None), (3, "too short", ""), (None, "", "")]
