@@ -15,6 +15,8 @@ Everything is done by built-in functions. Both sides of every join grow with the
 broadcast; where one side carries whole texts, a hash join spares sorting them.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,13 +30,16 @@ from flagfall.llm.frames import (
     unpacked,
     with_results,
 )
-from flagfall.llm.long_lines import segment_sharers, with_long_repeats
+from flagfall.llm.long_lines import segment_sharers, segments, with_long_repeats
 
 # Where the position of a deleted word is expected: no word was deleted, or any one was.
 _NONE, _ANY = -1, -2
 
 _DIGEST = ["digest", "digest_check"]
 
+# What a line has in common with another one: all words, one half, or a segment.
+_COPY, _HALF, _SEGMENT = range(3)
+
 
 def _words(line: Column | str) -> Column:
     return F.array_remove(F.split(line, SPACE), "")
@@ -72,15 +77,39 @@ def _sharing(rows: DataFrame, key: str) -> DataFrame:
     return rows.join(shared.hint("merge"), key, "semi")
 
 
-def _suspects(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """The ``place`` and text of the ``line`` at each of the ``places``."""
-    wanted = places.groupBy(DOCUMENT_KEY).agg(F.collect_set("line_no").alias("wanted"))
+def _clues(docs: DataFrame, min_words: int, words_per_edit: int) -> DataFrame:
+    """The places of later copies and of lines that may be edited ones, each with its ``clue``."""
+    screens = _halves(F.col("words"), min_words).alias("halves"), *segments(words_per_edit)
+    summaries = settled(_lines(docs).select("place", *_DIGEST, *screens), "lines")
+    sharers = segment_sharers(summaries)
+    firsts = settled(
+        summaries.groupBy(_DIGEST).agg(
+            F.min("place").alias("place"),
+            F.first("halves").alias("halves"),
+            F.count("*").alias("copies"),
+        ),
+        "first-lines",
+    )
+    repeated = firsts.where("copies > 1").select(*_DIGEST, F.col("place").alias("first"))
+    by_clue = {
+        _COPY: summaries.join(repeated.hint("merge"), _DIGEST).where("place != first"),
+        _HALF: _sharing(firsts.select("place", F.explode("halves").alias("half")), "half"),
+        _SEGMENT: firsts.join(sharers.hint("shuffle_hash"), "digest", "semi"),
+    }
+    places = [rows.select("place", F.lit(clue).alias("clue")) for clue, rows in by_clue.items()]
+    return reduce(DataFrame.union, places)
+
+
+def _suspects(docs: DataFrame, clues: DataFrame) -> DataFrame:
+    """Each of the ``clues`` once, with the text of its ``line``."""
+    entries = F.collect_set(F.struct("line_no", "clue")).alias("wanted")
+    wanted = clues.select("place.*", "clue").groupBy(DOCUMENT_KEY).agg(entries)
     return (
         docs.select(*document_key(docs), "text")
         .join(settled(wanted, "suspect-places").hint("shuffle_hash"), DOCUMENT_KEY)
         .withColumn("lines", F.split("text", "\n"))
-        .withColumn("line_no", F.explode("wanted"))
-        .select(_place(), F.get("lines", "line_no").alias("line"))
+        .select(*DOCUMENT_KEY, "lines", F.inline("wanted"))
+        .select(_place(), "clue", F.get("lines", "line_no").alias("line"))
         .distinct()
     )
 
@@ -146,28 +175,17 @@ def _edited_repeats(lines: DataFrame) -> DataFrame:
 
 def _removals(docs: DataFrame, min_words: int, words_per_edit: int) -> DataFrame:
     """The numbers of the ``removed`` lines of each document that loses any."""
-    spark, lines = docs.sparkSession, _lines(docs)
-    sharers = settled_result(spark, lambda: segment_sharers(lines, words_per_edit), "sharers")
-    halves = _halves(F.col("words"), min_words).alias("halves")
-    summaries = settled(lines.select("place", *_DIGEST, halves), "lines")
-    firsts = settled(
-        summaries.groupBy(_DIGEST).agg(
-            F.min("place").alias("place"),
-            F.first("halves").alias("halves"),
-            F.count("*").alias("copies"),
-        ),
-        "first-lines",
-    )
-    repeated = firsts.where("copies > 1").select(*_DIGEST, F.col("place").alias("first"))
-    exact = summaries.join(repeated.hint("merge"), _DIGEST).where("place != first").select("place")
-    places = _sharing(firsts.select("place.*", F.explode("halves").alias("half")), "half")
-    suspects = settled(_suspects(docs, places), "suspect-lines")
-    edited = settled_result(spark, lambda: _edited_repeats(suspects), "edited-lines")
-    long_places = firsts.join(sharers.hint("shuffle_hash"), "digest", "semi").select("place.*")
-    long = _suspects(docs, long_places).select("place", _words("line").alias("words"))
-    long = settled(long, "long-lines").where(F.size("words") >= min_words)
+    spark, clue = docs.sparkSession, F.col("clue")
+    clues = settled_result(spark, lambda: _clues(docs, min_words, words_per_edit), "clues")
+    suspects = settled(_suspects(docs, clues.where(clue != _COPY)), "suspect-lines")
+    halved = suspects.where(clue == _HALF).drop("clue")
+    edited = settled_result(spark, lambda: _edited_repeats(halved), "edited-lines")
+    long = suspects.where(clue == _SEGMENT).select("place", _words("line").alias("words"))
+    long = settled(long.withColumn("size", F.size("words")), "long-lines")
+    if not (long := long.where(F.col("size") >= min_words)).isEmpty():
+        edited = with_long_repeats(edited, long, words_per_edit)
     return (
-        exact.union(with_long_repeats(edited, long, words_per_edit))
+        edited.union(clues.where(clue == _COPY).select("place"))
         .groupBy("place.doc_order", "place.text_hash")
         .agg(F.sort_array(F.collect_set("place.line_no")).alias("removed"))
     )

@@ -4,8 +4,14 @@ Two lines may differ by one edit per ``words_per_edit`` words of the shorter. ``
 one of any ``k + 1`` disjoint pieces of a line intact, which gives two exact screens: a cheap one by
 segments for all lines, and one by their rarest pieces for those that pass it. The pairs that remain
 are confirmed by their edit distance.
+
+A row per piece takes many times the space of the text. So such rows are shuffled a part at a time,
+and only those that some line has chosen are stored.
 """
 
+from collections.abc import Callable
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +19,9 @@ from flagfall.llm.frames import settled, settled_result
 
 _ENDS = ("head", "tail")
 
+# Pieces are shuffled for one of this many parts of the lines at a time.
+_PARTS = 4
+
 # A line meets about this many holders of a piece before it meets the rest.
 _FIRST_HOLDERS = 16
 
@@ -34,7 +43,8 @@ def _segments(end: str, words_per_edit: int) -> Column:
     last = _quotient(edits if end == "head" else edits - 1, 2)
 
     def hashed(at: Column) -> Column:
-        return F.xxhash64(F.slice("words", at + 1 if end == "head" else -at - width, width))
+        numbers = (at + step if end == "head" else -step - at for step in range(1, width + 1))
+        return F.xxhash64(*[F.try_element_at("words", number) for number in numbers])
 
     def is_shifted(at: Column) -> Column:
         is_own = (at % width == 0) & (at <= last * width)
@@ -45,60 +55,121 @@ def _segments(end: str, words_per_edit: int) -> Column:
     return F.when(edits > 1, F.struct(own.alias("own"), shifted.alias("shifted"))).alias(end)
 
 
-def segment_sharers(lines: DataFrame, words_per_edit: int) -> DataFrame:
-    """The ``digest`` of each of the ``lines`` whose ``words`` may be several edits from others."""
-    ends = [_segments(end, words_per_edit) for end in _ENDS]
-    segments = settled(lines.select("digest", *ends), "segments")
+def segments(words_per_edit: int) -> list[Column]:
+    """What :func:`segment_sharers` needs to know of a line's ``words``."""
+    return [_segments(end, words_per_edit) for end in _ENDS]
+
 
-    def sharers(end: str) -> DataFrame:
+def segment_sharers(lines: DataFrame) -> DataFrame:
+    """The ``digest`` of each line that, by its :func:`segments`, may be a few edits from others."""
+
+    def sharers(end: str, is_due: Column) -> DataFrame:
         own, shifted = F.col(f"{end}.own"), F.col(f"{end}.shifted")
         owners = (
-            segments.select("digest", F.explode(own).alias("segment"))
+            lines.select("digest", F.explode(own).alias("segment"))
+            .where(is_due)
             .groupBy("segment")
             .agg(F.min("digest").alias("owner"))
         )
         return (
-            segments.select("digest", F.explode(F.concat(own, shifted)).alias("segment"))
+            lines.select("digest", F.explode(F.concat(own, shifted)).alias("segment"))
+            .where(is_due)
             .join(settled(owners, "segment-owners").hint("shuffle_hash"), "segment")
             .where("digest != owner")
             .select(F.explode(F.array("digest", "owner")).alias("digest"))
             .distinct()
         )
 
-    spark = lines.sparkSession
-    heads, tails = (settled_result(spark, lambda at=end: sharers(at), "sharers") for end in _ENDS)
-    return heads.union(tails)
+    spark, is_low = lines.sparkSession, F.col("segment") < 0
+    steps = [partial(sharers, end, is_due) for end in _ENDS for is_due in (is_low, ~is_low)]
+    return reduce(DataFrame.union, [settled_result(spark, step, "sharers") for step in steps])
+
 
+def _in_parts(lines: DataFrame, step: Callable[[DataFrame], DataFrame], purpose: str) -> DataFrame:
+    """The result of ``step`` for all ``lines``, settled a part at a time."""
+    part = F.pmod(F.xxhash64("place"), F.lit(_PARTS))
+    results = [settled(step(lines.where(part == number)), purpose) for number in range(_PARTS)]
+    return reduce(DataFrame.union, results)
 
-def _pieces(lines: DataFrame) -> DataFrame:
-    """Each word and each pair of words as a ``piece``, with its ``width`` and ``position``."""
-    position, width = F.col("position"), F.col("width")
-    following = F.when(width == 2, F.col("following"))
-    pairs = F.arrays_zip("words", F.slice("words", 2, F.col("size")).alias("following"))
+
+def _pieces(lines: DataFrame, width: int) -> DataFrame:
+    """Each run of ``width`` words as a ``piece``, with its ``position``."""
+    position = F.col("position")
+    following = [F.get("words", position + step) for step in range(1, width)]
     return (
-        lines.select("place", "size", F.posexplode(pairs).alias("position", "pair"))
-        .select("place", "size", position, "pair.*", F.explode(F.lit([1, 2])).alias("width"))
+        lines.select("*", F.posexplode("words").alias("position", "word"))
         .where(position + width <= F.col("size"))
-        .select("place", "size", position, width, F.xxhash64("words", following).alias("piece"))
+        .select("place", "size", position, F.xxhash64("word", *following).alias("piece"))
     )
 
 
-def _rarest(pieces: DataFrame, words_per_edit: int) -> DataFrame:
-    """``k + 1`` disjoint pieces of each line: its rarest words or pairs, whichever are rarer."""
+def _rarest(asking: DataFrame, lines: DataFrame, width: int, words_per_edit: int) -> DataFrame:
+    """Those of each ``asking`` line's ``k + 1`` ``rarest`` disjoint pieces that ``lines`` share.
+
+    Their ``cost`` is the number of their other holders.
+    """
+    counts = _pieces(lines, width).groupBy("piece").agg(F.count("*").alias("holders"))
+    shared = settled(counts.where("holders > 1"), "shared-pieces")
     needed = _quotient(F.col("size"), words_per_edit) + 1
     ranked = F.sort_array(F.collect_list(F.struct("holders", "piece", "position")))
     cost = F.aggregate("rarest", F.lit(0).cast("long"), lambda total, at: total + at.holders - 1)
+
+    def chosen(part: DataFrame) -> DataFrame:
+        return (
+            _pieces(part, width)
+            .where(F.col("position") % width == 0)
+            .join(shared.hint("shuffle_hash"), "piece", "left")
+            .fillna(1, "holders")
+            .repartition("place")
+            .groupBy("place", "size")
+            .agg(F.slice(ranked, 1, needed).alias("rarest"))
+            .withColumn("rarest", F.filter("rarest", lambda at: at.holders > 1))
+            .withColumn("cost", cost)
+        )
+
+    return _in_parts(asking, chosen, "rarest-pieces")
+
+
+def _asked(asking: DataFrame, lines: DataFrame, words_per_edit: int) -> DataFrame:
+    """The pieces by which each line seeks others: pairs of words, or words if pairs are common."""
+    choices = _rarest(asking, lines, min(2, words_per_edit // 2), words_per_edit)
+    costly = choices.where(F.col("cost") > _FIRST_HOLDERS * F.size("rarest")).select("place")
+    if not costly.isEmpty():
+        crowded = settled(asking.join(costly.hint("shuffle_hash"), "place", "semi"), "crowded")
+        choices = choices.union(_rarest(crowded, lines, 1, words_per_edit))
     return (
-        pieces.where("position % width = 0")
-        .repartition("place")
-        .groupBy("place", "size", "width")
-        .agg(F.slice(ranked, 1, needed).alias("rarest"))
-        .where(F.size("rarest") == needed)
-        .groupBy("place", "size")
-        .agg(F.min_by("rarest", cost).alias("rarest"))
+        choices.groupBy("place", "size")
+        .agg(F.min_by("rarest", "cost").alias("rarest"))
         .select("place", "size", F.inline("rarest"))
-        .where("holders > 1")
-        .drop("holders")
+    )
+
+
+def _offers(lines: DataFrame, asked: DataFrame) -> DataFrame:
+    """Each ``offer`` of an ``asked`` piece by any of the ``lines``."""
+    wanted = settled(asked.select("piece", "holders").distinct(), "wanted-pieces")
+    offer = F.struct("place", "size", "position").alias("offer")
+
+    def held(part: DataFrame) -> DataFrame:
+        pieces = _pieces(part, 1).union(_pieces(part, 2))
+        return pieces.join(wanted.hint("shuffle_hash"), "piece").select("piece", "holders", offer)
+
+    return _in_parts(lines, held, "offers")
+
+
+def _outlines(lines: DataFrame) -> DataFrame:
+    """Each line with one byte per word. Outlines are never further apart than their lines."""
+    letters = F.transform("words", lambda word: F.char(F.pmod(F.hash(word), F.lit(127)) + 1))
+    return lines.select("place", F.array_join(letters, "").alias("outline"))
+
+
+def _alike(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
+    """The pairs whose outlines are at most ``edits`` apart."""
+    distance = F.call_function("levenshtein", *map(F.col, ("outline", "earlier_outline", "edits")))
+    return (
+        pairs.join(outlines.hint("shuffle_hash"), "place")
+        .join(outlines.toDF("earlier", "earlier_outline").hint("shuffle_hash"), "earlier")
+        .where(distance >= 0)
+        .select(*pairs.columns)
     )
 
 
@@ -115,10 +186,11 @@ def _confirmed(pairs: DataFrame, lines: DataFrame) -> DataFrame:
 
     # One character stands for each shared word, and one per line for all its other words.
     spellings = spelled("words", 0), spelled("earlier_words", 1)
-    words = lines.select("place", "words")
+    texts = lines.select("place", F.array_join("words", " ").alias("words"))
     return (
-        pairs.join(words.hint("shuffle_hash"), "place")
-        .join(words.toDF("earlier", "earlier_words").hint("shuffle_hash"), "earlier")
+        pairs.join(texts.hint("shuffle_hash"), "place")
+        .join(texts.toDF("earlier", "earlier_words").hint("shuffle_hash"), "earlier")
+        .withColumns({name: F.split(name, " ") for name in ("words", "earlier_words")})
         .withColumn("shared", F.array_intersect("words", "earlier_words"))
         .withColumn("distance", F.call_function("levenshtein", *spellings, F.col("edits")))
         .groupBy("place")
@@ -131,35 +203,36 @@ def _confirmed(pairs: DataFrame, lines: DataFrame) -> DataFrame:
 def with_long_repeats(found: DataFrame, lines: DataFrame, words_per_edit: int) -> DataFrame:
     """The places ``found`` so far, and those of the ``lines`` that are close to an earlier one.
 
-    ``lines`` are distinct, and have a ``place`` and ``words``. A line first meets the earliest and
-    a few other holders of its rarest pieces, which settles a crowd of near copies at linear cost.
-    If none of them is close, it meets all the others.
+    ``lines`` are distinct, and have a ``place``, ``words`` and their number as ``size``. A line
+    first meets the earliest holder of its rarest pieces and then a few others, which settles a
+    crowd of near copies at linear cost. If none of them is close, it meets all the others.
     """
-    lines = lines.withColumn("size", F.size("words"))
-    facts = F.count("*").alias("holders"), F.min("place.doc_order").alias("first_document")
-    shared = _pieces(lines).groupBy("piece").agg(*facts).where("holders > 1")
-    counted = _pieces(lines).join(settled(shared, "shared-pieces").hint("merge"), "piece", "left")
-    pieces = settled(counted.fillna(1, "holders"), "pieces")
-    asking = pieces.join(found.hint("shuffle_hash"), "place", "anti")
-    rarest = settled(_rarest(asking, words_per_edit), "rarest-pieces")
-
-    is_drawn = F.pmod(F.xxhash64("place"), "holders") < _FIRST_HOLDERS
-    is_met_first = is_drawn | (F.col("place.doc_order") == F.col("first_document"))
-    edits = _quotient(F.least("size", "earlier_size"), words_per_edit)
-    for is_met in (is_met_first, ~is_met_first):
-        offers = (
-            pieces.where((F.col("holders") > 1) & is_met)
-            .select("piece", "place", "size", "position")
-            .toDF("piece", "earlier", "earlier_size", "earlier_position")
-        )
+
+    def still_open(rows: DataFrame) -> DataFrame:
+        return rows.join(found.hint("shuffle_hash"), "place", "anti")
+
+    def ask() -> DataFrame:
+        return _asked(settled(still_open(lines), "asking-lines"), lines, words_per_edit)
+
+    asked = settled_result(lines.sparkSession, ask, "asked-pieces")
+    if asked.isEmpty():
+        return found
+    offers, outlines = _offers(lines, asked), settled(_outlines(lines), "outlines")
+    earliest = settled(offers.groupBy("piece").agg(F.min("offer").alias("offer")), "first-offers")
+
+    is_drawn = F.pmod(F.xxhash64("offer.place"), "holders") < _FIRST_HOLDERS
+    edits = _quotient(F.least("size", "offer.size"), words_per_edit)
+    for met in (earliest, offers.where(is_drawn), offers.where(~is_drawn)):
         pairs = (
-            rarest.join(found.hint("shuffle_hash"), "place", "anti")
-            .join(offers.hint("merge"), "piece")
-            .where(F.col("earlier") < F.col("place"))
-            .where(F.abs(F.col("size") - F.col("earlier_size")) <= edits)
-            .where(F.abs(F.col("position") - F.col("earlier_position")) <= edits)
-            .select("place", "earlier", edits.alias("edits"))
+            still_open(asked)
+            .join(met.select("piece", "offer").hint("merge"), "piece")
+            .where(F.col("offer.place") < F.col("place"))
+            .where(F.abs(F.col("size") - F.col("offer.size")) <= edits)
+            .where(F.abs(F.col("position") - F.col("offer.position")) <= edits)
+            .select("place", F.col("offer.place").alias("earlier"), edits.alias("edits"))
             .distinct()
         )
-        found = found.union(settled(_confirmed(pairs, lines), "long-repeats"))
+        alike = settled(_alike(pairs, outlines), "alike-pairs")
+        if not alike.isEmpty():
+            found = found.union(settled(_confirmed(alike, lines), "long-repeats"))
     return found

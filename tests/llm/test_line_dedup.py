@@ -1,5 +1,7 @@
 import re
 
+from flagfall.llm import long_lines
+from flagfall.llm.frames import settled
 from flagfall.llm.line_dedup import dedup_lines, drop_repeated_lines
 from tests.llm.corpus import documents, words
 from tests.support import assert_same_rows
@@ -63,6 +65,24 @@ def test_long_lines_may_differ_by_one_word_in_ten(spark, dice):
     assert_same_rows(dedup_lines(documents(spark, rows)), brute_force(rows, 6))
 
 
+def test_a_crowd_of_long_lines_is_settled_without_storing_a_row_per_word(spark, dice, monkeypatch):
+    original, stored_rows = words(dice, 40), []
+
+    def edited() -> str:
+        changed = dice.sample(range(40), dice.randint(2, 3))
+        return " ".join(f"{word}x" if at in changed else word for at, word in enumerate(original))
+
+    def counted(rows, purpose):
+        stored = settled(rows, purpose)
+        stored_rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(long_lines, "settled", counted)
+    rows = [(at, edited()) for at in range(80)]
+    assert_same_rows(dedup_lines(documents(spark, rows)), brute_force(rows, 6))
+    assert max(stored_rows) < len(rows) * len(original) / 2
+
+
 def test_odd_rows_have_their_stated_results(spark, dice):
     long = words(dice, 100_000)
     changed = [*long[:70_000], "other", *long[70_001:]]
