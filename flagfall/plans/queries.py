@@ -317,16 +317,24 @@ def restate_reissued_months(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Let the months in the raw tables replace their editions in all layers, and compare by day."""
     warehouse = _built_warehouse(spark, sf_dir)
     _, trips, fact = warehouse.trip_tables()
-    columns = ["trip_id", "pickup_date", "total_amount"]
+    # As bytes, a trip id takes half the space of its hex digits.
+    packed_id = F.unhex("trip_id").alias("trip_id")
+    columns = [packed_id, "pickup_date", "total_amount"]
     before = staged(fact.read()[columns], "fact-before")
     restate(warehouse, standardize_trips(spark, sf_dir))
 
     both = _with_age(before, fact.read()[columns])
-    days = both.select("trip_id", "pickup_date").distinct()
-    metrics = warehouse.table("trip_metrics").read().join(days, "trip_id")
-    others = trips.read().select(pickup_date(), F.lit(True).alias("is_silver"))
-    others = others.union(metrics.select("pickup_date", F.lit(False)))
     is_after, is_silver, total = F.col("is_after"), F.col("is_silver"), F.col("total_amount")
+    metric_ids = warehouse.table("trip_metrics").read().select(packed_id)
+    # A trip id implies its date, so one grouping by id dates all metrics rows.
+    metrics = (
+        both.unionByName(metric_ids, allowMissingColumns=True)
+        .groupBy("trip_id")
+        .agg(F.max("pickup_date").alias("pickup_date"), F.count_if(is_after.isNull()).alias("rows"))
+        .dropna(subset="pickup_date")
+    )
+    others = trips.read().select(pickup_date(), F.lit(True).alias("is_silver"))
+    others = others.unionByName(metrics, allowMissingColumns=True)
     return (
         both.unionByName(others, allowMissingColumns=True)
         .groupBy("pickup_date")
@@ -336,7 +344,7 @@ def restate_reissued_months(spark: SparkSession, sf_dir: str) -> DataFrame:
             finite_sum(F.when(~is_after, total)).alias("revenue_before"),
             finite_sum(F.when(is_after, total)).alias("revenue_after"),
             F.count_if(is_silver).alias("silver_rows"),
-            F.count_if(~is_silver).alias("metrics_rows"),
+            F.zeroifnull(F.sum("rows")).alias("metrics_rows"),
         )
     )
 

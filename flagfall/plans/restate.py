@@ -11,10 +11,8 @@ from flagfall.plans.recipes import RECIPES
 from flagfall.plans.silver import silver_trips
 from flagfall.plans.warehouse import CODE_DIMENSIONS, Warehouse
 from flagfall.session import run_together
-from flagfall.sources.scratch import scratch_scope, staged
 
 
-@scratch_scope()
 def _rederive_days(warehouse: Warehouse, days: list[str]) -> None:
     """Make silver and gold agree with bronze on the given pickup days."""
     bronze, silver, fact = warehouse.trip_tables()
@@ -27,7 +25,7 @@ def _rederive_days(warehouse: Warehouse, days: list[str]) -> None:
         # The metrics have no date, but a trip id implies one. They go first, while the fact still
         # says which ids those days had.
         both = fact.read_partitions(days).select("trip_id").union(new_fact.select("trip_id"))
-        metrics.replace_matching(staged(both.distinct(), "trip-ids"), facts.metrics_of(new_fact))
+        metrics.replace_matching(both, facts.metrics_of(new_fact))
         fact.replace_partitions(new_fact, Regroup.NEVER, days)
 
     def replace_codes() -> None:
