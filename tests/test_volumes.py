@@ -1,10 +1,31 @@
 """How much the jobs shuffle and store, and how much of it one task holds."""
 
+from pyspark.sql import functions as F
+
 from flagfall.catalog import QUERIES
-from tests.support import plan_of, setting
+from flagfall.plans import facts
+from flagfall.schemas import BRONZE
+from tests.support import column, plan_of, setting, trip
+
+ROWS = 24_000
+
+
+def numbered_trips(spark, number: str = "id", days: int = 2):
+    """Trips over several days. Rows with the same ``number`` are copies."""
+    later = F.make_dt_interval(days=(F.expr(number) % days).cast("int"))
+    values = {each.name: F.lit(str(trip()[each.name])).try_cast(each.dataType) for each in BRONZE}
+    values |= {name: values[name] + later for name in ("pickup_datetime", "dropoff_datetime")}
+    rows = spark.range(ROWS, numPartitions=2)
+    return rows.withColumns(values | {"vendor_id": F.expr(number)}).drop("id")
 
 
 def test_comparing_a_restatement_shuffles_trip_ids_once(spark, awkward_dir):
     compared = QUERIES["restate_reissued_months"](spark, awkward_dir)
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         assert plan_of(compared).count("Exchange hashpartitioning(trip_id") == 1
+
+
+def test_a_stored_trip_id_takes_little_more_than_its_sixteen_bytes(spark, warehouse):
+    fact = warehouse.table("fct_trip")
+    facts.store_fact(fact, numbered_trips(spark))
+    assert sum(column(fact.files(), "size")) < 21 * ROWS
