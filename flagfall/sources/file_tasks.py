@@ -46,6 +46,9 @@ _NEEDS_PREFIX = re.compile(r"(%[+=])*\.{0,2}")
 
 _ENTRIES_PER_BATCH = 10_000
 
+# A batch takes tens of kilobytes even if it has one row, so only this many wait to be joined.
+_MAX_WAITING_BATCHES = 128
+
 _ENTRIES = pa.schema({"file_path": pa.string(), "is_folder": pa.bool_(), "size": pa.int64()})
 _FETCHES = pa.schema(
     {"folder": pa.string(), "status": pa.string(), "rows_landed": pa.int64(), "error": pa.string()}
@@ -96,8 +99,10 @@ def _object_path(root: str, stored: str) -> str:
 
 
 def _records(batches: Batches) -> Iterator[dict]:
+    """The rows one by one, so that only one file's content is copied at a time."""
     for batch in batches:
-        yield from batch.to_pylist()
+        for row in range(batch.num_rows):
+            yield from batch.slice(row, 1).to_pylist()
 
 
 def expand_folders(store: Store, recursive: bool, entries: Batches) -> Batches:
@@ -314,7 +319,7 @@ class Decoder:
         for batch in batches:
             waiting.append(batch)
             rows += batch.num_rows
-            if rows >= self.batch_rows:
+            if rows >= self.batch_rows or len(waiting) == _MAX_WAITING_BATCHES:
                 yield pa.concat_batches(waiting)
                 waiting, rows = [], 0
         if waiting:

@@ -1,11 +1,13 @@
 """How much the jobs shuffle and store, and how much of it one task holds."""
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from flagfall.catalog import QUERIES
 from flagfall.plans import facts
 from flagfall.schemas import BRONZE
-from tests.support import column, plan_of, setting, trip
+from flagfall.sources import landing
+from tests.support import column, parquet_bytes, plan_of, setting, trip
 
 ROWS = 24_000
 
@@ -29,3 +31,10 @@ def test_a_stored_trip_id_takes_little_more_than_its_sixteen_bytes(spark, wareho
     fact = warehouse.table("fct_trip")
     facts.store_fact(fact, numbered_trips(spark))
     assert sum(column(fact.files(), "size")) < 21 * ROWS
+
+
+def test_inspecting_holds_back_the_results_of_few_files():
+    files = pa.record_batch({"content": [parquet_bytes({"fare_amount": [1.0, 2.0]})] * 1000})
+    batches = list(landing._decoder(landing.BATCH_ROWS, inspect=True).read_objects(iter([files])))
+    assert max(map(len, batches)) < 200
+    assert pa.concat_batches(batches)["stands_for"].to_pylist() == [2] * 1000
