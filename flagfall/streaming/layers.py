@@ -9,7 +9,7 @@ from flagfall.operators import standardize
 from flagfall.operators.regroup import Regroup
 from flagfall.plans.facts import fact_from_bronze, metrics_of
 from flagfall.plans.ingest import quarantine_of
-from flagfall.plans.silver import already_stored, one_version_per_trip
+from flagfall.plans.silver import already_stored, one_version_per_trip, other_than
 from flagfall.session import run_together
 from flagfall.sources.scratch import persisted
 from flagfall.sources.storage import Location
@@ -42,7 +42,7 @@ def feed_silver(bronze_stream: DataFrame, silver: Table, checkpoint: Location) -
             persisted(one_version_per_trip(bronze_batch)) as trips,
             persisted(already_stored(silver, trips)) as known,
         ):
-            silver.append_once(trips.join(known, "trip_id", "left_anti"), token, Regroup.BY_BYTES)
+            silver.append_once(other_than(trips, known), token, Regroup.BY_BYTES)
 
     return batch_sink(bronze_stream, write, checkpoint)
 

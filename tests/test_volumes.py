@@ -1,13 +1,14 @@
 """How much the jobs shuffle and store, and how much of it one task holds."""
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from flagfall.catalog import QUERIES
-from flagfall.plans import facts
+from flagfall.plans import facts, silver
 from flagfall.schemas import BRONZE
-from flagfall.sources import landing
-from tests.support import column, parquet_bytes, plan_of, setting, trip
+from flagfall.sources import landing, tables
+from tests.support import column, frame, parquet_bytes, plan_of, setting, trip
 
 ROWS = 24_000
 
@@ -21,6 +22,24 @@ def numbered_trips(spark, number: str = "id", days: int = 2):
     return rows.withColumns(values | {"vendor_id": F.expr(number)}).drop("id")
 
 
+@pytest.fixture
+def write_plans(monkeypatch) -> list[str]:
+    """The plan of each write into a table that is stored by day."""
+    plans, regrouped = [], tables.regrouped
+
+    def noted(*arguments):
+        rows = regrouped(*arguments)
+        plans.append(plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(tables, "regrouped", noted)
+    return plans
+
+
+def shuffles_trip_ids(plan: str) -> bool:
+    return "md5" in plan.partition("Exchange hashpartitioning")[2]
+
+
 def test_comparing_a_restatement_shuffles_trip_ids_once(spark, awkward_dir):
     compared = QUERIES["restate_reissued_months"](spark, awkward_dir)
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
@@ -38,3 +57,11 @@ def test_inspecting_holds_back_the_results_of_few_files():
     batches = list(landing._decoder(landing.BATCH_ROWS, inspect=True).read_objects(iter([files])))
     assert max(map(len, batches)) < 200
     assert pa.concat_batches(batches)["stands_for"].to_pylist() == [2] * 1000
+
+
+def test_merging_adds_trip_ids_after_the_last_shuffle(spark, here, write_plans):
+    table = tables.Table(here / "silver", silver.MERGED_SILVER_LAYOUT)
+    rows = [trip(), trip(vendor_id=None), trip(vendor_id=None, total_amount=12.001, month=2)]
+    silver.merge_months(table, frame(spark, rows).repartition(2))
+    assert column(table, "month") == [1, 2]
+    assert write_plans and not any(map(shuffles_trip_ids, write_plans))
