@@ -9,7 +9,12 @@ from flagfall.operators import standardize
 from flagfall.operators.regroup import Regroup
 from flagfall.plans.facts import fact_from_bronze, metrics_of
 from flagfall.plans.ingest import quarantine_of
-from flagfall.plans.silver import already_stored, one_version_per_trip, other_than
+from flagfall.plans.silver import (
+    already_stored,
+    identified_by_day,
+    one_version_per_trip,
+    other_than,
+)
 from flagfall.session import run_together
 from flagfall.sources.scratch import persisted
 from flagfall.sources.storage import Location
@@ -39,10 +44,10 @@ def feed_silver(bronze_stream: DataFrame, silver: Table, checkpoint: Location) -
 
     def write(bronze_batch: DataFrame, token: str) -> None:
         with (
-            persisted(one_version_per_trip(bronze_batch)) as trips,
+            persisted(one_version_per_trip(bronze_batch).drop("trip_id")) as trips,
             persisted(already_stored(silver, trips)) as known,
         ):
-            silver.append_once(other_than(trips, known), token, Regroup.BY_BYTES)
+            silver.append_once(identified_by_day(other_than(trips, known)), token, Regroup.NEVER)
 
     return batch_sink(bronze_stream, write, checkpoint)
 

@@ -8,6 +8,8 @@ from flagfall.catalog import QUERIES
 from flagfall.plans import facts, silver
 from flagfall.schemas import BRONZE
 from flagfall.sources import landing, tables
+from flagfall.streaming import runner
+from flagfall.streaming.jobs import stream_job
 from tests.support import column, frame, parquet_bytes, plan_of, setting, trip
 
 ROWS = 24_000
@@ -65,3 +67,10 @@ def test_merging_adds_trip_ids_after_the_last_shuffle(spark, here, write_plans):
     silver.merge_months(table, frame(spark, rows).repartition(2))
     assert column(table, "month") == [1, 2]
     assert write_plans and not any(map(shuffles_trip_ids, write_plans))
+
+
+def test_streaming_adds_trip_ids_after_the_last_shuffle(spark, here, warehouse, write_plans):
+    frame(spark, [trip(), trip(), trip(vendor_id=2)]).write.parquet((here / "inbox").path)
+    runner.catch_up(stream_job("silver", runner.file_stream(here / "inbox", BRONZE), warehouse))
+    assert column(warehouse.table("sl_trip_data"), "vendor_id") == [1, 2]
+    assert write_plans and not any(map(shuffles_trip_ids, write_plans))
