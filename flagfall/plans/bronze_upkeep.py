@@ -10,8 +10,9 @@ from flagfall.functions.numbers import finite
 from flagfall.functions.times import pickup_date
 from flagfall.operators import standardize
 from flagfall.operators.regroup import Regroup, regrouped
+from flagfall.operators.sizing import in_sized_tasks
 from flagfall.plans.ingest import new_token, quarantine_of, read_files
-from flagfall.schemas import BRONZE, FEEDS, SLICE, STRING, TRIP_FIELDS, schema_of
+from flagfall.schemas import BRONZE, DOUBLE, FEEDS, SLICE, STRING, TRIP_FIELDS, schema_of
 from flagfall.session import run_together
 from flagfall.sources.landing import LandingFolder
 from flagfall.sources.scratch import scratch_scope, staged
@@ -67,9 +68,14 @@ def reload_files(landing: LandingFolder, pattern: str, bronze: Table) -> DataFra
     return load.report
 
 
+def _with_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
 def count_copies(bronze_rows: DataFrame) -> DataFrame:
     """Each distinct bronze row once, with the number of its ``copies``."""
-    return bronze_rows.groupBy(*BRONZE.names).agg(F.count("*").alias("copies"))
+    keys = [field.name for field in BRONZE if field.dataType != DOUBLE]
+    return in_sized_tasks(_with_copies, keys, bronze_rows.select(*BRONZE.names))
 
 
 def remove_repeats(bronze: Table) -> DataFrame:

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from flagfall.catalog import QUERIES
-from flagfall.plans import facts, silver
+from flagfall.operators import sizing
+from flagfall.plans import bronze_upkeep, facts, silver
 from flagfall.schemas import BRONZE
 from flagfall.sources import landing, tables
 from flagfall.streaming import runner
@@ -24,6 +25,11 @@ def numbered_trips(spark, number: str = "id", days: int = 2):
     return rows.withColumns(values | {"vendor_id": F.expr(number)}).drop("id")
 
 
+def most_rows_per_task(rows) -> int:
+    tasks = rows.select(F.spark_partition_id().alias("task"))
+    return max(column(tasks.groupBy("task").count(), "count"))
+
+
 @pytest.fixture
 def write_plans(monkeypatch) -> list[str]:
     """The plan of each write into a table that is stored by day."""
@@ -74,3 +80,11 @@ def test_streaming_adds_trip_ids_after_the_last_shuffle(spark, here, warehouse,
     runner.catch_up(stream_job("silver", runner.file_stream(here / "inbox", BRONZE), warehouse))
     assert column(warehouse.table("sl_trip_data"), "vendor_id") == [1, 2]
     assert write_plans and not any(map(shuffles_trip_ids, write_plans))
+
+
+def test_copies_are_counted_in_tasks_of_a_fixed_size(spark, bronze, monkeypatch):
+    bronze.append(numbered_trips(spark, "if(id % 3 = 0, 0, id)"))
+    monkeypatch.setattr(sizing, "TASK_ROWS", 300)
+    counted = bronze_upkeep.count_copies(bronze.read())
+    assert column(counted, "copies") == [1] * (ROWS * 2 // 3) + [ROWS // 3]
+    assert most_rows_per_task(counted) < 400
