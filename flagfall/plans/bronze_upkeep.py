@@ -86,7 +86,8 @@ def remove_repeats(bronze: Table) -> DataFrame:
     """
     bronze.recover()
     stored = bronze.read_with_partition()
-    hashes = stored.groupBy("pickup_date", row_hash(BRONZE.names)).count().where("count > 1")
+    hashed = stored.select("pickup_date", row_hash(BRONZE.names).alias("hash"))
+    hashes = in_sized_tasks(_with_copies, ["hash"], hashed).where("copies > 1")
     inflated = bronze.partitions_of(hashes.select(F.col("pickup_date").alias("pickup_datetime")))
     counted = staged(count_copies(bronze.read_partitions(inflated)), "distinct-rows")
     bronze.replace_partitions(counted.drop("copies"), Regroup.BY_BYTES)

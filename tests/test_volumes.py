@@ -88,3 +88,17 @@ def test_copies_are_counted_in_tasks_of_a_fixed_size(spark, bronze, monkeypatch)
     counted = bronze_upkeep.count_copies(bronze.read())
     assert column(counted, "copies") == [1] * (ROWS * 2 // 3) + [ROWS // 3]
     assert most_rows_per_task(counted) < 400
+
+
+def test_inflated_days_are_found_in_tasks_of_a_fixed_size(spark, bronze, monkeypatch):
+    largest_tasks, partitions_of = [], tables.Table.partitions_of
+
+    def noted(table, rows):
+        largest_tasks.append(most_rows_per_task(rows))
+        return partitions_of(table, rows)
+
+    bronze.append(numbered_trips(spark, "id div 2"))
+    monkeypatch.setattr(sizing, "TASK_ROWS", 300)
+    monkeypatch.setattr(tables.Table, "partitions_of", noted)
+    assert column(bronze_upkeep.remove_repeats(bronze), "copies") == [2] * (ROWS // 2)
+    assert max(largest_tasks) < 300
