@@ -14,6 +14,7 @@ from flagfall.plans.silver import (
     identified_by_day,
     one_version_per_trip,
     other_than,
+    trips_by_day,
 )
 from flagfall.session import run_together
 from flagfall.sources.scratch import persisted
@@ -58,11 +59,12 @@ def feed_gold(
     """Append every trip to the fact and to the metrics. A restart completes whichever lags."""
 
     def write(bronze_batch: DataFrame, token: str) -> None:
-        with persisted(fact_from_bronze(bronze_batch)) as fact_rows:
-            run_together(
-                fact.spark,
-                lambda: fact.append_once(fact_rows, token),
-                lambda: metrics.append_once(metrics_of(fact_rows), token),
-            )
+        # Reading the batch's files again is cheaper than caching and shuffling rows with ids.
+        fact_rows = fact_from_bronze(trips_by_day(bronze_batch))
+        run_together(
+            fact.spark,
+            lambda: fact.append_once(fact_rows, token, Regroup.NEVER),
+            lambda: metrics.append_once(metrics_of(fact_from_bronze(bronze_batch)), token),
+        )
 
     return batch_sink(bronze_stream, write, checkpoint)

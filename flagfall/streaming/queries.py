@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from flagfall.functions.bins import trip_bins
+from flagfall.operators.sizing import in_sized_tasks
 from flagfall.plans.dimensions import with_zone
 from flagfall.plans.views import zones_in
 from flagfall.schemas import BRONZE, METRICS
@@ -59,7 +60,8 @@ def stream_gold_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     zones = zones_in(spark, sf_dir)
     # Versions of a trip share its id, so each is matched to the stored metrics by its bins too.
     keys = ["trip_id", "fare_amount_bin", "tip_amount_bin"]
-    trips = fact.select("*", *trip_bins()).join(metrics.read_or_empty()[keys].distinct(), keys)
+    sides = fact.select("*", *trip_bins()), metrics.read_or_empty()[keys]
+    trips = in_sized_tasks(lambda own, stored: own.join(stored.distinct(), keys), keys, *sides)
     trips = with_zone(trips, zones, "pickup_location_id", pickup_borough="borough")
     trips = with_zone(trips, zones, "dropoff_location_id", dropoff_borough="borough")
     return trips.select(

@@ -11,7 +11,7 @@ from flagfall.schemas import BRONZE
 from flagfall.sources import landing, tables
 from flagfall.streaming import runner
 from flagfall.streaming.jobs import stream_job
-from tests.support import column, frame, parquet_bytes, plan_of, setting, trip
+from tests.support import assert_same_table, column, frame, parquet_bytes, plan_of, setting, stated, trip
 
 ROWS = 24_000
 
@@ -102,3 +102,12 @@ def test_inflated_days_are_found_in_tasks_of_a_fixed_size(spark, bronze, monkeyp
     monkeypatch.setattr(tables.Table, "partitions_of", noted)
     assert column(bronze_upkeep.remove_repeats(bronze), "copies") == [2] * (ROWS // 2)
     assert max(largest_tasks) < 300
+
+
+def test_streamed_trips_meet_their_metrics_in_sized_tasks(spark, awkward_dir, monkeypatch):
+    expected = stated(awkward_dir, "stream_gold_trips")
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(sizing, "TASK_ROWS", max(len(expected) // tasks, 1))
+    trips = QUERIES["stream_gold_trips"](spark, awkward_dir)
+    assert "REPARTITION_BY_NUM" in plan_of(trips)
+    assert_same_table(trips, expected)
