@@ -80,17 +80,19 @@ def backfill(
     def as_stream(name: str) -> DataFrame:
         table, schema = tables[name]
         rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(table.path)
-        # Neighbouring rows stay together, so that a delivery touches few days.
-        stretch = F.floor(F.col("_metadata.row_index") * deliveries / max(rows.count(), 1))
-        dealt = rows.withColumn("delivery", (stretch + F.spark_partition_id()) % deliveries)
-        dealt.write.parquet((waiting / name).path, partitionBy="delivery")
+        if row_count := rows.count():
+            file_rows = max(row_count // deliveries, 1)
+            writer = rows.write.option("maxRecordsPerFile", file_rows)
+            writer.parquet((waiting / name).path)
         (inbox / name).make_folder()
         return file_stream(inbox / name, schema)
 
     streams = run_together(spark, *[partial(as_stream, name) for name in tables])
     writer = job(dict(zip(tables, streams)), work / "checkpoint")
+    copies = {name: (waiting / name).children() for name in tables}
     for number in range(deliveries):
-        for name in tables:
-            if (delivery := waiting / name / f"delivery={number}").exists():
-                delivery.rename_to(inbox / name / str(number))
+        for name, files in copies.items():
+            # Neighbouring files stay together, so that a delivery touches few days.
+            start, stop = (len(files) * at // deliveries for at in (number, number + 1))
+            (waiting / name).move_into(inbox / name, files[start:stop])
         catch_up(writer)

@@ -111,3 +111,35 @@ def test_streamed_trips_meet_their_metrics_in_sized_tasks(spark, awkward_dir, mo
     trips = QUERIES["stream_gold_trips"](spark, awkward_dir)
     assert "REPARTITION_BY_NUM" in plan_of(trips)
     assert_same_table(trips, expected)
+
+
+def backfilled_vendors(rows, here) -> list[list[list[int]]]:
+    """For each batch of a backfill of ``rows``, the vendor ids in each of its files."""
+    batches = []
+
+    def note(batch, _token):
+        batches.append(column(batch.groupBy("file").agg(F.collect_list("id").alias("ids")), "ids"))
+
+    def job(streams, checkpoint):
+        stream = streams["trips"].select("vendor_id", "_metadata.file_path").toDF("id", "file")
+        return runner.batch_sink(stream, note, checkpoint)
+
+    rows.write.parquet((here / "trips").path)
+    runner.backfill({"trips": (here / "trips", BRONZE)}, job)
+    return batches
+
+
+def test_a_backfill_delivers_every_row_once_without_sorting(spark, here, monkeypatch):
+    writer, options = type(spark.range(0).write), []
+    parquet = writer.parquet
+
+    def noted(self, path, **given):
+        options.extend(given)
+        parquet(self, path, **given)
+
+    monkeypatch.setattr(writer, "parquet", noted)
+    batches = backfilled_vendors(numbered_trips(spark), here)
+    assert len(batches) == runner.BACKFILL_DELIVERIES
+    assert sorted(each for files in batches for ids in files for each in ids) == list(range(ROWS))
+    # A partitioned write makes each task sort all rows that it reads.
+    assert "partitionBy" not in options
