@@ -21,6 +21,9 @@ BATCH_BYTES = 16 * 2**30
 
 BACKFILL_DELIVERIES = 3
 
+# Tasks cannot share a file of one row group, so a backfill delivers small files.
+DELIVERY_FILE_ROWS = 250_000
+
 
 class ManagedInbox(ValueError):
     """A stream was pointed at a table that the library maintains."""
@@ -81,7 +84,7 @@ def backfill(
         table, schema = tables[name]
         rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(table.path)
         if row_count := rows.count():
-            file_rows = max(row_count // deliveries, 1)
+            file_rows = min(max(row_count // deliveries, 1), DELIVERY_FILE_ROWS)
             writer = rows.write.option("maxRecordsPerFile", file_rows)
             writer.parquet((waiting / name).path)
         (inbox / name).make_folder()

@@ -143,3 +143,9 @@ def test_a_backfill_delivers_every_row_once_without_sorting(spark, here, monkeyp
     assert sorted(each for files in batches for ids in files for each in ids) == list(range(ROWS))
     # A partitioned write makes each task sort all rows that it reads.
     assert "partitionBy" not in options
+
+
+def test_a_backfill_delivers_files_of_a_bounded_size(spark, here, monkeypatch):
+    monkeypatch.setattr(runner, "DELIVERY_FILE_ROWS", 1000)
+    batches = backfilled_vendors(numbered_trips(spark), here)
+    assert [list(map(len, files)) for files in batches] == [[1000] * 8] * 3
