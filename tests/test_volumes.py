@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from flagfall.catalog import QUERIES
 from flagfall.operators import sizing
 from flagfall.plans import bronze_upkeep, facts, silver
-from flagfall.schemas import BRONZE
+from flagfall.plans.warehouse import build, extend
+from flagfall.schemas import BRONZE, ZONE_LOOKUP
 from flagfall.sources import landing, tables
 from flagfall.streaming import runner
 from flagfall.streaming.jobs import stream_job
@@ -149,3 +150,17 @@ def test_a_backfill_delivers_files_of_a_bounded_size(spark, here, monkeypatch):
     monkeypatch.setattr(runner, "DELIVERY_FILE_ROWS", 1000)
     batches = backfilled_vendors(numbered_trips(spark), here)
     assert [list(map(len, files)) for files in batches] == [[1000] * 8] * 3
+
+
+def test_extending_sets_its_new_trips_aside_compactly(spark, warehouse, shared, monkeypatch):
+    scratch_bytes, append_once = [], tables.Table.append_once
+
+    def noted(*arguments):
+        scratch_bytes.append(sum(file.stat().st_size for file in shared.rglob("*.parquet")))
+        append_once(*arguments)
+
+    build(warehouse, frame(spark, []), frame(spark, [], ZONE_LOOKUP))
+    monkeypatch.setattr(tables.Table, "append_once", noted)
+    extend(warehouse, numbered_trips(spark), "delivery")
+    assert warehouse.table("fct_trip").read().count() == ROWS
+    assert 0 < max(scratch_bytes) < 21 * ROWS
