@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flagfall.catalog import QUERIES
-from flagfall.operators import sizing
+from flagfall.operators import regroup, sizing
 from flagfall.plans import bronze_upkeep, facts, silver
 from flagfall.plans.warehouse import build, extend
 from flagfall.schemas import BRONZE, ZONE_LOOKUP
@@ -164,3 +164,11 @@ def test_extending_sets_its_new_trips_aside_compactly(spark, warehouse, shared,
     extend(warehouse, numbered_trips(spark), "delivery")
     assert warehouse.table("fct_trip").read().count() == ROWS
     assert 0 < max(scratch_bytes) < 21 * ROWS
+
+
+def test_stored_days_are_read_about_a_bucket_per_task(spark, bronze, monkeypatch):
+    bronze.append(numbered_trips(spark, days=96))
+    monkeypatch.setattr(regroup, "BUCKET_ROWS", 500)
+    rows = bronze.read_by_day()
+    assert column(rows, "vendor_id") == list(range(ROWS))
+    assert most_rows_per_task(rows) <= 1000
