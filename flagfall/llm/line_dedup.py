@@ -16,13 +16,13 @@ broadcast; where one side carries whole texts, a hash join spares sorting them.
 """
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.llm.frames import (
     DOCUMENT_KEY,
-    SPACE,
     WORD,
     document_key,
     settled,
@@ -30,7 +30,8 @@ from flagfall.llm.frames import (
     unpacked,
     with_results,
 )
-from flagfall.llm.long_lines import segment_sharers, segments, with_long_repeats
+from flagfall.llm.long_lines import with_long_repeats
+from flagfall.llm.segments import segment_groups
 
 # Where the position of a deleted word is expected: no word was deleted, or any one was.
 _NONE, _ANY = -1, -2
@@ -40,9 +41,32 @@ _DIGEST = ["digest", "digest_check"]
 # What a line has in common with another one: all words, one half, or a segment.
 _COPY, _HALF, _SEGMENT = range(3)
 
+# From this many bytes on, variants find one edit faster than the edit distance does.
+_HUGE_LINE = 20_000
+
+# The share of the documents in which frequent segments are looked for.
+_SAMPLE = 0.01
+
 
 def _words(line: Column | str) -> Column:
-    return F.array_remove(F.split(line, SPACE), "")
+    return F.split(line, " ")
+
+
+def _has_words(count: int) -> Column:
+    """Whether a ``line`` has at least ``count`` words, told without splitting it."""
+    return F.octet_length(F.substring_index("line", " ", count - 1)) < F.octet_length("line")
+
+
+def _evenly_spaced() -> Column:
+    """The lines of a ``text``, with one blank for each run of white space."""
+    text = F.col("text")
+    is_uneven = reduce(or_, [text.contains(space) for space in ("  ", *"\t\v\f\r")])
+    even = F.regexp_replace(text, r"[\x20\x09\x0B-\x0D]{2,}|[\x09\x0B-\x0D]", " ")
+    return F.split(F.when(is_uneven, even).otherwise(text), "\n")
+
+
+def _digest(name: str = "digest") -> Column:
+    return F.xxhash64(F.lit(name), "line").alias(name)
 
 
 def _place() -> Column:
@@ -63,12 +87,22 @@ def _halves(words: Column, min_words: int) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """The place, the 128-bit digest and the words of every line that is not blank."""
-    numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    lines = docs.select(*document_key(docs), "text").select(*DOCUMENT_KEY, numbered)
-    worded = lines.where(F.col("line").rlike(WORD)).select(_place(), _words("line").alias("words"))
-    digests = [F.xxhash64(F.lit(name), "words").alias(name) for name in _DIGEST]
-    return worded.select("place", *digests, "words")
+    """Every ``line`` that is not blank, as its words with one blank between them."""
+    numbered = F.posexplode(_evenly_spaced()).alias("line_no", "line")
+    # What a generator yields is computed once per document, rather than again for each line.
+    keyed = docs.select(F.inline(F.array(F.struct(*document_key(docs), "text"))))
+    lines = keyed.select(*DOCUMENT_KEY, numbered)
+    return lines.withColumn("line", F.trim("line")).where(F.col("line") != "")
+
+
+def _groups(docs: DataFrame, min_words: int, words_per_edit: int) -> DataFrame:
+    """The segment groups of the lines that allow more than one edit."""
+    is_long = _has_words(max(min_words, 2 * words_per_edit))
+    columns = "line", _digest(), F.xxhash64(*DOCUMENT_KEY).alias("document")
+    lines, sample = (
+        _lines(part).where(is_long).select(*columns) for part in (docs, docs.sample(_SAMPLE, 0))
+    )
+    return segment_groups(lines, sample, words_per_edit)
 
 
 def _sharing(rows: DataFrame, key: str) -> DataFrame:
@@ -77,11 +111,14 @@ def _sharing(rows: DataFrame, key: str) -> DataFrame:
     return rows.join(shared.hint("merge"), key, "semi")
 
 
-def _clues(docs: DataFrame, min_words: int, words_per_edit: int) -> DataFrame:
+def _clues(docs: DataFrame, groups: DataFrame, min_words: int, words_per_edit: int) -> DataFrame:
     """The places of later copies and of lines that may be edited ones, each with its ``clue``."""
-    screens = _halves(F.col("words"), min_words).alias("halves"), *segments(words_per_edit)
-    summaries = settled(_lines(docs).select("place", *_DIGEST, *screens), "lines")
-    sharers = segment_sharers(summaries)
+    # The segment groups hold every close pair of longer lines, so these need no variants.
+    is_halved = ~_has_words(2 * words_per_edit + 1) | (F.octet_length("line") >= _HUGE_LINE)
+    worded = _lines(docs).withColumn("words", _words(F.when(is_halved, F.col("line"))))
+    halves = _halves(F.col("words"), min_words).alias("halves")
+    summaries = settled(worded.select(_place(), *map(_digest, _DIGEST), halves), "lines")
+    sharers = groups.select(F.explode("members.digest").alias("digest"))
     firsts = settled(
         summaries.groupBy(_DIGEST).agg(
             F.min("place").alias("place"),
@@ -107,10 +144,12 @@ def _suspects(docs: DataFrame, clues: DataFrame) -> DataFrame:
     return (
         docs.select(*document_key(docs), "text")
         .join(settled(wanted, "suspect-places").hint("shuffle_hash"), DOCUMENT_KEY)
-        .withColumn("lines", F.split("text", "\n"))
+        .withColumn("lines", _evenly_spaced())
+        .select(*DOCUMENT_KEY, F.inline(F.array(F.struct("lines", "wanted"))))
         .select(*DOCUMENT_KEY, "lines", F.inline("wanted"))
-        .select(_place(), "clue", F.get("lines", "line_no").alias("line"))
+        .select(*DOCUMENT_KEY, "line_no", "clue", F.trim(F.get("lines", "line_no")).alias("line"))
         .distinct()
+        .select(_place(), "clue", "line")
     )
 
 
@@ -176,14 +215,14 @@ def _edited_repeats(lines: DataFrame) -> DataFrame:
 def _removals(docs: DataFrame, min_words: int, words_per_edit: int) -> DataFrame:
     """The numbers of the ``removed`` lines of each document that loses any."""
     spark, clue = docs.sparkSession, F.col("clue")
-    clues = settled_result(spark, lambda: _clues(docs, min_words, words_per_edit), "clues")
+    groups = settled_result(spark, lambda: _groups(docs, min_words, words_per_edit), "groups")
+    clues = settled_result(spark, lambda: _clues(docs, groups, min_words, words_per_edit), "clues")
     suspects = settled(_suspects(docs, clues.where(clue != _COPY)), "suspect-lines")
     halved = suspects.where(clue == _HALF).drop("clue")
     edited = settled_result(spark, lambda: _edited_repeats(halved), "edited-lines")
-    long = suspects.where(clue == _SEGMENT).select("place", _words("line").alias("words"))
-    long = settled(long.withColumn("size", F.size("words")), "long-lines")
-    if not (long := long.where(F.col("size") >= min_words)).isEmpty():
-        edited = with_long_repeats(edited, long, words_per_edit)
+    if not groups.isEmpty():
+        long = suspects.where(clue == _SEGMENT).select("place", "line", _digest())
+        edited = with_long_repeats(edited, long, groups, words_per_edit)
     return (
         edited.union(clues.where(clue == _COPY).select("place"))
         .groupBy("place.doc_order", "place.text_hash")
@@ -201,11 +240,13 @@ def _rewritten(docs: DataFrame, min_words: int, words_per_edit: int) -> DataFram
         docs.sparkSession, lambda: _removals(docs, min_words, words_per_edit), "removals"
     )
     kept = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed")
+    shortened = F.array_join(F.transform(kept, lambda at: F.get("lines", at)), "\n")
+    is_cut = F.col("removed").isNotNull()
     return (
         with_results(docs, removals.hint("shuffle_hash"))
+        .withColumn("lines", F.when(is_cut, F.split("doc.text", "\n")))
+        .withColumn("text", F.when(is_cut, shortened).otherwise(F.col("doc.text")))
         .withColumn("removed", F.coalesce("removed", F.array().cast("array<int>")))
-        .withColumn("lines", F.split("doc.text", "\n"))
-        .withColumn("text", F.array_join(F.transform(kept, lambda at: F.get("lines", at)), "\n"))
     )
 
 

@@ -1,26 +1,24 @@
 """Find the long lines that lie within several word edits of an earlier one.
 
-Two lines may differ by one edit per ``words_per_edit`` words of the shorter. ``k`` edits leave
-one of any ``k + 1`` disjoint pieces of a line intact, which gives two exact screens: a cheap one by
-segments for all lines, and one by their rarest pieces for those that pass it. The pairs that remain
-are confirmed by their edit distance.
+Two lines may differ by one edit per ``words_per_edit`` words of the shorter. The small groups of
+:mod:`flagfall.llm.segments` are compared pair by pair. Lines in crowds pass a second exact screen
+first: ``k`` edits leave one of any ``k + 1`` disjoint pieces of a line intact, so it seeks others
+by its rarest pieces. All pairs that remain are confirmed by their edit distance.
 
 A row per piece takes many times the space of the text. So such rows are shuffled a part at a time,
 and only those that some line has chosen are stored.
 """
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.llm.frames import settled, settled_result
 
-_ENDS = ("head", "tail")
-
-# Pieces are shuffled for one of this many parts of the lines at a time.
-_PARTS = 4
+# Pieces are shuffled for one of this many parts of the lines at a time, unless words are few.
+_PARTS, _FEW_WORDS = 4, 20_000_000
 
 # A line meets about this many holders of a piece before it meets the rest.
 _FIRST_HOLDERS = 16
@@ -33,60 +31,10 @@ def _quotient(amount: Column, divisor: int) -> Column:
     return F.floor(amount / divisor).cast("int")
 
 
-def _segments(end: str, words_per_edit: int) -> Column:
-    """Hashes of a line's ``own`` segments at one end, and of the ``shifted`` stretches around them.
-
-    Both ends together have ``k + 1`` segments. For some ``i``, number ``i`` from one end is intact
-    and has at most ``i`` edits before it, so a neighbour holds it at most ``i`` words away.
-    """
-    width, edits = 2 * words_per_edit // 3, _quotient(F.size("words"), words_per_edit)
-    last = _quotient(edits if end == "head" else edits - 1, 2)
-
-    def hashed(at: Column) -> Column:
-        numbers = (at + step if end == "head" else -step - at for step in range(1, width + 1))
-        return F.xxhash64(*[F.try_element_at("words", number) for number in numbers])
-
-    def is_shifted(at: Column) -> Column:
-        is_own = (at % width == 0) & (at <= last * width)
-        return (_quotient(at + width, width + 1) * (width - 1) <= at) & ~is_own
-
-    own = F.transform(F.sequence(F.lit(0), last * width, F.lit(width)), hashed)
-    shifted = F.transform(F.filter(F.sequence(F.lit(0), last * (width + 1)), is_shifted), hashed)
-    return F.when(edits > 1, F.struct(own.alias("own"), shifted.alias("shifted"))).alias(end)
-
-
-def segments(words_per_edit: int) -> list[Column]:
-    """What :func:`segment_sharers` needs to know of a line's ``words``."""
-    return [_segments(end, words_per_edit) for end in _ENDS]
-
-
-def segment_sharers(lines: DataFrame) -> DataFrame:
-    """The ``digest`` of each line that, by its :func:`segments`, may be a few edits from others."""
-
-    def sharers(end: str, is_due: Column) -> DataFrame:
-        own, shifted = F.col(f"{end}.own"), F.col(f"{end}.shifted")
-        owners = (
-            lines.select("digest", F.explode(own).alias("segment"))
-            .where(is_due)
-            .groupBy("segment")
-            .agg(F.min("digest").alias("owner"))
-        )
-        return (
-            lines.select("digest", F.explode(F.concat(own, shifted)).alias("segment"))
-            .where(is_due)
-            .join(settled(owners, "segment-owners").hint("shuffle_hash"), "segment")
-            .where("digest != owner")
-            .select(F.explode(F.array("digest", "owner")).alias("digest"))
-            .distinct()
-        )
-
-    spark, is_low = lines.sparkSession, F.col("segment") < 0
-    steps = [partial(sharers, end, is_due) for end in _ENDS for is_due in (is_low, ~is_low)]
-    return reduce(DataFrame.union, [settled_result(spark, step, "sharers") for step in steps])
-
-
 def _in_parts(lines: DataFrame, step: Callable[[DataFrame], DataFrame], purpose: str) -> DataFrame:
     """The result of ``step`` for all ``lines``, settled a part at a time."""
+    if lines.agg(F.zeroifnull(F.sum("size"))).first()[0] <= _FEW_WORDS:
+        return settled(step(lines), purpose)
     part = F.pmod(F.xxhash64("place"), F.lit(_PARTS))
     results = [settled(step(lines.where(part == number)), purpose) for number in range(_PARTS)]
     return reduce(DataFrame.union, results)
@@ -97,7 +45,8 @@ def _pieces(lines: DataFrame, width: int) -> DataFrame:
     position = F.col("position")
     following = [F.get("words", position + step) for step in range(1, width)]
     return (
-        lines.select("*", F.posexplode("words").alias("position", "word"))
+        lines.withColumn("words", F.split("line", " "))
+        .select("*", F.posexplode("words").alias("position", "word"))
         .where(position + width <= F.col("size"))
         .select("place", "size", position, F.xxhash64("word", *following).alias("piece"))
     )
@@ -106,65 +55,85 @@ def _pieces(lines: DataFrame, width: int) -> DataFrame:
 def _rarest(asking: DataFrame, lines: DataFrame, width: int, words_per_edit: int) -> DataFrame:
     """Those of each ``asking`` line's ``k + 1`` ``rarest`` disjoint pieces that ``lines`` share.
 
-    Their ``cost`` is the number of their other holders.
+    A line has a row for each way of cutting it into pieces. The ``cost`` is the number of other
+    holders. The ``oddity`` is about the number of pieces by which the line departs from its crowd.
     """
     counts = _pieces(lines, width).groupBy("piece").agg(F.count("*").alias("holders"))
     shared = settled(counts.where("holders > 1"), "shared-pieces")
     needed = _quotient(F.col("size"), words_per_edit) + 1
     ranked = F.sort_array(F.collect_list(F.struct("holders", "piece", "position")))
     cost = F.aggregate("rarest", F.lit(0).cast("long"), lambda total, at: total + at.holders - 1)
+    oddity = F.aggregate("rarest", F.lit(0.0), lambda total, at: total + 1 / at.holders)
 
     def chosen(part: DataFrame) -> DataFrame:
         return (
             _pieces(part, width)
-            .where(F.col("position") % width == 0)
             .join(shared.hint("shuffle_hash"), "piece", "left")
             .fillna(1, "holders")
             .repartition("place")
-            .groupBy("place", "size")
+            .groupBy("place", "size", (F.col("position") % width).alias("cut"))
             .agg(F.slice(ranked, 1, needed).alias("rarest"))
+            .withColumns({"cost": cost, "oddity": oddity})
             .withColumn("rarest", F.filter("rarest", lambda at: at.holders > 1))
-            .withColumn("cost", cost)
         )
 
     return _in_parts(asking, chosen, "rarest-pieces")
 
 
-def _asked(asking: DataFrame, lines: DataFrame, words_per_edit: int) -> DataFrame:
+def _still_open(rows: DataFrame, found: DataFrame) -> DataFrame:
+    return rows.join(found.hint("shuffle_hash"), "place", "anti")
+
+
+def _choices(lines: DataFrame, found: DataFrame, words_per_edit: int) -> DataFrame:
     """The pieces by which each line seeks others: pairs of words, or words if pairs are common."""
-    choices = _rarest(asking, lines, min(2, words_per_edit // 2), words_per_edit)
+    choices = _rarest(lines, lines, min(2, words_per_edit // 2), words_per_edit)
     costly = choices.where(F.col("cost") > _FIRST_HOLDERS * F.size("rarest")).select("place")
     if not costly.isEmpty():
-        crowded = settled(asking.join(costly.hint("shuffle_hash"), "place", "semi"), "crowded")
-        choices = choices.union(_rarest(crowded, lines, 1, words_per_edit))
-    return (
-        choices.groupBy("place", "size")
-        .agg(F.min_by("rarest", "cost").alias("rarest"))
-        .select("place", "size", F.inline("rarest"))
+        asking = lines.join(_still_open(costly, found).hint("shuffle_hash"), "place", "semi")
+        by_words = _rarest(settled(asking, "costly-lines"), lines, 1, words_per_edit)
+        choices = choices.union(by_words.withColumn("oddity", F.lit(0.0)))
+    return choices.groupBy("place", "size").agg(
+        F.min_by("rarest", "cost").alias("rarest"), F.max("oddity").alias("oddity")
     )
 
 
-def _offers(lines: DataFrame, asked: DataFrame) -> DataFrame:
-    """Each ``offer`` of an ``asked`` piece by any of the ``lines``."""
+def _span() -> list[Column]:
+    """Where a line holds a piece. However often it does, it makes one row."""
+    return [F.min("position").alias("first"), F.max("position").alias("last")]
+
+
+def _offers(lines: DataFrame, asked: DataFrame, choices: DataFrame) -> DataFrame:
+    """Each ``offer`` of an ``asked`` piece by one of the ``lines``, and its ``level`` of oddity."""
     wanted = settled(asked.select("piece", "holders").distinct(), "wanted-pieces")
-    offer = F.struct("place", "size", "position").alias("offer")
+    levels = choices.select("place", F.floor(2 * F.log2("oddity")).alias("level"))
+    offer = F.struct("place", "size", "first", "last").alias("offer")
 
     def held(part: DataFrame) -> DataFrame:
-        pieces = _pieces(part, 1).union(_pieces(part, 2))
-        return pieces.join(wanted.hint("shuffle_hash"), "piece").select("piece", "holders", offer)
+        return (
+            _pieces(part, 1)
+            .union(_pieces(part, 2))
+            .join(wanted.hint("shuffle_hash"), "piece")
+            .join(levels.hint("shuffle_hash"), "place")
+            .groupBy("place", "size", "level", "piece", "holders")
+            .agg(*_span())
+            .select("piece", "holders", "level", offer)
+        )
 
     return _in_parts(lines, held, "offers")
 
 
 def _outlines(lines: DataFrame) -> DataFrame:
     """Each line with one byte per word. Outlines are never further apart than their lines."""
-    letters = F.transform("words", lambda word: F.char(F.pmod(F.hash(word), F.lit(127)) + 1))
-    return lines.select("place", F.array_join(letters, "").alias("outline"))
+    words = F.split("line", " ")
+    letters = F.transform(words, lambda word: F.char(F.pmod(F.hash(word), F.lit(127)) + 1))
+    outlined = lines.select("place", "digest", F.array_join(letters, "").alias("outline"))
+    return outlined.withColumn("size", F.octet_length("outline"))
 
 
 def _alike(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
     """The pairs whose outlines are at most ``edits`` apart."""
     distance = F.call_function("levenshtein", *map(F.col, ("outline", "earlier_outline", "edits")))
+    outlines = outlines.select("place", "outline")
     return (
         pairs.join(outlines.hint("shuffle_hash"), "place")
         .join(outlines.toDF("earlier", "earlier_outline").hint("shuffle_hash"), "earlier")
@@ -186,13 +155,17 @@ def _confirmed(pairs: DataFrame, lines: DataFrame) -> DataFrame:
 
     # One character stands for each shared word, and one per line for all its other words.
     spellings = spelled("words", 0), spelled("earlier_words", 1)
-    texts = lines.select("place", F.array_join("words", " ").alias("words"))
+    distance = F.call_function("levenshtein", *spellings, F.col("edits"))
+    # Lines that differ at few positions are close without any alignment.
+    unequal = F.array_remove(F.zip_with("words", "earlier_words", F.equal_null), True)
+    shared = F.when(F.size(unequal) > F.col("edits"), F.array_intersect("words", "earlier_words"))
+    texts = lines.select("place", F.col("line").alias("words"))
     return (
         pairs.join(texts.hint("shuffle_hash"), "place")
         .join(texts.toDF("earlier", "earlier_words").hint("shuffle_hash"), "earlier")
         .withColumns({name: F.split(name, " ") for name in ("words", "earlier_words")})
-        .withColumn("shared", F.array_intersect("words", "earlier_words"))
-        .withColumn("distance", F.call_function("levenshtein", *spellings, F.col("edits")))
+        .withColumn("shared", shared)
+        .withColumn("distance", F.when(F.isnull("shared"), 0).otherwise(distance))
         .groupBy("place")
         .agg(F.max("distance").alias("distance"))
         .where("distance >= 0")
@@ -200,39 +173,91 @@ def _confirmed(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def with_long_repeats(found: DataFrame, lines: DataFrame, words_per_edit: int) -> DataFrame:
-    """The places ``found`` so far, and those of the ``lines`` that are close to an earlier one.
+def _with_close(
+    found: DataFrame, pairs: DataFrame, lines: DataFrame, outlines: DataFrame
+) -> DataFrame:
+    """The places ``found`` so far, and the later one of each close pair."""
+    alike = settled(_alike(pairs, outlines), "alike-pairs")
+    if alike.isEmpty():
+        return found
+    return found.union(settled(_confirmed(alike, lines), "long-repeats"))
 
-    ``lines`` are distinct, and have a ``place``, ``words`` and their number as ``size``. A line
-    first meets the earliest holder of its rarest pieces and then a few others, which settles a
-    crowd of near copies at linear cost. If none of them is close, it meets all the others.
-    """
 
-    def still_open(rows: DataFrame) -> DataFrame:
-        return rows.join(found.hint("shuffle_hash"), "place", "anti")
+def _group_pairs(groups: DataFrame, outlines: DataFrame, words_per_edit: int) -> DataFrame:
+    """The pairs of lines of like length that are in one of the small ``groups``."""
+    edits = _quotient(F.least("one.size", "other.size"), words_per_edit)
+    places = outlines.select("digest", "place")
+    return (
+        groups.withColumn("one", F.explode("members"))
+        .select("one", F.explode("members").alias("other"))
+        .where("one.digest < other.digest")
+        .where(F.abs(F.col("one.size") - F.col("other.size")) <= edits)
+        .select("one.digest", F.col("other.digest").alias("other"), edits.alias("edits"))
+        .distinct()
+        .join(places.hint("shuffle_hash"), "digest")
+        .join(places.toDF("other", "other_place").hint("shuffle_hash"), "other")
+        .select(F.greatest("place", "other_place"), F.least("place", "other_place"), "edits")
+        .toDF("place", "earlier", "edits")
+    )
+
 
-    def ask() -> DataFrame:
-        return _asked(settled(still_open(lines), "asking-lines"), lines, words_per_edit)
+def _meetings(asked: DataFrame, offers: DataFrame, words_per_edit: int) -> DataFrame:
+    """A row for each piece that an earlier line of like length offers about where it is asked."""
+    edits = _quotient(F.least("size", "offer.size"), words_per_edit)
+    return (
+        asked.join(offers.select("piece", "level", "offer").hint("merge"), "piece")
+        .where(F.col("offer.place") < F.col("place"))
+        .where(F.abs(F.col("size") - F.col("offer.size")) <= edits)
+        .where(F.col("first") - F.col("offer.last") <= edits)
+        .where(F.col("offer.first") - F.col("last") <= edits)
+        .select("place", F.col("offer.place").alias("earlier"), edits.alias("edits"), "level")
+    )
 
-    asked = settled_result(lines.sparkSession, ask, "asked-pieces")
+
+def _with_crowd_repeats(found: DataFrame, lines: DataFrame, words_per_edit: int) -> DataFrame:
+    """The places ``found`` so far, and those of the outlined ``lines`` close to an earlier one.
+
+    A near copy is closest to the most typical lines of its crowd. Among the earliest holders of a
+    piece at each level of oddity, one is as typical as any before the line, which meets that one
+    first. It then meets a few holders of each rarest piece, and all only if none of them is close.
+    """
+    spark = lines.sparkSession
+    choices = settled_result(spark, lambda: _choices(lines, found, words_per_edit), "choices")
+    sought = _still_open(choices, found).select("place", "size", F.inline("rarest"))
+    asked = settled(sought.groupBy("place", "size", "piece", "holders").agg(*_span()), "asked")
     if asked.isEmpty():
         return found
-    offers, outlines = _offers(lines, asked), settled(_outlines(lines), "outlines")
-    earliest = settled(offers.groupBy("piece").agg(F.min("offer").alias("offer")), "first-offers")
-
+    offers = _offers(lines, asked, choices)
+    earliest = offers.groupBy("piece", "holders", "level").agg(F.min("offer").alias("offer"))
+    commonest = asked.groupBy("place").agg(F.max_by(F.struct("*"), "holders").alias("asked"))
+    to_typical = (
+        _meetings(commonest.select("asked.*"), earliest, words_per_edit)
+        .groupBy("place")
+        .agg(F.min(F.struct("level", "earlier", "edits")).alias("typical"))
+        .select("place", "typical.earlier", "typical.edits")
+    )
+    found = _with_close(found, to_typical, lines, lines)
     is_drawn = F.pmod(F.xxhash64("offer.place"), "holders") < _FIRST_HOLDERS
-    edits = _quotient(F.least("size", "offer.size"), words_per_edit)
-    for met in (earliest, offers.where(is_drawn), offers.where(~is_drawn)):
-        pairs = (
-            still_open(asked)
-            .join(met.select("piece", "offer").hint("merge"), "piece")
-            .where(F.col("offer.place") < F.col("place"))
-            .where(F.abs(F.col("size") - F.col("offer.size")) <= edits)
-            .where(F.abs(F.col("position") - F.col("offer.position")) <= edits)
-            .select("place", F.col("offer.place").alias("earlier"), edits.alias("edits"))
-            .distinct()
-        )
-        alike = settled(_alike(pairs, outlines), "alike-pairs")
-        if not alike.isEmpty():
-            found = found.union(settled(_confirmed(alike, lines), "long-repeats"))
+    for met in (earliest.union(offers.where(is_drawn)), offers.where(~is_drawn)):
+        pairs = _meetings(_still_open(asked, found), met, words_per_edit).drop("level").distinct()
+        found = _with_close(found, pairs, lines, lines)
     return found
+
+
+def with_long_repeats(
+    found: DataFrame, lines: DataFrame, groups: DataFrame, words_per_edit: int
+) -> DataFrame:
+    """The places ``found`` so far, and those of the ``lines`` that are close to an earlier one.
+
+    ``lines`` are the distinct members of the segment ``groups``. They have a ``place``, a ``line``
+    with single blanks and its ``digest``.
+    """
+    outlines = settled(_outlines(lines), "outlines")
+    pairs = _still_open(_group_pairs(groups, outlines, words_per_edit), found)
+    found = _with_close(found, pairs, lines, outlines)
+    in_crowds = groups.where(F.size("members") == 1).select(F.inline("members"))
+    if in_crowds.isEmpty():
+        return found
+    crowded = outlines.join(in_crowds.hint("shuffle_hash"), "digest", "semi")
+    crowded = lines.drop("digest").join(crowded.hint("shuffle_hash"), "place")
+    return _with_crowd_repeats(found, settled(crowded, "crowded-lines"), words_per_edit)

@@ -1,9 +1,12 @@
 import re
+from collections import defaultdict
 
-from flagfall.llm import long_lines
+import pytest
+
+from flagfall.llm import line_dedup, long_lines, segments
 from flagfall.llm.frames import settled
 from flagfall.llm.line_dedup import dedup_lines, drop_repeated_lines
-from tests.llm.corpus import documents, words
+from tests.llm.corpus import documents, rows_of, words
 from tests.support import assert_same_rows
 
 
@@ -83,6 +86,54 @@ def test_a_crowd_of_long_lines_is_settled_without_storing_a_row_per_word(spark,
     assert max(stored_rows) < len(rows) * len(original) / 2
 
 
+def row_counts(monkeypatch, module, step: str) -> list[int]:
+    """A list that gains the number of rows of each result of the module's ``step``."""
+    counts, original = [], getattr(module, step)
+
+    def counted(*arguments):
+        rows = original(*arguments)
+        counts.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(module, step, counted)
+    return counts
+
+
+def test_long_lines_outside_crowds_need_no_row_per_word(spark, dice, monkeypatch):
+    originals = [words(dice, length) for length in range(22, 90)]
+    copies = [["new", *line[:9], *line[10:]] for line in originals]
+    rows = list(enumerate(map(" ".join, originals + copies)))
+    pieces = row_counts(monkeypatch, long_lines, "_pieces")
+    assert_same_rows(drop_repeated_lines(documents(spark, rows)), rows[: len(originals)])
+    assert sum(pieces) == 0
+
+
+@pytest.mark.parametrize("words_per_edit", [2, 3, 5, 10, 40])
+def test_lines_with_all_their_edits_used_still_share_a_key(spark, dice, words_per_edit):
+    lines = []
+    for edits in [*range(2, 14)] * 40 + [*range(14, 80)] * 4:
+        line = [f"w{at}" for at in range(edits * words_per_edit + dice.randint(0, 1))]
+        longer, inserting = list(line), dice.random()
+        for block in reversed(range(edits)):
+            at = block * words_per_edit + dice.randrange(words_per_edit)
+            longer[at : at + (dice.random() > inserting)] = ["new"]
+        lines += [line, longer]
+    rows = [(at, at, " ".join(line)) for at, line in enumerate(lines)]
+    table = rows_of(spark, rows, "document long, digest long, line string")
+    keys = defaultdict(set)
+    for row in segments._keys(table, words_per_edit).toArrow().to_pylist():
+        keys[row["digest"]].add(row["key"])
+    assert all(keys[at] & keys[at + 1] for at in range(0, len(lines), 2))
+
+
+def test_only_lines_that_may_differ_by_one_edit_alone_have_variants(spark, dice, monkeypatch):
+    originals = [words(dice, length) for length in (19, 21, 60, 200)]
+    rows = list(enumerate(map(" ".join, originals + [[*line, "new"] for line in originals])))
+    variants = row_counts(monkeypatch, line_dedup, "_variants")
+    assert_same_rows(drop_repeated_lines(documents(spark, rows)), rows[: len(originals)])
+    assert variants == [(19 + 1) + (20 + 1)]
+
+
 def test_odd_rows_have_their_stated_results(spark, dice):
     long = words(dice, 100_000)
     changed = [*long[:70_000], "other", *long[70_001:]]
