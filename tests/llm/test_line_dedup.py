@@ -99,6 +99,20 @@ def row_counts(monkeypatch, module, step: str) -> list[int]:
     return counts
 
 
+def test_near_copies_in_a_crowd_meet_only_a_few_others(spark, dice, monkeypatch):
+    original = words(dice, 40)
+
+    def edited(number: int) -> str:
+        changed = [] if number == 1 else dice.sample(range(2, 38, 2), 4)
+        return " ".join(f"{number}" if at in changed else word for at, word in enumerate(original))
+
+    # All are close to the second line, but hardly any to each other.
+    rows = [(at, edited(at)) for at in range(1500)]
+    meetings = row_counts(monkeypatch, long_lines, "_meetings")
+    assert_same_rows(drop_repeated_lines(documents(spark, rows)), rows[:1])
+    assert 0 < sum(meetings) < 5 * len(rows)
+
+
 def test_long_lines_outside_crowds_need_no_row_per_word(spark, dice, monkeypatch):
     originals = [words(dice, length) for length in range(22, 90)]
     copies = [["new", *line[:9], *line[10:]] for line in originals]
