@@ -2,23 +2,15 @@
 
 Two lines may differ by one edit per ``words_per_edit`` words of the shorter. The small groups of
 :mod:`flagfall.llm.segments` are compared pair by pair. Lines in crowds pass a second exact screen
-first: ``k`` edits leave one of any ``k + 1`` disjoint pieces of a line intact, so it seeks others
-by its rarest pieces. All pairs that remain are confirmed by their edit distance.
-
-A row per piece takes many times the space of the text. So such rows are shuffled a part at a time,
-and only those that some line has chosen are stored.
+first: they meet only if they share one of the few pieces that :mod:`flagfall.llm.rare_pieces` has
+chosen for each. All pairs that remain are confirmed by their edit distance.
 """
 
-from collections.abc import Callable
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.llm.frames import settled, settled_result
-
-# Pieces are shuffled for one of this many parts of the lines at a time, unless words are few.
-_PARTS, _FEW_WORDS = 4, 20_000_000
+from flagfall.llm.rare_pieces import frequency_table, with_rarest
 
 # A line meets about this many holders of a piece before it meets the rest.
 _FIRST_HOLDERS = 16
@@ -31,95 +23,54 @@ def _quotient(amount: Column, divisor: int) -> Column:
     return F.floor(amount / divisor).cast("int")
 
 
-def _in_parts(lines: DataFrame, step: Callable[[DataFrame], DataFrame], purpose: str) -> DataFrame:
-    """The result of ``step`` for all ``lines``, settled a part at a time."""
-    if lines.agg(F.zeroifnull(F.sum("size"))).first()[0] <= _FEW_WORDS:
-        return settled(step(lines), purpose)
-    part = F.pmod(F.xxhash64("place"), F.lit(_PARTS))
-    results = [settled(step(lines.where(part == number)), purpose) for number in range(_PARTS)]
-    return reduce(DataFrame.union, results)
-
-
-def _pieces(lines: DataFrame, width: int) -> DataFrame:
-    """Each run of ``width`` words as a ``piece``, with its ``position``."""
-    position = F.col("position")
-    following = [F.get("words", position + step) for step in range(1, width)]
+def _pieces(lines: DataFrame, words_per_edit: int) -> DataFrame:
+    """Each ``piece`` of those ``taken`` by a line, with its ``first`` and ``last`` position."""
+    first = F.array_position("ranks", F.col("piece")) - 1
+    last = F.size("ranks") - F.array_position("backwards", F.col("piece"))
     return (
-        lines.withColumn("words", F.split("line", " "))
-        .select("*", F.posexplode("words").alias("position", "word"))
-        .where(position + width <= F.col("size"))
-        .select("place", "size", position, F.xxhash64("word", *following).alias("piece"))
+        with_rarest(lines, frequency_table(lines), words_per_edit)
+        .withColumns({"backwards": F.reverse("ranks"), "taken": F.size("rarest")})
+        .withColumn("piece", F.explode("rarest"))
+        .withColumns({"first": first % F.col("size"), "last": last % F.col("size")})
+        .select("place", "size", "taken", "piece", "first", "last")
     )
 
 
-def _rarest(asking: DataFrame, lines: DataFrame, width: int, words_per_edit: int) -> DataFrame:
-    """Those of each ``asking`` line's ``k + 1`` ``rarest`` disjoint pieces that ``lines`` share.
-
-    A line has a row for each way of cutting it into pieces. The ``cost`` is the number of other
-    holders. The ``oddity`` is about the number of pieces by which the line departs from its crowd.
-    """
-    counts = _pieces(lines, width).groupBy("piece").agg(F.count("*").alias("holders"))
-    shared = settled(counts.where("holders > 1"), "shared-pieces")
-    needed = _quotient(F.col("size"), words_per_edit) + 1
-    ranked = F.sort_array(F.collect_list(F.struct("holders", "piece", "position")))
-    cost = F.aggregate("rarest", F.lit(0).cast("long"), lambda total, at: total + at.holders - 1)
-    oddity = F.aggregate("rarest", F.lit(0.0), lambda total, at: total + 1 / at.holders)
-
-    def chosen(part: DataFrame) -> DataFrame:
-        return (
-            _pieces(part, width)
-            .join(shared.hint("shuffle_hash"), "piece", "left")
-            .fillna(1, "holders")
-            .repartition("place")
-            .groupBy("place", "size", (F.col("position") % width).alias("cut"))
-            .agg(F.slice(ranked, 1, needed).alias("rarest"))
-            .withColumns({"cost": cost, "oddity": oddity})
-            .withColumn("rarest", F.filter("rarest", lambda at: at.holders > 1))
-        )
-
-    return _in_parts(asking, chosen, "rarest-pieces")
-
-
 def _still_open(rows: DataFrame, found: DataFrame) -> DataFrame:
     return rows.join(found.hint("shuffle_hash"), "place", "anti")
 
 
-def _choices(lines: DataFrame, found: DataFrame, words_per_edit: int) -> DataFrame:
-    """The pieces by which each line seeks others: pairs of words, or words if pairs are common."""
-    choices = _rarest(lines, lines, min(2, words_per_edit // 2), words_per_edit)
-    costly = choices.where(F.col("cost") > _FIRST_HOLDERS * F.size("rarest")).select("place")
-    if not costly.isEmpty():
-        asking = lines.join(_still_open(costly, found).hint("shuffle_hash"), "place", "semi")
-        by_words = _rarest(settled(asking, "costly-lines"), lines, 1, words_per_edit)
-        choices = choices.union(by_words.withColumn("oddity", F.lit(0.0)))
-    return choices.groupBy("place", "size").agg(
-        F.min_by("rarest", "cost").alias("rarest"), F.max("oddity").alias("oddity")
-    )
-
-
-def _span() -> list[Column]:
-    """Where a line holds a piece. However often it does, it makes one row."""
-    return [F.min("position").alias("first"), F.max("position").alias("last")]
-
+def _choices(lines: DataFrame, words_per_edit: int) -> DataFrame:
+    """The lines that have ``shared`` pieces, each piece with the number of its ``holders``.
 
-def _offers(lines: DataFrame, asked: DataFrame, choices: DataFrame) -> DataFrame:
-    """Each ``offer`` of an ``asked`` piece by one of the ``lines``, and its ``level`` of oddity."""
-    wanted = settled(asked.select("piece", "holders").distinct(), "wanted-pieces")
-    levels = choices.select("place", F.floor(2 * F.log2("oddity")).alias("level"))
-    offer = F.struct("place", "size", "first", "last").alias("offer")
-
-    def held(part: DataFrame) -> DataFrame:
-        return (
-            _pieces(part, 1)
-            .union(_pieces(part, 2))
-            .join(wanted.hint("shuffle_hash"), "piece")
-            .join(levels.hint("shuffle_hash"), "place")
-            .groupBy("place", "size", "level", "piece", "holders")
-            .agg(*_span())
-            .select("piece", "holders", "level", offer)
+    The ``level`` grows with the number of pieces by which a line departs from its crowd.
+    """
+    pieces = settled(_pieces(lines, words_per_edit), "pieces")
+    counts = pieces.groupBy("piece").agg(F.count("*").alias("holders"))
+    shared = settled(counts.where("holders > 1"), "shared-pieces")
+    oddity = F.col("taken") - F.count("*") + F.sum(1 / F.col("holders"))
+    return (
+        pieces.join(shared.hint("merge"), "piece")
+        .groupBy("place", "size", "taken")
+        .agg(
+            F.collect_list(F.struct("holders", "piece", "first", "last")).alias("shared"),
+            F.floor(2 * F.log2(oddity)).alias("level"),
         )
+        .drop("taken")
+    )
 
-    return _in_parts(lines, held, "offers")
+
+def _leaders(offers: DataFrame, words_per_edit: int) -> DataFrame:
+    """The offers of each piece that are more typical than all earlier ones of about that length."""
+    length = _quotient(F.col("offer.size"), words_per_edit).alias("length")
+    more_typical = Window.partitionBy("piece", "length").orderBy("level")
+    return (
+        offers.groupBy("piece", "holders", "level", length)
+        .agg(F.min("offer").alias("offer"))
+        .withColumn("earliest", F.min("offer.place").over(more_typical))
+        .where("offer.place = earliest")
+        .select(*offers.columns)
+    )
 
 
 def _outlines(lines: DataFrame) -> DataFrame:
@@ -204,12 +155,14 @@ def _group_pairs(groups: DataFrame, outlines: DataFrame, words_per_edit: int) ->
 def _meetings(asked: DataFrame, offers: DataFrame, words_per_edit: int) -> DataFrame:
     """A row for each piece that an earlier line of like length offers about where it is asked."""
     edits = _quotient(F.least("size", "offer.size"), words_per_edit)
+    # The edits before a piece shift it, and those after it make up the rest of this difference.
+    longer_by = F.col("size") - F.col("offer.size")
     return (
         asked.join(offers.select("piece", "level", "offer").hint("merge"), "piece")
         .where(F.col("offer.place") < F.col("place"))
-        .where(F.abs(F.col("size") - F.col("offer.size")) <= edits)
-        .where(F.col("first") - F.col("offer.last") <= edits)
-        .where(F.col("offer.first") - F.col("last") <= edits)
+        .where(F.abs(longer_by) <= edits)
+        .where(2 * (F.col("first") - F.col("offer.last")) <= edits + longer_by)
+        .where(2 * (F.col("offer.first") - F.col("last")) <= edits - longer_by)
         .select("place", F.col("offer.place").alias("earlier"), edits.alias("edits"), "level")
     )
 
@@ -217,29 +170,33 @@ def _meetings(asked: DataFrame, offers: DataFrame, words_per_edit: int) -> DataF
 def _with_crowd_repeats(found: DataFrame, lines: DataFrame, words_per_edit: int) -> DataFrame:
     """The places ``found`` so far, and those of the outlined ``lines`` close to an earlier one.
 
-    A near copy is closest to the most typical lines of its crowd. Among the earliest holders of a
-    piece at each level of oddity, one is as typical as any before the line, which meets that one
-    first. It then meets a few holders of each rarest piece, and all only if none of them is close.
+    A near copy is closest to the most typical lines of its crowd. Among the leaders of a piece, one
+    is as typical as any before the line, which meets that one first. It then meets a few holders of
+    each of its pieces, and all only if none of them is close.
     """
     spark = lines.sparkSession
-    choices = settled_result(spark, lambda: _choices(lines, found, words_per_edit), "choices")
-    sought = _still_open(choices, found).select("place", "size", F.inline("rarest"))
-    asked = settled(sought.groupBy("place", "size", "piece", "holders").agg(*_span()), "asked")
-    if asked.isEmpty():
+    choices = settled_result(spark, lambda: _choices(lines, words_per_edit), "choices")
+    if choices.isEmpty():
         return found
-    offers = _offers(lines, asked, choices)
-    earliest = offers.groupBy("piece", "holders", "level").agg(F.min("offer").alias("offer"))
-    commonest = asked.groupBy("place").agg(F.max_by(F.struct("*"), "holders").alias("asked"))
+    offer = F.struct("place", "size", "first", "last").alias("offer")
+    offers = choices.select("*", F.inline("shared")).select("piece", "holders", "level", offer)
+    leaders = settled(_leaders(offers, words_per_edit), "leaders")
+
+    def asked(pieces: Column, found: DataFrame) -> DataFrame:
+        return _still_open(choices, found).select("place", "size", F.inline(pieces))
+
     to_typical = (
-        _meetings(commonest.select("asked.*"), earliest, words_per_edit)
+        _meetings(asked(F.array(F.array_max("shared")), found), leaders, words_per_edit)
         .groupBy("place")
         .agg(F.min(F.struct("level", "earlier", "edits")).alias("typical"))
         .select("place", "typical.earlier", "typical.edits")
     )
     found = _with_close(found, to_typical, lines, lines)
     is_drawn = F.pmod(F.xxhash64("offer.place"), "holders") < _FIRST_HOLDERS
-    for met in (earliest.union(offers.where(is_drawn)), offers.where(~is_drawn)):
-        pairs = _meetings(_still_open(asked, found), met, words_per_edit).drop("level").distinct()
+    drawn, others = leaders.union(offers.where(is_drawn)), offers.where(~is_drawn)
+    for met, too_few in ((drawn, 1), (others, _FIRST_HOLDERS)):
+        sought = asked(F.col("shared"), found).where(F.col("holders") > too_few)
+        pairs = _meetings(sought, met, words_per_edit).drop("level").distinct()
         found = _with_close(found, pairs, lines, lines)
     return found
 
@@ -253,11 +210,11 @@ def with_long_repeats(
     with single blanks and its ``digest``.
     """
     outlines = settled(_outlines(lines), "outlines")
-    pairs = _still_open(_group_pairs(groups, outlines, words_per_edit), found)
-    found = _with_close(found, pairs, lines, outlines)
     in_crowds = groups.where(F.size("members") == 1).select(F.inline("members"))
-    if in_crowds.isEmpty():
-        return found
-    crowded = outlines.join(in_crowds.hint("shuffle_hash"), "digest", "semi")
-    crowded = lines.drop("digest").join(crowded.hint("shuffle_hash"), "place")
-    return _with_crowd_repeats(found, settled(crowded, "crowded-lines"), words_per_edit)
+    # Crowds come first: they settle a near copy by one comparison, which spares all its pairs.
+    if not in_crowds.isEmpty():
+        crowded = outlines.join(in_crowds.hint("shuffle_hash"), "digest", "semi")
+        crowded = lines.drop("digest").join(crowded.hint("shuffle_hash"), "place")
+        found = _with_crowd_repeats(found, settled(crowded, "crowded-lines"), words_per_edit)
+    pairs = _still_open(_group_pairs(groups, outlines, words_per_edit), found)
+    return _with_close(found, pairs, lines, outlines)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flagfall.llm.frames import settled
 
-# More lines than this with one key are a crowd, and are not paired with each other.
+# More lines than this with one key are always a crowd, and are not paired with each other.
 _GROUP_LINES = 32
 
 # So many segments have sparse offsets. Any further ones hash every stretch within their reach.
@@ -118,7 +118,10 @@ def segment_groups(lines: DataFrame, sample: DataFrame, words_per_edit: int) ->
     )
     is_shared = (F.min("digest") != F.max("digest")) | (F.min("size") == 0)
     shared = keys.groupBy("key").agg(is_shared.alias("is_shared")).where("is_shared")
-    in_crowd = (F.count("*").over(Window.partitionBy("key")) > _GROUP_LINES) | (F.col("size") == 0)
+    # A line costs a row per member in a group, but only about a row per segment in a crowd.
+    group = Window.partitionBy("key")
+    worth_pairing = F.least(F.avg("size").over(group) / words_per_edit + 1, F.lit(_GROUP_LINES))
+    in_crowd = (F.count("*").over(group) > worth_pairing) | (F.col("size") == 0)
     # Both sides read one shuffle. A semi join would be moved below it, and make a second one.
     return (
         keys.join(shared.select("key").hint("shuffle_hash"), "key")

@@ -122,6 +122,17 @@ def test_long_lines_outside_crowds_need_no_row_per_word(spark, dice, monkeypatch
     assert sum(pieces) == 0
 
 
+def test_lines_that_share_only_a_passage_have_few_pieces_and_never_meet(spark, dice, monkeypatch):
+    passage = words(dice, 30)
+    lines = [passage + [f"{number}-{at}" for at in range(70)] for number in range(200)]
+    rows = list(enumerate(map(" ".join, lines)))
+    pieces = row_counts(monkeypatch, long_lines, "_pieces")
+    meetings = row_counts(monkeypatch, long_lines, "_meetings")
+    assert_same_rows(drop_repeated_lines(documents(spark, rows)), rows)
+    assert 0 < sum(pieces) < sum(map(len, lines)) / 5
+    assert sum(meetings) == 0
+
+
 @pytest.mark.parametrize("words_per_edit", [2, 3, 5, 10, 40])
 def test_lines_with_all_their_edits_used_still_share_a_key(spark, dice, words_per_edit):
     lines = []
