@@ -15,6 +15,9 @@ from flagfall.llm.rare_pieces import frequency_table, with_rarest
 # A line meets about this many holders of a piece before it meets the rest.
 _FIRST_HOLDERS = 16
 
+# The words of a line with many holders to meet are tallied in this many 64-bit numbers.
+_TALLY_PARTS = 16
+
 # Words are spelled as the code points from here on, above the surrogates.
 _FIRST_CODE = 0x10000
 
@@ -40,6 +43,28 @@ def _still_open(rows: DataFrame, found: DataFrame) -> DataFrame:
     return rows.join(found.hint("shuffle_hash"), "place", "anti")
 
 
+def _with_tally(lines: DataFrame, is_wanted: Column) -> DataFrame:
+    """Adds the ``tally`` of each wanted ``line``, in which every word flips one bit."""
+
+    def part(number: int) -> Column:
+        def flipped(so_far: Column, bit: Column) -> Column:
+            return so_far.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64))
+
+        own = F.filter("bits", lambda bit: F.shiftright(bit, 6) == number)
+        return F.aggregate(own, F.lit(0).cast("long"), flipped)
+
+    words = F.split(F.when(is_wanted, F.col("line")), " ")
+    bits = F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(64 * _TALLY_PARTS)))
+    tally = F.when(is_wanted, F.array(*map(part, range(_TALLY_PARTS))))
+    return lines.withColumn("bits", bits).withColumn("tally", tally).drop("bits")
+
+
+def _flips(one: str, other: str) -> Column:
+    """The number of bits in which two tallies differ, or 0 if one is missing."""
+    parts = F.zip_with(one, other, lambda own, others: F.bit_count(own.bitwiseXOR(others)))
+    return F.zeroifnull(F.aggregate(parts, F.lit(0), lambda total, part: total + part))
+
+
 def _choices(lines: DataFrame, words_per_edit: int) -> DataFrame:
     """The lines that have ``shared`` pieces, each piece with the number of its ``holders``.
 
@@ -49,15 +74,18 @@ def _choices(lines: DataFrame, words_per_edit: int) -> DataFrame:
     counts = pieces.groupBy("piece").agg(F.count("*").alias("holders"))
     shared = settled(counts.where("holders > 1"), "shared-pieces")
     oddity = F.col("taken") - F.count("*") + F.sum(1 / F.col("holders"))
-    return (
+    choices = (
         pieces.join(shared.hint("merge"), "piece")
+        .repartition("place")
         .groupBy("place", "size", "taken")
         .agg(
             F.collect_list(F.struct("holders", "piece", "first", "last")).alias("shared"),
             F.floor(2 * F.log2(oddity)).alias("level"),
         )
-        .drop("taken")
+        .join(lines.select("place", "line").hint("shuffle_hash"), "place")
     )
+    meets_many = F.array_max("shared.holders") > _FIRST_HOLDERS
+    return _with_tally(choices, meets_many).drop("taken", "line")
 
 
 def _leaders(offers: DataFrame, words_per_edit: int) -> DataFrame:
@@ -153,7 +181,10 @@ def _group_pairs(groups: DataFrame, outlines: DataFrame, words_per_edit: int) ->
 
 
 def _meetings(asked: DataFrame, offers: DataFrame, words_per_edit: int) -> DataFrame:
-    """A row for each piece that an earlier line of like length offers about where it is asked."""
+    """A row for each piece that an earlier line of like length offers about where it is asked.
+
+    Their tallies must be close too: replacing a word flips two bits, and any other edit flips one.
+    """
     edits = _quotient(F.least("size", "offer.size"), words_per_edit)
     # The edits before a piece shift it, and those after it make up the rest of this difference.
     longer_by = F.col("size") - F.col("offer.size")
@@ -163,6 +194,7 @@ def _meetings(asked: DataFrame, offers: DataFrame, words_per_edit: int) -> DataF
         .where(F.abs(longer_by) <= edits)
         .where(2 * (F.col("first") - F.col("offer.last")) <= edits + longer_by)
         .where(2 * (F.col("offer.first") - F.col("last")) <= edits - longer_by)
+        .where(_flips("tally", "offer.tally") + F.abs(longer_by) <= 2 * edits)
         .select("place", F.col("offer.place").alias("earlier"), edits.alias("edits"), "level")
     )
 
@@ -178,12 +210,12 @@ def _with_crowd_repeats(found: DataFrame, lines: DataFrame, words_per_edit: int)
     choices = settled_result(spark, lambda: _choices(lines, words_per_edit), "choices")
     if choices.isEmpty():
         return found
-    offer = F.struct("place", "size", "first", "last").alias("offer")
+    offer = F.struct("place", "size", "first", "last", "tally").alias("offer")
     offers = choices.select("*", F.inline("shared")).select("piece", "holders", "level", offer)
     leaders = settled(_leaders(offers, words_per_edit), "leaders")
 
     def asked(pieces: Column, found: DataFrame) -> DataFrame:
-        return _still_open(choices, found).select("place", "size", F.inline(pieces))
+        return _still_open(choices, found).select("place", "size", "tally", F.inline(pieces))
 
     to_typical = (
         _meetings(asked(F.array(F.array_max("shared")), found), leaders, words_per_edit)

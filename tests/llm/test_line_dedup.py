@@ -2,6 +2,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from flagfall.llm import line_dedup, long_lines, segments
 from flagfall.llm.frames import settled
@@ -133,6 +134,43 @@ def test_lines_that_share_only_a_passage_have_few_pieces_and_never_meet(spark, d
     assert sum(meetings) == 0
 
 
+def test_lines_too_far_from_their_crowd_do_not_meet_all_of_it(spark, dice, monkeypatch):
+    original = [f"w{at}" for at in range(40)]
+
+    def edited(number: int, changed: list[int]) -> list[str]:
+        return [f"{number}-{at}" if at in changed else word for at, word in enumerate(original)]
+
+    near = [edited(number, dice.sample(range(40), 1)) for number in range(300)]
+    # These have five edits, of which only three leave a word of their own.
+    far = [edited(number, dice.sample(range(0, 36, 3), 3))[:-2] for number in range(300, 340)]
+    rows = list(enumerate(map(" ".join, near + far)))
+    meetings = row_counts(monkeypatch, long_lines, "_meetings")
+    assert_same_rows(dedup_lines(documents(spark, rows)), brute_force(rows, 6))
+    assert 0 < sum(meetings) < 4 * len(rows)
+
+
+@pytest.mark.parametrize("words_per_edit", [2, 3, 10])
+def test_close_lines_meet_whatever_the_frequencies(spark, dice, monkeypatch, words_per_edit):
+    lines = []
+    for number in range(400):
+        known = [f"{number}{'x' * (at % 4)}-{at}" for at in range(dice.choice([1, 2, 5, 200]))]
+        line = dice.choices(known, k=dice.randint(2 * words_per_edit, 12 * words_per_edit))
+        longer, inserting = list(line), dice.random()
+        for block in reversed(range(len(line) // words_per_edit)):
+            at = block * words_per_edit + dice.randrange(words_per_edit)
+            longer[at : at + (dice.random() > inserting)] = [dice.choice([*known[:2], f"{number}"])]
+        lines += dice.sample([line, longer], 2)
+    rows = [(at, len(line), " ".join(line)) for at, line in enumerate(lines)]
+    table = rows_of(spark, rows, "place long, size int, line string")
+    wrong = bytes(dice.choices([0, 0, 1, 9], k=len(long_lines.frequency_table(table))))
+    monkeypatch.setattr(long_lines, "frequency_table", lambda _: wrong)
+    tallies = long_lines._with_tally(table, F.lit(True)).select("place", "tally")
+    asked = settled(long_lines._pieces(table, words_per_edit).join(tallies, "place"), "asked")
+    offers = asked.select("piece", F.lit(0).alias("level"), F.struct("*").alias("offer"))
+    met = long_lines._meetings(asked, offers, words_per_edit).select("earlier", "place")
+    assert_same_rows(met.distinct(), [(at, at + 1) for at in range(0, len(lines), 2)])
+
+
 @pytest.mark.parametrize("words_per_edit", [2, 3, 5, 10, 40])
 def test_lines_with_all_their_edits_used_still_share_a_key(spark, dice, words_per_edit):
     lines = []
