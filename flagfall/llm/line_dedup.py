@@ -31,7 +31,7 @@ from flagfall.llm.frames import (
     with_results,
 )
 from flagfall.llm.long_lines import with_long_repeats
-from flagfall.llm.segments import segment_groups
+from flagfall.llm.segments import segment_pairs
 
 # Where the position of a deleted word is expected: no word was deleted, or any one was.
 _NONE, _ANY = -1, -2
@@ -44,7 +44,7 @@ _COPY, _HALF, _SEGMENT = range(3)
 # From this many bytes on, variants find one edit faster than the edit distance does.
 _HUGE_LINE = 20_000
 
-# The share of the documents in which frequent segments are looked for.
+# The share of the lines in which frequent segments are looked for.
 _SAMPLE = 0.01
 
 
@@ -95,14 +95,23 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.withColumn("line", F.trim("line")).where(F.col("line") != "")
 
 
-def _groups(docs: DataFrame, min_words: int, words_per_edit: int) -> DataFrame:
-    """The segment groups of the lines that allow more than one edit."""
+def _summaries(docs: DataFrame, min_words: int, words_per_edit: int) -> DataFrame:
+    """The ``place``, digests and ``halves`` of every line, and the ``line`` itself for a sample."""
+    # The segments find every close pair of longer lines, so these need no variants.
+    is_halved = ~_has_words(2 * words_per_edit + 1) | (F.octet_length("line") >= _HUGE_LINE)
+    worded = _lines(docs).withColumn("words", _words(F.when(is_halved, F.col("line"))))
+    halves = _halves(F.col("words"), min_words).alias("halves")
+    sampled = F.when(F.rand(0) < _SAMPLE, F.col("line")).alias("line")
+    return worded.select(_place(), *map(_digest, _DIGEST), halves, sampled)
+
+
+def _pairs(docs: DataFrame, summaries: DataFrame, min_words: int, words_per_edit: int) -> DataFrame:
+    """The segment pairs of the lines that allow more than one edit."""
     is_long = _has_words(max(min_words, 2 * words_per_edit))
     columns = "line", _digest(), F.xxhash64(*DOCUMENT_KEY).alias("document")
-    lines, sample = (
-        _lines(part).where(is_long).select(*columns) for part in (docs, docs.sample(_SAMPLE, 0))
-    )
-    return segment_groups(lines, sample, words_per_edit)
+    parts = _lines(docs), summaries.select("place.*", "line")
+    lines, sample = (part.where(is_long).select(*columns) for part in parts)
+    return segment_pairs(lines, sample, _SAMPLE, words_per_edit)
 
 
 def _sharing(rows: DataFrame, key: str) -> DataFrame:
@@ -111,14 +120,9 @@ def _sharing(rows: DataFrame, key: str) -> DataFrame:
     return rows.join(shared.hint("merge"), key, "semi")
 
 
-def _clues(docs: DataFrame, groups: DataFrame, min_words: int, words_per_edit: int) -> DataFrame:
+def _clues(summaries: DataFrame, pairs: DataFrame) -> DataFrame:
     """The places of later copies and of lines that may be edited ones, each with its ``clue``."""
-    # The segment groups hold every close pair of longer lines, so these need no variants.
-    is_halved = ~_has_words(2 * words_per_edit + 1) | (F.octet_length("line") >= _HUGE_LINE)
-    worded = _lines(docs).withColumn("words", _words(F.when(is_halved, F.col("line"))))
-    halves = _halves(F.col("words"), min_words).alias("halves")
-    summaries = settled(worded.select(_place(), *map(_digest, _DIGEST), halves), "lines")
-    sharers = groups.select(F.explode("members.digest").alias("digest"))
+    sharers = pairs.select(F.explode(F.array("digest", "other")).alias("digest")).distinct()
     firsts = settled(
         summaries.groupBy(_DIGEST).agg(
             F.min("place").alias("place"),
@@ -215,14 +219,17 @@ def _edited_repeats(lines: DataFrame) -> DataFrame:
 def _removals(docs: DataFrame, min_words: int, words_per_edit: int) -> DataFrame:
     """The numbers of the ``removed`` lines of each document that loses any."""
     spark, clue = docs.sparkSession, F.col("clue")
-    groups = settled_result(spark, lambda: _groups(docs, min_words, words_per_edit), "groups")
-    clues = settled_result(spark, lambda: _clues(docs, groups, min_words, words_per_edit), "clues")
+    summaries = settled(_summaries(docs, min_words, words_per_edit), "lines")
+    pairs = settled_result(
+        spark, lambda: _pairs(docs, summaries, min_words, words_per_edit), "segment-pairs"
+    )
+    clues = settled_result(spark, lambda: _clues(summaries, pairs), "clues")
     suspects = settled(_suspects(docs, clues.where(clue != _COPY)), "suspect-lines")
     halved = suspects.where(clue == _HALF).drop("clue")
     edited = settled_result(spark, lambda: _edited_repeats(halved), "edited-lines")
-    if not groups.isEmpty():
+    if not pairs.isEmpty():
         long = suspects.where(clue == _SEGMENT).select("place", "line", _digest())
-        edited = with_long_repeats(edited, long, groups, words_per_edit)
+        edited = with_long_repeats(edited, long, pairs, words_per_edit)
     return (
         edited.union(clues.where(clue == _COPY).select("place"))
         .groupBy("place.doc_order", "place.text_hash")

@@ -1,11 +1,13 @@
 """Find the long lines that lie within several word edits of an earlier one.
 
-Two lines may differ by one edit per ``words_per_edit`` words of the shorter. The small groups of
-:mod:`flagfall.llm.segments` are compared pair by pair. Lines in crowds pass a second exact screen
+Two lines may differ by one edit per ``words_per_edit`` words of the shorter. The pairs of
+:mod:`flagfall.llm.segments` are compared one by one. Lines in crowds pass a second exact screen
 first: they meet only if they share one of the few pieces that :mod:`flagfall.llm.rare_pieces` has
 chosen for each. All pairs that remain are confirmed by their edit distance.
 """
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,12 @@ _FIRST_HOLDERS = 16
 # The words of a line with many holders to meet are tallied in this many 64-bit numbers.
 _TALLY_PARTS = 16
 
+# After a difference, a walk along two lines looks so many words ahead for where they agree again.
+_LOOKAHEAD = 3
+
+# Long outlines are first compared in so many letters from their start, middle and end.
+_EXCERPT = 32
+
 # Words are spelled as the code points from here on, above the surrogates.
 _FIRST_CODE = 0x10000
 
@@ -46,17 +54,22 @@ def _still_open(rows: DataFrame, found: DataFrame) -> DataFrame:
 def _with_tally(lines: DataFrame, is_wanted: Column) -> DataFrame:
     """Adds the ``tally`` of each wanted ``line``, in which every word flips one bit."""
 
+    def among(bits: str, low_bits: int, number: int) -> Column:
+        return F.filter(bits, lambda bit: F.shiftright(bit, low_bits) == number)
+
     def part(number: int) -> Column:
         def flipped(so_far: Column, bit: Column) -> Column:
             return so_far.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64))
 
-        own = F.filter("bits", lambda bit: F.shiftright(bit, 6) == number)
-        return F.aggregate(own, F.lit(0).cast("long"), flipped)
+        return F.aggregate(among(f"bits_{number // 4}", 6, number), F.lit(0).cast("long"), flipped)
 
     words = F.split(F.when(is_wanted, F.col("line")), " ")
     bits = F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(64 * _TALLY_PARTS)))
     tally = F.when(is_wanted, F.array(*map(part, range(_TALLY_PARTS))))
-    return lines.withColumn("bits", bits).withColumn("tally", tally).drop("bits")
+    # The bits are first shared out to four parts at a time, so that no part looks at them all.
+    shares = {f"bits_{number}": among("bits", 8, number) for number in range(_TALLY_PARTS // 4)}
+    shared_out = lines.withColumn("bits", bits).withColumns(shares)
+    return shared_out.withColumn("tally", tally).drop("bits", *shares)
 
 
 def _flips(one: str, other: str) -> Column:
@@ -109,42 +122,86 @@ def _outlines(lines: DataFrame) -> DataFrame:
     return outlined.withColumn("size", F.octet_length("outline"))
 
 
-def _alike(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
-    """The pairs whose outlines are at most ``edits`` apart."""
-    distance = F.call_function("levenshtein", *map(F.col, ("outline", "earlier_outline", "edits")))
+def _alike(pairs: DataFrame, outlines: DataFrame, by_excerpts: bool = False) -> DataFrame:
+    """The pairs whose outlines are at most ``edits`` apart.
+
+    That takes quadratic time, so ``by_excerpts`` also lets long ones pass whose excerpts are close.
+    """
+
+    def excerpts(outline: Column) -> Column:
+        middle = F.shiftright(F.octet_length(outline), 1)
+        return F.concat(*[F.substring(outline, at, _EXCERPT) for at in (1, middle, -_EXCERPT)])
+
+    both = F.col("outline"), F.col("earlier_outline")
+    are_alike = F.call_function("levenshtein", *both, F.col("edits")) >= 0
+    if by_excerpts:
+        is_long = F.octet_length("outline") > 4 * _EXCERPT
+        look_alike = is_long & (F.levenshtein(*map(excerpts, both), _EXCERPT // 2) >= 0)
+        are_alike = F.when(look_alike, True).otherwise(are_alike)
     outlines = outlines.select("place", "outline")
     return (
         pairs.join(outlines.hint("shuffle_hash"), "place")
         .join(outlines.toDF("earlier", "earlier_outline").hint("shuffle_hash"), "earlier")
-        .where(distance >= 0)
+        .where(are_alike)
         .select(*pairs.columns)
     )
 
 
+def _walked_edits(words: str, others: str, limit: Column) -> Column:
+    """The edits that one walk along two lines makes, or else any number over ``limit``.
+
+    A number within ``limit`` is never less than the edit distance, and mostly equal to it.
+    """
+
+    def walk(shift: Column, edits: Column) -> Column:
+        return F.struct(shift.alias("shift"), edits.alias("edits"))
+
+    def step(so_far: Column, at: Column) -> Column:
+        shift, edits = so_far["shift"], so_far["edits"]
+        reach = range(_LOOKAHEAD + 1)
+        own, other = (
+            [F.get(line, start + ahead if ahead else start) for ahead in reach]
+            for line, start in ((words, at), (others, at + shift))
+        )
+        replaced, deleted = walk(shift, edits + 1), walk(shift - 1, edits + 1)
+        moved = F.when((own[0] == other[0]) | (edits > limit), so_far)
+        for here, there in sorted(product(reach, reach), key=lambda to: (max(to), -min(to)))[1:]:
+            if here == 0:
+                move = walk(shift + there, edits + there)
+            else:
+                move = deleted if here > there else replaced
+            moved = moved.when(own[here] == other[there], move)
+        return moved.otherwise(replaced)
+
+    def total(end: Column) -> Column:
+        return end["edits"] + F.abs(F.size(words) + end["shift"] - F.size(others))
+
+    positions = F.sequence(F.lit(0), F.size(words) - 1)
+    return F.aggregate(positions, walk(F.lit(0), F.lit(0)), step, total)
+
+
 def _confirmed(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """Each ``place`` whose line is at most ``edits`` from the ``earlier`` one in any pair."""
 
-    def spelled(words: str, unshared: int) -> Column:
+    def spelled(words: str) -> Column:
         def code(word: Column) -> Column:
-            position = F.array_position("shared", word)
-            number = F.when(position > 0, position + 1).otherwise(unshared)
-            return F.lpad(F.hex(number + _FIRST_CODE), 8, "0")
+            return F.lpad(F.hex(F.array_position("known", word) + _FIRST_CODE), 8, "0")
 
         return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-32")
 
-    # One character stands for each shared word, and one per line for all its other words.
-    spellings = spelled("words", 0), spelled("earlier_words", 1)
+    # One character stands for each word of the earlier line, and one for all other words.
+    spellings = spelled("words"), spelled("earlier_words")
     distance = F.call_function("levenshtein", *spellings, F.col("edits"))
-    # Lines that differ at few positions are close without any alignment.
-    unequal = F.array_remove(F.zip_with("words", "earlier_words", F.equal_null), True)
-    shared = F.when(F.size(unequal) > F.col("edits"), F.array_intersect("words", "earlier_words"))
+    # One walk shows that most lines are close, which spares the quadratic search for the best one.
+    in_doubt = _walked_edits("words", "earlier_words", F.col("edits")) > F.col("edits")
+    known = F.when(in_doubt, F.array_distinct("earlier_words"))
     texts = lines.select("place", F.col("line").alias("words"))
     return (
         pairs.join(texts.hint("shuffle_hash"), "place")
         .join(texts.toDF("earlier", "earlier_words").hint("shuffle_hash"), "earlier")
         .withColumns({name: F.split(name, " ") for name in ("words", "earlier_words")})
-        .withColumn("shared", shared)
-        .withColumn("distance", F.when(F.isnull("shared"), 0).otherwise(distance))
+        .withColumn("known", known)
+        .withColumn("distance", F.when(F.isnull("known"), 0).otherwise(distance))
         .groupBy("place")
         .agg(F.max("distance").alias("distance"))
         .where("distance >= 0")
@@ -152,28 +209,19 @@ def _confirmed(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_close(
-    found: DataFrame, pairs: DataFrame, lines: DataFrame, outlines: DataFrame
-) -> DataFrame:
+def _with_close(found: DataFrame, pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """The places ``found`` so far, and the later one of each close pair."""
-    alike = settled(_alike(pairs, outlines), "alike-pairs")
-    if alike.isEmpty():
+    pairs = settled(pairs, "alike-pairs")
+    if pairs.isEmpty():
         return found
-    return found.union(settled(_confirmed(alike, lines), "long-repeats"))
+    return found.union(settled(_confirmed(pairs, lines), "long-repeats"))
 
 
-def _group_pairs(groups: DataFrame, outlines: DataFrame, words_per_edit: int) -> DataFrame:
-    """The pairs of lines of like length that are in one of the small ``groups``."""
-    edits = _quotient(F.least("one.size", "other.size"), words_per_edit)
+def _placed(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Each of the ``pairs`` of digests as a ``place`` and an ``earlier`` one."""
     places = outlines.select("digest", "place")
     return (
-        groups.withColumn("one", F.explode("members"))
-        .select("one", F.explode("members").alias("other"))
-        .where("one.digest < other.digest")
-        .where(F.abs(F.col("one.size") - F.col("other.size")) <= edits)
-        .select("one.digest", F.col("other.digest").alias("other"), edits.alias("edits"))
-        .distinct()
-        .join(places.hint("shuffle_hash"), "digest")
+        pairs.join(places.hint("shuffle_hash"), "digest")
         .join(places.toDF("other", "other_place").hint("shuffle_hash"), "other")
         .select(F.greatest("place", "other_place"), F.least("place", "other_place"), "edits")
         .toDF("place", "earlier", "edits")
@@ -223,30 +271,31 @@ def _with_crowd_repeats(found: DataFrame, lines: DataFrame, words_per_edit: int)
         .agg(F.min(F.struct("level", "earlier", "edits")).alias("typical"))
         .select("place", "typical.earlier", "typical.edits")
     )
-    found = _with_close(found, to_typical, lines, lines)
+    # These pairs are one to a line and mostly close, so their outlines would spare nothing.
+    found = _with_close(found, to_typical, lines)
     is_drawn = F.pmod(F.xxhash64("offer.place"), "holders") < _FIRST_HOLDERS
     drawn, others = leaders.union(offers.where(is_drawn)), offers.where(~is_drawn)
     for met, too_few in ((drawn, 1), (others, _FIRST_HOLDERS)):
         sought = asked(F.col("shared"), found).where(F.col("holders") > too_few)
         pairs = _meetings(sought, met, words_per_edit).drop("level").distinct()
-        found = _with_close(found, pairs, lines, lines)
+        found = _with_close(found, _alike(pairs, lines), lines)
     return found
 
 
 def with_long_repeats(
-    found: DataFrame, lines: DataFrame, groups: DataFrame, words_per_edit: int
+    found: DataFrame, lines: DataFrame, pairs: DataFrame, words_per_edit: int
 ) -> DataFrame:
     """The places ``found`` so far, and those of the ``lines`` that are close to an earlier one.
 
-    ``lines`` are the distinct members of the segment ``groups``. They have a ``place``, a ``line``
+    ``lines`` are the distinct members of the segment ``pairs``. They have a ``place``, a ``line``
     with single blanks and its ``digest``.
     """
     outlines = settled(_outlines(lines), "outlines")
-    in_crowds = groups.where(F.size("members") == 1).select(F.inline("members"))
+    in_crowds = pairs.where(F.isnull("other")).select("digest")
     # Crowds come first: they settle a near copy by one comparison, which spares all its pairs.
     if not in_crowds.isEmpty():
         crowded = outlines.join(in_crowds.hint("shuffle_hash"), "digest", "semi")
         crowded = lines.drop("digest").join(crowded.hint("shuffle_hash"), "place")
         found = _with_crowd_repeats(found, settled(crowded, "crowded-lines"), words_per_edit)
-    pairs = _still_open(_group_pairs(groups, outlines, words_per_edit), found)
-    return _with_close(found, pairs, lines, outlines)
+    open_pairs = _still_open(_placed(pairs, outlines), found)
+    return _with_close(found, _alike(open_pairs, outlines, by_excerpts=True), lines)

@@ -1,10 +1,13 @@
-"""Group the long lines that may lie within several word edits of each other.
+"""Pair the long lines that may lie within several word edits of each other.
 
 A line that allows ``k`` edits has ``k + 1`` disjoint segments, taken from its two ends in turn. For
 some ``i``, number ``i`` from one end is intact and has at most ``i`` edits before it, so a close
 line holds it at most ``i`` words away. All lines hash stretches of words at the same offsets from
 their ends, chosen so that every such shift brings two of them together. So close lines always
 share a key, and about one key for four words is shuffled, once.
+
+A common phrase gives many lines one key too. But it stands anywhere in lines of any length, so
+only those of like length that hold a key at like offsets are partners.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,9 +15,18 @@ from pyspark.sql import functions as F
 
 from flagfall.llm.frames import settled
 
-# More lines than this with one key are always a crowd, and are not paired with each other.
+# A line with so many partners under one key is always in a crowd, and is not paired with them.
 _GROUP_LINES = 32
 
+# More rows than this with one key are a crowd, whatever their lengths and offsets.
+_LISTED_ROWS = 256
+
+# A task looks for equal keys among about so many.
+_TASK_KEYS = 500_000
+
+# The search for another line with the same key ends after about so many copies of the line.
+_SEARCHED_COPIES = 256
+
 # So many segments have sparse offsets. Any further ones hash every stretch within their reach.
 _SPARSE_SEGMENTS = 64
 
@@ -80,57 +92,128 @@ def _keys(lines: DataFrame, words_per_edit: int) -> DataFrame:
         .where(offset + width <= size)
         .withColumn("start", F.when(is_head, offset).otherwise(size - width - offset))
         .withColumns({"key": F.xxhash64(is_head, *stretch), "size": size})
-        .select("document", "digest", "size", "key")
+        .select("document", "digest", "size", "offset", "key")
     )
 
 
-def _of_like_length(members: Column, words_per_edit: int) -> Column:
-    """The ``members`` of a group, without those whose length rules out all the others."""
-
-    def are_alike(one: Column, other: Column) -> Column:
-        edits = F.floor(F.least(one["size"], other["size"]) / words_per_edit)
-        return (one["digest"] != other["digest"]) & (F.abs(one["size"] - other["size"]) <= edits)
+def _shared_keys(
+    lines: DataFrame, sample: DataFrame, share: float, words_per_edit: int
+) -> DataFrame:
+    """The rows of each ``key`` that is hot or that different lines have, and a few others.
 
-    paired = F.filter(members, lambda one: F.exists(members, lambda other: are_alike(one, other)))
-    return F.when(F.size(members) > 1, paired).otherwise(members)
-
-
-def segment_groups(lines: DataFrame, sample: DataFrame, words_per_edit: int) -> DataFrame:
-    """Small groups of lines, as the ``digest`` and ``size`` of their ``members``.
-
-    Two close lines are in one group, or else both are in a crowd. Each line of a crowd has a group
-    to itself. ``lines`` have a ``line`` with single blanks, its ``digest`` and a hash of its
-    ``document``. Their ``sample`` only tells which keys are too frequent for one task.
+    A ``spot`` has the size of the line in its upper half and the offset in the lower.
     """
-    sightings = _keys(sample, words_per_edit).groupBy("key").agg(F.count_distinct("document"))
+    sampled = _keys(sample, words_per_edit)
+    tasks = int(sampled.count() / share / _TASK_KEYS)
+    tasks = max(tasks, lines.sparkSession.sparkContext.defaultParallelism)
+    sightings = sampled.groupBy("key").agg(F.count_distinct("document"))
     frequent = sightings.toDF("key", "seen").where(F.col("seen") >= _HOT_SIGHTINGS)
     hot = settled(frequent.orderBy(F.desc("seen"), "key").limit(_HOT_KEYS), "hot-keys")
 
-    # The rows of a hot key are spread over all tasks, with size 0 as the mark of a crowd.
+    # The rows of a hot key are spread over all tasks, with spot 0 as the mark of a crowd.
     is_hot = F.col("seen").isNotNull()
     key = F.when(is_hot, F.xxhash64("key", "document", "digest")).otherwise(F.col("key"))
-    size = F.when(is_hot, 0).otherwise(F.col("size"))
+    spot = F.when(is_hot, 0).otherwise(F.col("size") * 2**32 + F.col("offset"))
     keys = (
         _keys(lines, words_per_edit)
         .join(F.broadcast(hot), "key", "left")
-        .select(key.alias("key"), "digest", size.alias("size"))
-        .repartition("key")
+        .select(key.alias("key"), "digest", spot.alias("spot"))
+        .repartition(tasks, "key")
     )
-    is_shared = (F.min("digest") != F.max("digest")) | (F.min("size") == 0)
-    shared = keys.groupBy("key").agg(is_shared.alias("is_shared")).where("is_shared")
-    # A line costs a row per member in a group, but only about a row per segment in a crowd.
-    group = Window.partitionBy("key")
-    worth_pairing = F.least(F.avg("size").over(group) / words_per_edit + 1, F.lit(_GROUP_LINES))
-    in_crowd = (F.count("*").over(group) > worth_pairing) | (F.col("size") == 0)
-    # Both sides read one shuffle. A semi join would be moved below it, and make a second one.
+    others = (
+        keys.withColumn("ends_search", F.rand(0) < 1 / _SEARCHED_COPIES)
+        .where("spot != 0")
+        .where(F.col("key") == F.col("own_key").outer())
+        .where((F.col("digest") != F.col("own_digest").outer()) | F.col("ends_search"))
+    )
+    # Both sides read one shuffle. Without the generator, the filter would move below it.
+    own = keys.select("key", "digest", F.explode(F.array("spot")))
     return (
-        keys.join(shared.select("key").hint("shuffle_hash"), "key")
-        .distinct()
-        .withColumn("apart", F.when(in_crowd, F.col("digest")))
+        own.toDF("own_key", "own_digest", "spot")
+        .where((F.col("spot") == 0) | others.hint("shuffle_hash").exists())
+        .toDF(*keys.columns)
+    )
+
+
+def _groups(keys: DataFrame) -> DataFrame:
+    """The ``members`` with each shared key, by size. If they are too many, each stands alone."""
+    group, spot = Window.partitionBy("key"), F.col("spot")
+    is_shared = (F.min("digest").over(group) != F.max("digest").over(group)) | (spot == 0)
+    in_crowd = (F.count("*").over(group) > _LISTED_ROWS) | (spot == 0)
+    size, offset = F.shiftright(spot, 32).alias("size"), spot.bitwiseAND(2**32 - 1).alias("offset")
+    return (
+        keys.withColumns({"is_shared": is_shared, "apart": F.when(in_crowd, F.col("digest"))})
+        .where("is_shared")
+        .withColumn("spot", F.when(F.isnull("apart"), spot).otherwise(0))
         .groupBy("key", "apart")
-        .agg(F.sort_array(F.collect_list(F.struct("digest", "size"))).alias("members"))
+        .agg(F.sort_array(F.collect_set(F.struct(size, offset, "digest"))).alias("members"))
         .select("members")
+    )
+
+
+def _bounds(words_per_edit: int) -> dict[str, Column]:
+    """The range of a partner's size and offset, and how many partners are ``too_many``."""
+
+    def quotient(amount: Column, divisor: int) -> Column:
+        return F.call_function("div", amount, F.lit(divisor))
+
+    size, offset, width = F.col("size"), F.col("offset"), _width(words_per_edit)
+    edits, reach = quotient(size, words_per_edit), quotient(size, 2 * words_per_edit)
+    if width > 1:
+        # A segment moves by at most one word for each segment before it.
+        reach = F.least(reach, quotient(offset, width - 1))
+    return {
+        "min_size": size - quotient(size, words_per_edit + 1),
+        "max_size": size + edits,
+        "min_offset": offset - reach,
+        "max_offset": offset + reach,
+        # A line costs a row per partner, but only about a row per segment in a crowd.
+        "too_many": F.least(edits + 1, F.lit(_GROUP_LINES)),
+    }
+
+
+def _too_many_of_like(name: str) -> Column:
+    """Whether ``too_many`` members on one side of this one are in range, or as many and all."""
+    ascending, count = F.col(f"{name}s"), F.col("too_many")
+    at, last = F.array_position(ascending, F.col(name)) - 1, F.size(ascending) - 1
+    low, high = F.col(f"min_{name}"), F.col(f"max_{name}")
+    below, above = (F.get(ascending, index.cast("int")) for index in (at - count, at + count))
+    all_are = (F.get(ascending, 0) >= low) & (F.get(ascending, last) <= high)
+    return (last >= count) & (all_are | (below >= low) | (above <= high))
+
+
+def segment_pairs(
+    lines: DataFrame, sample: DataFrame, share: float, words_per_edit: int
+) -> DataFrame:
+    """Pairs of lines, as the ``digest`` of one and the ``other``, with the ``edits`` allowed.
+
+    Two close lines are a pair, or else both are in a crowd. Each line of a crowd has a row without
+    an ``other``. ``lines`` have a ``line`` with single blanks, its ``digest`` and a hash of its
+    ``document``. The ``sample``, a ``share`` of them, only tells how to deal the keys out to tasks.
+    """
+    count, in_dense_run = F.size("members"), F.col("in_dense_run")
+    in_crowd = (count == 1) | in_dense_run & ((count > _GROUP_LINES) | _too_many_of_like("offset"))
+    first = F.greatest(F.array_position("sizes", F.col("size")) - F.col("too_many"), F.lit(1))
+    nearest = F.slice("members", first.cast("int"), (2 * F.col("too_many")).cast("int"))
+    met = F.when(in_crowd, None).when(in_dense_run, F.col("members")).otherwise(nearest)
+    digest, other = F.col("digest"), F.col("other")
+    is_partner = (
+        other["size"].between(F.col("min_size"), F.col("max_size"))
+        & other["offset"].between(F.col("min_offset"), F.col("max_offset"))
+        & (other["digest"] != digest)
+    )
+    edits = F.floor(F.least("size", other["size"]) / words_per_edit).cast("int")
+    pair = F.greatest(digest, other["digest"]), edits
+    return (
+        _groups(_shared_keys(lines, sample, share, words_per_edit))
+        .withColumn("sizes", F.col("members.size"))
+        .withColumn("offsets", F.sort_array("members.offset"))
+        .select("*", F.inline("members"))
+        .withColumns(_bounds(words_per_edit))
+        .withColumn("in_dense_run", _too_many_of_like("size"))
+        .withColumn("other", F.explode_outer(met))
+        .where(other.isNull() | is_partner)
+        .select(F.least(digest, other["digest"]), *[F.when(other.isNotNull(), it) for it in pair])
+        .toDF("digest", "other", "edits")
         .distinct()
-        .select(_of_like_length(F.col("members"), words_per_edit).alias("members"))
-        .where(F.size("members") > 0)
     )

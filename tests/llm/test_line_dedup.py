@@ -134,6 +134,64 @@ def test_lines_that_share_only_a_passage_have_few_pieces_and_never_meet(spark, d
     assert sum(meetings) == 0
 
 
+def test_a_phrase_at_unlike_offsets_or_lengths_makes_no_suspects(spark, dice, monkeypatch):
+    phrase = words(dice, 12)
+    shapes = [(0, round(20 * 1.2**step)) for step in range(10)]
+    shapes += [(before, 400) for before in (20, 50, 90)]
+    lines = [[f"{number}-{at}" for at in range(size)] for number, (_, size) in enumerate(shapes)]
+    for line, (before, _) in zip(lines, shapes):
+        line[before : before + len(phrase)] = phrase
+    rows = list(enumerate(map(" ".join, [*lines, ["new", *lines[-1]]])))
+    outlined = row_counts(monkeypatch, long_lines, "_outlines")
+    assert_same_rows(drop_repeated_lines(documents(spark, rows)), rows[:-1])
+    assert outlined == [2]
+
+
+def test_a_walk_settles_scattered_edits_and_never_counts_too_few(spark, dice):
+    def edited(line: list[str], gap: int, known: str) -> list[str]:
+        line = list(line)
+        for at in reversed(range(1, len(line), gap)):
+            line[at : at + dice.randint(0, 2)] = dice.choices(known, k=dice.randint(0, 2))
+        return line
+
+    plain = [f"w{at}" for at in range(60)]
+    repetitive = [dice.choices("ab", k=dice.randint(1, 30)) for _ in range(500)]
+    pairs = [(plain, edited(plain, 10, "x")) for _ in range(100)]
+    pairs += [(line, edited(line, 4, "abc")) for line in repetitive]
+    table = rows_of(spark, pairs, "one array<string>, other array<string>")
+    walked = long_lines._walked_edits("one", "other", F.lit(12))
+    for one, other, edits in table.select("*", walked).collect():
+        distance = edit_distance(one, other)
+        assert edits == distance if one == plain else edits >= min(distance, 13)
+
+
+@pytest.mark.parametrize("words_per_edit", [2, 3, 10])
+def test_lines_moved_as_far_as_their_edits_allow_are_paired(spark, dice, words_per_edit):
+    lines = []
+    for number, edits in enumerate([*range(2, 14)] * 40 + [*range(14, 80)] * 2):
+        line = [f"{number}-{at}" for at in range(edits * words_per_edit + dice.randint(0, 1))]
+        longer, inserting = list(line), dice.choice([0.5, 1])
+        for block in reversed(range(edits)):
+            at = block * words_per_edit + dice.randrange(words_per_edit)
+            longer[at : at + (dice.random() > inserting)] = [f"{number}+{at}"]
+        lines += [line, longer]
+    rows = [(at, at, " ".join(line)) for at, line in enumerate(lines)]
+    table = rows_of(spark, rows + rows[:1] * 5000, "document long, digest long, line string")
+    found = segments.segment_pairs(table, table.limit(0), 0.01, words_per_edit).collect()
+    allowed = {(row.digest, row.other): row.edits for row in found}
+    for at in range(0, len(lines), 2):
+        in_crowd = (at, None) in allowed and (at + 1, None) in allowed
+        assert in_crowd or allowed[at, at + 1] == len(lines[at]) // words_per_edit
+    assert {digest for digest, other in allowed if other is None} == {0, 1}
+
+
+def test_lines_that_repeat_a_frequent_key_are_in_its_crowd(spark):
+    rows = [(size, size, " ".join(["again"] * size)) for size in range(20, 120)]
+    table = rows_of(spark, rows, "document long, digest long, line string")
+    found = segments.segment_pairs(table, table.limit(0), 0.01, 10)
+    assert_same_rows(found, [(size, None, None) for size in range(20, 120)])
+
+
 def test_lines_too_far_from_their_crowd_do_not_meet_all_of_it(spark, dice, monkeypatch):
     original = [f"w{at}" for at in range(40)]
 
